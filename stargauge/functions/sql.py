@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+# Spark generates fast code for aggregates of up to 100 fields; wider ones run many times slower.
+MAX_SUMS = 64
+
 
 def literal(value: float | int | str | None) -> str:
     """SQL for a Python value. Floats stay doubles, bit for bit, and None is a null double."""
@@ -21,6 +24,11 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def pick(values: Iterable[float | int | str | None], index: str) -> str:
+    """SQL for the value at a position from 0; null if the position is null or out of range."""
+    return f"get({array(map(literal, values))}, {index})"
+
+
 def struct(fields: Mapping[str, float | int | str]) -> str:
     """SQL for a struct of named Python values."""
     return f"struct({', '.join(f'{literal(value)} AS {name}' for name, value in fields.items())})"

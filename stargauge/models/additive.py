@@ -38,7 +38,7 @@ class AdditiveModel:
         return {term.name: term.table.frame for term in self.terms}[name]
 
     def predict(self, rows: DataFrame, missing_as_zero: bool = False) -> DataFrame:
-        """Add each effect, null if its key is unseen, and their unclamped sum with the mean, `pred`.
+        """Add each effect, null if its key is unseen, and `pred`: the mean plus them, unclamped.
 
         A missing effect makes `pred` null, unless `missing_as_zero` is set.
         """
@@ -69,7 +69,7 @@ def save_models(draft: Draft, **models: AdditiveModel) -> None:
     """Put models into a store's next version, each under its name."""
     tables = {}
     for name, model in models.items():
-        terms = [{"name": term.name, "key": term.table.key, "lam": term.lam} for term in model.terms]
+        terms = [{"name": t.name, "key": t.table.key, "lam": t.lam} for t in model.terms]
         draft.facts[name] = {"mean": model.mean, "n_ratings": model.n_ratings, "terms": terms}
         tables.update({f"{name}.{term.name}": term.table.frame for term in model.terms})
     draft.write_all(tables)

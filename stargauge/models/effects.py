@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from stargauge.operators.prepare import RELEASED
 
-# The study's shrinkage values: for movie effects alone, for the larger models, and for the final one.
+# The study's shrinkage values: for movie effects alone, the larger models, and the final one.
 MOVIE_LAMBDA = 1.75
 DEFAULT_LAMBDA = 4.75
 FINAL_LAMBDA = 5.25
@@ -66,8 +66,8 @@ def movie_user_model(
 def full_model(lam: float = FINAL_LAMBDA) -> Effects:
     """Shrunk movie, user and genre-combination effects, plus the plain age effect.
 
-    The age effect is fitted beside the shrunk ones: it follows the plain movie and user effects, and
-    the genre effect does not subtract it.
+    The age effect is fitted beside the shrunk ones: it follows the plain movie and user effects,
+    and the genre effect does not subtract it.
     """
     movie_user = movie_user_model(lam)
     return (*movie_user, Effect("bg", "genres", movie_user, lam, RELEASED), AGE)

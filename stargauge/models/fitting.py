@@ -1,8 +1,8 @@
 """Fitting any number of additive models in one pass over the ratings per key.
 
-What is aggregated and stored is not an effect but the count and residual sum behind it. Effects that
-differ only in their own shrinkage share one sum, and all sums of a key sit in one array. So a grid
-of 41 models takes the same three passes as a single model.
+What is aggregated and stored is not an effect but the count and residual sum behind it. Effects
+that differ only in their own shrinkage share one sum, and all sums of a key share a table. So a
+grid of 41 models takes the same three passes as a single model.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ WIDE_TOTALS = 8
 
 @dataclass
 class _Layout:
-    """The columns of one key's totals: a count per row filter and an array of residual sums."""
+    """The columns of one key's totals: a count per row filter and the residual sums.
+
+    Many sums share one array column, which keeps joined rows within whole-stage code generation.
+    """
 
     key: str
     filters: dict[str, int] = field(default_factory=lambda: {ALL_ROWS: 0})
@@ -34,15 +37,21 @@ class _Layout:
         self.filters.setdefault(effect.where, len(self.filters))
         self.residuals.setdefault((effect.after, effect.where), len(self.residuals))
 
-    @property
-    def sums(self) -> str:
-        return f"_{self.key}_sums"
-
     def count(self, where: str) -> str:
         return f"_{self.key}_n{self.filters[where]}"
 
     def total(self, effect: Effect) -> str:
-        return f"{self.sums}[{self.residuals[effect.after, effect.where]}]"
+        slot = self.residuals[effect.after, effect.where]
+        return f"_{self.key}_sums[{slot}]" if self._packed else f"_{self.key}_sum{slot}"
+
+    def sum_columns(self, sums: list[str]) -> dict[str, str]:
+        if self._packed:
+            return {f"_{self.key}_sums": sql.array(sums)}
+        return {f"_{self.key}_sum{slot}": total for slot, total in enumerate(sums)}
+
+    @property
+    def _packed(self) -> bool:
+        return len(self.residuals) > WIDE_TOTALS
 
 
 class Fit:
@@ -154,12 +163,12 @@ class Fit:
         return len(self._layouts[key].residuals) > width_in + WIDE_TOTALS
 
     def _aggregates(self, layout: _Layout) -> dict[str, str]:
-        sums = (
-            f"sum({' - '.join(['rating', *map(self.estimate, after)])}) FILTER (WHERE {where})"
-            for after, where in layout.residuals
-        )
-        counts = {layout.count(where): f"sum(1L) FILTER (WHERE {where})" for where in layout.filters}
-        return {**counts, layout.sums: sql.array(sums)} if layout.residuals else counts
+        counts = {layout.count(rows): f"sum(1L) FILTER (WHERE {rows})" for rows in layout.filters}
+        sums = [
+            f"sum({' - '.join(['rating', *map(self.estimate, after)])}) FILTER (WHERE {rows})"
+            for after, rows in layout.residuals
+        ]
+        return counts | layout.sum_columns(sums)
 
 
 def fit_model(train: DataFrame, effects: Effects) -> AdditiveModel:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,8 +52,8 @@ class IncrementalModel:
         def term(name: str, table: str, key: str, offset: str, weight: str) -> Term:
             residual_sum = F.col(offset) - F.lit(mean).cast("double") * F.col(weight)
             estimate = shrunk_mean(residual_sum, F.col("n"), lam).alias(name)
-            frame = version.table(table).select(key, "n", estimate)
-            return Term(name, lam, Lookup(frame, key, version.tables[table].n_bytes))
+            sums = Lookup.stored(version, table, key)
+            return Term(name, lam, replace(sums, frame=sums.frame.select(key, "n", estimate)))
 
         movies = term("bi", "movies", "movie_id", "total", "n")
         users = term("bu", "users", "user_id", "offset", "weight")
@@ -119,7 +119,7 @@ def fold_in_users(
     movies: AdditiveModel, known_users: DataFrame, ratings: DataFrame, lam: float = DEFAULT_LAMBDA
 ) -> DataFrame:
     """An effect `bu` for each user in `ratings` who is not among `known_users`, against a frozen
-    movie model. `n_new_movie` counts their ratings of movies whose missing effect counts as zero."""
+    movie model. `n_new_movie` counts their ratings of unknown movies, whose effect is zero."""
     n = F.count("*")
     return (
         movies.predict(ratings, missing_as_zero=True)

@@ -115,14 +115,14 @@ class _Levels:
     def ids(self) -> list[Lookup]:
         """Per key, the lookup from its values to their level ids."""
         return [
-            Lookup(self._of(key).selectExpr(key, f"level AS {column}"), key, self.n_bytes)
+            Lookup(self._of(key).selectExpr(key, f"level AS {column}"), key, self.n_bytes, True)
             for key, column in zip(self.keys, self.columns)
         ]
 
     def values(self, vector: DataFrame) -> list[Lookup]:
         """Per key, the lookup from its level ids to the vector's entries, as `<key>_value`."""
         return [
-            Lookup(vector.toDF(column, f"{key}_value"), column, 3 * WORD * self.n_levels)
+            Lookup(vector.toDF(column, f"{key}_value"), column, 3 * WORD * self.n_levels, False)
             for key, column in zip(self.keys, self.columns)
         ]
 
@@ -130,7 +130,7 @@ class _Levels:
         """One key's part of a vector, as a model term."""
         name = TERM_NAMES.get(key, f"b_{key}")
         effects = self._of(key).join(vector, "level").selectExpr(key, "n", f"value AS {name}")
-        return Term(name, lam, Lookup(effects, key, self.n_bytes))
+        return Term(name, lam, Lookup(effects, key, self.n_bytes, True))
 
     def _of(self, key: str) -> DataFrame:
         return self.frame.where(F.col("key") == key)

@@ -9,6 +9,7 @@ ratings are thus shuffled by user once, and no table of user effects is stored o
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from operator import lt, ne
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,12 +66,18 @@ def _replay(
     trials = _Trials({period: (n, total) for period, n, total in sorted(sizes)}, trains)
 
     movies = Lookup.materialize(cells.groupBy("movie_id").agg(*trials.movie_totals()), "movie_id")
-    by_user = HotKeys.find(rows, "user_id").aggregate_wide(
-        attach(rows, movies, reused=True), lambda part: _user_sums(trials.spread(part), grid)
-    )
+    joined, hot_users = attach(rows, movies, reused=True), HotKeys.find(rows, "user_id")
+
+    def errors_at(lams: Sequence[float]) -> DataFrame:
+        sums = hot_users.aggregate_wide(joined, lambda part: _user_sums(trials.spread(part), lams))
+        return _trial_errors(sums, lams)
+
+    # Each lam takes three sums. The pieces of a long grid all read the same shuffle.
+    size = sql.MAX_SUMS // 3
+    pieces = (errors_at(grid[start : start + size]) for start in range(0, len(grid), size))
     figures = ("n_test", "n_warm", "rmse", "rmse_warm")
     return (
-        _trial_errors(by_user, grid)
+        reduce(DataFrame.unionByName, pieces)
         .selectExpr(f"{trials.period} AS period", "lam", f"{trials.n_train} AS n_train", *figures)
         .where("n_train > 0")
     )
@@ -84,9 +91,9 @@ class _Trials:
         self._training = {tested: [p for p in sizes if trains(p, tested)] for tested in sizes}
         counts = [sum(sizes[p][0] for p in periods) for periods in self._training.values()]
         totals = [sum(sizes[p][1] for p in periods) for periods in self._training.values()]
-        self._means = [sql.literal(total / n if n else None) for total, n in zip(totals, counts)]
-        self.period = f"{sql.array(map(sql.literal, sizes))}[trial]"
-        self.n_train = f"bigint({sql.array(map(sql.literal, counts))}[trial])"
+        self._means = [total / n if n else None for total, n in zip(totals, counts)]
+        self.period = sql.pick(sizes, "trial")
+        self.n_train = f"bigint({sql.pick(counts, 'trial')})"
 
     def movie_totals(self) -> tuple[Column, Column]:
         """Aggregates over a movie's periods: per trial, its training count and residual sum."""
@@ -94,7 +101,7 @@ class _Trials:
         for periods, mean in zip(self._training.values(), self._means):
             in_training = f"FILTER (WHERE {sql.is_in('period', periods)})"
             counts.append(f"sum(n) {in_training}")
-            sums.append(f"sum(total - n * {mean}) {in_training}")
+            sums.append(f"sum(total - n * {sql.literal(mean)}) {in_training}")
         return F.expr(sql.array(counts)).alias("counts"), F.expr(sql.array(sums)).alias("sums")
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -109,7 +116,7 @@ class _Trials:
             "user_id",
             "trial",
             f"period = {self.period} AS tested",
-            f"rating - {sql.array(self._means)}[trial] AS centered",
+            f"rating - {sql.pick(self._means, 'trial')} AS centered",
             "counts[trial] AS movie_n",
             "sums[trial] AS movie_sum",
         )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stargauge.functions import sql
 from stargauge.functions.vectors import from_matrix, to_matrix
 from stargauge.models.factors import FactorModel
-from stargauge.models.recommend import LIST_LENGTH
+from stargauge.models.recommend import LIST_LENGTH, rated_pairs
 from stargauge.operators.ordering import number_rows
 from stargauge.sources.scratch import Written, materialize_observing
 
@@ -59,9 +59,10 @@ def personal_top_n(
         page = _load_page(on_page, ahead.where(F.col("offset") >= page_size), lengths, rank)
         state, counts = _search_page(searching, _rated_offsets(history, on_page), page)
         finished.append(state.where("settled"))
-        searching = state.where("NOT settled")
         if counts["n_searching"] == 0:
             break
+        searching = state.where("NOT settled")
+        history = rated_pairs(history, searching)
     return (
         reduce(DataFrame.unionByName, finished)
         .selectExpr("user_id", "user_vector[0] AS bias", "ids", "posexplode(scores) AS (i, score)")

@@ -17,7 +17,7 @@ MODEL_KEYS = (*ID_KEYS, "age_rating")
 
 
 def flag_unseen(rows: DataFrame, train: DataFrame, flags: Mapping[str, str]) -> DataFrame:
-    """For each `key: flag`, add a column that tells whether the row's key is absent from `train`."""
+    """For each `key: flag`, add a column that tells whether `train` lacks the row's key."""
     seen = aggregate_by_each(train, {key: {flag: "false"} for key, flag in flags.items()})
     flagged = attach(rows, *seen.lookups.values())
     return flagged.select(*rows.columns, *(F.isnull(flag).alias(flag) for flag in flags.values()))

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stargauge.operators.skew import SALT, HotKeys
+from stargauge.operators.skew import SALT, HotKeys, shuffle_partitions
+from stargauge.session import concurrently
 from stargauge.sources.scratch import materialize, materialize_observing, row_bytes
 from stargauge.sources.store import Version
 
@@ -24,34 +26,42 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether a table of this size in memory may be sent to every executor."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not turned_off and _fits_in_memory(spark, n_bytes)
+
+
+def _fits_in_memory(spark: SparkSession, n_bytes: float) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per `key` that takes at most `n_bytes` in memory."""
+    """A table with one row per `key` that takes at most `n_bytes` in memory.
+
+    Only a table that `has_null_key` needs a null-safe join, which is markedly slower.
+    """
 
     frame: DataFrame
     key: str
     n_bytes: int
+    has_null_key: bool
 
     @classmethod
     def measure(cls, frame: DataFrame, key: str) -> Lookup:
         """Measure a table that is cheap to read again."""
-        return cls(frame, key, frame.selectExpr(_total_bytes(frame.schema)).first()[0])
+        return cls(frame, key, *frame.selectExpr(_measures(frame.schema, key)).first()[0])
 
     @classmethod
     def materialize(cls, frame: DataFrame, key: str) -> Lookup:
         """Compute a table once and measure it while it is written."""
-        stored, sizes = materialize_observing(frame, n_bytes=_total_bytes(frame.schema))
-        return cls(stored, key, sizes["n_bytes"])
+        stored, observed = materialize_observing(frame, measures=_measures(frame.schema, key))
+        return cls(stored, key, *observed["measures"])
 
     @classmethod
     def stored(cls, version: Version, table: str, key: str) -> Lookup:
         """A table from a store, which was measured when it was written."""
-        return cls(version.table(table), key, version.tables[table].n_bytes)
+        frame, entry = version.table(table), version.tables[table]
+        return cls(frame, key, entry.n_bytes, key in entry.null_columns)
 
     def narrow(self, *columns: str) -> Lookup:
         """Keep the key and these SQL expressions, which must be no wider than what they replace."""
@@ -69,16 +79,16 @@ def attach(
     Pass `reused` if the result will be read several times: shuffle joins then run only once. A
     caller that joins the same rows again and again can supply their `hot_keys`.
     """
-    small = [each for each in lookups if can_broadcast(rows.sparkSession, each.n_bytes)]
-    large = [each for each in lookups if each not in small]
+    spark, hot_keys = rows.sparkSession, hot_keys or partial(HotKeys.find, rows)
+    small = [lookup for lookup in lookups if can_broadcast(spark, lookup.n_bytes)]
+    large = [lookup for lookup in lookups if lookup not in small]
     joined = rows
-    for lookup in large:
-        hot = hot_keys(lookup.key) if hot_keys else HotKeys.find(rows, lookup.key)
-        joined = _left_join(hot.salt(joined), hot.replicate(lookup.frame), hot.columns).drop(SALT)
+    for lookup, hot in zip(large, concurrently(spark, (partial(hot_keys, x.key) for x in large))):
+        joined = _salted_join(joined, lookup, hot)
     if large and reused:
         joined = materialize(joined)
     for lookup in small:
-        joined = _left_join(joined, F.broadcast(lookup.frame), [lookup.key])
+        joined = _left_join(joined, F.broadcast(lookup.frame), [lookup.key], lookup.has_null_key)
     return joined
 
 
@@ -119,23 +129,31 @@ def aggregate_by_each(
     observed = {name: f"sum(if({in_first}, {sql}, NULL))" for name, sql in grand_totals.items()}
     for key in keys:
         schema = StructType([grouped.schema[name] for name in (key, *aggregates[key])])
-        observed[f"_{key}_bytes"] = _total_bytes(schema, belongs_to[key])
+        observed[f"_{key}"] = _measures(schema, key, belongs_to[key])
     stored, values = materialize_observing(grouped.where(having), **observed)
-    lookups = {
-        key: Lookup(
-            stored.where(belongs_to[key]).select(key, *aggregates[key]), key, values[f"_{key}_bytes"]
-        )
-        for key in keys
-    }
+    tables = {key: stored.where(belongs_to[key]).select(key, *aggregates[key]) for key in keys}
+    lookups = {key: Lookup(tables[key], key, *values[f"_{key}"]) for key in keys}
     return Aggregated(lookups, {name: values[name] for name in grand_totals})
 
 
-def _total_bytes(schema: StructType, where: str = "true") -> str:
-    return f"coalesce(sum(if({where}, {row_bytes(schema)}, 0)), 0)"
+def _measures(schema: StructType, key: str, where: str = "true") -> str:
+    """SQL aggregate: a lookup's `n_bytes` and `has_null_key`."""
+    n_bytes = f"coalesce(sum(if({where}, {row_bytes(schema)}, 0)), 0)"
+    return f"struct({n_bytes}, count_if({where} AND {key} IS NULL) > 0)"
 
 
-def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = {key: f"_matched_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
+    """Hashing each partition of the lookup spares sorting the rows, if a partition is small."""
+    spark = rows.sparkSession
+    hashable = _fits_in_memory(spark, lookup.n_bytes / shuffle_partitions(spark))
+    table = hot.replicate(lookup.frame).hint("shuffle_hash" if hashable else "merge")
+    return _left_join(hot.salt(rows), table, hot.columns, lookup.has_null_key).drop(SALT)
+
+
+def _left_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: bool
+) -> DataFrame:
+    renamed, equals = {key: f"_matched_{key}" for key in keys}, "<=>" if null_safe else "="
+    condition = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), "left")
     return joined.drop(*renamed.values())

@@ -29,12 +29,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     partition breaks ties, so even a huge group of equal rows is cut into several ranges.
     """
     ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
-    placed = materialize(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("_id")))
+    placed = materialize(ordered.drop("_source").withColumn("_id", F.monotonically_increasing_id()))
     range_index = f"int(shiftright(_id, {POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(range_index)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = f"{sql.array(f'{number}L' for number in starts)}[{range_index}]"
-    number = F.expr(f"{start} + (_id & {2**POSITION_BITS - 1})")
+    number = F.expr(f"{sql.pick(starts, range_index)} + (_id & {2**POSITION_BITS - 1})")
     return placed.select(number.alias(name), *rows.columns)
 
 
@@ -58,6 +57,11 @@ class RankSearch:
     low: float
     high: float
 
+    def within(self, column: str, low: float, high: float, ranks: Sequence[int]) -> RankSearch:
+        """A search for `ranks` among just those of these rows that lie from `low` to `high`."""
+        in_range = f"{column} BETWEEN {sql.literal(low)} AND {sql.literal(high)}"
+        return RankSearch(f"({self.where}) AND {in_range}", lambda _: ranks, low, high)
+
 
 class Ranked(NamedTuple):
     """The value at a rank, and how many rows lie at or below that value."""
@@ -90,12 +94,7 @@ def find_ranks(
         return found
 
     narrower = [
-        RankSearch(
-            f"({searches[index].where}) AND {column} BETWEEN {sql.literal(low)} AND {sql.literal(high)}",
-            lambda _, ranks=ranks: ranks,
-            low,
-            high,
-        )
+        searches[index].within(column, low, high, ranks)
         for (index, _, low, high), ranks in unresolved.items()
     ]
     for (index, n_before, _, _), inside in zip(unresolved, find_ranks(rows, column, narrower)):
@@ -109,8 +108,8 @@ def _histograms(
 ) -> dict[int, list[Row]]:
     """The non-empty buckets of each search in ascending order, with two more for outliers."""
     cases = " ".join(f"WHEN {search.where} THEN {index}" for index, search in enumerate(searches))
-    low = f"{sql.array(sql.literal(search.low) for search in searches)}[search]"
-    span = f"{sql.array(sql.literal(search.high - search.low) for search in searches)}[search]"
+    low = sql.pick((search.low for search in searches), "search")
+    span = sql.pick((search.high - search.low for search in searches), "search")
     bucket = f"floor(greatest(-1, least({N_BUCKETS}, (value - {low}) / {span} * {N_BUCKETS})))"
     buckets = (
         rows.selectExpr(f"CASE {cases} END AS search", f"{column} AS value")

@@ -39,7 +39,7 @@ def append_sets(sets: Mapping[str | int, DataFrame], label: str = "split") -> Da
 
 
 def movie_catalogue(movies: DataFrame, *text_columns: str) -> Lookup:
-    """Each movie's `release_year` and the named columns. Titles are parsed per movie, not per rating."""
+    """Each movie's named columns and `release_year`, parsed per movie rather than per rating."""
     year = release_year(F.col("title")).alias("release_year")
     return Lookup.measure(movies.select("movie_id", *text_columns, year), "movie_id")
 

@@ -96,11 +96,10 @@ class HotKeys:
         An ordinary key has about one row per task, so adding up before the shuffle would only
         widen it: such rows are shuffled first. Hot keys are added up where they lie, as usual.
         """
-        n_partitions = shuffle_partitions(rows.sparkSession)
         if self.pieces is None:
-            return aggregate(rows.repartition(n_partitions, self.key))
+            return aggregate(rows.repartition(self.key))
         marked = self._with_pieces(rows)
-        ordinary = marked.where(F.isnull(PIECES)).drop(PIECES).repartition(n_partitions, self.key)
+        ordinary = marked.where(F.isnull(PIECES)).drop(PIECES).repartition(self.key)
         hot = marked.where(F.isnotnull(PIECES)).drop(PIECES)
         return aggregate(ordinary).unionByName(aggregate(hot))
 

@@ -4,3 +4,16 @@ Jobs that store something also take `output_dir`. Without it they store into scr
 lasts as long as the Spark application. Beside each module, `<module>_sql` states the same results
 as DuckDB SQL wherever SQL can.
 """
+
+JOB_MODULES = (
+    "study",
+    "loading",
+    "preparation",
+    "profiles",
+    "effects",
+    "tuning",
+    "errors",
+    "recommendations",
+    "latent",
+    "streams",
+)

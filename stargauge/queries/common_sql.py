@@ -147,7 +147,7 @@ genres_reg AS (
 
 
 def full_predictions(lams: str, rows: str) -> str:
-    """`scored`: each of `rows` at each value in `lams`, with the full model's effects and `pred`."""
+    """`scored`: each of `rows` at each value in `lams`, with its effects and `pred`."""
     return f"""{PLAIN_EFFECTS}, {shrunk_effects(lams)},
 scored AS (
     SELECT r.*, mu, bi, bu, bg, ba, by_age.n AS age_n, mu + bi + bu + bg + ba AS pred

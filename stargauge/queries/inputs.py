@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,11 @@ from stargauge.models.effects import full_model
 from stargauge.models.fitting import fit_model
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.prepare import movie_catalogue, valid_ratings, with_movie_features
+from stargauge.plans.sets import RatingSets
 from stargauge.sources import files
 from stargauge.sources.archive import write_lines
 from stargauge.sources.scratch import scratch_path
-from stargauge.sources.store import Draft, Store
+from stargauge.sources.store import Draft, Store, Version
 from stargauge.sources.tables import read_table, stream_table, table_path
 
 # The rating log that serves as each set.
@@ -59,6 +60,10 @@ class Inputs:
         """The valid ratings of a set with `genres` and `age_rating`."""
         return with_movie_features(self.valid(split), self.catalogue, reused=reused)
 
+    def sets(self) -> RatingSets:
+        """The three logs as the sets of a study. They are read where they lie, not copied."""
+        return RatingSets(self._fingerprint("movies", *SET_TABLES.values()), cache(self.prepared))
+
     def final_model(self) -> AdditiveModel:
         """The study's final model, fitted on the train set."""
         return fit_model(self.prepared(), full_model())
@@ -71,16 +76,18 @@ class Inputs:
                 save_models(draft, model=self.final_model())
         return load_model(store.load())
 
-    def unpack_archive(self, *tables: str) -> str:
-        """The folder of text files that an archive delivered as tables of lines stands for.
+    def unpack_archive(self, *tables: str) -> Version:
+        """Turn an archive that was delivered as tables of lines back into text files.
 
-        It is written once per delivery, so a job that resumes finds the same files.
+        They lie in the result's `data_folder`. They are written once per delivery, so a job that
+        resumes finds the same files.
         """
 
         def unpack(draft: Draft) -> None:
             for name in tables:
                 write_lines(self.table(name), f"{draft.data_folder}/{ARCHIVE_FOLDERS[name]}")
 
-        paths = (table_path(self.data_dir, name) for name in tables)
-        delivery = {path: files.fingerprint(self.spark, path) for path in paths}
-        return self.store("archive").ensure(delivery, unpack).data_folder
+        return self.store("archive").ensure({"tables": self._fingerprint(*tables)}, unpack)
+
+    def _fingerprint(self, *tables: str) -> str:
+        return files.fingerprint(self.spark, *(table_path(self.data_dir, name) for name in tables))

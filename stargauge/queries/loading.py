@@ -17,14 +17,14 @@ from stargauge.sources.tables import RATING_COLUMNS
 def read_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the archive's rating files into a typed table, quarantining lines that do not fit."""
     inputs = Inputs(spark, data_dir, output_dir)
-    folder = inputs.unpack_archive("rating_lines")
+    folder = inputs.unpack_archive("rating_lines").data_folder
     return archive.read_ratings(spark, folder, inputs.store("quarantine"))
 
 
 def read_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the archive's catalogue into one row per movie with its release year."""
     inputs = Inputs(spark, data_dir, output_dir)
-    folder = inputs.unpack_archive("movie_lines")
+    folder = inputs.unpack_archive("movie_lines").data_folder
     movies = archive.read_movies(spark, folder, inputs.store("quarantine"))
     return movies.withColumn("release_year", release_year(F.col("title")))
 

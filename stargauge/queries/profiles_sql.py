@@ -70,7 +70,7 @@ SELECT age_rating, count(*) AS n, avg(rating) AS mean_rating, mu, age_rating <=
 FROM released, overall GROUP BY ALL""",
 )
 
-DOMINANT_KEYS = statement(
+APPROX_DOMINANT_KEYS = statement(
     SETS,
     """
 counts AS (

@@ -64,7 +64,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     """Write a table of `raw_line` as text files from which `read_lines` gets the same lines."""
     line = F.col("raw_line")
     # Readers drop one byte order mark at the start of a file, so a line that has its own gets two.
-    opens_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
+    opens_file = F.monotonically_increasing_id() == F.spark_partition_id() * 2**33
     guard = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
     lines.select(F.concat(guard, line)).write.text(folder)
 

@@ -44,14 +44,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def fingerprint(spark: SparkSession, pattern: str) -> str:
-    """A digest of the names, sizes and change times of what a glob matches."""
-    file_system, location = _locate(spark, pattern)
+def fingerprint(spark: SparkSession, *patterns: str) -> str:
+    """A digest of the paths, sizes and change times of the files and folders that globs match."""
     entries = []
-    for status in file_system.globStatus(location) or []:
-        content = file_system.getContentSummary(status.getPath())
-        name, changed = status.getPath().getName(), status.getModificationTime()
-        entries.append((name, changed, content.getFileCount(), content.getLength()))
+    for pattern in patterns:
+        file_system, location = _locate(spark, pattern)
+        for status in file_system.globStatus(location) or []:
+            path, size = status.getPath(), (1, status.getLen())
+            if status.isDirectory():
+                content = file_system.getContentSummary(path)
+                size = content.getFileCount(), content.getLength()
+            entries.append((path.toString(), status.getModificationTime(), size))
     return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
 
 

@@ -11,22 +11,21 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stargauge.functions import sql
+from stargauge.session import concurrently
 from stargauge.sources import files
 from stargauge.sources.scratch import row_bytes, write_table
 
 logger = logging.getLogger(__name__)
 
-CONCURRENT_WRITES = 8
-
 
 class MissingResult(LookupError):
     """A job needs a stored result that no finished job has produced."""
@@ -34,12 +33,22 @@ class MissingResult(LookupError):
 
 @dataclass(frozen=True)
 class TableEntry:
-    """Where a table's rows lie, relative to the store, and how large it is in memory."""
+    """Where a table lies within its store, its size in memory, and which columns hold nulls."""
 
     schema: dict[str, Any]
     parts: list[str]
     n_rows: int
     n_bytes: int
+    null_columns: list[str]
+
+    def __add__(self, other: TableEntry) -> TableEntry:
+        return TableEntry(
+            self.schema,
+            self.parts + other.parts if other.n_rows else self.parts,
+            self.n_rows + other.n_rows,
+            self.n_bytes + other.n_bytes,
+            sorted({*self.null_columns, *other.null_columns}),
+        )
 
 
 @dataclass
@@ -73,25 +82,27 @@ class Draft(Version):
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a table and return it as stored."""
         part = f"data/{self.id}/{name}"
-        sizes = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes(frame.schema)}), 0)"}
-        stored, measured = write_table(frame, f"{self.folder}/{part}", sizes, partition_by)
-        self.tables[name] = TableEntry(frame.schema.jsonValue(), [part], **measured)
+        measures = {
+            "n_rows": "count(*)",
+            "n_bytes": f"coalesce(sum({row_bytes(frame.schema)}), 0)",
+            "n_filled": sql.array(f"count(`{column}`)" for column in frame.columns),
+        }
+        stored, measured = write_table(frame, f"{self.folder}/{part}", measures, partition_by)
+        n_rows, n_bytes, n_filled = measured.values()
+        null_columns = [column for column, n in zip(frame.columns, n_filled) if n < n_rows]
+        schema = frame.schema.jsonValue()
+        self.tables[name] = TableEntry(schema, [part], n_rows, n_bytes, null_columns)
         return stored
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> None:
         """Add independent tables, letting their jobs share the cluster."""
-        write = inheritable_thread_target(self.spark)(self.write)
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            list(pool.map(write, frames.keys(), frames.values()))
+        concurrently(self.spark, (partial(self.write, name, frames[name]) for name in frames))
 
     def append(self, name: str, frame: DataFrame, previous: Version | None) -> DataFrame:
         """Add the rows of `frame` to the table of an earlier version; return just the new rows."""
         stored = self.write(name, frame)
         if previous and name in previous.tables:
-            old, new = previous.tables[name], self.tables[name]
-            parts = old.parts + new.parts if new.n_rows else old.parts
-            sizes = old.n_rows + new.n_rows, old.n_bytes + new.n_bytes
-            self.tables[name] = TableEntry(new.schema, parts, *sizes)
+            self.tables[name] = previous.tables[name] + self.tables[name]
         return stored
 
 
@@ -129,7 +140,7 @@ class Store:
         files.create_text(self.spark, self._manifest_path(number), json.dumps(manifest, indent=1))
 
     def ensure(self, inputs: Mapping[str, Any], work: Callable[[Draft], None]) -> Version:
-        """The version that `work` makes from `inputs`. It runs only if that is not the current one."""
+        """The version that `work` makes from `inputs`. It runs unless that is the current one."""
         current = self.latest()
         if current and current.facts.get("inputs") == json.loads(json.dumps(inputs)):
             logger.info("%s is up to date", self.folder)
