@@ -7,19 +7,27 @@ grid of 41 models takes the same three passes as a single model.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import cache, partial
 from graphlib import TopologicalSorter
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stargauge.functions import sql
 from stargauge.models.additive import AdditiveModel, Term
 from stargauge.models.effects import ALL_ROWS, Effect, Effects
+from stargauge.operators.coverage import ID_KEYS
 from stargauge.operators.lookup import Lookup, aggregate_by_each, attach
+from stargauge.operators.skew import HotKeys
+from stargauge.sources.scratch import materialize
 
 # Sums per key beyond which partial sums outweigh the rows they are made from.
 WIDE_TOTALS = 8
+# A count that is null rather than zero, so that an effect without ratings comes out as null.
+COUNT_WHERE = "sum(1L) FILTER (WHERE {})"
 
 
 @dataclass
@@ -44,10 +52,20 @@ class _Layout:
         slot = self.residuals[effect.after, effect.where]
         return f"_{self.key}_sums[{slot}]" if self._packed else f"_{self.key}_sum{slot}"
 
-    def sum_columns(self, sums: list[str]) -> dict[str, str]:
+    def columns(
+        self, count: Callable[[str], str], total: Callable[[Effects, str], str]
+    ) -> dict[str, str]:
+        """Each column's aggregate, given the SQL for a filter's count and for a residual's sum."""
+        counts = {self.count(where): count(where) for where in self.filters}
+        sums = [total(after, where) for after, where in self.residuals]
         if self._packed:
-            return {f"_{self.key}_sums": sql.array(sums)}
-        return {f"_{self.key}_sum{slot}": total for slot, total in enumerate(sums)}
+            return counts | {f"_{self.key}_sums": sql.array(sums)}
+        return counts | {f"_{self.key}_sum{slot}": each for slot, each in enumerate(sums)}
+
+    @property
+    def follows(self) -> set[str]:
+        """The keys whose effects this key's residuals subtract."""
+        return {earlier.key for after, _ in self.residuals for earlier in after}
 
     @property
     def _packed(self) -> bool:
@@ -68,19 +86,10 @@ class Fit:
             self._layouts.setdefault(effect.key, _Layout(effect.key)).include(effect)
         for key in seen_keys:
             self._layouts.setdefault(key, _Layout(key))
-        if not self._layouts:
+        if self._layouts:
+            self._run_passes(train)
+        else:
             self.n_ratings, self.mean = train.selectExpr("count(*)", "avg(rating)").first()
-            return
-
-        first, *later = self._passes()
-        self._aggregate_with_mean(train, first)
-        rows, previous = train, first
-        for keys in later:
-            lookups = (self._totals[key] for key in previous if self._is_subtracted(key))
-            wide = len(keys) == 1 and self._is_wider_than_its_input(*keys)
-            rows = attach(rows, *lookups, reused=wide or keys != later[-1])
-            self._aggregate(rows, keys, wide)
-            previous = keys
 
     def attach_to(self, rows: DataFrame, *others: Lookup) -> DataFrame:
         """Add the columns that this fit's SQL refers to, and those of any other lookups."""
@@ -127,21 +136,36 @@ class Fit:
         )
         return AdditiveModel(self.mean, self.n_ratings, tuple(terms))
 
-    def _subtracted_keys(self, key: str) -> set[str]:
-        return {earlier.key for after, _ in self._layouts[key].residuals for earlier in after}
-
-    def _is_subtracted(self, key: str) -> bool:
-        return any(key in self._subtracted_keys(other) for other in self._layouts)
+    def _run_passes(self, train: DataFrame) -> None:
+        keys, *later = self._passes()
+        self._aggregate_with_mean(train, keys)
+        rows, hot_keys = train, cache(partial(HotKeys.find, train))
+        while later:
+            lookups = [self._totals[key] for key in keys if self._is_subtracted(key)]
+            if len(later) > 1 and set(ID_KEYS).isdisjoint(chain(*later)):
+                self._aggregate_through_cells(attach(rows, *lookups, hot_keys=hot_keys), later)
+                return
+            keys, *later = later
+            wide = len(keys) == 1 and self._is_wider_than_its_input(*keys)
+            rows = attach(rows, *lookups, reused=wide or bool(later), hot_keys=hot_keys)
+            self._aggregate(rows, keys, hot_keys(*keys) if wide else None)
 
     def _passes(self) -> Iterator[list[str]]:
         """The keys in fitting order. Those that do not depend on each other share a pass."""
-        order = TopologicalSorter({key: self._subtracted_keys(key) for key in self._layouts})
+        order = TopologicalSorter({key: self._layouts[key].follows for key in self._layouts})
         order.prepare()
         while order.is_active():
             keys = sorted(order.get_ready())
             yield keys
             order.done(*keys)
 
+    def _is_subtracted(self, key: str) -> bool:
+        return any(key in layout.follows for layout in self._layouts.values())
+
+    def _is_wider_than_its_input(self, key: str) -> bool:
+        width_in = sum(len(self._layouts[other].residuals) for other in self._layouts[key].follows)
+        return len(self._layouts[key].residuals) > width_in + WIDE_TOTALS
+
     def _aggregate_with_mean(self, rows: DataFrame, keys: list[str]) -> None:
         """Run the first pass, whose plain rating sums also add up to the overall mean."""
         plain, layout = Effect("plain", keys[0]), self._layouts[keys[0]]
@@ -151,24 +175,47 @@ class Fit:
         self.mean = overall["total"] / self.n_ratings if self.n_ratings else None
 
     def _aggregate(
-        self, rows: DataFrame, keys: list[str], wide: bool = False, **grand_totals: str
+        self, rows: DataFrame, keys: list[str], wide: HotKeys | None = None, **grand_totals: str
     ) -> dict:
-        columns = {key: self._aggregates(self._layouts[key]) for key in keys}
+        def total(after: Effects, where: str) -> str:
+            return f"sum({self._residual(after)}) FILTER (WHERE {where})"
+
+        columns = {key: self._layouts[key].columns(COUNT_WHERE.format, total) for key in keys}
         lookups, values = aggregate_by_each(rows, columns, wide=wide, **grand_totals)
         self._totals.update(lookups)
         return values
 
-    def _is_wider_than_its_input(self, key: str) -> bool:
-        width_in = sum(len(self._layouts[other].residuals) for other in self._subtracted_keys(key))
-        return len(self._layouts[key].residuals) > width_in + WIDE_TOTALS
-
-    def _aggregates(self, layout: _Layout) -> dict[str, str]:
-        counts = {layout.count(rows): f"sum(1L) FILTER (WHERE {rows})" for rows in layout.filters}
-        sums = [
-            f"sum({' - '.join(['rating', *map(self.estimate, after)])}) FILTER (WHERE {rows})"
-            for after, rows in layout.residuals
-        ]
-        return counts | layout.sum_columns(sums)
+    def _aggregate_through_cells(self, rows: DataFrame, passes: list[list[str]]) -> None:
+        """Fit a chain of keys with few values, such as age and then genres, in a single pass.
+
+        It sums per combination of their values. The chain's own effects are constant within such a
+        cell, so they can be subtracted there.
+        """
+        layouts = [self._layouts[key] for key in chain(*passes)]
+        sums = {where: COUNT_WHERE.format(where) for layout in layouts for where in layout.filters}
+        for after, where in chain(*(layout.residuals for layout in layouts)):
+            sums[after, where] = f"sum({self._residual(after)}) FILTER (WHERE {where})"
+        names = {what: f"_cell{index}" for index, what in enumerate(sums)}
+        aggregates = (F.expr(sums[what]).alias(names[what]) for what in sums)
+        cells = materialize(rows.groupBy(*chain(*passes)).agg(*aggregates))
+        subtracted = set(self._totals)
+
+        def total(after: Effects, where: str) -> str:
+            rest = (self.estimate(effect) for effect in after if effect.key not in subtracted)
+            return f"sum({names[after, where]} - {names[where]} * ({' + '.join(['0', *rest])}))"
+
+        def count(where: str) -> str:
+            return f"sum({names[where]})"
+
+        for keys in passes:
+            earlier = (self._totals[key] for key in self._totals if key not in subtracted)
+            columns = {key: self._layouts[key].columns(count, total) for key in keys}
+            self._totals.update(aggregate_by_each(attach(cells, *earlier), columns).lookups)
+
+    def _residual(self, after: Effects) -> str:
+        """SQL for a rating less those of the effects that have been fitted so far."""
+        fitted = (effect for effect in after if effect.key in self._totals)
+        return " - ".join(["rating", *map(self.estimate, fitted)])
 
 
 def fit_model(train: DataFrame, effects: Effects) -> AdditiveModel:

@@ -2,16 +2,20 @@
 
     minimize  sum((rating - mean - effects)^2) + lam * sum(effects^2)
 
-Users are by far the most numerous unknowns, and given all other effects each one's is a shrunk
-mean. So they are eliminated, and preconditioned conjugate gradients solve for the rest. A step is
-one job over the cached ratings, in the arrangement of Chronopoulos and Gear (1989) that needs inner
-products only once per step. They are observed while the step's state is written.
+Two kinds of unknown follow from the others in closed form and are eliminated. A user's effect is a
+shrunk mean. And ratings only tell the sum of a movie's effect and that of its genres: for a genre
+combination with k movies, the penalty is least when it takes `1 / (k + 1)` of each of those sums.
+
+Preconditioned conjugate gradients solve for the rest. A step is one job over the cached ratings, in
+the arrangement of Chronopoulos and Gear (1989) that needs inner products only once per step. They
+are observed while the step's state is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +33,13 @@ MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
-class Progress:
+class _Progress:
     """How good the current solution provably is, judging by the gradient of the loss."""
 
     loss: float
     # The loss cannot fall by more than this: its curvature is at least `lam` in every direction.
     excess_loss: float
-    # With one key besides users the system is diagonally dominant by `lam`, and then no effect
+    # With movies as the only key the system is diagonally dominant by `lam`, and then no effect
     # lies further than this from its target.
     largest_error: float
 
@@ -44,7 +48,7 @@ def converge_movie_user(
     ratings: DataFrame, lam: float = DEFAULT_LAMBDA, tolerance: float = 0.005
 ) -> AdditiveModel:
     """Movie and user effects, each within `tolerance` of the joint optimum."""
-    return fit_jointly(ratings, ["movie_id"], lambda now: now.largest_error <= tolerance, lam)
+    return _fit(ratings, ALL_ROWS, ["movie_id"], lam, lambda now: now.largest_error <= tolerance)
 
 
 def regress_on_all_keys(
@@ -53,92 +57,114 @@ def regress_on_all_keys(
     """Movie, user, age and genre-combination effects of the ratings since release, whose loss is
     at most the share `tolerance` above the lowest possible."""
 
-    def close_enough(now: Progress) -> bool:
+    def close_enough(now: _Progress) -> bool:
         return now.excess_loss <= tolerance * (now.loss - now.excess_loss)
 
-    return fit_jointly(prepared, list(TERM_NAMES), close_enough, lam, RELEASED)
+    return _fit(prepared, RELEASED, list(TERM_NAMES), lam, close_enough)
 
 
-def fit_jointly(
+def _fit(
     ratings: DataFrame,
+    where: str,
     keys: Sequence[str],
-    close_enough: Callable[[Progress], bool],
-    lam: float = DEFAULT_LAMBDA,
-    where: str = ALL_ROWS,
+    lam: float,
+    close_enough: Callable[[_Progress], bool],
 ) -> AdditiveModel:
     """Effects of `keys` and of users on the rows in `where`, around the mean of all the ratings."""
     if lam <= 0:
         raise ValueError("the joint fit has a unique solution only for a positive lam")
     n_ratings, mean = ratings.selectExpr("count(*)", "avg(rating)").first()
     rows = ratings.where(where).withColumn("centered", F.expr(f"rating - {sql.literal(mean)}"))
-    levels = _Levels.of(rows, keys)
+    levels = _Levels(rows, keys)
     cells, observed = materialize_observing(
-        attach(rows, *levels.ids()).select("user_id", *levels.columns, "centered"),
+        levels.encode(rows).select("user_id", *levels.id_columns, "centered"),
         squares="coalesce(sum(centered * centered), 0)",
     )
     with SparseMatrix(cells, "user_id") as matrix:
         system = _System(matrix, levels, sql.literal(float(lam)))
         solution = system.solve(observed["squares"], close_enough)
         users = Lookup.materialize(system.user_effects(solution, "centered"), "user_id")
-    terms = (levels.term(solution, key, lam) for key in keys)
-    return AdditiveModel(mean, n_ratings, (*terms, Term("bu", lam, users)))
+    return AdditiveModel(mean, n_ratings, (*levels.terms(solution, lam), Term("bu", lam, users)))
 
 
-@dataclass(frozen=True)
 class _Levels:
     """The values of all keys under one numeric `level` id, so that one vector holds all effects.
 
-    A vector is a table of `level` and `value`.
+    A vector is a table of `level` and `value`. Genres have no entries in it: each movie's entry
+    includes them, and the level of its genres is the movie's `family`.
     """
 
-    keys: Sequence[str]
-    frame: DataFrame
-    n_levels: int
-    n_bytes: int
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys, self._has_families = keys, "genres" in keys
+        self._free_keys = [key for key in keys if key != "genres"]
+        self.id_columns = [f"{TERM_NAMES[key]}_id" for key in self._free_keys]
+        self.value_columns = [TERM_NAMES[key] for key in self._free_keys]
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> _Levels:
+        nested = ["genres"] if self._has_families else []
+        sets = [[key, *nested] if key == "movie_id" else [key] for key in keys]
         cases = " ".join(f"WHEN grouping({key}) = 0 THEN '{key}'" for key in keys)
         counted = (
-            rows.groupingSets([[key] for key in keys], *keys)
+            rows.groupingSets(sets, *keys)
             .agg(F.expr(f"CASE {cases} END").alias("key"), F.count("*").alias("n"))
             .withColumn("level", F.monotonically_increasing_id())
         )
         size = f"coalesce(sum({row_bytes(counted.schema)}), 0)"
-        stored, sizes = materialize_observing(counted, n_levels="count(*)", n_bytes=size)
-        return cls(keys, stored, **sizes)
+        self._frame, self._sizes = materialize_observing(counted, rows="count(*)", bytes=size)
 
-    @property
-    def columns(self) -> list[str]:
-        return [f"{key}_level" for key in self.keys]
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the `id_columns`."""
+        return attach(rows, *map(self._ids, self._free_keys, self.id_columns))
 
-    def ids(self) -> list[Lookup]:
-        """Per key, the lookup from its values to their level ids."""
-        return [
-            Lookup(self._of(key).selectExpr(key, f"level AS {column}"), key, self.n_bytes, True)
-            for key, column in zip(self.keys, self.columns)
-        ]
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The `level`, `n` and `family` of every entry of a vector."""
+        if not self._has_families:
+            return self._frame.selectExpr("level", "n", "bigint(NULL) AS family")
+        entries = attach(self._frame.where("key != 'genres'"), self._ids("genres", "genres_id"))
+        family = "if(key = 'movie_id', genres_id, NULL) AS family"
+        return materialize(entries.selectExpr("level", "n", family))
 
     def values(self, vector: DataFrame) -> list[Lookup]:
-        """Per key, the lookup from its level ids to the vector's entries, as `<key>_value`."""
-        return [
-            Lookup(vector.toDF(column, f"{key}_value"), column, 3 * WORD * self.n_levels, False)
-            for key, column in zip(self.keys, self.columns)
-        ]
-
-    def term(self, vector: DataFrame, key: str, lam: float) -> Term:
-        """One key's part of a vector, as a model term."""
-        name = TERM_NAMES.get(key, f"b_{key}")
-        effects = self._of(key).join(vector, "level").selectExpr(key, "n", f"value AS {name}")
-        return Term(name, lam, Lookup(effects, key, self.n_bytes, True))
+        """The lookups that add a vector's entries to encoded rows, as the `value_columns`."""
+        columns = zip(self.id_columns, self.value_columns)
+        return [self._by_level(vector.toDF(level, value)) for level, value in columns]
+
+    def with_family_totals(self, entries: DataFrame, **totals: str) -> DataFrame:
+        """Add SQL aggregates over each entry's family; zero if it has none."""
+        if not self._has_families:
+            return entries.withColumns({name: F.lit(0.0) for name in totals})
+        families = entries.where("family IS NOT NULL").groupBy("family")
+        aggregates = (F.expr(total).alias(name) for name, total in totals.items())
+        return attach(entries, self._by_level(families.agg(*aggregates))).fillna(0.0, list(totals))
+
+    def terms(self, vector: DataFrame, lam: float) -> list[Term]:
+        """A vector as model terms, with the genres' share taken out of the movies."""
+        entries = self.entries.join(vector, "level")
+        entries = self.with_family_totals(entries, shared="sum(value) / (count(*) + 1)")
+        own = entries.selectExpr("level", "value - shared AS value")
+        shared = entries.selectExpr("family AS level", "shared AS value").dropDuplicates(["level"])
+        terms = []
+        for key in self._keys:
+            effects = self._of(key).join(shared if key == "genres" else own, "level")
+            table = effects.selectExpr(key, "n", f"value AS {TERM_NAMES[key]}")
+            terms.append(Term(TERM_NAMES[key], lam, Lookup(table, key, self._sizes["bytes"], True)))
+        return terms
 
     def _of(self, key: str) -> DataFrame:
-        return self.frame.where(F.col("key") == key)
+        return self._frame.where(F.col("key") == key)
+
+    def _ids(self, key: str, name: str) -> Lookup:
+        table = self._of(key).selectExpr(key, f"level AS {name}")
+        return Lookup(table, key, self._sizes["bytes"], has_null_key=key == "genres")
+
+    def _by_level(self, numbers: DataFrame) -> Lookup:
+        n_bytes = WORD * (len(numbers.columns) + 1) * self._sizes["rows"]
+        return Lookup(numbers, numbers.columns[0], n_bytes, has_null_key=False)
 
 
 @dataclass(frozen=True)
 class _System:
-    """The normal equations `S x = b` that remain once the user effects are eliminated."""
+    """The normal equations `S x = b` that remain after the eliminations. `lam` is SQL."""
 
     matrix: SparseMatrix
     levels: _Levels
@@ -150,59 +176,59 @@ class _System:
         cells = self.matrix.with_values(*self.levels.values(vector))
         return cells.groupBy("user_id").agg(F.count("*").alias("n"), estimate.alias("bu"))
 
-    def solve(self, squares: float, close_enough: Callable[[Progress], bool]) -> DataFrame:
+    def solve(self, squares: float, close_enough: Callable[[_Progress], bool]) -> DataFrame:
         """Iterate until `close_enough`. `squares` is the loss with every effect at zero.
 
-        The state has one row per level: the solution `x`, the residual `r = b - S x`, the search
-        direction `p` and its image `s = S p`. A step adds the preconditioned residual `u` and its
-        image `w = S u`.
+        The state has one row per entry: the solution `x`, the residual `r = b - S x`, the search
+        direction `p` and its image `s = S p`.
         """
-        lam = self.lam
-        zero = self.levels.frame.selectExpr("level", "0D AS value")
-        explained = f"coalesce(sum(bu * bu * (n + {lam})), 0)"
+        entries = self.levels.entries
+        zero = entries.selectExpr("level", "0D AS value")
+        explained = f"coalesce(sum(bu * bu * (n + {self.lam})), 0)"
         loss = squares - self.user_effects(zero, "centered").selectExpr(explained).first()[0]
-        state = materialize(self._error_sums(zero, "centered")).selectExpr(
-            "level", f"n + {lam} AS diagonal", "error AS r", "0D AS x", "0D AS p", "0D AS s"
-        )
+        start = materialize(self._error_sums(zero, "centered").join(entries, "level"))
+        state = start.selectExpr(*entries.columns, "error AS r", "0D AS x", "0D AS p", "0D AS s")
+
         step, last_gamma = 1.0, float("inf")
         for _ in range(MAX_ITERATIONS):
-            image = self._error_sums(state.selectExpr("level", "r / diagonal AS value"), "0")
             state, sums = materialize_observing(
-                image.join(state, "level").selectExpr(
-                    *state.columns, "r / diagonal AS u", f"{lam} * r / diagonal - error AS w"
-                ),
+                self._with_image(state),
                 gamma="sum(r * u)",
                 delta="sum(w * u)",
-                excess_loss=f"sum(r * r) / {lam}",
-                largest_error=f"max(abs(r)) / {lam}",
+                excess_loss=f"sum(r * (r + family_r)) / {self.lam}",
+                largest_error=f"max(abs(r)) / {self.lam}",
             )
             gamma, delta = sums.pop("gamma"), sums.pop("delta")
-            if not gamma or close_enough(Progress(loss, **sums)):
+            if not gamma or close_enough(_Progress(loss, **sums)):
                 return state.selectExpr("level", "x AS value")
             beta = gamma / last_gamma
             step = gamma / (delta - beta * gamma / step)
             loss, last_gamma = loss - step * gamma, gamma
             p, s = f"(u + {sql.literal(beta)} * p)", f"(w + {sql.literal(beta)} * s)"
-            state = state.selectExpr(
-                "level",
-                "diagonal",
-                f"r - {sql.literal(step)} * {s} AS r",
-                f"x + {sql.literal(step)} * {p} AS x",
-                f"{p} AS p",
-                f"{s} AS s",
-            )
+            moved = f"r - {sql.literal(step)} * {s} AS r", f"x + {sql.literal(step)} * {p} AS x"
+            state = state.selectExpr(*entries.columns, *moved, f"{p} AS p", f"{s} AS s")
         raise NotConverged(f"the effects did not settle in {MAX_ITERATIONS} iterations")
 
+    def _with_image(self, state: DataFrame) -> DataFrame:
+        """Add the preconditioned residual `u`, its image `w = S u`, and the family's sum of `r`."""
+        state = state.selectExpr("*", f"r / (n + {self.lam}) AS u")
+        pooled = self.levels.with_family_totals(
+            state, shared="sum(u) / (count(*) + 1)", family_r="sum(r)"
+        )
+        errors = self._error_sums(state.select("level", "u"), "0")
+        image = f"{self.lam} * (u - shared) - error AS w"
+        return errors.join(pooled, "level").selectExpr(*state.columns, "family_r", image)
+
     def _error_sums(self, vector: DataFrame, target: str) -> DataFrame:
-        """Per level: `n`, and the `error` that `vector` and the user effects leave of `target`."""
+        """Per level, the `error` that `vector` and the best user effects leave of `target`."""
         users = self.user_effects(vector, target).drop("n")
         return (
             self.matrix.with_values(*self.levels.values(vector), by_row=users)
-            .selectExpr(f"{self._unexplained(target)} - bu AS error", *self.levels.columns)
-            .selectExpr("error", f"explode({sql.array(self.levels.columns)}) AS level")
+            .selectExpr(f"{self._unexplained(target)} - bu AS error", *self.levels.id_columns)
+            .selectExpr("error", f"explode({sql.array(self.levels.id_columns)}) AS level")
             .groupBy("level")
-            .agg(F.count("*").alias("n"), F.sum("error").alias("error"))
+            .agg(F.sum("error").alias("error"))
         )
 
     def _unexplained(self, target: str) -> str:
-        return " - ".join([target, *(f"{key}_value" for key in self.levels.keys)])
+        return " - ".join([target, *self.levels.value_columns])

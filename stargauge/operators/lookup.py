@@ -103,14 +103,14 @@ def aggregate_by_each(
     rows: DataFrame,
     aggregates: Mapping[str, Mapping[str, str]],
     having: str = "true",
-    wide: bool = False,
+    wide: HotKeys | None = None,
     **grand_totals: str,
 ) -> Aggregated:
     """Group `rows` by several keys separately, in one pass, and store the results as lookups.
 
     `aggregates` maps each key to its output columns and their SQL. `grand_totals` are SQL
-    expressions to add up over the table of the first key. Set `wide` if the results of a single
-    key are much wider than the rows.
+    expressions to add up over the table of the first key. If the results of a single key are much
+    wider than the rows, pass its hot keys as `wide`.
     """
     keys = list(aggregates)
     columns = [F.expr(f"{sql} AS {name}") for key in keys for name, sql in aggregates[key].items()]
@@ -120,8 +120,7 @@ def aggregate_by_each(
         sets = rows.groupingSets([[key] for key in keys], *keys)
         grouped = sets.agg(F.expr(f"CASE {cases} END AS _grouped_by"), *columns)
     elif wide:
-        hot = HotKeys.find(rows, *keys)
-        grouped = hot.aggregate_wide(rows, lambda part: part.groupBy(*keys).agg(*columns))
+        grouped = wide.aggregate_wide(rows, lambda part: part.groupBy(*keys).agg(*columns))
     else:
         grouped = rows.groupBy(*keys).agg(*columns)
 

@@ -69,12 +69,13 @@ class HotKeys:
     def salt(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key over its pieces.
 
-        The salt is the input partition. Unlike a row hash it separates exact copies, and unlike a
-        random number it comes out the same when a lost task runs again.
+        The salt is a hash of the row's ids plus its input partition, which separates exact copies.
+        Unlike a random number, it comes out the same when a lost task runs again.
         """
         if self.pieces is None:
             return rows
-        salt = F.coalesce(F.spark_partition_id() % F.col(PIECES), F.lit(0))
+        ids = F.hash(F.lit(0), *(name for name in rows.columns if name.endswith("_id")))
+        salt = F.zeroifnull(F.pmod(ids.cast("bigint") + F.spark_partition_id(), PIECES)).cast("int")
         return self._with_pieces(rows).withColumn(SALT, salt).drop(PIECES)
 
     def replicate(self, table: DataFrame) -> DataFrame:

@@ -72,9 +72,9 @@ def test_the_join_strategy_follows_the_measured_size(spark, no_broadcast):
 
 
 def test_a_wide_aggregate_equals_a_plain_one(spark):
-    sums = {"key": {"n": "count(*)", "total": "sum(value)"}}
-    wide = aggregate_by_each(skewed(spark), sums, wide=True, n_rows="n")
-    assert_same_rows(wide.lookups["key"].frame, totals(skewed(spark)))
+    rows, sums = skewed(spark), {"key": {"n": "count(*)", "total": "sum(value)"}}
+    wide = aggregate_by_each(rows, sums, wide=HotKeys.find(rows, "key"), n_rows="n")
+    assert_same_rows(wide.lookups["key"].frame, totals(rows))
     assert wide.grand_totals == {"n_rows": N_ROWS}
 
 
