@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions import sql
+from stargauge.operators.skew import shuffle_partitions
 from stargauge.sources.scratch import materialize
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
@@ -28,7 +29,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     Ranges are sorted in parallel and then shifted by the sizes of the ranges before them. The input
     partition breaks ties, so even a huge group of equal rows is cut into several ranges.
     """
-    ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
+    # The number of ranges is fixed, or Spark would merge those of equal rows: they compress well.
+    ordered = (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_source")
+        .sortWithinPartitions(*order)
+    )
     placed = materialize(ordered.drop("_source").withColumn("_id", F.monotonically_increasing_id()))
     range_index = f"int(shiftright(_id, {POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(range_index)).count().collect())
