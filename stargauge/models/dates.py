@@ -41,4 +41,5 @@ def _with_month(ratings: DataFrame) -> DataFrame:
 
 
 def _smoothed(fit: Fit) -> DataFrame:
-    return loess_smooth(fit.table(MONTH), MONTH.key, MONTH.name, output="bd")
+    months = loess_smooth(fit.table(MONTH), MONTH.key, MONTH.name)
+    return months.drop("se").withColumnRenamed("smooth", "bd")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ class RatingSets:
     """`load` gives one set of prepared ratings by name. `id` changes whenever their rows may."""
 
     id: str
-    load: Callable[[str], DataFrame]
+    load: Callable[[str], DataFrame] = field(compare=False)
 
 
 def save_sets(draft: Draft, labelled: DataFrame) -> None:

@@ -158,6 +158,30 @@ scored AS (
     LEFT JOIN genres_reg g ON g.lam = r.lam AND g.genres IS NOT DISTINCT FROM r.genres, overall)"""
 
 
+def all_effects(rows: str) -> str:
+    """`with_effects`: each of `rows` with every effect that one of the compared models uses."""
+    return f"""{full_predictions(at(4.75), rows)},
+with_effects AS (
+    SELECT scored.*, by_movie.bi AS pi, by_user.bu AS pu, tag_sums.bg AS tag_sum, bg_mix
+    FROM scored
+    LEFT JOIN by_movie USING (movie_id)
+    LEFT JOIN by_user USING (user_id)
+    LEFT JOIN tag_sums USING (movie_id)
+    LEFT JOIN by_mix ON by_mix.genres IS NOT DISTINCT FROM scored.genres)"""
+
+
+# Each compared model's name, prediction, and the rows that it is scored on.
+COMPARED_MODELS = (
+    ("average", "mu", "true"),
+    ("M", "mu + pi", "true"),
+    ("MU", "mu + pi + pu", "true"),
+    ("MUA", "mu + pi + pu + ba", "age_rating >= 0"),
+    ("MU reg", "mu + bi + bu", "age_rating >= 0"),
+    ("MUGA", "mu + pi + pu + ba + tag_sum", "age_rating >= 0"),
+    ("MUG2A", "mu + pi + pu + ba + bg_mix", "age_rating >= 0"),
+    ("MUG2A reg", "mu + bi + bu + bg + ba", "age_rating >= 0"),
+)
+
 MOVIE_AND_USER_EFFECTS = """
 SELECT 'movie' AS effect, movie_id AS id, n, bi AS estimate FROM movie_reg
 UNION ALL SELECT 'user', user_id, n, bu FROM user_reg"""

@@ -1,9 +1,11 @@
 """DuckDB statements for the jobs in `errors`."""
 
 from stargauge.queries.common_sql import (
+    COMPARED_MODELS,
     PLAIN_EFFECTS,
     RMSE,
     SETS,
+    all_effects,
     at,
     full_predictions,
     shrunk_effects,
@@ -16,6 +18,19 @@ VALIDATION_PREDICTIONS = statement(
     SETS, full_predictions(at(5.25), "validation"), "SELECT * FROM scored WHERE pred IS NOT NULL"
 )
 
+_PREDICTIONS = ", ".join(
+    f"CASE WHEN {rows} THEN {prediction} END AS pred_{method.lower().replace(' ', '_')}"
+    for method, prediction, rows in COMPARED_MODELS
+)
+
+MODEL_PREDICTIONS = statement(
+    SETS,
+    all_effects("seen_test"),
+    f"""
+SELECT user_id, movie_id, rating, rated_at, genres, age_rating, {_PREDICTIONS} FROM with_effects
+UNION ALL BY NAME (SELECT * FROM test EXCEPT ALL SELECT * FROM seen_test)""",
+)
+
 RMSE_PER_MOVIE = statement(
     SETS,
     PLAIN_EFFECTS,

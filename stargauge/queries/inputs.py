@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from stargauge.models.fitting import fit_model
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.prepare import movie_catalogue, valid_ratings, with_movie_features
 from stargauge.plans.sets import RatingSets
+from stargauge.session import shared_results
 from stargauge.sources import files
 from stargauge.sources.archive import write_lines
 from stargauge.sources.scratch import scratch_path
@@ -62,7 +63,8 @@ class Inputs:
 
     def sets(self) -> RatingSets:
         """The three logs as the sets of a study. They are read where they lie, not copied."""
-        return RatingSets(self._fingerprint("movies", *SET_TABLES.values()), cache(self.prepared))
+        state = self._fingerprint("movies", *SET_TABLES.values())
+        return RatingSets(state, shared_results(self.prepared))
 
     def final_model(self) -> AdditiveModel:
         """The study's final model, fitted on the train set."""

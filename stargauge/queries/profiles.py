@@ -33,6 +33,11 @@ def smoothed_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_trend(Inputs(spark, data_dir).valid())
 
 
+def weekly_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95% confidence band around the weekly curve, to tell a real drift from noise."""
+    return trends.weekly_band(Inputs(spark, data_dir).valid())
+
+
 def smoothed_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each genre tag's monthly mean rating, to see which genres gain or lose favour."""
     return trends.genre_trends(Inputs(spark, data_dir).prepared(reused=False))

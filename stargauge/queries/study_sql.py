@@ -1,46 +1,27 @@
 """DuckDB statements for the jobs in `study`. Those that draw a random split have none."""
 
 from stargauge.queries.common_sql import (
+    COMPARED_MODELS,
     PLAIN_EFFECTS,
     RMSE,
     SETS,
+    all_effects,
     at,
-    full_predictions,
     shrunk_effects,
     statement,
 )
 from stargauge.queries.profiles_sql import AGE_PROFILE, SMOOTHED_WEEKLY_TREND
 from stargauge.queries.tuning_sql import SWEEP_FULL, SWEEP_MOVIE, SWEEP_MOVIE_USER, SWEEP_VALIDATION
 
-# Each compared model's name, prediction, and the rows that it is scored on.
-_MODELS = (
-    ("average", "mu", "true"),
-    ("M", "mu + pi", "true"),
-    ("MU", "mu + pi + pu", "true"),
-    ("MUA", "mu + pi + pu + ba", "age_rating >= 0"),
-    ("MU reg", "mu + bi + bu", "age_rating >= 0"),
-    ("MUGA", "mu + pi + pu + ba + tag_sum", "age_rating >= 0"),
-    ("MUG2A", "mu + pi + pu + ba + bg_mix", "age_rating >= 0"),
-    ("MUG2A reg", "mu + bi + bu + bg + ba", "age_rating >= 0"),
-)
-
 COMPARE_MODELS = statement(
     SETS,
-    full_predictions(at(4.75), "seen_test"),
-    """
-with_effects AS (
-    SELECT scored.*, by_movie.bi AS pi, by_user.bu AS pu, tag_sums.bg AS tag_sum, bg_mix
-    FROM scored
-    LEFT JOIN by_movie USING (movie_id)
-    LEFT JOIN by_user USING (user_id)
-    LEFT JOIN tag_sums USING (movie_id)
-    LEFT JOIN by_mix ON by_mix.genres IS NOT DISTINCT FROM scored.genres)""",
+    all_effects("seen_test"),
     " UNION ALL ".join(
         f"""
 SELECT {ordinal} AS ordinal, '{method}' AS method, count(pred) AS n_scored,
        count(*) - count(pred) AS n_unscored, {RMSE} AS rmse
 FROM (SELECT rating, {prediction} AS pred FROM with_effects WHERE {rows})"""
-        for ordinal, (method, prediction, rows) in enumerate(_MODELS, start=1)
+        for ordinal, (method, prediction, rows) in enumerate(COMPARED_MODELS, start=1)
     ),
 )
 

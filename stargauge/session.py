@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,3 +38,14 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def shared_results(function: Callable[..., Result]) -> Callable[..., Result]:
+    """Like `functools.cache`, but a concurrent caller waits instead of repeating the work."""
+    cached, lock = cache(function), threading.Lock()
+
+    def call(*arguments: Hashable) -> Result:
+        with lock:
+            return cached(*arguments)
+
+    return call

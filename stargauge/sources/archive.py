@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stargauge.functions.stats import on_scale
 from stargauge.functions.text import split_fixed, split_literal
 from stargauge.sources.store import Store
-from stargauge.sources.tables import FILES_PER_BATCH, RATING_COLUMNS
+from stargauge.sources.tables import RATING_COLUMNS, STREAM_OPTIONS
 
 logger = logging.getLogger(__name__)
 
@@ -52,11 +52,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_name(spark.read.schema(LINE_SCHEMA).text(path))
 
 
-def stream_lines(
-    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Like `read_lines`, as a stream that picks up files as they arrive."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(LINE_SCHEMA).options(**STREAM_OPTIONS | options)
     return _with_file_name(reader.text(path))
 
 

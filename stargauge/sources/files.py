@@ -13,12 +13,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files a glob matches, if it matches any."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -7,7 +7,6 @@ its lineage, outlives any executor, and lets later passes read only the columns
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -17,14 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from stargauge.session import shared_results
 from stargauge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WORD = 8
 
-_run_folders: dict[tuple[str, str], str] = {}
-_run_folders_lock = threading.Lock()
-
 
 class Written(NamedTuple):
     """A table as read back from storage, with the aggregates observed while it was written."""
@@ -45,12 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own folder, which goes when the application ends."""
-    run = (spark.sparkContext.applicationId, shared_folder(spark))
-    with _run_folders_lock:
-        if run not in _run_folders:
-            _run_folders[run] = files.create_temporary_folder(spark, run[1], "stargauge")
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside this session's own folder, which goes when the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@shared_results
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    return files.create_temporary_folder(spark, parent, "stargauge")
 
 
 def write_table(

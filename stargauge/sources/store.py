@@ -151,9 +151,8 @@ class Store:
         return self.load()
 
     def _latest_number(self) -> int:
-        names = files.list_names(self.spark, f"{self.folder}/versions")
-        stems = (name.removesuffix(".json") for name in names)
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        name = files.last_name(self.spark, f"{self.folder}/versions/[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:08d}.json"

@@ -21,8 +21,12 @@ SCHEMAS = {
     "movie_lines": "raw_line string",
 }
 
-# A backlog is worked off in batches of this many files, each committed on its own.
-FILES_PER_BATCH = 1000
+STREAM_OPTIONS = {
+    # A backlog is worked off in batches of this many files, each committed on its own.
+    "maxFilesPerTrigger": "1000",
+    # By default Spark would silently skip a late file that is a week older than the newest.
+    "maxFileAge": "36500d",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,10 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """One input table as a stream that picks up its files as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS | options)
     # The file source takes a plain path for a folder; a glob matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

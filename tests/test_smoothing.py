@@ -8,38 +8,52 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stargauge.operators.smoothing import local_fits, loess_smooth
-from tests.support import assert_same_rows
+from stargauge.queries.profiles import weekly_trend_band
+from stargauge.queries.profiles_sql import SMOOTHED_WEEKLY_TREND
+from tests.support import assert_matches_sql, assert_same_rows, to_pandas
 
 
-def direct_fits(x: np.ndarray, y: np.ndarray) -> list[float]:
-    fitted = []
-    for point in x:
+def direct_fits(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """`y` may have several columns, each of which is smoothed."""
+    fitted = np.full(y.shape, np.nan)
+    for index, point in enumerate(x):
         distances = np.abs(x - point)
         radius = np.sort(distances)[max(len(x) * 3 // 4 - 1, 0)]
         near = distances < radius
-        if near.sum() < 3:
-            fitted.append(np.nan)
-            continue
-        weights = (1 - (distances[near] / radius) ** 3) ** 3
-        fitted.append(np.polyfit((x[near] - point) / radius, y[near], 2, w=np.sqrt(weights))[-1])
+        if near.sum() >= 3:
+            weights = np.sqrt((1 - (distances[near] / radius) ** 3) ** 3)
+            fitted[index] = np.polyfit((x[near] - point) / radius, y[near], 2, w=weights)[-1]
     return fitted
 
 
-@settings(deadline=None, database=None, derandomize=True)
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(st.dictionaries(st.integers(0, 16_000), st.floats(0.5, 5), min_size=1, max_size=40))
 def test_any_series_matches_direct_fits(series):
     x, y = np.array(list(series)) * 604_800.0, np.array(list(series.values()))
-    assert local_fits(x, y, 0.75) == pytest.approx(direct_fits(x, y), abs=1e-7, nan_ok=True)
+    assert local_fits(x, y, 0.75)[0] == pytest.approx(direct_fits(x, y), abs=1e-7, nan_ok=True)
 
 
 def test_a_long_series_is_fitted_in_steps():
     x, y = np.arange(900.0), np.random.default_rng(1).normal(size=900)
-    assert local_fits(x, y, 0.75) == pytest.approx(direct_fits(x, y), abs=1e-9)
+    assert local_fits(x, y, 0.75)[0] == pytest.approx(direct_fits(x, y), abs=1e-9)
 
 
 def test_series_are_smoothed_apart_and_a_quadratic_is_reproduced(frame):
     curve = [("curve", x, 3 - x / 7 + x * x / 90) for x in (0, 1, 2, 5, 6, 9, 14, 15, 30)]
     short = [(None, x, 1.0) for x in range(5)]
     points = frame(curve + short, "name string, x bigint, y double")
-    expected = [(*row, row[2]) for row in curve] + [(*row, None) for row in short]
+    expected = [(*row, row[2], 0.0) for row in curve] + [(*row, None, None) for row in short]
     assert_same_rows(loess_smooth(points, "x", "y", by=["name"]), expected)
+
+
+def test_the_band_follows_from_the_smoother_matrix(spark, odd_dir):
+    result = weekly_trend_band(spark, odd_dir)
+    assert_matches_sql(result.drop("se", "low", "high"), odd_dir, SMOOTHED_WEEKLY_TREND)
+    weeks = to_pandas(result)
+    identity = np.eye(len(weeks))
+    smoother = direct_fits(weeks.week_start.to_numpy(float), identity)
+    variance = ((weeks.mean_rating - weeks.smooth) ** 2).sum() / ((identity - smoother) ** 2).sum()
+    errors = np.sqrt(variance * (smoother**2).sum(axis=1))
+    assert weeks.se.to_numpy() == pytest.approx(errors)
+    assert (weeks.high - weeks.smooth).to_numpy() == pytest.approx(1.959964 * errors)
+    assert (weeks.smooth - weeks.low).to_numpy() == pytest.approx(1.959964 * errors)

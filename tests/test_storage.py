@@ -56,6 +56,14 @@ def test_a_version_replaces_the_last_and_keeps_types_and_nulls(spark, frame, tmp
         version.table("dropped")
 
 
+def test_the_highest_of_many_versions_is_current(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(12):
+        with store.publish(number=number):
+            pass
+        assert store.load().facts == {"number": number}
+
+
 def test_an_unfinished_version_is_never_seen(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(InterruptedError), store.publish() as draft:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Callable
 
@@ -17,7 +18,7 @@ from stargauge.streaming.feed import LatestRatings, MovieEffects, WeeklyTrend
 from stargauge.streaming.ingest import RatingIngest
 from stargauge.streaming.job import STATE_SETTINGS, StreamingJob
 from stargauge.streaming.scoring import ErrorMonitor, PredictionService
-from tests.odd_data import odd_tables
+from tests.odd_data import END, odd_tables
 from tests.support import assert_matches_sql, stop, write_rows
 
 
@@ -84,8 +85,10 @@ def test_ingest_accounts_for_every_line_across_a_restart(spark, odd_dir, tmp_pat
         return archive.stream_lines(spark, f"{tmp_path}/{archive.RATING_FILES}")
 
     def deliver(number: int) -> None:
-        text = "".join(f"{line}\n" for _, line in parts[number])
-        (tmp_path / f"ratings-{number}.dat").write_text(text, "utf-8")
+        """Each file is dated a year before the one delivered before it."""
+        path, changed = tmp_path / f"ratings-{number}.dat", END - number * 365 * 86_400
+        path.write_text("".join(f"{line}\n" for _, line in parts[number]), "utf-8")
+        os.utime(path, (changed, changed))
 
     assert new_job().catch_up(stream()).count() == 0
     result = run_with_a_stop(new_job, stream, deliver)
