@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.records import one_row_each
-from stargauge.operators.ordering import number_rows
 from stargauge.operators.splits import DEFAULT_SEED, TOKEN, with_row_tokens
 from stargauge.sources.scratch import materialize_observing
 from stargauge.sources.tables import RATING_COLUMNS
@@ -37,23 +36,25 @@ def bootstrap_errors(
         F.pow(first - F.col("rating"), 2).alias("first"),
         F.pow(second - F.col("rating"), 2).alias("second"),
     )
-    buckets, found = materialize_observing(
+    buckets = (
         with_row_tokens(squares, RATING_COLUMNS)
         .groupBy(F.expr(f"pmod(xxhash64({seed}, {TOKEN}), {N_BUCKETS})").alias("bucket"))
-        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("first", "second"))),
-        n_units="greatest(count(*), 1)",
+        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("first", "second")))
     )
-    units, n_units = F.broadcast(number_rows(buckets, [F.col("bucket")], "unit")), found["n_units"]
+    numbered = buckets.selectExpr("posexplode(sort_array(collect_list(struct(*)))) AS (unit, sums)")
+    units, found = materialize_observing(numbered.select("unit", "sums.*"), n_units="count(*)")
+    n_units = max(found["n_units"], 1)
 
     # Resample 0 takes every bucket once, which gives the exact estimates.
     draws = scored.sparkSession.range((N_RESAMPLES + 1) * n_units).selectExpr(
         f"id DIV {n_units} AS resample",
-        f"1 + if(id < {n_units}, id, pmod(xxhash64({seed}, id), {n_units})) AS unit",
+        f"if(id < {n_units}, id, pmod(xxhash64({seed}, id), {n_units})) AS unit",
     )
     first_error, second_error = (F.sqrt(F.sum(name) / F.sum("n")) for name in ("first", "second"))
     values = {first_name: first_error, second_name: second_error, "gap": second_error - first_error}
     measures = ({"measure": F.lit(name), "value": value} for name, value in values.items())
-    errors = draws.join(units, "unit", "left").groupBy("resample").agg(one_row_each(measures))
+    resamples = draws.join(F.broadcast(units), "unit", "left").groupBy("resample")
+    errors = resamples.agg(one_row_each(measures))
 
     resampled, tail = F.when(F.col("resample") > 0, F.col("value")), (1 - confidence) / 2
     return errors.groupBy("measure").agg(

@@ -69,8 +69,10 @@ def _replay(
     joined, hot_users = attach(rows, movies, reused=True), HotKeys.find(rows, "user_id")
 
     def errors_at(lams: Sequence[float]) -> DataFrame:
-        sums = hot_users.aggregate_wide(joined, lambda part: _user_sums(trials.spread(part), lams))
-        return _trial_errors(sums, lams)
+        def sums(part: DataFrame) -> DataFrame:
+            return _user_sums(trials.per_trial(part), lams)
+
+        return _trial_errors(hot_users.aggregate_wide(joined, sums), lams)
 
     # Each lam takes three sums. The pieces of a long grid all read the same shuffle.
     size = sql.MAX_SUMS // 3
@@ -104,7 +106,7 @@ class _Trials:
             sums.append(f"sum(total - n * {sql.literal(mean)}) {in_training}")
         return F.expr(sql.array(counts)).alias("counts"), F.expr(sql.array(sums)).alias("sums")
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def per_trial(self, rows: DataFrame) -> DataFrame:
         """Each rating once per trial that it trains or tests, with that trial's movie totals."""
         uses = [{tested, *periods} for tested, periods in self._training.items()]
         trials_by_period = ", ".join(

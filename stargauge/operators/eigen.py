@@ -36,10 +36,15 @@ class Eigenpairs(NamedTuple):
     vectors: DataFrame
 
 
-def n_above_noise(eigenvalues: np.ndarray) -> int:
-    """How many of these eigenvalues are really positive."""
-    floor = max(ABSOLUTE_NOISE, RELATIVE_NOISE * eigenvalues.max(initial=0))
-    return int(np.count_nonzero(eigenvalues > floor))
+def positive_eigenpairs(matrix: np.ndarray, scale: float = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenpairs of a small symmetric matrix that stand out from noise, largest first.
+
+    If the matrix is a difference of larger numbers, `scale` is their size.
+    """
+    values, vectors = np.linalg.eigh(matrix)
+    floor = max(ABSOLUTE_NOISE, RELATIVE_NOISE * values.max(initial=scale))
+    kept = np.flatnonzero(values > floor)[::-1]
+    return values[kept], vectors[:, kept]
 
 
 def leading_eigenpairs(
@@ -65,11 +70,12 @@ def leading_eigenpairs(
         .select(column_key, start.alias("vector")),
         column_key,
     )
+    scale = matrix.cells.selectExpr("sum(value * value)").first()[0] if centered else None
     for _ in range(MAX_ITERATIONS):
         product = _gram_product(matrix, block, width, centered)
         state = materialize(product.join(block.frame, column_key))
         vectors, products = np.hsplit(_condense(state, width), 2)
-        values, mixing = _ritz_pairs(vectors, products)
+        values, mixing = _ritz_pairs(vectors, products, scale or 0)
         residuals = np.linalg.norm(products @ mixing - vectors @ mixing * values, axis=0)
         if np.all(residuals[:n] <= tolerance * values[:n]):
             leading = times_matrix("vector", mixing[:, :n]).alias("vector")
@@ -116,11 +122,13 @@ def _condense(state: DataFrame, width: int) -> np.ndarray:
     return to_matrix(factors["row"], 2 * width)
 
 
-def _ritz_pairs(vectors: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _ritz_pairs(
+    vectors: np.ndarray, products: np.ndarray, scale: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The best eigenvalue estimates within the block, and the mix of its vectors behind each."""
     _, lengths, directions = np.linalg.svd(vectors, full_matrices=False)
     rank = np.count_nonzero(lengths > RELATIVE_NOISE * lengths.max(initial=0))
     orthonormalize = directions[:rank].T / lengths[:rank]
-    values, rotation = np.linalg.eigh((vectors @ orthonormalize).T @ (products @ orthonormalize))
-    kept = np.argsort(-values)[: n_above_noise(values)]
-    return values[kept], orthonormalize @ rotation[:, kept]
+    projected = (vectors @ orthonormalize).T @ (products @ orthonormalize)
+    values, rotation = positive_eigenpairs(projected, scale)
+    return values, orthonormalize @ rotation

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stargauge.operators.skew import SALT, HotKeys, shuffle_partitions
-from stargauge.session import concurrently
+from stargauge.operators.skew import SALT, HotKeys
+from stargauge.session import concurrently, shuffle_partitions
 from stargauge.sources.scratch import materialize, materialize_observing, row_bytes
 from stargauge.sources.store import Version
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions import sql
-from stargauge.operators.skew import shuffle_partitions
+from stargauge.session import shuffle_partitions
 from stargauge.sources.scratch import materialize
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.

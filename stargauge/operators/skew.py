@@ -7,26 +7,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stargauge.session import shuffle_partitions
+
 SALT = "_salt"
 PIECES = "_pieces"
 
 # Hot keys are spotted in a sample. It only decides where rows go, never which rows count.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
+# Pieces are well below a partition in size, as several may hash to the same one.
+PIECES_PER_PARTITION = 4
 
 # The most rows that a task generates from one input row.
 REPEAT_CHUNK = 10_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The values of `key` that outweigh a shuffle partition, and how many pieces each is cut into.
@@ -38,21 +37,22 @@ class HotKeys:
     pieces: DataFrame | None
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotKeys:
+    def find(cls, rows: DataFrame, key: str, n_partitions: int | None = None) -> HotKeys:
         """Look for hot keys in one pass over the key column."""
         spark = rows.sparkSession
-        n_partitions = shuffle_partitions(spark)
+        n_partitions = n_partitions or shuffle_partitions(spark)
         heaviest = (
             rows.select(key)
             .sample(SAMPLE_FRACTION, seed=0)
             .rollup(key)
             .agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
+            .where(F.col("n") > MIN_SAMPLED_ROWS)
             .orderBy(F.desc("is_total"), F.desc("n"))
             .take(n_partitions + 1)
         )
-        fair_share = max(heaviest[0].n / n_partitions if heaviest else 0, MIN_SAMPLED_ROWS)
+        fair_share = heaviest[0].n / n_partitions if heaviest else 0
         hot = [
-            {key: row[key], PIECES: math.ceil(4 * row.n / fair_share)}
+            {key: row[key], PIECES: math.ceil(PIECES_PER_PARTITION * row.n / fair_share)}
             for row in heaviest[1:]
             if row.n > fair_share
         ]
@@ -85,10 +85,6 @@ class HotKeys:
         salts = F.sequence(F.lit(0), F.coalesce(F.col(PIECES), F.lit(1)) - 1)
         return self._with_pieces(table).withColumn(SALT, F.explode(salts)).drop(PIECES)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle salted rows so that each piece of a key lies in one partition."""
-        return self.salt(rows).repartition(shuffle_partitions(rows.sparkSession), *self.columns)
-
     def aggregate_wide(
         self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -23,9 +23,13 @@ class SparseMatrix:
 
     def __init__(self, cells: DataFrame, row_key: str):
         self.row_key = row_key
-        self._hot_keys = cache(lambda key: HotKeys.find(cells, key))
-        self._hot_rows = self._hot_keys(row_key)
-        self._cached = self._hot_rows.spread(cells).sortWithinPartitions(*self._hot_rows.columns)
+        n_cores = cells.sparkSession.sparkContext.defaultParallelism
+        n_partitions = max(n_cores, len(cells.inputFiles()))
+        self._hot_columns = cache(partial(HotKeys.find, cells))
+        self._hot_rows = HotKeys.find(cells, row_key, n_partitions)
+        keys = self._hot_rows.columns
+        spread = self._hot_rows.salt(cells).repartition(n_partitions, *keys)
+        self._cached = spread.sortWithinPartitions(*keys)
 
     def __enter__(self) -> SparseMatrix:
         # Spark plans with a cached table's partitioning only once the cache is filled.
@@ -46,4 +50,4 @@ class SparseMatrix:
         if by_row is not None:
             replicated = self._hot_rows.replicate(by_row).hint("merge")
             cells = cells.join(replicated, self._hot_rows.columns, "left")
-        return attach(cells.drop(SALT), *by_column, hot_keys=self._hot_keys)
+        return attach(cells.drop(SALT), *by_column, hot_keys=self._hot_columns)

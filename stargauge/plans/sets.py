@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stargauge.sources.store import Draft, Version
 
@@ -28,8 +28,4 @@ def save_sets(draft: Draft, labelled: DataFrame) -> None:
 
 def restore_sets(version: Version) -> RatingSets:
     """The sets in a version. Loading one does not read the files of the others."""
-
-    def load(name: str) -> DataFrame:
-        return version.table(SETS_TABLE).where(F.col("split") == name).drop("split")
-
-    return RatingSets(version.id, load)
+    return RatingSets(version.id, partial(version.partition, SETS_TABLE, "split"))

@@ -22,6 +22,7 @@ SETTINGS = {
     # A study runs more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -30,7 +31,16 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("stargauge").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, context.defaultParallelism)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions the session shuffles into."""
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

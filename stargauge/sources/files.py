@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the files a glob matches, if it matches any."""
     file_system, location = _locate(spark, pattern)

@@ -68,12 +68,21 @@ class Version:
 
     def table(self, name: str) -> DataFrame:
         """One table, with the schema it was written with."""
+        schema, paths = self._locate(name)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+    def partition(self, name: str, column: str, value: str) -> DataFrame:
+        """The rows of a partitioned table with one plain value. No other folder is touched."""
+        schema, paths = self._locate(name)
+        folders = (f"{path}/{column}={value}" for path in paths)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self.spark.read.schema(schema).parquet(*present).drop(column)
+
+    def _locate(self, name: str) -> tuple[StructType, list[str]]:
         if name not in self.tables:
             raise MissingResult(f"{self.folder} holds no table {name!r}")
         entry = self.tables[name]
-        schema = StructType.fromJson(entry.schema)
-        paths = [f"{self.folder}/{part}" for part in entry.parts]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return StructType.fromJson(entry.schema), [f"{self.folder}/{part}" for part in entry.parts]
 
 
 class Draft(Version):

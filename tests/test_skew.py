@@ -12,6 +12,7 @@ from stargauge.operators.ordering import number_rows
 from stargauge.operators.skew import HotKeys, repeat_rows
 from stargauge.operators.sparse import SparseMatrix
 from stargauge.operators.splits import TOKEN, with_row_tokens
+from stargauge.sources.scratch import materialize
 from tests.support import assert_same_rows, physical_plan
 
 N_ROWS = 120_000
@@ -79,13 +80,14 @@ def test_a_wide_aggregate_equals_a_plain_one(spark):
 
 
 def test_a_matrix_spreads_its_hot_row_and_releases_its_cache(spark):
-    cells = skewed(spark)
+    cells = materialize(skewed(spark))
     with SparseMatrix(cells, "key") as matrix:
+        assert "InMemoryTableScan" in physical_plan(matrix.cells)
         assert largest_share(matrix.cells) < 0.25
         sizes = matrix.cells.groupBy("key").count()
         expected = cells.join(cells.groupBy("key").count(), "key")
         assert_same_rows(totals(matrix.with_values(by_row=sizes)), totals(expected))
-    assert "InMemory" not in physical_plan(matrix.cells)
+    assert "InMemoryTableScan" not in physical_plan(matrix.cells)
 
 
 def test_large_repeat_counts_are_dealt_over_tasks(frame, monkeypatch):
