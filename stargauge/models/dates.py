@@ -13,33 +13,34 @@ from stargauge.operators.coverage import MODEL_KEYS
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.smoothing import loess_smooth
 
-MONTH = Effect("bd_raw", "month_start", after=(MOVIE, USER))
+DATE = Effect("bd_raw", "start", after=(MOVIE, USER))
 
 
-def monthly_effect(ratings: DataFrame) -> DataFrame:
-    """Per nearest first of a month: `n`, the mean residual `bd_raw` and its smoothed value `bd`."""
-    return _smoothed(Fit(_with_month(ratings), [MONTH]))
+def date_effect(ratings: DataFrame, unit: str = "month") -> DataFrame:
+    """Per nearest boundary, `<unit>_start`: `n`, the mean residual `bd_raw`, and `bd`, smoothed."""
+    fit = Fit(_dated(ratings, unit), [DATE])
+    return _smoothed(fit).withColumnRenamed(DATE.key, f"{unit}_start")
 
 
-def date_effect_errors(train: DataFrame, test: DataFrame) -> DataFrame:
+def date_effect_errors(train: DataFrame, test: DataFrame, unit: str = "month") -> DataFrame:
     """Test error of plain movie and user effects without ('MU') and with ('MUD') the date effect.
 
-    Both score the ratings whose movie, user and age occur in `train` and whose month has an effect.
+    Both score the ratings whose movie, user and age occur in `train` and whose date has an effect.
     """
-    fit = Fit(_with_month(train), [MONTH], MODEL_KEYS)
-    months = Lookup.materialize(_smoothed(fit).select(MONTH.key, "bd"), MONTH.key)
-    undated, seen = fit.prediction(MONTH.after), fit.seen(*MODEL_KEYS)
+    fit = Fit(_dated(train, unit), [DATE], MODEL_KEYS)
+    dates = Lookup.materialize(_smoothed(fit).select(DATE.key, "bd"), DATE.key)
+    undated, seen = fit.prediction(DATE.after), fit.seen(*MODEL_KEYS)
     candidates = [
         Candidate({"method": method}, prediction, "bd IS NOT NULL", seen)
         for method, prediction in {"MU": undated, "MUD": f"{undated} + bd"}.items()
     ]
-    return error_table(fit.attach_to(_with_month(test), months), candidates).drop("n_unscored")
+    return error_table(fit.attach_to(_dated(test, unit), dates), candidates).drop("n_unscored")
 
 
-def _with_month(ratings: DataFrame) -> DataFrame:
-    return ratings.withColumn(MONTH.key, round_time(F.col("rated_at"), "month"))
+def _dated(ratings: DataFrame, unit: str) -> DataFrame:
+    return ratings.withColumn(DATE.key, round_time(F.col("rated_at"), unit))
 
 
 def _smoothed(fit: Fit) -> DataFrame:
-    months = loess_smooth(fit.table(MONTH), MONTH.key, MONTH.name)
-    return months.drop("se").withColumnRenamed("smooth", "bd")
+    points = loess_smooth(fit.table(DATE), DATE.key, DATE.name)
+    return points.drop("se").withColumnRenamed("smooth", "bd")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.operators.lookup import Lookup
-from stargauge.operators.prepare import with_movie_features
-from stargauge.sources.archive import accepted_ratings, rejected_rating_lines
+from stargauge.operators.prepare import movie_catalogue, with_movie_features
+from stargauge.sources import archive
+from stargauge.sources.scratch import materialize
 from stargauge.streaming.job import AppendingJob
 
 
@@ -22,8 +23,8 @@ class RatingIngest(AppendingJob):
 
     def new_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {
-            "ratings": with_movie_features(accepted_ratings(batch), self.catalogue),
-            "quarantine": rejected_rating_lines(batch),
+            "ratings": with_movie_features(archive.accepted_ratings(batch), self.catalogue),
+            "quarantine": archive.rejected_rating_lines(batch),
         }
 
     def read(self) -> DataFrame:
@@ -32,3 +33,12 @@ class RatingIngest(AppendingJob):
     def quarantine(self) -> DataFrame:
         """The lines that did not load, unchanged, with their file and the reason."""
         return self.store.load().table("quarantine")
+
+
+def ingest_archive(spark: SparkSession, archive_dir: str, folder: str) -> RatingIngest:
+    """Load the rating files that have landed in an archive folder since the last call."""
+    movie_lines = archive.read_lines(spark, f"{archive_dir}/{archive.MOVIE_FILES}")
+    catalogue = movie_catalogue(materialize(archive.accepted_movies(movie_lines)), "genres")
+    job = RatingIngest(spark, folder, catalogue)
+    job.catch_up(archive.stream_lines(spark, f"{archive_dir}/{archive.RATING_FILES}"))
+    return job

@@ -62,6 +62,12 @@ def test_a_salted_join_is_balanced_and_equals_a_broadcast(request, spark, hot, l
     assert largest_share(salted.where("extra IS NULL OR extra > 0")) < 0.25
 
 
+def test_a_task_that_sees_its_rows_in_another_order_gives_them_the_same_salt(spark):
+    rows = spark.range(N_ROWS, numPartitions=4).selectExpr("id % 2 AS key", "id AS user_id")
+    hot, reordered = HotKeys.find(rows, "key"), rows.sortWithinPartitions(F.desc("user_id"))
+    assert hot.salt(rows).exceptAll(hot.salt(reordered)).isEmpty()
+
+
 def test_the_join_strategy_follows_the_measured_size(spark, no_broadcast):
     table = spark.range(100).selectExpr("id AS key", "repeat('x', 10000) AS text")
     lookup = Lookup.materialize(table, "key")
