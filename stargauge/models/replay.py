@@ -66,7 +66,8 @@ def _replay(
     trials = _Trials({period: (n, total) for period, n, total in sorted(sizes)}, trains)
 
     movies = Lookup.materialize(cells.groupBy("movie_id").agg(*trials.movie_totals()), "movie_id")
-    joined, hot_users = attach(rows, movies, reused=True), HotKeys.find(rows, "user_id")
+    joined = trials.trim(attach(rows, movies, reused=True))
+    hot_users = HotKeys.find(rows, "user_id")
 
     def errors_at(lams: Sequence[float]) -> DataFrame:
         def sums(part: DataFrame) -> DataFrame:
@@ -106,22 +107,38 @@ class _Trials:
             sums.append(f"sum(total - n * {sql.literal(mean)}) {in_training}")
         return F.expr(sql.array(counts)).alias("counts"), F.expr(sql.array(sums)).alias("sums")
 
-    def per_trial(self, rows: DataFrame) -> DataFrame:
+    def trim(self, rows: DataFrame) -> DataFrame:
+        """Drop the movie totals of the trials before a rating's first, so they are not shuffled."""
+        return rows.withColumns(
+            {
+                name: F.expr(f"slice({name}, {self._trials_of_period}[0] + 1, {len(self._means)})")
+                for name in ("counts", "sums")
+            }
+        )
+
+    def per_trial(self, trimmed: DataFrame) -> DataFrame:
         """Each rating once per trial that it trains or tests, with that trial's movie totals."""
+        return (
+            trimmed.selectExpr("*", f"{self._trials_of_period} AS trials")
+            .selectExpr("*", "explode(trials) AS trial")
+            .selectExpr(
+                "user_id",
+                "trial",
+                f"period = {self.period} AS tested",
+                f"rating - {sql.pick(self._means, 'trial')} AS centered",
+                "counts[trial - trials[0]] AS movie_n",
+                "sums[trial - trials[0]] AS movie_sum",
+            )
+        )
+
+    @property
+    def _trials_of_period(self) -> str:
         uses = [{tested, *periods} for tested, periods in self._training.items()]
-        trials_by_period = ", ".join(
+        entries = (
             f"{period}, {sql.array(str(i) for i, used in enumerate(uses) if period in used)}"
             for period in self._training
         )
-        spread = rows.selectExpr("*", f"explode(map({trials_by_period})[period]) AS trial")
-        return spread.selectExpr(
-            "user_id",
-            "trial",
-            f"period = {self.period} AS tested",
-            f"rating - {sql.pick(self._means, 'trial')} AS centered",
-            "counts[trial] AS movie_n",
-            "sums[trial] AS movie_sum",
-        )
+        return f"map({', '.join(entries)})[period]"
 
 
 def _user_sums(rows: DataFrame, grid: Sequence[float]) -> DataFrame:

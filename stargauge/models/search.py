@@ -24,11 +24,11 @@ from stargauge.models.recommend import LIST_LENGTH, rated_pairs
 from stargauge.operators.ordering import number_rows
 from stargauge.sources.scratch import Written, materialize_observing
 
-PAGE_SIZE = 32_768
+PAGE_SIZE = 8192
 # Movies scored between two checks of who has settled.
-STEP_SIZE = 128
-# The best possible score is tabulated at this many user lengths. It is convex in the length, so
-# interpolating between them can only overstate it.
+STEP_SIZE = 64
+# The best possible score is tabulated at this many user lengths, most of them short like most
+# users'. It is convex in the length, so interpolating between them can only overstate it.
 N_LENGTHS = 33
 
 Page = dict[str, np.ndarray]
@@ -41,10 +41,9 @@ def personal_top_n(
     movies outside their `history`, fewer if movies run out."""
     rank = model.settings.rank
     longest = model.users.frame.selectExpr(f"max({_length('user_vector', rank)})").first()[0] or 1.0
-    lengths = np.linspace(0, longest, N_LENGTHS)
+    lengths = longest * np.linspace(0, 1, N_LENGTHS) ** 2
     movies = model.movies.frame.selectExpr("*", f"{_length('movie_vector', rank)} AS length")
-    promise = F.expr(f"movie_vector[0] + {sql.literal(longest / 2)} * length")
-    ranking = number_rows(movies, [promise.desc(), F.col("movie_id")], "place")
+    ranking = _rank_by_promise(movies, lengths[::4])
 
     searching = model.users.frame.selectExpr(
         "*",
@@ -80,15 +79,31 @@ def _length(vector: str, rank: int) -> str:
     return f"sqrt({' + '.join(f'pow({vector}[{index}], 2)' for index in range(1, rank + 1))})"
 
 
+def _promise(user_length: float) -> str:
+    """SQL for the most that a movie can add to the score of a user whose factors are this long."""
+    return f"movie_vector[0] + {sql.literal(user_length)} * length"
+
+
+def _rank_by_promise(movies: DataFrame, lengths: np.ndarray) -> DataFrame:
+    """Give each movie a `place` by the best rank that its promise has at any of these lengths.
+
+    Users of little known taste need the movies of high bias early, and those of strong taste the
+    movies with long factors. Interleaving the rankings keeps the search short for all of them.
+    """
+    promises = f"posexplode({sql.array(map(_promise, lengths))}) AS (at, promise)"
+    order = [F.col("at"), F.desc("promise"), F.col("movie_id")]
+    numbered = number_rows(movies.selectExpr("movie_id", promises), order, "number")
+    rank = F.col("number") - F.col("at").cast("bigint") * movies.count()
+    ranked = movies.join(numbered.groupBy("movie_id").agg(F.min(rank).alias("best")), "movie_id")
+    return number_rows(ranked, [F.col("best"), F.col("movie_id")], "place")
+
+
 def _load_page(on_page: DataFrame, beyond: DataFrame, lengths: np.ndarray, rank: int) -> Page:
     """A page's movies, and per step and user length the `ceilings` of all the movies after it."""
     movies = on_page.toArrow().sort_by("offset")
     vectors = to_matrix(movies["movie_vector"], rank + 1)
     best_here = vectors[:, [0]] + np.outer(movies["length"].to_numpy(), lengths)
-    best = (
-        f"coalesce(max(movie_vector[0] + {sql.literal(length)} * length), double('-inf'))"
-        for length in lengths
-    )
+    best = (f"coalesce(max({_promise(length)}), double('-inf'))" for length in lengths)
     best_beyond = beyond.selectExpr(sql.array(best)).first()[0]
     best_from = np.maximum.accumulate(np.vstack([best_here, best_beyond])[::-1])[::-1]
     ceilings = best_from[[*range(STEP_SIZE, len(vectors), STEP_SIZE), len(vectors)]]
@@ -120,26 +135,37 @@ def _search_page(users: DataFrame, rated: DataFrame, page: Page) -> Written:
 def _search_batch(batch: pa.RecordBatch, page: Page) -> pa.RecordBatch:
     n = len(batch["ids"][0])
     ids, scores = to_matrix(batch["ids"], n).copy(), to_matrix(batch["scores"], n).copy()
-    factors = to_matrix(batch["user_vector"], page["vectors"].shape[1])[:, 1:]
-    lengths = np.linalg.norm(factors, axis=1)
+    weights = to_matrix(batch["user_vector"], page["vectors"].shape[1]).copy()
+    lengths = np.linalg.norm(weights[:, 1:], axis=1)
+    # A movie's bias counts in full for everyone, while the user's own bias changes no list.
+    weights[:, 0] = 1
     rated_by = batch["rated"].value_parent_indices().to_numpy()
-    rated_step, rated_column = np.divmod(batch["rated"].flatten().to_numpy(), STEP_SIZE)
+    rated_step, rated_row = np.divmod(batch["rated"].flatten().to_numpy(), STEP_SIZE)
 
     settled = np.zeros(len(batch), dtype=bool)
     for step, ceilings in enumerate(page["ceilings"]):
         users, movies = np.flatnonzero(~settled), slice(step * STEP_SIZE, (step + 1) * STEP_SIZE)
-        offered = page["vectors"][movies, 0] + factors[users] @ page["vectors"][movies, 1:].T
+        offers = page["vectors"][movies] @ weights[users].T
         barred = (rated_step == step) & ~settled[rated_by]
-        offered[np.searchsorted(users, rated_by[barred]), rated_column[barred]] = -np.inf
-
-        pool_scores = np.hstack([scores[users], offered])
-        pool_ids = np.hstack([ids[users], np.broadcast_to(page["ids"][movies], offered.shape)])
-        best = np.argsort(-pool_scores, axis=1)[:, :n]
-        scores[users] = np.take_along_axis(pool_scores, best, axis=1)
-        ids[users] = np.take_along_axis(pool_ids, best, axis=1)
+        offers[rated_row[barred], np.searchsorted(users, rated_by[barred])] = -np.inf
 
+        improves = offers.max(axis=0) > scores[users, -1]
+        gainers = users[improves]
+        ids[gainers], scores[gainers] = _best_of_both(
+            ids[gainers], scores[gainers], page["ids"][movies], offers.T[improves]
+        )
         settled[users] = scores[users, -1] >= np.interp(lengths[users], page["lengths"], ceilings)
         if settled.all():
             break
     found = {"ids": from_matrix(ids), "scores": from_matrix(scores), "settled": settled}
     return pa.record_batch({name: batch[name] for name in ("user_id", "user_vector")} | found)
+
+
+def _best_of_both(
+    ids: np.ndarray, scores: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's list, merged with the same new movies and cut back to its length."""
+    all_ids = np.hstack([ids, np.broadcast_to(new_ids, new_scores.shape)])
+    all_scores = np.hstack([scores, new_scores])
+    best = np.argsort(-all_scores, axis=1)[:, : ids.shape[1]]
+    return np.take_along_axis(all_ids, best, axis=1), np.take_along_axis(all_scores, best, axis=1)
