@@ -17,14 +17,16 @@ from pyspark.sql.types import StructType
 
 from stargauge.operators.skew import SALT, HotKeys
 from stargauge.session import concurrently, shuffle_partitions
-from stargauge.sources.scratch import materialize, materialize_observing, row_bytes
+from stargauge.sources.scratch import WORD, materialize, materialize_observing, row_bytes
 from stargauge.sources.store import Version
 
 BROADCAST_SETTING = "spark.stargauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# Filtering a lookup pays if the wanted keys take less than this share of its size.
+FEW_KEYS = 0.05
 
 
-def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+def can_broadcast(spark: SparkSession, n_bytes: float) -> bool:
     """Whether a table of this size in memory may be sent to every executor."""
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return not turned_off and _fits_in_memory(spark, n_bytes)
@@ -84,7 +86,7 @@ def attach(
     large = [lookup for lookup in lookups if lookup not in small]
     joined = rows
     for lookup, hot in zip(large, concurrently(spark, (partial(hot_keys, x.key) for x in large))):
-        joined = _salted_join(joined, lookup, hot)
+        joined = _salted_join(joined, _without_unused_keys(lookup, rows, hot.estimated_rows), hot)
     if large and reused:
         joined = materialize(joined)
     for lookup in small:
@@ -141,6 +143,18 @@ def _measures(schema: StructType, key: str, where: str = "true") -> str:
     return f"struct({n_bytes}, count_if({where} AND {key} IS NULL) > 0)"
 
 
+def _without_unused_keys(lookup: Lookup, rows: DataFrame, estimated_rows: float) -> Lookup:
+    """For a few rows, such as a batch of a stream, shuffle only the entries that they ask for."""
+    spark, key, estimated_bytes = rows.sparkSession, lookup.key, 2 * WORD * estimated_rows
+    if estimated_bytes > FEW_KEYS * lookup.n_bytes or not can_broadcast(spark, estimated_bytes):
+        return lookup
+    wanted = Lookup.measure(rows.select(F.col(key).alias("_wanted")), "_wanted")
+    if not can_broadcast(spark, wanted.n_bytes):
+        return lookup
+    used = lookup.frame.join(F.broadcast(wanted.frame), F.expr(f"{key} <=> _wanted"), "left_semi")
+    return replace(lookup, frame=used)
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
     """Hashing each partition of the lookup spares sorting the rows, if a partition is small."""
     spark = rows.sparkSession

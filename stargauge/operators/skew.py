@@ -35,6 +35,7 @@ class HotKeys:
 
     key: str
     pieces: DataFrame | None
+    estimated_rows: float
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, n_partitions: int | None = None) -> HotKeys:
@@ -50,16 +51,16 @@ class HotKeys:
             .orderBy(F.desc("is_total"), F.desc("n"))
             .take(n_partitions + 1)
         )
-        fair_share = heaviest[0].n / n_partitions if heaviest else 0
+        n_sampled = heaviest[0].n if heaviest else MIN_SAMPLED_ROWS
+        fair_share = n_sampled / n_partitions
         hot = [
             {key: row[key], PIECES: math.ceil(PIECES_PER_PARTITION * row.n / fair_share)}
             for row in heaviest[1:]
             if row.n > fair_share
         ]
-        if not hot:
-            return cls(key, None)
         schema = StructType().add(key, rows.schema[key].dataType).add(PIECES, "integer")
-        return cls(key, spark.createDataFrame(pa.Table.from_pylist(hot), schema))
+        pieces = spark.createDataFrame(pa.Table.from_pylist(hot), schema) if hot else None
+        return cls(key, pieces, n_sampled / SAMPLE_FRACTION)
 
     @property
     def columns(self) -> list[str]:

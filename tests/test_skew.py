@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +77,17 @@ def test_the_join_strategy_follows_the_measured_size(spark, no_broadcast):
     strategies = {2_000_000: "BroadcastHashJoin", 500_000: "ShuffledHashJoin", 1: "SortMergeJoin"}
     for limit, strategy in strategies.items():
         spark.conf.set(BROADCAST_SETTING, limit)
-        assert strategy in physical_plan(attach(spark.range(10).toDF("key"), lookup))
+        plan = physical_plan(attach(spark.range(10).toDF("key"), lookup))
+        assert re.search(f"{strategy} .* LeftOuter", plan)
+
+
+def test_a_few_rows_do_not_shuffle_a_whole_large_lookup(spark, frame, no_broadcast):
+    spark.conf.set(BROADCAST_SETTING, 100_000)
+    table = spark.range(100_000).selectExpr("nullif(id, 3) AS key", "-id AS extra")
+    rows = frame([(5,), (5,), (None,), (-1,)], "key bigint")
+    joined = attach(rows, Lookup.materialize(table, "key"))
+    assert re.search("BroadcastHashJoin .* LeftSemi", physical_plan(joined))
+    assert_same_rows(joined, [(5, -5), (5, -5), (None, -3), (-1, None)])
 
 
 def test_a_wide_aggregate_equals_a_plain_one(spark):
