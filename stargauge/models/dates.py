@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stargauge.functions.calendar import round_time
 from stargauge.models.effects import MOVIE, USER, Effect
 from stargauge.models.evaluation import Candidate, error_table
-from stargauge.models.fitting import Fit
+from stargauge.models.fitting import fit_effects
+from stargauge.models.totals import Fit
 from stargauge.operators.coverage import MODEL_KEYS
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.smoothing import loess_smooth
@@ -18,7 +19,7 @@ DATE = Effect("bd_raw", "start", after=(MOVIE, USER))
 
 def date_effect(ratings: DataFrame, unit: str = "month") -> DataFrame:
     """Per nearest boundary, `<unit>_start`: `n`, the mean residual `bd_raw`, and `bd`, smoothed."""
-    fit = Fit(_dated(ratings, unit), [DATE])
+    fit = fit_effects(_dated(ratings, unit), [DATE])
     return _smoothed(fit).withColumnRenamed(DATE.key, f"{unit}_start")
 
 
@@ -27,7 +28,7 @@ def date_effect_errors(train: DataFrame, test: DataFrame, unit: str = "month") -
 
     Both score the ratings whose movie, user and age occur in `train` and whose date has an effect.
     """
-    fit = Fit(_dated(train, unit), [DATE], MODEL_KEYS)
+    fit = fit_effects(_dated(train, unit), [DATE], MODEL_KEYS)
     dates = Lookup.materialize(_smoothed(fit).select(DATE.key, "bd"), DATE.key)
     undated, seen = fit.prediction(DATE.after), fit.seen(*MODEL_KEYS)
     candidates = [

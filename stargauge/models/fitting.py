@@ -1,14 +1,12 @@
 """Fitting any number of additive models in one pass over the ratings per key.
 
-What is aggregated and stored is not an effect but the count and residual sum behind it. Effects
-that differ only in their own shrinkage share one sum, and all sums of a key share a table. So a
-grid of 41 models takes the same three passes as a single model.
+A pass sums, per value of a key, what the effects fitted so far leave of the ratings. It does so for
+all models at once, so a grid of 41 takes the same three passes as a single model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Iterator
 from functools import cache, partial
 from graphlib import TopologicalSorter
 from itertools import chain
@@ -16,214 +14,125 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions import sql
-from stargauge.models.additive import AdditiveModel, Term
-from stargauge.models.effects import ALL_ROWS, Effect, Effects
+from stargauge.models.additive import AdditiveModel
+from stargauge.models.effects import Effect, Effects
+from stargauge.models.totals import WIDE_TOTALS, Fit, Layout
 from stargauge.operators.coverage import ID_KEYS
-from stargauge.operators.lookup import Lookup, aggregate_by_each, attach
+from stargauge.operators.lookup import aggregate_by_each, attach
 from stargauge.operators.skew import HotKeys
 from stargauge.sources.scratch import materialize
 
-# Sums per key beyond which partial sums outweigh the rows they are made from.
-WIDE_TOTALS = 8
-# A count that is null rather than zero, so that an effect without ratings comes out as null.
-COUNT_WHERE = "sum(1L) FILTER (WHERE {})"
 
+def fit_model(train: DataFrame, effects: Effects) -> AdditiveModel:
+    """Fit one additive model on valid ratings."""
+    return fit_effects(train, effects).model(effects)
 
-@dataclass
-class _Layout:
-    """The columns of one key's totals: a count per row filter and the residual sums.
 
-    Many sums share one array column, which keeps joined rows within whole-stage code generation.
-    """
+def fit_effects(train: DataFrame, effects: Iterable[Effect], seen_keys: Iterable[str] = ()) -> Fit:
+    """Fit these effects, and all that they subtract, on valid ratings with the columns they name.
 
-    key: str
-    filters: dict[str, int] = field(default_factory=lambda: {ALL_ROWS: 0})
-    residuals: dict[tuple[Effects, str], int] = field(default_factory=dict)
-
-    def include(self, effect: Effect) -> None:
-        self.filters.setdefault(effect.where, len(self.filters))
-        self.residuals.setdefault((effect.after, effect.where), len(self.residuals))
+    `seen_keys` are further keys that `Fit.seen` will be asked about.
+    """
+    fit = Fit({key: Layout(key) for key in seen_keys})
+    for effect in _with_dependencies(effects):
+        fit.layouts.setdefault(effect.key, Layout(effect.key)).include(effect)
+    if fit.layouts:
+        _run_passes(fit, train)
+    else:
+        fit.n_ratings, fit.mean = train.selectExpr("count(*)", "avg(rating)").first()
+    return fit
 
-    def count(self, where: str) -> str:
-        return f"_{self.key}_n{self.filters[where]}"
 
-    def total(self, effect: Effect) -> str:
-        slot = self.residuals[effect.after, effect.where]
-        return f"_{self.key}_sums[{slot}]" if self._packed else f"_{self.key}_sum{slot}"
+def _with_dependencies(effects: Iterable[Effect]) -> Iterator[Effect]:
+    for effect in effects:
+        yield from _with_dependencies(effect.after)
+        yield effect
 
-    def columns(
-        self, count: Callable[[str], str], total: Callable[[Effects, str], str]
-    ) -> dict[str, str]:
-        """Each column's aggregate, given the SQL for a filter's count and for a residual's sum."""
-        counts = {self.count(where): count(where) for where in self.filters}
-        sums = [total(after, where) for after, where in self.residuals]
-        if self._packed:
-            return counts | {f"_{self.key}_sums": sql.array(sums)}
-        return counts | {f"_{self.key}_sum{slot}": each for slot, each in enumerate(sums)}
 
-    @property
-    def follows(self) -> set[str]:
-        """The keys whose effects this key's residuals subtract."""
-        return {earlier.key for after, _ in self.residuals for earlier in after}
+def _run_passes(fit: Fit, train: DataFrame) -> None:
+    keys, *later = _keys_by_pass(fit)
+    _first_pass(fit, train, keys)
+    subtracted = set(chain.from_iterable(layout.follows for layout in fit.layouts.values()))
+    rows, hot_keys = train, cache(partial(HotKeys.find, train))
+    while later:
+        lookups = [fit.totals[key] for key in keys if key in subtracted]
+        if len(later) > 1 and set(ID_KEYS).isdisjoint(chain(*later)):
+            _pass_through_cells(fit, attach(rows, *lookups, hot_keys=hot_keys), later)
+            return
+        keys, *later = later
+        wide = hot_keys(*keys) if len(keys) == 1 and _widens(fit, *keys) else None
+        rows = attach(rows, *lookups, reused=bool(wide or later), hot_keys=hot_keys)
+        fit.totals |= aggregate_by_each(rows, _aggregates(fit, keys), wide=wide).lookups
+
+
+def _keys_by_pass(fit: Fit) -> Iterator[list[str]]:
+    """The keys in fitting order. Those that do not depend on each other share a pass."""
+    order = TopologicalSorter({key: layout.follows for key, layout in fit.layouts.items()})
+    order.prepare()
+    while order.is_active():
+        keys = sorted(order.get_ready())
+        yield keys
+        order.done(*keys)
+
+
+def _widens(fit: Fit, key: str) -> bool:
+    """Whether a key has many more sums than the totals that its ratings were joined with."""
+    n_joined = sum(len(fit.layouts[other].residuals) for other in fit.layouts[key].follows)
+    return len(fit.layouts[key].residuals) > n_joined + WIDE_TOTALS
+
+
+def _first_pass(fit: Fit, train: DataFrame, keys: list[str]) -> None:
+    """Fit the keys that subtract nothing. Their plain rating sums also give the overall mean."""
+    plain, layout = Effect("plain", keys[0]), fit.layouts[keys[0]]
+    layout.include(plain)
+    fit.totals, overall = aggregate_by_each(
+        train, _aggregates(fit, keys), n=fit.support(plain), total=layout.total(plain)
+    )
+    if overall["n"]:
+        fit.n_ratings, fit.mean = overall["n"], overall["total"] / overall["n"]
+
+
+def _pass_through_cells(fit: Fit, rows: DataFrame, passes: list[list[str]]) -> None:
+    """Fit a chain of keys with few values, such as age and then genres, in a single pass.
+
+    It sums per combination of their values. The chain's own effects are constant within such a
+    cell, so they can be subtracted there.
+    """
+    chained = list(chain(*passes))
+    filters = dict.fromkeys(chain(*(fit.layouts[key].filters for key in chained)))
+    residuals = dict.fromkeys(chain(*(fit.layouts[key].residuals for key in chained)))
+    counts = {where: f"_cell_n{index}" for index, where in enumerate(filters)}
+    sums = {residual: f"_cell_sum{index}" for index, residual in enumerate(residuals)}
+    cells = materialize(
+        rows.groupBy(chained).agg(
+            *(F.expr(_count(where)).alias(name) for where, name in counts.items()),
+            *(F.expr(_sum(fit, *residual)).alias(name) for residual, name in sums.items()),
+        )
+    )
 
-    @property
-    def _packed(self) -> bool:
-        return len(self.residuals) > WIDE_TOTALS
+    def count(where: str) -> str:
+        return f"sum({counts[where]})"
 
+    def total(after: Effects, where: str) -> str:
+        own = (f"{counts[where]} * {fit.estimate(each)}" for each in after if each.key in chained)
+        return f"sum({' - '.join([sums[after, where], *own])})"
 
-class Fit:
-    """The totals from which the given effects, and all they depend on, follow by arithmetic.
+    for keys in passes:
+        joined = attach(cells, *(fit.totals[key] for key in chained if key in fit.totals))
+        columns = {key: fit.layouts[key].columns(count, total) for key in keys}
+        fit.totals |= aggregate_by_each(joined, columns).lookups
 
-    `train` holds valid ratings with the columns that the effects name. `seen_keys` are further
-    keys that `seen` will be asked about. Creating a fit runs it.
-    """
 
-    def __init__(self, train: DataFrame, effects: Iterable[Effect], seen_keys: Iterable[str] = ()):
-        self._layouts: dict[str, _Layout] = {}
-        self._totals: dict[str, Lookup] = {}
-        for effect in _with_dependencies(effects):
-            self._layouts.setdefault(effect.key, _Layout(effect.key)).include(effect)
-        for key in seen_keys:
-            self._layouts.setdefault(key, _Layout(key))
-        if self._layouts:
-            self._run_passes(train)
-        else:
-            self.n_ratings, self.mean = train.selectExpr("count(*)", "avg(rating)").first()
-
-    def attach_to(self, rows: DataFrame, *others: Lookup) -> DataFrame:
-        """Add the columns that this fit's SQL refers to, and those of any other lookups."""
-        return attach(rows, *others, *self._totals.values())
-
-    def support(self, effect: Effect) -> str:
-        """SQL for the number of ratings behind an effect; null if there are none."""
-        return self._layouts[effect.key].count(effect.where)
-
-    def residual_sum(self, effect: Effect) -> str:
-        """SQL for an effect's residual sum, which serves any shrinkage value."""
-        total = self._layouts[effect.key].total(effect)
-        return f"({total} - {self.support(effect)} * {sql.literal(self.mean)})"
-
-    def estimate(self, effect: Effect) -> str:
-        """SQL for an effect's value; null for a key it was not fitted on."""
-        lam = sql.literal(float(effect.lam))
-        return f"{self.residual_sum(effect)} / ({self.support(effect)} + {lam})"
-
-    def prediction(self, effects: Effects) -> str:
-        """SQL for the mean plus the effects: unclamped, and null if one is missing."""
-        return " + ".join([sql.literal(self.mean), *map(self.estimate, effects)])
-
-    def predicts(self, effects: Effects) -> str:
-        """SQL for whether a row has all the effects."""
-        return " AND ".join([ALL_ROWS, *(f"{self.support(e)} IS NOT NULL" for e in effects)])
-
-    def seen(self, *keys: str) -> str:
-        """SQL for whether each of a row's keys occurs in some training row."""
-        counts = (self._layouts[key].count(ALL_ROWS) for key in keys)
-        return " AND ".join([ALL_ROWS, *(f"{count} IS NOT NULL" for count in counts)])
-
-    def table(self, effect: Effect, **extra: str) -> DataFrame:
-        """An effect as a table: its key, `n`, any `extra` SQL columns and its estimate."""
-        columns = {"n": self.support(effect), **extra, effect.name: self.estimate(effect)}
-        fitted = self._totals[effect.key].frame.where(self.predicts((effect,)))
-        return fitted.selectExpr(effect.key, *(f"{columns[name]} AS {name}" for name in columns))
-
-    def model(self, effects: Effects) -> AdditiveModel:
-        """The model that adds up these effects."""
-        terms = (
-            Term(each.name, each.lam, replace(self._totals[each.key], frame=self.table(each)))
-            for each in effects
-        )
-        return AdditiveModel(self.mean, self.n_ratings, tuple(terms))
-
-    def _run_passes(self, train: DataFrame) -> None:
-        keys, *later = self._passes()
-        self._aggregate_with_mean(train, keys)
-        rows, hot_keys = train, cache(partial(HotKeys.find, train))
-        while later:
-            lookups = [self._totals[key] for key in keys if self._is_subtracted(key)]
-            if len(later) > 1 and set(ID_KEYS).isdisjoint(chain(*later)):
-                self._aggregate_through_cells(attach(rows, *lookups, hot_keys=hot_keys), later)
-                return
-            keys, *later = later
-            wide = len(keys) == 1 and self._is_wider_than_its_input(*keys)
-            rows = attach(rows, *lookups, reused=wide or bool(later), hot_keys=hot_keys)
-            self._aggregate(rows, keys, hot_keys(*keys) if wide else None)
-
-    def _passes(self) -> Iterator[list[str]]:
-        """The keys in fitting order. Those that do not depend on each other share a pass."""
-        order = TopologicalSorter({key: self._layouts[key].follows for key in self._layouts})
-        order.prepare()
-        while order.is_active():
-            keys = sorted(order.get_ready())
-            yield keys
-            order.done(*keys)
-
-    def _is_subtracted(self, key: str) -> bool:
-        return any(key in layout.follows for layout in self._layouts.values())
-
-    def _is_wider_than_its_input(self, key: str) -> bool:
-        width_in = sum(len(self._layouts[other].residuals) for other in self._layouts[key].follows)
-        return len(self._layouts[key].residuals) > width_in + WIDE_TOTALS
-
-    def _aggregate_with_mean(self, rows: DataFrame, keys: list[str]) -> None:
-        """Run the first pass, whose plain rating sums also add up to the overall mean."""
-        plain, layout = Effect("plain", keys[0]), self._layouts[keys[0]]
-        layout.include(plain)
-        overall = self._aggregate(rows, keys, n=self.support(plain), total=layout.total(plain))
-        self.n_ratings = overall["n"] or 0
-        self.mean = overall["total"] / self.n_ratings if self.n_ratings else None
-
-    def _aggregate(
-        self, rows: DataFrame, keys: list[str], wide: HotKeys | None = None, **grand_totals: str
-    ) -> dict:
-        def total(after: Effects, where: str) -> str:
-            return f"sum({self._residual(after)}) FILTER (WHERE {where})"
-
-        columns = {key: self._layouts[key].columns(COUNT_WHERE.format, total) for key in keys}
-        lookups, values = aggregate_by_each(rows, columns, wide=wide, **grand_totals)
-        self._totals.update(lookups)
-        return values
-
-    def _aggregate_through_cells(self, rows: DataFrame, passes: list[list[str]]) -> None:
-        """Fit a chain of keys with few values, such as age and then genres, in a single pass.
-
-        It sums per combination of their values. The chain's own effects are constant within such a
-        cell, so they can be subtracted there.
-        """
-        layouts = [self._layouts[key] for key in chain(*passes)]
-        sums = {where: COUNT_WHERE.format(where) for layout in layouts for where in layout.filters}
-        for after, where in chain(*(layout.residuals for layout in layouts)):
-            sums[after, where] = f"sum({self._residual(after)}) FILTER (WHERE {where})"
-        names = {what: f"_cell{index}" for index, what in enumerate(sums)}
-        aggregates = (F.expr(sums[what]).alias(names[what]) for what in sums)
-        cells = materialize(rows.groupBy(*chain(*passes)).agg(*aggregates))
-        subtracted = set(self._totals)
-
-        def total(after: Effects, where: str) -> str:
-            rest = (self.estimate(effect) for effect in after if effect.key not in subtracted)
-            return f"sum({names[after, where]} - {names[where]} * ({' + '.join(['0', *rest])}))"
-
-        def count(where: str) -> str:
-            return f"sum({names[where]})"
-
-        for keys in passes:
-            earlier = (self._totals[key] for key in self._totals if key not in subtracted)
-            columns = {key: self._layouts[key].columns(count, total) for key in keys}
-            self._totals.update(aggregate_by_each(attach(cells, *earlier), columns).lookups)
-
-    def _residual(self, after: Effects) -> str:
-        """SQL for a rating less those of the effects that have been fitted so far."""
-        fitted = (effect for effect in after if effect.key in self._totals)
-        return " - ".join(["rating", *map(self.estimate, fitted)])
+def _aggregates(fit: Fit, keys: list[str]) -> dict[str, dict[str, str]]:
+    return {key: fit.layouts[key].columns(_count, partial(_sum, fit)) for key in keys}
 
 
-def fit_model(train: DataFrame, effects: Effects) -> AdditiveModel:
-    """Fit one additive model on valid ratings."""
-    return Fit(train, effects).model(effects)
+def _count(where: str) -> str:
+    """A count that is null rather than zero, so that an effect without ratings is null too."""
+    return f"sum(1L) FILTER (WHERE {where})"
 
 
-def _with_dependencies(effects: Iterable[Effect]) -> Iterator[Effect]:
-    for effect in effects:
-        yield from _with_dependencies(effect.after)
-        yield effect
+def _sum(fit: Fit, after: Effects, where: str) -> str:
+    """The sum of the ratings less those effects in `after` that have been fitted so far."""
+    fitted = (fit.estimate(effect) for effect in after if effect.key in fit.totals)
+    return f"sum({' - '.join(['rating', *fitted])}) FILTER (WHERE {where})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.models.effects import BASELINE
-from stargauge.models.fitting import Fit
+from stargauge.models.fitting import fit_effects
 from stargauge.operators import splits
 from stargauge.operators.coverage import seen_rows, unseen_rows
 from stargauge.operators.lookup import attach
@@ -37,7 +37,7 @@ def number_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put on each rating the count and residual sum of its movie and of its user."""
     ratings = Inputs(spark, data_dir).valid()
-    fit, totals = Fit(ratings, BASELINE), []
+    fit, totals = fit_effects(ratings, BASELINE), []
     for name, effect in zip(("movie", "user"), BASELINE):
         totals.append(f"{fit.support(effect)} AS {name}_n")
         totals.append(f"{fit.residual_sum(effect)} AS {name}_sum")

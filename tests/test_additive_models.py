@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
-from stargauge.models import tuning
+from stargauge.functions.stats import lambda_grid
+from stargauge.models import fitting, tuning
 from stargauge.models.additive import load_model, save_models
 from stargauge.models.effects import AGE, MOVIE, USER, Effect, full_model, movie_user_model
 from stargauge.models.fitting import fit_model
@@ -84,16 +87,22 @@ def test_points_of_a_sweep_equal_single_fits(ratings):
     assert curve(VALIDATION)["MUG2A reg", 5.25] == pytest.approx((2, 0.554153), abs=SIX_DIGITS)
 
 
-def test_a_longer_grid_takes_no_more_jobs_and_no_python(spark, ratings):
-    def n_jobs(n_values: int) -> int:
-        group = f"grid of {n_values}"
-        spark.sparkContext.setJobGroup(group, group)
-        trials = tuning.shrinkage_trials(tuning.FULL_METHOD, grid=range(n_values))
+@pytest.mark.parametrize("n_values", [1, 12, 60])
+def test_any_grid_takes_three_passes_and_no_python(ratings, n_values):
+    trials = tuning.shrinkage_trials(tuning.FULL_METHOD, grid=range(n_values))
+    with patch.object(fitting, "aggregate_by_each", wraps=fitting.aggregate_by_each) as passes:
         curve = tuning.sweep(ratings(TRAIN), ratings(TEST), trials)
-        assert len(curve.collect()) == n_values and "Python" not in physical_plan(curve)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    plan = physical_plan(curve)
+    assert passes.call_count == 3
+    assert plan.count("LocalTableScan") == 1 and "Python" not in plan
+    assert len(curve.collect()) == n_values
+
 
-    assert n_jobs(60) == n_jobs(12)
+def test_a_grid_too_long_for_one_fit_is_swept_whole(ratings):
+    trials = tuning.shrinkage_trials(tuning.MOVIE_USER_METHOD, grid=lambda_grid(0, 5, 1 / 16))
+    points = tuning.sweep(ratings(TRAIN), ratings(TEST), trials)
+    curve = dict(points.select("lam", "rmse").collect())
+    assert len(curve) == 81 and curve[4.75] == pytest.approx(0.332101, abs=SIX_DIGITS)
 
 
 def test_the_best_point_skips_nulls_and_prefers_the_smaller_lam(frame):
