@@ -1,16 +1,16 @@
 """Cross-validation and backtesting of the movie and user model.
 
-Both cut the ratings into periods and test each period on a model fitted on some of the others. All
-those fits and tests run together. A user's test errors are the residuals left by the movie effects,
-less one user effect, so their squares follow from a few sums per user and tested period. The
-ratings are thus shuffled by user once, and no table of user effects is stored or joined.
+Both run several trials, each testing one period's ratings on a model fitted on other periods.
+All trials run together. A user's test errors are the residuals left by the movie effects, less one
+user effect, so their squares follow from a few sums per user and trial. No table of user effects is
+ever stored or joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from operator import lt, ne
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from stargauge.functions import sql
 from stargauge.functions.calendar import utc_year
 from stargauge.models.effects import DEFAULT_LAMBDA
 from stargauge.models.tuning import GRID
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.lookup import Lookup, aggregate_by_each, attach
 from stargauge.operators.skew import HotKeys
 from stargauge.sources.scratch import materialize
 
@@ -30,11 +30,26 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, grid: Sequence[float] =
     The second a rating was given in picks its fold, so copies never straddle two folds. A rating
     is scored if the other folds hold its movie and its user.
     """
-    errors = _replay(ratings, F.pmod("rated_at", F.lit(n_folds)), ne, grid)
+    rows = ratings.selectExpr("user_id", "movie_id", "rating", f"pmod(rated_at, {n_folds}) AS fold")
+    movies, means = _totals_outside_each_fold(rows, n_folds)
+    joined, hot_users = attach(rows, movies, reused=True), HotKeys.find(rows, "user_id")
+
+    def in_every_trial(part: DataFrame) -> DataFrame:
+        return part.selectExpr("*", "posexplode(counts) AS (trial, movie_n)").selectExpr(
+            "*", "fold = trial AS tested", "sums[trial] AS movie_total", f"{means} AS mean"
+        )
+
+    def errors_at(lams: Sequence[float]) -> DataFrame:
+        sums = hot_users.aggregate_wide(joined, lambda part: _user_sums(in_every_trial(part), lams))
+        return _trial_errors(sums, lams)
+
+    # Each lam takes three sums. The pieces of a long grid all read the same shuffle.
+    size = sql.MAX_SUMS // 3
+    pieces = (errors_at(grid[start : start + size]) for start in range(0, len(grid), size))
     folds = ratings.sparkSession.range(n_folds, numPartitions=1)
-    points = folds.selectExpr("int(id) AS period", f"explode({sql.array(_lams(grid))}) AS lam")
-    return points.join(errors, ["period", "lam"], "left").select(
-        F.col("period").alias("fold"),
+    points = folds.selectExpr("int(id) AS trial", f"explode({sql.array(_lams(grid))}) AS lam")
+    return points.join(reduce(DataFrame.unionByName, pieces), ["trial", "lam"], "left").select(
+        F.col("trial").alias("fold"),
         "lam",
         F.zeroifnull("n_warm").alias("n_scored"),
         F.col("rmse_warm").alias("rmse"),
@@ -47,104 +62,80 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFra
 
     `rmse` covers all of a year's ratings, with a missing effect counting as zero. `rmse_warm`
     covers those whose movie and user were both known.
-    """
-    errors = _replay(ratings, utc_year(F.col("rated_at")), lt, [lam])
-    return errors.drop("lam").withColumnRenamed("period", "rating_year")
-
 
-def _replay(
-    ratings: DataFrame, period: Column, trains: Callable[[int, int], bool], grid: Sequence[float]
-) -> DataFrame:
-    """Errors per `period` and `lam`, for each period that has ratings and something to train on.
-
-    `trains(a, b)` tells whether period `a` is training data when `b` is tested. Periods are few.
+    A rating is repeated only for the later years in which its user needs an effect, so a few stray
+    times spread over centuries add little work.
     """
-    rows = ratings.select("user_id", "movie_id", "rating", period.cast("int").alias("period"))
+    year = utc_year(F.col("rated_at")).alias("year")
+    rows = ratings.select("user_id", "movie_id", "rating", year)
     totals = F.count("*").alias("n"), F.sum("rating").alias("total")
-    cells = materialize(rows.groupBy("movie_id", "period").agg(*totals))
-    sizes = cells.groupBy("period").agg(F.sum("n"), F.sum("total")).collect()
-    trials = _Trials({period: (n, total) for period, n, total in sorted(sizes)}, trains)
-
-    movies = Lookup.materialize(cells.groupBy("movie_id").agg(*trials.movie_totals()), "movie_id")
-    joined = trials.trim(attach(rows, movies, reused=True))
-    hot_users = HotKeys.find(rows, "user_id")
-
-    def errors_at(lams: Sequence[float]) -> DataFrame:
-        def sums(part: DataFrame) -> DataFrame:
-            return _user_sums(trials.per_trial(part), lams)
-
-        return _trial_errors(hot_users.aggregate_wide(joined, sums), lams)
-
-    # Each lam takes three sums. The pieces of a long grid all read the same shuffle.
-    size = sql.MAX_SUMS // 3
-    pieces = (errors_at(grid[start : start + size]) for start in range(0, len(grid), size))
+    cells = materialize(rows.groupBy("movie_id", "year").agg(*totals))
+    years, n_train, means = _totals_before_each_year(cells)
+
+    # Years that are 64 apart share a bit. That only costs some sums that nothing is tested against.
+    active = rows.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, year % 64))").alias("active"))
+    in_trials = (
+        attach(rows, Lookup.materialize(active, "user_id"), _movie_totals_before(cells, years))
+        .selectExpr("*", f"posexplode({years}) AS (trial, trial_year)")
+        .where("trial_year >= year AND getbit(active, trial_year % 64) = 1")
+        .selectExpr(
+            "*",
+            "trial_year = year AS tested",
+            "nullif(counts[trial], 0) AS movie_n",
+            "sums[trial] AS movie_total",
+            f"{means} AS mean",
+        )
+    )
     figures = ("n_test", "n_warm", "rmse", "rmse_warm")
     return (
-        reduce(DataFrame.unionByName, pieces)
-        .selectExpr(f"{trials.period} AS period", "lam", f"{trials.n_train} AS n_train", *figures)
+        _trial_errors(_user_sums(in_trials, [lam]), [lam])
+        .selectExpr(f"get({years}, trial) AS rating_year", f"{n_train} AS n_train", *figures)
         .where("n_train > 0")
     )
 
 
-class _Trials:
-    """One trial per tested period, numbered from 0. The attributes are SQL over `trial`."""
-
-    def __init__(self, sizes: dict[int, tuple[int, float]], trains: Callable[[int, int], bool]):
-        sizes = sizes or {0: (0, 0.0)}
-        self._training = {tested: [p for p in sizes if trains(p, tested)] for tested in sizes}
-        counts = [sum(sizes[p][0] for p in periods) for periods in self._training.values()]
-        totals = [sum(sizes[p][1] for p in periods) for periods in self._training.values()]
-        self._means = [total / n if n else None for total, n in zip(totals, counts)]
-        self.period = sql.pick(sizes, "trial")
-        self.n_train = f"bigint({sql.pick(counts, 'trial')})"
-
-    def movie_totals(self) -> tuple[Column, Column]:
-        """Aggregates over a movie's periods: per trial, its training count and residual sum."""
-        counts, sums = [], []
-        for periods, mean in zip(self._training.values(), self._means):
-            in_training = f"FILTER (WHERE {sql.is_in('period', periods)})"
-            counts.append(f"sum(n) {in_training}")
-            sums.append(f"sum(total - n * {sql.literal(mean)}) {in_training}")
-        return F.expr(sql.array(counts)).alias("counts"), F.expr(sql.array(sums)).alias("sums")
-
-    def trim(self, rows: DataFrame) -> DataFrame:
-        """Drop the movie totals of the trials before a rating's first, so they are not shuffled."""
-        return rows.withColumns(
-            {
-                name: F.expr(f"slice({name}, {self._trials_of_period}[0] + 1, {len(self._means)})")
-                for name in ("counts", "sums")
-            }
-        )
+def _totals_outside_each_fold(rows: DataFrame, n_folds: int) -> tuple[Lookup, str]:
+    """Each movie's `counts` and rating `sums` without each fold, and SQL for the `trial`'s mean."""
+    outside = [f"FILTER (WHERE fold != {fold})" for fold in range(n_folds)]
+    columns = {
+        "counts": sql.array(f"sum(1L) {others}" for others in outside),
+        "sums": sql.array(f"sum(rating) {others}" for others in outside),
+    }
+    wanted = {f"{name}{fold}": f"{name}[{fold}]" for name in columns for fold in range(n_folds)}
+    lookups, overall = aggregate_by_each(rows, {"movie_id": columns}, **wanted)
+    totals = ((overall[f"sums{fold}"], overall[f"counts{fold}"]) for fold in range(n_folds))
+    return lookups["movie_id"], sql.pick((total / n if n else None for total, n in totals), "trial")
 
-    def per_trial(self, trimmed: DataFrame) -> DataFrame:
-        """Each rating once per trial that it trains or tests, with that trial's movie totals."""
-        return (
-            trimmed.selectExpr("*", f"{self._trials_of_period} AS trials")
-            .selectExpr("*", "explode(trials) AS trial")
-            .selectExpr(
-                "user_id",
-                "trial",
-                f"period = {self.period} AS tested",
-                f"rating - {sql.pick(self._means, 'trial')} AS centered",
-                "counts[trial - trials[0]] AS movie_n",
-                "sums[trial - trials[0]] AS movie_sum",
-            )
-        )
 
-    @property
-    def _trials_of_period(self) -> str:
-        uses = [{tested, *periods} for tested, periods in self._training.items()]
-        entries = (
-            f"{period}, {sql.array(str(i) for i, used in enumerate(uses) if period in used)}"
-            for period in self._training
-        )
-        return f"map({', '.join(entries)})[period]"
+def _totals_before_each_year(cells: DataFrame) -> tuple[str, str, str]:
+    """SQL for the array of years with ratings, and for the number and the mean of the ratings
+    before the year at position `trial`."""
+    yearly = sorted(cells.groupBy("year").agg(F.sum("n"), F.sum("total")).collect())
+    counts = list(accumulate((n for _, n, _ in yearly), initial=0))
+    totals = accumulate((total for _, _, total in yearly), initial=0)
+    means = (total / n if n else None for total, n in zip(totals, counts))
+    years = f"CAST({sql.array(str(year) for year, _, _ in yearly)} AS array<int>)"
+    return years, f"bigint({sql.pick(counts, 'trial')})", sql.pick(means, "trial")
+
+
+def _movie_totals_before(cells: DataFrame, years: str) -> Lookup:
+    """Each movie's `counts` and rating `sums` before each of the years."""
+
+    def before_each(field: str, zero: str) -> str:
+        add = f"(so_far, cell) -> so_far + if(cell.year < limit_year, cell.{field}, {zero})"
+        return f"transform({years}, limit_year -> aggregate(cells, {zero}, {add}))"
+
+    movies = cells.groupBy("movie_id").agg(F.expr("collect_list(struct(year, n, total)) AS cells"))
+    arrays = f"{before_each('n', '0L')} AS counts", f"{before_each('total', '0D')} AS sums"
+    return Lookup.materialize(movies.selectExpr("movie_id", *arrays), "movie_id")
 
 
 def _user_sums(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
     """Per user and trial, sums of what the movie effect leaves of each rating, at each lam.
 
-    Tested ratings are kept apart by whether their movie is `known` from training or `new`.
+    `rows` has a rating once per `trial` that it trains or is `tested` in, with that trial's `mean`,
+    `movie_n` and `movie_total`. Tested ratings are kept apart by whether their movie is `known`
+    from training or `new`.
     """
     residuals = [f"(centered - movie_sum / (movie_n + {lam}))" for lam in _lams(grid)]
     training = "FILTER (WHERE NOT tested)"
@@ -161,7 +152,13 @@ def _user_sums(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
         "new_squares": f"sum(pow(centered, 2)) {new}",
     }
     columns = (F.expr(aggregate).alias(name) for name, aggregate in sums.items())
-    return rows.groupBy("user_id", "trial").agg(*columns).where("known_n + new_n > 0")
+    return (
+        rows.selectExpr("*", "rating - mean AS centered")
+        .selectExpr("*", "movie_total - movie_n * mean AS movie_sum")
+        .groupBy("user_id", "trial")
+        .agg(*columns)
+        .where("known_n + new_n > 0")
+    )
 
 
 def _trial_errors(by_user: DataFrame, grid: Sequence[float]) -> DataFrame:

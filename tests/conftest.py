@@ -18,6 +18,11 @@ from tests.odd_data import odd_tables
 from tests.support import write_data_folder
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", "exhaustive: every job on every kind of input; slow")
+    config.option.markexpr = config.option.markexpr or "not exhaustive"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {

@@ -14,7 +14,7 @@ HOT_MOVIE, HOT_USER = 7, 1
 UNLISTED_MOVIE, UNRELEASED_MOVIE = 999, 40
 BIG_ID = 2**40 + 3
 NOON_WEDNESDAY = 1_262_779_200
-NEW_YEAR_2015 = 1_420_070_400
+NEW_YEAR_2015, NEW_YEAR_2079 = 1_420_070_400, 3_439_756_800
 START, END = 1_199_145_600, 1_640_995_199
 
 ODD_MOVIES = [
@@ -49,6 +49,7 @@ ODD_RATINGS = [
     (4, 3, 2.0, NEW_YEAR_2015),
     (5, 33, 1.0, 0),
     (5, 33, 4.5, 9_999_999_999),
+    (8, 33, 2.0, NEW_YEAR_2079),
     (BIG_ID, BIG_ID, 4.0, END),
     (500, UNRELEASED_MOVIE, 5.0, END),
     (501, UNLISTED_MOVIE, 1.0, END),
