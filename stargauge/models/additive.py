@@ -37,12 +37,13 @@ class AdditiveModel:
         """The table of the term called `name`."""
         return {term.name: term.table.frame for term in self.terms}[name]
 
-    def predict(self, rows: DataFrame, missing_as_zero: bool = False) -> DataFrame:
+    def predict(self, rows: DataFrame, *others: Lookup, missing_as_zero: bool = False) -> DataFrame:
         """Add each effect, null if its key is unseen, and `pred`: the mean plus them, unclamped.
 
-        A missing effect makes `pred` null, unless `missing_as_zero` is set.
+        A missing effect makes `pred` null, unless `missing_as_zero` is set. Any `others` are
+        joined along with the effects, sharing their shuffles.
         """
-        looked_up = attach(rows, *(term.table.narrow(term.name) for term in self.terms))
+        looked_up = attach(rows, *(term.table.narrow(term.name) for term in self.terms), *others)
         summand = "coalesce({}, 0D)" if missing_as_zero else "{}"
         summands = [sql.literal(self.mean), *(summand.format(term.name) for term in self.terms)]
         return looked_up.withColumn("pred", F.expr(" + ".join(summands)))

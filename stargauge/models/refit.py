@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stargauge.functions import sql
 from stargauge.models import tuning
 from stargauge.models.additive import load_model, save_models
 from stargauge.models.effects import full_model
@@ -38,12 +38,12 @@ def tune_and_refit(
 
     with store.publish() as draft:
         save_models(draft, model=fit_model(train.unionByName(test), full_model(lam)))
-    scorable = fit.model(full_model(lam)).predict_known(validation)
-    scored = load_model(store.load()).predict(
-        scorable.select(*validation.columns, F.col("pred").alias("train_pred"))
-    )
+    terms = fit.model(full_model(lam)).terms
+    before = [term.table.narrow(f"{term.name} AS train_{term.name}") for term in terms]
+    train_pred = " + ".join([sql.literal(fit.mean), *(f"train_{term.name}" for term in terms)])
+    scored = load_model(store.load()).predict(validation, *before)
     candidates = [
-        Candidate({"fitted_on": name, "lam": lam}, prediction, f"{prediction} IS NOT NULL")
-        for name, prediction in {"train": "train_pred", "usable": "pred"}.items()
+        Candidate({"fitted_on": name, "lam": lam}, prediction, f"({train_pred}) IS NOT NULL")
+        for name, prediction in {"train": train_pred, "usable": "pred"}.items()
     ]
     return error_table(scored, candidates).drop("n_unscored")

@@ -84,9 +84,11 @@ def attach(
     spark, hot_keys = rows.sparkSession, hot_keys or partial(HotKeys.find, rows)
     small = [lookup for lookup in lookups if can_broadcast(spark, lookup.n_bytes)]
     large = [lookup for lookup in lookups if lookup not in small]
-    joined = rows
-    for lookup, hot in zip(large, concurrently(spark, (partial(hot_keys, x.key) for x in large))):
-        joined = _salted_join(joined, _without_unused_keys(lookup, rows, hot.estimated_rows), hot)
+    shuffle_keys, joined = dict.fromkeys(lookup.key for lookup in large), rows
+    for hot in concurrently(spark, (partial(hot_keys, key) for key in shuffle_keys)):
+        on_key = (lookup for lookup in large if lookup.key == hot.key)
+        needed = [_without_unused_keys(lookup, rows, hot.estimated_rows) for lookup in on_key]
+        joined = _salted_join(joined, needed, hot)
     if large and reused:
         joined = materialize(joined)
     for lookup in small:
@@ -155,12 +157,17 @@ def _without_unused_keys(lookup: Lookup, rows: DataFrame, estimated_rows: float)
     return replace(lookup, frame=used)
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
-    """Hashing each partition of the lookup spares sorting the rows, if a partition is small."""
-    spark = rows.sparkSession
-    hashable = _fits_in_memory(spark, lookup.n_bytes / shuffle_partitions(spark))
-    table = hot.replicate(lookup.frame).hint("shuffle_hash" if hashable else "merge")
-    return _left_join(hot.salt(rows), table, hot.columns, lookup.has_null_key).drop(SALT)
+def _salted_join(rows: DataFrame, lookups: Sequence[Lookup], hot: HotKeys) -> DataFrame:
+    """Join lookups on the same key through one shuffle of the rows.
+
+    Hashing each partition of a lookup spares sorting the rows, provided a partition is small.
+    """
+    spark, joined = rows.sparkSession, hot.salt(rows)
+    for lookup in lookups:
+        hashable = _fits_in_memory(spark, lookup.n_bytes / shuffle_partitions(spark))
+        table = hot.replicate(lookup.frame).hint("shuffle_hash" if hashable else "merge")
+        joined = _left_join(joined, table, hot.columns, lookup.has_null_key)
+    return joined.drop(SALT)
 
 
 def _left_join(

@@ -64,6 +64,13 @@ def test_a_salted_join_is_balanced_and_equals_a_broadcast(request, spark, hot, l
     assert largest_share(salted.where("extra IS NULL OR extra > 0")) < 0.25
 
 
+def test_lookups_on_the_same_key_share_one_shuffle_of_the_rows(spark, no_broadcast):
+    tables = [spark.range(900).selectExpr("id AS key", f"id AS {name}") for name in ("a", "b")]
+    joined = attach(skewed(spark), *(Lookup.measure(table, "key") for table in tables))
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 1 + len(tables)
+    assert joined.where("a = 7 AND b = 7").count() == N_ROWS // 3
+
+
 def test_a_task_that_sees_its_rows_in_another_order_gives_them_the_same_salt(spark):
     rows = spark.range(N_ROWS, numPartitions=4).selectExpr("id % 2 AS key", "id AS user_id")
     hot, reordered = HotKeys.find(rows, "key"), rows.sortWithinPartitions(F.desc("user_id"))
