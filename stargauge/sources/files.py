@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme of its file system, so that it means the same outside Spark."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the files a glob matches, if it matches any."""
     file_system, location = _locate(spark, pattern)
@@ -63,10 +69,24 @@ def fingerprint(spark: SparkSession, *patterns: str) -> str:
     return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark, self._handed_out = spark, set()
+        self._path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        file_system, location = _locate(spark, self._path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def new_path(self, label: str) -> str:
+        """An unused path inside the folder."""
+        path = f"{self._path}/{label}-{uuid.uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def take_back(self, path: str) -> None:
+        """Remove what was written to a path from `new_path`. Any other path is an error."""
+        self._handed_out.remove(path)
+        file_system, location = _locate(self._spark, path)
+        file_system.delete(location, True)

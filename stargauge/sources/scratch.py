@@ -1,16 +1,18 @@
 """Intermediate tables.
 
 A result that is read more than once is written as Parquet below `spark.checkpoint.dir`. That cuts
-its lineage, outlives any executor, and lets later passes read only the columns they need.
+its lineage, outlives any executor, and lets later passes read only the columns they need. A table
+lasts until it is released or the application ends.
 """
 
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from stargauge.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WORD = 8
 
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+
 
 class Written(NamedTuple):
     """A table as read back from storage, with the aggregates observed while it was written."""
@@ -43,12 +47,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this session's own folder, which goes when the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return _own_folder(spark, shared_folder(spark)).new_path(label)
 
 
 @shared_results
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return files.create_temporary_folder(spark, parent, "stargauge")
+def _own_folder(spark: SparkSession, parent: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, parent, "stargauge")
 
 
 def write_table(
@@ -65,7 +69,11 @@ def write_table(
 
 def materialize_observing(frame: DataFrame, **metrics: str) -> Written:
     """Compute `frame` once, along with some SQL aggregates of its rows."""
-    return write_table(frame, scratch_path(frame.sparkSession, "table"), metrics)
+    folder = _own_folder(frame.sparkSession, shared_folder(frame.sparkSession))
+    path = folder.new_path("table")
+    written = write_table(frame, path, metrics)
+    _removers[written.frame] = partial(folder.take_back, path)
+    return written
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -73,6 +81,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return materialize_observing(frame).frame
 
 
+def release(*frames: DataFrame) -> None:
+    """Free the space of tables from `materialize` that nothing will read again.
+
+    Any other frame is left alone, also one derived from such a table.
+    """
+    for frame in frames:
+        if remove := _removers.pop(frame, None):
+            remove()
+
+
 def row_bytes(schema: StructType) -> str:
     """SQL for the size of a row in memory. File sizes cannot tell: Parquet compresses too well."""
     return _struct_bytes(schema, "")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stargauge.session import default_settings
 from stargauge.sources.store import Store
 
 # A copy of a message may come at any time, so the set of seen ids only grows. Unless the session
@@ -54,7 +54,7 @@ class StreamingJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.write_batch)
         )
-        with _defaults(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -81,16 +81,3 @@ class AppendingJob(StreamingJob):
         with self.store.publish(batch_id=batch_id) as draft:
             for name, rows in self.new_rows(batch).items():
                 draft.append(name, rows, current)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves open while a query starts and takes its own copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
