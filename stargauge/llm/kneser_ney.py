@@ -31,6 +31,8 @@ from stargauge.sources.scratch import scratch_path
 
 ORDER = 3
 SHARD_ENTRIES = 2**20
+# Every bigram shard reports on its words, so unigram tasks read about one entry per so many tokens.
+UNIGRAM_REDUCTION = 6
 # For counts of 0, 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # What the unigram baseline adds to every count.
@@ -89,7 +91,9 @@ def fit_kneser_ney(
         raise FileExistsError(f"{folder} is in use")
     with default_settings(spark, COUNTING_SETTINGS):
         vocabulary = count_words(texts, f"{folder}/words", shard_entries)
-        n_shards = [vocabulary.n_shards] + [1 + vocabulary.n_tokens // shard_entries] * (order - 1)
+        by_tokens = 1 + vocabulary.n_tokens // shard_entries
+        for_unigrams = max(vocabulary.n_shards, by_tokens // UNIGRAM_REDUCTION)
+        n_shards = [for_unigrams] + [by_tokens] * (order - 1)
         model = KneserNeyModel(folder, vocabulary, n_shards, [], [])
         if vocabulary.n_tokens:
             count_ngrams(texts, vocabulary, model.table_folders, n_shards)

@@ -38,6 +38,9 @@ TALLIES = ("count", "total", "once", "twice", "more")
 
 # The most n-grams that a task takes from the texts, or leaves unsummed, at a time.
 STRETCH = 2**20
+# A parcel is sorted by this many leading words. Each is written as the step from the one above it,
+# unless a word before it has changed.
+STEPPED_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -141,7 +144,7 @@ def _cut_ngrams(vocabulary: Vocabulary, order: int, n_shards: int, batches: Batc
         for ids in Tokens.of(batch["text"], words, order).stretches(order):
             columns = sliding(ids, order)
             table = np.stack([*columns, np.ones_like(columns[0])])
-            yield _pack(table.compress(columns[-1] != START, axis=1), order, n_shards)
+            yield from _pack(table.compress(columns[-1] != START, axis=1), order, n_shards)
 
 
 def _store_ngrams(
@@ -151,7 +154,7 @@ def _store_ngrams(
     for batch in batches:
         if sum(part.shape[1] for part in parts[1:]) > STRETCH:
             parts = [_add_up_by_key(parts, size)]
-        parts.append(_unpack(batch))
+        parts.append(_unpack(batch, size))
     table = _add_up_by_key(parts, size)
     Shard.build(hash_rows(table[:size]), table[size:]).save(folder, TaskContext.get().partitionId())
 
@@ -161,7 +164,7 @@ def _store_ngrams(
         as_follower = [*words[:-1], none, counts, counts == 1, counts == 2, counts > 2]
         as_predecessor = [*words[1:], one, none, none, none, none]
         for rows in (as_follower, as_predecessor):
-            yield _pack(np.stack(rows), size - 1, lower_shards)
+            yield from _pack(np.stack(rows), size - 1, lower_shards)
 
 
 def _add_up_by_key(parts: list[np.ndarray], size: int) -> np.ndarray:
@@ -183,27 +186,52 @@ def _add_up(table: np.ndarray, size: int, order: np.ndarray) -> tuple[np.ndarray
     return sums, order.take(firsts)
 
 
-def _pack(table: np.ndarray, size: int, n_shards: int) -> pa.RecordBatch:
-    """Sum a table and cut it into parcels. In each, the first words rise and are given as steps."""
+def _pack(table: np.ndarray, size: int, n_shards: int) -> Batches:
+    """Sum a table and cut it into parcels.
+
+    N-grams seen just once travel apart from the others: their tallies are all alike, so the
+    shuffle's compression leaves nothing of them.
+    """
     keys = hash_rows(table[:size])
-    shards, word_bits = shard_of(keys, n_shards), int(table[0].max()).bit_length()
-    leading_bits = word_bits + n_shards.bit_length()
-    leading = shards.astype(np.uint64) << word_bits | table[0].view(np.uint64)
-    order = np.argsort(leading << (64 - leading_bits) | keys >> leading_bits)
-    table, firsts = _add_up(table, size, order)
-    shards = shards.take(firsts)
-    starts = np.flatnonzero(opens_run(shards))
-    steps, edges = np.diff(table[0], prepend=0), np.append(starts, len(shards))
-    steps[starts] = table[0, starts]
-    rows = {f"row{n}": varints.encode(row, edges) for n, row in enumerate([steps, *table[1:]])}
-    return pa.record_batch({"shard": shards[starts].astype(np.int32), "n": np.diff(edges), **rows})
-
-
-def _unpack(parcels: pa.RecordBatch) -> np.ndarray:
-    sizes = parcels["n"].to_numpy()
-    steps, *others = map(varints.decode, parcels.drop_columns(["shard", "n"]).columns)
-    running = offsets_of(steps)
-    return np.stack([running[1:] - np.repeat(running[offsets_of(sizes)[:-1]], sizes), *others])
+    shards = shard_of(keys, n_shards)
+    table, firsts = _add_up(table, size, _order_by([shards, *table[:size][:STEPPED_WORDS]], keys))
+    is_single = table[size:].max(axis=0) == 1
+    for part in (is_single, ~is_single):
+        yield _parcels(table.compress(part, axis=1), size, shards.take(firsts[part]))
+
+
+def _order_by(fields: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """The order of some rows by their fields, in which rows with equal hashes mostly meet."""
+    widths = [int(field.max()).bit_length() for field in fields]
+    if sum(widths) > 64:
+        return np.lexsort([hashes, *reversed(fields)])
+    for field, width in zip(reversed(fields), reversed(widths)):
+        hashes = field.astype(np.uint64) << (64 - width) | hashes >> width
+    return np.argsort(hashes)
+
+
+def _parcels(table: np.ndarray, size: int, shards: np.ndarray) -> pa.RecordBatch:
+    """One parcel per run of `shards`. The table is overwritten."""
+    restarts = opens_run(shards)
+    edges = np.append(np.flatnonzero(restarts), len(shards))
+    for words in table[:size][:STEPPED_WORDS]:
+        words[1:] -= words[:-1] * ~restarts[1:]
+        restarts |= words != 0
+    rows = {f"row{number}": varints.encode(row, edges) for number, row in enumerate(table)}
+    addresses = shards[edges[:-1]].astype(np.int32)
+    return pa.record_batch({"shard": addresses, "n": np.diff(edges), **rows})
+
+
+def _unpack(parcels: pa.RecordBatch, size: int) -> np.ndarray:
+    table = np.stack([*map(varints.decode, parcels.drop_columns(["shard", "n"]).columns)])
+    restarts = np.zeros(table.shape[1], bool)
+    restarts[offsets_of(parcels["n"].to_numpy())[:-1]] = True
+    for words in table[:size][:STEPPED_WORDS]:
+        running = offsets_of(words)
+        origins = np.maximum.accumulate(running[:-1] * restarts)
+        restarts |= words != 0
+        words[:] = running[1:] - origins
+    return table
 
 
 def _parcel_schema(n_rows: int) -> str:
