@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.llm.bpe import decode_tokens, encode_texts
+from stargauge.llm.bpe import encode_and_decode
 from stargauge.llm.decontamination import drop_contaminated
 from stargauge.llm.language import UNDETERMINED, identify_language
 from stargauge.llm.queries import learn_languages, learn_toxicity, load_tokenizer, read_text_table
@@ -50,8 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    tokenizer = load_tokenizer()
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, load_tokenizer()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

@@ -119,6 +119,18 @@ def decode_tokens(
     return annotate(rows, F.col(ids_column), decode, "decoded string")
 
 
+def encode_and_decode(
+    docs: DataFrame, tokenizer: BytePairTokenizer, text_column: str = "text"
+) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, in one Python worker per task instead of two."""
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        id_lists = tokenizer.encode(texts)
+        return struct_of(token_ids=id_lists, decoded=tokenizer.decode(id_lists))
+
+    return annotate(docs, text_of(text_column), round_trip, "token_ids array<int>, decoded string")
+
+
 def _check_supported(config: dict[str, Any]) -> None:
     model, splitter = config["model"], config.get("pre_tokenizer") or {}
     changes = [config.get("normalizer"), splitter.get("add_prefix_space")]

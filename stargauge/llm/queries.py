@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.llm.bpe import BytePairTokenizer, decode_tokens, encode_texts
+from stargauge.llm.bpe import BytePairTokenizer, encode_and_decode
 from stargauge.llm.decontamination import find_contamination
 from stargauge.llm.kneser_ney import fit_kneser_ney, score_texts
 from stargauge.llm.language import LanguageModel, fit_languages, identify_language
@@ -77,7 +77,7 @@ def token_digests(
 ) -> DataFrame:
     """Encode and decode every document, and give digests by which both can be compared."""
     tokenizer = load_tokenizer(tokenizer_dir)
-    coded = decode_tokens(encode_texts(read_text_table(spark, data_dir), tokenizer), tokenizer)
+    coded = encode_and_decode(read_text_table(spark, data_dir), tokenizer)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
