@@ -26,7 +26,7 @@ from stargauge.models.effects import ALL_ROWS, DEFAULT_LAMBDA
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.prepare import RELEASED
 from stargauge.operators.sparse import NotConverged, SparseMatrix
-from stargauge.sources.scratch import WORD, materialize, materialize_observing, row_bytes
+from stargauge.sources.scratch import WORD, materialize, materialize_observing, release, row_bytes
 
 TERM_NAMES = {"movie_id": "bi", "age_rating": "ba", "genres": "bg"}
 MAX_ITERATIONS = 1000
@@ -84,6 +84,7 @@ def _fit(
         system = _System(matrix, levels, sql.literal(float(lam)))
         solution = system.solve(observed["squares"], close_enough)
         users = Lookup.materialize(system.user_effects(solution, "centered"), "user_id")
+    release(cells)
     return AdditiveModel(mean, n_ratings, (*levels.terms(solution, lam), Term("bu", lam, users)))
 
 
@@ -186,8 +187,8 @@ class _System:
         zero = entries.selectExpr("level", "0D AS value")
         explained = f"coalesce(sum(bu * bu * (n + {self.lam})), 0)"
         loss = squares - self.user_effects(zero, "centered").selectExpr(explained).first()[0]
-        start = materialize(self._error_sums(zero, "centered").join(entries, "level"))
-        state = start.selectExpr(*entries.columns, "error AS r", "0D AS x", "0D AS p", "0D AS s")
+        stored = materialize(self._error_sums(zero, "centered").join(entries, "level"))
+        state = stored.selectExpr(*entries.columns, "error AS r", "0D AS x", "0D AS p", "0D AS s")
 
         step, last_gamma = 1.0, float("inf")
         for _ in range(MAX_ITERATIONS):
@@ -198,6 +199,8 @@ class _System:
                 excess_loss=f"sum(r * (r + family_r)) / {self.lam}",
                 largest_error=f"max(abs(r)) / {self.lam}",
             )
+            release(stored)
+            stored = state
             gamma, delta = sums.pop("gamma"), sums.pop("delta")
             if not gamma or close_enough(_Progress(loss, **sums)):
                 return state.selectExpr("level", "x AS value")

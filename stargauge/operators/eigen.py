@@ -19,7 +19,7 @@ from stargauge.functions import sql
 from stargauge.functions.vectors import VECTOR, from_matrix, random_vector, times_matrix, to_matrix
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.sparse import NotConverged, SparseMatrix
-from stargauge.sources.scratch import materialize
+from stargauge.sources.scratch import materialize, release
 
 SPARE_VECTORS = 11
 MAX_ITERATIONS = 500
@@ -48,15 +48,10 @@ def positive_eigenpairs(matrix: np.ndarray, scale: float = 0) -> tuple[np.ndarra
 
 
 def leading_eigenpairs(
-    matrix: SparseMatrix,
-    column_key: str,
-    n: int,
-    tolerance: float,
-    centered: bool = False,
-    seed: int = 0,
+    matrix: SparseMatrix, column_key: str, n: int, tolerance: float, seed: int = 0
 ) -> Eigenpairs:
     """The `n` leading eigenpairs of `A'A`, where `A` holds each cell's `value`; fewer if its rank
-    is lower. With `centered`, each column's mean is first taken out of `A`, empty cells included.
+    is lower.
 
     Iteration ends when each residual is at most the share `tolerance` of its eigenvalue, which
     puts a true eigenvalue that close.
@@ -70,12 +65,13 @@ def leading_eigenpairs(
         .select(column_key, start.alias("vector")),
         column_key,
     )
-    scale = matrix.cells.selectExpr("sum(value * value)").first()[0] if centered else None
+    state = block.frame
     for _ in range(MAX_ITERATIONS):
-        product = _gram_product(matrix, block, width, centered)
-        state = materialize(product.join(block.frame, column_key))
+        product = _gram_product(matrix, block, width)
+        superseded, state = state, materialize(product.join(block.frame, column_key))
+        release(superseded)
         vectors, products = np.hsplit(_condense(state, width), 2)
-        values, mixing = _ritz_pairs(vectors, products, scale or 0)
+        values, mixing = _ritz_pairs(vectors, products)
         residuals = np.linalg.norm(products @ mixing - vectors @ mixing * values, axis=0)
         if np.all(residuals[:n] <= tolerance * values[:n]):
             leading = times_matrix("vector", mixing[:, :n]).alias("vector")
@@ -86,7 +82,7 @@ def leading_eigenpairs(
     raise NotConverged(f"the eigenvectors did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _gram_product(matrix: SparseMatrix, block: Lookup, width: int, centered: bool) -> DataFrame:
+def _gram_product(matrix: SparseMatrix, block: Lookup, width: int) -> DataFrame:
     """`A'A` times the block, as `product` per column key."""
 
     def weighted_sums(cells: DataFrame, key: str, entries: list[str], name: str) -> DataFrame:
@@ -95,9 +91,6 @@ def _gram_product(matrix: SparseMatrix, block: Lookup, width: int, centered: boo
 
     entries = [f"vector[{index}]" for index in range(width)]
     by_row = weighted_sums(matrix.with_values(block), matrix.row_key, entries, "vector")
-    if centered:
-        means = by_row.selectExpr(*(f"avg({entry})" for entry in entries)).first()
-        entries = [f"({entry} - {sql.literal(mean)})" for entry, mean in zip(entries, means)]
     return weighted_sums(matrix.with_values(by_row=by_row), block.key, entries, "product")
 
 
@@ -122,13 +115,11 @@ def _condense(state: DataFrame, width: int) -> np.ndarray:
     return to_matrix(factors["row"], 2 * width)
 
 
-def _ritz_pairs(
-    vectors: np.ndarray, products: np.ndarray, scale: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _ritz_pairs(vectors: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best eigenvalue estimates within the block, and the mix of its vectors behind each."""
     _, lengths, directions = np.linalg.svd(vectors, full_matrices=False)
     rank = np.count_nonzero(lengths > RELATIVE_NOISE * lengths.max(initial=0))
     orthonormalize = directions[:rank].T / lengths[:rank]
     projected = (vectors @ orthonormalize).T @ (products @ orthonormalize)
-    values, rotation = positive_eigenpairs(projected, scale)
+    values, rotation = positive_eigenpairs(projected)
     return values, orthonormalize @ rotation
