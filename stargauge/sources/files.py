@@ -25,13 +25,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files a glob matches, if it matches any."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -56,16 +49,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def fingerprint(spark: SparkSession, *patterns: str) -> str:
-    """A digest of the paths, sizes and change times of the files and folders that globs match."""
+    """A digest of the path, size and change time of every file at or below what globs match."""
     entries = []
     for pattern in patterns:
         file_system, location = _locate(spark, pattern)
-        for status in file_system.globStatus(location) or []:
-            path, size = status.getPath(), (1, status.getLen())
+        pending = list(file_system.globStatus(location) or [])
+        while pending:
+            status = pending.pop()
+            path = status.getPath()
             if status.isDirectory():
-                content = file_system.getContentSummary(path)
-                size = content.getFileCount(), content.getLength()
-            entries.append((path.toString(), status.getModificationTime(), size))
+                pending += file_system.listStatus(path)
+            else:
+                entries.append((path.toString(), status.getLen(), status.getModificationTime()))
     return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
 
 

@@ -7,14 +7,15 @@ seen. A store has one writer at a time, and nothing in it is ever deleted.
 
 from __future__ import annotations
 
+import bisect
 import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,29 +27,51 @@ from stargauge.sources.scratch import row_bytes, write_table
 
 logger = logging.getLogger(__name__)
 
+MAX_PARTS = 16
+
 
 class MissingResult(LookupError):
     """A job needs a stored result that no finished job has produced."""
 
 
+class Part(NamedTuple):
+    """One folder of a table within its store, with its number of rows and its size in memory."""
+
+    path: str
+    n_rows: int
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class TableEntry:
-    """Where a table lies within its store, its size in memory, and which columns hold nulls."""
+    """A table's parts, oldest first, and which of its columns hold nulls."""
 
     schema: dict[str, Any]
-    parts: list[str]
-    n_rows: int
-    n_bytes: int
+    parts: list[Part]
     null_columns: list[str]
 
+    @classmethod
+    def from_json(cls, saved: Mapping[str, Any]) -> TableEntry:
+        """An entry of a manifest. Early manifests give one size for all parts together."""
+        parts = saved["parts"]
+        if "n_rows" in saved:
+            first, *others = parts
+            parts = [(first, saved["n_rows"], saved["n_bytes"]), *((path, 0, 0) for path in others)]
+        return cls(saved["schema"], [Part(*part) for part in parts], saved["null_columns"])
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return sum(part.n_rows for part in self.parts)
+
+    @property
+    def n_bytes(self) -> int:
+        """The size in memory."""
+        return sum(part.n_bytes for part in self.parts)
+
     def __add__(self, other: TableEntry) -> TableEntry:
-        return TableEntry(
-            self.schema,
-            self.parts + other.parts if other.n_rows else self.parts,
-            self.n_rows + other.n_rows,
-            self.n_bytes + other.n_bytes,
-            sorted({*self.null_columns, *other.null_columns}),
-        )
+        parts = self.parts + other.parts if other.n_rows or not self.parts else self.parts
+        return TableEntry(self.schema, parts, sorted({*self.null_columns, *other.null_columns}))
 
 
 @dataclass
@@ -82,7 +105,8 @@ class Version:
         if name not in self.tables:
             raise MissingResult(f"{self.folder} holds no table {name!r}")
         entry = self.tables[name]
-        return StructType.fromJson(entry.schema), [f"{self.folder}/{part}" for part in entry.parts]
+        paths = [f"{self.folder}/{part.path}" for part in entry.parts]
+        return StructType.fromJson(entry.schema), paths
 
 
 class Draft(Version):
@@ -100,20 +124,43 @@ class Draft(Version):
         n_rows, n_bytes, n_filled = measured.values()
         null_columns = [column for column, n in zip(frame.columns, n_filled) if n < n_rows]
         schema = frame.schema.jsonValue()
-        self.tables[name] = TableEntry(schema, [part], n_rows, n_bytes, null_columns)
+        self.tables[name] = TableEntry(schema, [Part(part, n_rows, n_bytes)], null_columns)
         return stored
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> None:
         """Add independent tables, letting their jobs share the cluster."""
         concurrently(self.spark, (partial(self.write, name, frames[name]) for name in frames))
 
-    def append(self, name: str, frame: DataFrame, previous: Version | None) -> DataFrame:
-        """Add the rows of `frame` to the table of an earlier version; return just the new rows."""
-        stored = self.write(name, frame)
+    def append(
+        self,
+        name: str,
+        frame: DataFrame,
+        previous: Version | None,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add the rows of `frame` to the table of an earlier version; return just the new rows.
+
+        Beyond `MAX_PARTS` the newest parts are rewritten as one. `arrange` is applied to the rows
+        of every part that is written, and may sort them or add them up.
+        """
+        stored = self.write(name, arrange(frame))
         if previous and name in previous.tables:
             self.tables[name] = previous.tables[name] + self.tables[name]
+        if len(self.tables[name].parts) > MAX_PARTS:
+            self._compact(name, arrange)
         return stored
 
+    def _compact(self, name: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Leave the older parts that outweigh all later ones, so that a row is rarely rewritten."""
+        entry = self.tables[name]
+        rows, n_kept = [part.n_rows for part in entry.parts], MAX_PARTS - 1
+        while n_kept and rows[n_kept - 1] <= sum(rows[n_kept:]):
+            n_kept -= 1
+        self.tables[name] = replace(entry, parts=entry.parts[n_kept:])
+        self.write(f"{name}.compacted", arrange(self.table(name)))
+        kept = replace(entry, parts=entry.parts[:n_kept])
+        self.tables[name] = kept + self.tables.pop(f"{name}.compacted")
+
 
 @dataclass(frozen=True)
 class Store:
@@ -128,7 +175,7 @@ class Store:
         if number == 0:
             return None
         manifest = json.loads(files.read_text(self.spark, self._manifest_path(number)))
-        tables = {name: TableEntry(**entry) for name, entry in manifest["tables"].items()}
+        tables = {name: TableEntry.from_json(entry) for name, entry in manifest["tables"].items()}
         return Version(self.spark, self.folder, manifest["id"], tables, manifest["facts"])
 
     def load(self) -> Version:
@@ -160,8 +207,15 @@ class Store:
         return self.load()
 
     def _latest_number(self) -> int:
-        name = files.last_name(self.spark, f"{self.folder}/versions/[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """Versions are numbered from 1 without gaps, so a few probes find the last."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        return bisect.bisect_left(range(1, limit), True, lo=limit // 2, key=is_unused)
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:08d}.json"

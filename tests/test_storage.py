@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.merge import KeyedTable
 from stargauge.sources import archive, files
-from stargauge.sources.scratch import CHECKPOINT_SETTING, materialize, row_bytes, shared_folder
-from stargauge.sources.store import MissingResult, Store
+from stargauge.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    release,
+    row_bytes,
+    shared_folder,
+)
+from stargauge.sources.store import MAX_PARTS, MissingResult, Store, TableEntry
 from tests.odd_data import ODD_MOVIE_LINES, ODD_RATING_LINES
 from tests.support import assert_same_rows
 
@@ -23,6 +29,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert paths and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in paths)
 
 
+def test_only_tables_from_materialize_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, own = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(3))
+    release(given, own.select("id"))
+    assert given.count() == own.count() == 3
+    release(own, own)
+    assert not any(files.exists(spark, path) for path in own.inputFiles())
+
+
 def test_only_a_local_session_may_leave_the_checkpoint_folder_unset():
     def session(master: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -64,6 +79,23 @@ def test_the_highest_of_many_versions_is_current(spark, tmp_path):
         assert store.load().facts == {"number": number}
 
 
+def test_a_hundred_appends_leave_few_parts_and_every_row(spark, tmp_path):
+    store, written = Store(spark, str(tmp_path)), set()
+    for number in range(100):
+        with store.publish() as draft:
+            draft.append("rows", spark.range(number, number + 1, 1, 1), store.latest())
+        assert len(draft.tables["rows"].parts) <= MAX_PARTS
+        written.update(draft.tables["rows"].parts)
+    assert_same_rows(store.load().table("rows"), spark.range(100))
+    assert store.load().tables["rows"].n_rows == 100 and sum(part.n_rows for part in written) < 400
+
+
+def test_a_manifest_with_one_size_for_all_parts_is_still_read():
+    saved = {"schema": {}, "parts": ["a", "b"], "n_rows": 3, "n_bytes": 48, "null_columns": []}
+    entry = TableEntry.from_json(saved)
+    assert ([part.path for part in entry.parts], entry.n_rows, entry.n_bytes) == (["a", "b"], 3, 48)
+
+
 def test_an_unfinished_version_is_never_seen(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(InterruptedError), store.publish() as draft:
