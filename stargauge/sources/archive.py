@@ -67,6 +67,18 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(F.concat(guard, line)).write.text(folder)
 
 
+def land_lines(lines: DataFrame, folder: str) -> None:
+    """Add what is new in a stream of `raw_line` to a folder of text files, exactly once.
+
+    Readers drop a byte order mark that opens a file, which could make a bad line pass. So a line
+    that starts with one gets a second.
+    """
+    line = F.col("raw_line")
+    guard = F.when(line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    writer = lines.select(F.concat(guard, line)).writeStream.trigger(availableNow=True)
+    writer.start(folder, "text", checkpointLocation=f"{folder}/_checkpoint").awaitTermination()
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Give each line its typed fields and a `status`: 'ok', or the first reason it cannot load."""
     line, fields = F.col("raw_line"), F.col("fields")

@@ -38,7 +38,13 @@ class RatingIngest(AppendingJob):
 def ingest_archive(spark: SparkSession, archive_dir: str, folder: str) -> RatingIngest:
     """Load the rating files that have landed in an archive folder since the last call."""
     movie_lines = archive.read_lines(spark, f"{archive_dir}/{archive.MOVIE_FILES}")
+    rating_lines = archive.stream_lines(spark, f"{archive_dir}/{archive.RATING_FILES}")
+    return ingest_lines(rating_lines, movie_lines, folder)
+
+
+def ingest_lines(rating_lines: DataFrame, movie_lines: DataFrame, folder: str) -> RatingIngest:
+    """Load what is new in a stream of rating lines, against the lines of a whole catalogue."""
     catalogue = movie_catalogue(materialize(archive.accepted_movies(movie_lines)), "genres")
-    job = RatingIngest(spark, folder, catalogue)
-    job.catch_up(archive.stream_lines(spark, f"{archive_dir}/{archive.RATING_FILES}"))
+    job = RatingIngest(rating_lines.sparkSession, folder, catalogue)
+    job.catch_up(rating_lines)
     return job

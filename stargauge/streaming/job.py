@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.session import default_settings
+from stargauge.sources import files
 from stargauge.sources.store import Store
 
 # A copy of a message may come at any time, so the set of seen ids only grows. Unless the session
@@ -25,6 +26,8 @@ class StreamingJob(ABC):
     """A stream that ends in a store.
 
     After a stop Spark hands the last batch over again, so `write_batch` must be safe to repeat.
+    State and batch numbers mean something only beside the output that they led to, so a job refuses
+    a store that was written under another checkpoint.
     """
 
     output_mode = "append"
@@ -48,11 +51,17 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. `trigger` is passed to `DataStreamWriter.trigger`."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self._claim_store()
+            self.write_batch(batch, batch_id)
+
+        self._claim_store()
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(write)
         )
         with default_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -64,6 +73,18 @@ class StreamingJob(ABC):
             self.write_batch(self.spark.createDataFrame([], self.transform(stream).schema), -1)
         return self.read()
 
+    def _claim_store(self) -> None:
+        """Keep the id that Spark gave the checkpoint in the store, or compare it with that kept."""
+        paths = f"{self.checkpoint}/metadata", f"{self.store.folder}/stream.json"
+        own, claimed = (
+            files.read_text(self.spark, path) if files.exists(self.spark, path) else None
+            for path in paths
+        )
+        if own and not claimed:
+            files.create_text(self.spark, paths[1], own)
+        elif own != claimed or (not own and self.store.latest()):
+            raise RuntimeError(f"{self.store.folder} was written under another checkpoint")
+
 
 class AppendingJob(StreamingJob):
     """A job whose batches add rows to tables. The batch number is committed with the rows."""

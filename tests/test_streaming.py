@@ -10,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stargauge.operators.prepare import movie_catalogue
-from stargauge.queries import streams_sql
+from stargauge.queries import streams, streams_sql
 from stargauge.queries.inputs import Inputs
 from stargauge.sources import archive
+from stargauge.sources.store import Store
 from stargauge.sources.tables import stream_table
 from stargauge.streaming.feed import LatestRatings, MovieEffects, WeeklyTrend
 from stargauge.streaming.ingest import RatingIngest
 from stargauge.streaming.job import STATE_SETTINGS, StreamingJob
 from stargauge.streaming.scoring import ErrorMonitor, PredictionService
+from tests.measures import measuring
 from tests.odd_data import END, odd_tables
 from tests.support import assert_matches_sql, stop, write_rows
 
@@ -104,3 +106,29 @@ def test_output_that_is_ahead_of_its_checkpoint_is_an_error(
     job.write_batch(requests, 3)
     with pytest.raises(RuntimeError, match="older"):
         job.write_batch(requests, 0)
+
+
+@pytest.mark.parametrize("job", [MovieEffects, WeeklyTrend, ErrorMonitor, PredictionService])
+def test_a_store_from_another_checkpoint_is_refused(
+    spark, odd_dir, tmp_path, model_and_catalogue, job
+):
+    needs = model_and_catalogue if job in (ErrorMonitor, PredictionService) else ()
+    table = "score_requests" if job is PredictionService else "rating_feed"
+    stream, running = stream_table(spark, odd_dir, table), job(spark, str(tmp_path), *needs)
+    running.catch_up(stream)
+    running.checkpoint += "-new"
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        running.catch_up(stream)
+
+
+def test_ingest_reads_only_a_new_file_and_appends_it_to_the_same_table(spark, tmp_path):
+    line, data_dir, output_dir = ("a.dat", "1::7::4::1300000000"), str(tmp_path), f"{tmp_path}/out"
+    write_rows(tmp_path / "movie_lines.parquet", "movie_lines", [("7::Film (1999)::Drama",)])
+    for number, lines in enumerate([[line] * 100, [line]]):
+        write_rows(tmp_path / "rating_lines.parquet" / f"{number}.parquet", "rating_lines", lines)
+        with measuring(spark, tmp_path) as stages:
+            result = streams.stream_ingest_ratings(spark, data_dir, output_dir)
+    assert max(stage.rows_read for stage in stages) == 1
+    stored = Store(spark, f"{output_dir}/ingest/output").load()
+    assert stored.facts["batch_id"] == 1 and result.count() == 101
+    assert [part.n_rows for part in stored.tables["ratings"].parts] == [100, 1]
