@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.functions import sql
 from stargauge.functions.stats import shrunk_mean
 from stargauge.models.additive import AdditiveModel, Term
 from stargauge.models.effects import DEFAULT_LAMBDA
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.prepare import valid_messages
-from stargauge.sources.store import Store, Version
+from stargauge.session import concurrently
+from stargauge.sources.scratch import materialize_observing, release
+from stargauge.sources.store import Draft, Store, Version
 
-LOG_COLUMNS = ("user_id", "movie_id", "rating", "feed_id")
+# Stored sums are sorted by one of this many movie buckets, so that Parquet skips the others.
+N_BUCKETS = 2**14
+BUCKET = f"int(pmod(xxhash64(movie_id), {N_BUCKETS})) AS bucket"
+TABLE_KEYS = {
+    "pairs": ["bucket", "movie_id", "user_id"],
+    "movies": ["bucket", "movie_id"],
+    "users": ["user_id"],
+    "messages": ["feed_id"],
+}
 
 
 @dataclass(frozen=True)
@@ -27,8 +38,9 @@ class IncrementalModel:
 
         (rating - s / (n + lam)) - mean * lam / (n + lam)  =  offset - mean * weight.
 
-    A user's row holds the sums of these offsets and weights. A batch adds its own ratings and
-    corrects the sums for just the earlier ratings of the movies that it touches.
+    A user's rows hold sums of these offsets and weights. A batch adds its own ratings and corrects
+    the sums for just the earlier ratings of the movies that it touches. It reads only the buckets
+    of those movies, and appends only differences, which readers add up.
     """
 
     store: Store
@@ -40,69 +52,99 @@ class IncrementalModel:
     def add(self, messages: DataFrame) -> None:
         """Add a batch of feed messages, all or nothing. Each counts once however often it comes."""
         current = self.store.load()
-        counted = current.table("log").where("feed_id IS NOT NULL")
+        low, high = messages.agg(F.min("feed_id"), F.max("feed_id")).first()
+        counted = current.table("messages").where(F.col("feed_id").between(low, high))
         fresh = valid_messages(messages).join(counted, "feed_id", "left_anti")
         self._absorb(fresh, current, current.facts["lam"])
 
     def load(self) -> AdditiveModel:
         """The model as of the last finished batch."""
         version = self.store.load()
-        lam, mean, n_ratings = (version.facts[name] for name in ("lam", "mean", "n_ratings"))
+        lam, total, n_ratings = (version.facts[name] for name in ("lam", "total", "n_ratings"))
+        mean = total / n_ratings if n_ratings else None
 
         def term(name: str, table: str, key: str, offset: str, weight: str) -> Term:
             residual_sum = F.col(offset) - F.lit(mean).cast("double") * F.col(weight)
             estimate = shrunk_mean(residual_sum, F.col("n"), lam).alias(name)
-            sums = Lookup.stored(version, table, key)
-            return Term(name, lam, replace(sums, frame=sums.frame.select(key, "n", estimate)))
+            stored = Lookup.stored(version, table, key)
+            sums = _add_up(TABLE_KEYS[table], stored.frame)
+            return Term(name, lam, replace(stored, frame=sums.select(key, "n", estimate)))
 
         movies = term("bi", "movies", "movie_id", "total", "n")
         users = term("bu", "users", "user_id", "offset", "weight")
         return AdditiveModel(mean, n_ratings, (movies, users))
 
     def _absorb(self, ratings: DataFrame, previous: Version | None, lam: float) -> None:
-        with self.store.publish(lam=lam) as draft:
-            batch = draft.append("log", ratings.select(*LOG_COLUMNS), previous)
-            movies = draft.write("movies", _movie_totals(batch, previous))
-            touched = Lookup.measure(movies.where("n > old_n"), "movie_id")
-            draft.write("users", _user_sums(batch, touched, previous, lam))
-            overall = "coalesce(sum(n), 0) AS n_ratings", "sum(total) / sum(n) AS mean"
-            draft.facts.update(movies.selectExpr(*overall).first().asDict())
-
-
-def _movie_totals(batch: DataFrame, previous: Version | None) -> DataFrame:
-    """Each movie's count and rating sum with the batch and, as `old_n` and `old_total`, without."""
-    new = batch.selectExpr("movie_id", "1L AS n", "rating AS total")
-    parts = [new.selectExpr("*", "0L AS old_n", "0D AS old_total")]
+        columns = "user_id", "movie_id", "feed_id", BUCKET, "1L AS n", "rating AS total"
+        batch, facts = materialize_observing(
+            ratings.selectExpr(*columns),
+            n_ratings="count(*)",
+            total="coalesce(sum(total), 0)",
+            buckets="collect_set(bucket)",
+        )
+        is_touched = sql.is_in("bucket", facts.pop("buckets"))
+        if facts["n_ratings"] or previous is None:
+            touched = Lookup.materialize(_touched_movies(batch, previous, is_touched), "movie_id")
+            earlier = previous.table("pairs").where(is_touched) if previous else None
+            changes = {
+                "pairs": batch.select(*TABLE_KEYS["pairs"], "n"),
+                "movies": batch.select(*TABLE_KEYS["movies"], "n", "total"),
+                "users": _user_sums(batch, earlier, touched, lam),
+                "messages": batch.where("feed_id IS NOT NULL").select("feed_id", "n"),
+            }
+            if previous:
+                facts = {name: facts[name] + previous.facts[name] for name in facts}
+            with self.store.publish(lam=lam, **facts) as draft:
+                jobs = (partial(_append, draft, previous, *change) for change in changes.items())
+                concurrently(draft.spark, jobs)
+            release(touched.frame)
+        release(batch)
+
+
+def _append(draft: Draft, previous: Version | None, table: str, rows: DataFrame) -> None:
+    keys = TABLE_KEYS[table]
+
+    def arrange(part: DataFrame) -> DataFrame:
+        return _add_up(keys, part).repartitionByRange(*keys).sortWithinPartitions(keys)
+
+    draft.append(table, rows, previous, arrange)
+
+
+def _touched_movies(batch: DataFrame, previous: Version | None, is_touched: str) -> DataFrame:
+    """The count and rating sum of each of the batch's movies, in all and within the batch."""
+    rows = batch.selectExpr("movie_id", "n", "total", "n AS new_n", "total AS new_total")
     if previous:
-        old = previous.table("movies").select(*new.columns)
-        parts.append(old.selectExpr("*", "n AS old_n", "total AS old_total"))
-    return _add_up(parts, "movie_id")
+        stored = previous.table("movies").where(is_touched).drop("bucket")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    sums = _add_up(["movie_id"], rows).where("new_n > 0")
+    return sums.withColumnsRenamed({"n": "movie_n", "total": "movie_total"})
 
 
 def _user_sums(
-    batch: DataFrame, touched: Lookup, previous: Version | None, lam: float
+    batch: DataFrame, earlier: DataFrame | None, touched: Lookup, lam: float
 ) -> DataFrame:
+    """What the batch's ratings add to their users' sums, and what they change in `earlier` ones."""
+
     def shares(n: str, total: str) -> tuple[Column, Column]:
         """What a movie with these totals adds to the offset and weight of each of its ratings."""
-        return -shrunk_mean(F.col(total), F.col(n), lam), lam / (F.col(n) + lam)
+        return -shrunk_mean(F.expr(total), F.expr(n), lam), lam / (F.expr(n) + lam)
 
-    def part(rows: DataFrame, n: int, offset: Column, weight: Column) -> DataFrame:
-        count = F.lit(n).cast("bigint").alias("n")
-        return rows.select("user_id", count, offset.alias("offset"), weight.alias("weight"))
+    def part(rows: DataFrame, n: Column, offset: Column, weight: Column) -> DataFrame:
+        return rows.select("user_id", n.alias("n"), offset.alias("offset"), weight.alias("weight"))
 
-    offset, weight = shares("n", "total")
-    parts = [part(attach(batch, touched), 1, F.col("rating") + offset, weight)]
-    if previous:
-        old_offset, old_weight = shares("old_n", "old_total")
-        affected = attach(previous.table("log"), touched).where("n IS NOT NULL")
-        corrections = part(affected, 0, offset - old_offset, weight - old_weight)
-        parts += [previous.table("users"), corrections]
-    return _add_up(parts, "user_id")
+    n, (offset, weight) = F.col("n"), shares("movie_n", "movie_total")
+    added = part(attach(batch, touched), n, F.col("total") + offset, weight)
+    if earlier is None:
+        return added
+    old_offset, old_weight = shares("movie_n - new_n", "movie_total - new_total")
+    affected = attach(earlier, touched).where("movie_n IS NOT NULL")
+    corrections = part(affected, F.lit(0), n * (offset - old_offset), n * (weight - old_weight))
+    return added.unionByName(corrections)
 
 
-def _add_up(parts: list[DataFrame], key: str) -> DataFrame:
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+def _add_up(keys: list[str], rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(keys).agg(*sums)
 
 
 def batches_by_arrival(feed: DataFrame, n_batches: int) -> list[DataFrame]:

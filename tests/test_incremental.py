@@ -5,17 +5,23 @@ from __future__ import annotations
 import pytest
 
 from stargauge.models import incremental
+from stargauge.models.effects import BASELINE
+from stargauge.models.fitting import fit_model
 from stargauge.models.incremental import IncrementalModel, batches_by_arrival
 from stargauge.queries.effects_sql import REFRESH_MODEL_INCREMENTALLY
 from stargauge.queries.inputs import Inputs
+from stargauge.sources import store
 from stargauge.sources.store import Store
-from tests.support import assert_matches_sql, stop
+from stargauge.sources.tables import SCHEMAS
+from tests.measures import measuring
+from tests.support import assert_matches_sql, assert_same_rows, stop
 
 
 def test_batches_may_overlap_repeat_and_be_interrupted(spark, odd_dir, tmp_path, monkeypatch):
     def restarted() -> IncrementalModel:
         return IncrementalModel(Store(spark, str(tmp_path)))
 
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
     inputs = Inputs(spark, odd_dir)
     feed = inputs.table("rating_feed")
     early, late = feed.where("feed_id < 90"), feed.where("feed_id >= 60")
@@ -34,3 +40,18 @@ def test_batches_by_arrival_hold_every_message_once(spark, sample_dir):
     feed = Inputs(spark, sample_dir).table("rating_feed")
     sizes = [batch.count() for batch in batches_by_arrival(feed, 3)]
     assert min(sizes) > 0 and sum(sizes) == feed.count()
+
+
+def test_one_rating_of_a_rare_movie_touches_little_of_the_store(spark, frame, tmp_path):
+    n_ratings = 400_000
+    columns = "id % 9973 AS user_id", "id % 8000 AS movie_id", "double(id % 7 / 2 + 1) AS rating"
+    ratings = spark.range(n_ratings).selectExpr(*columns)
+    message = frame([(1, 10**6, 77, 5.0, 0, None)], SCHEMAS["rating_feed"])
+    model = IncrementalModel(Store(spark, f"{tmp_path}/model"))
+    model.start(ratings)
+    with measuring(spark, tmp_path) as stages:
+        model.add(message)
+    assert sum(stage.rows_read for stage in stages) < n_ratings / 10
+    assert sum(stage.rows_written for stage in stages) < 100
+    refit = fit_model(ratings.union(message.select(*ratings.columns)), BASELINE)
+    assert_same_rows(model.load().table("bu"), refit.table("bu"))
