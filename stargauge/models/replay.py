@@ -74,10 +74,11 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFra
 
     # Years that are 64 apart share a bit. That only costs some sums that nothing is tested against.
     active = rows.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, year % 64))").alias("active"))
+    needed = f"filter({years}, later -> later >= year AND getbit(active, later % 64) = 1)"
     in_trials = (
         attach(rows, Lookup.materialize(active, "user_id"), _movie_totals_before(cells, years))
-        .selectExpr("*", f"posexplode({years}) AS (trial, trial_year)")
-        .where("trial_year >= year AND getbit(active, trial_year % 64) = 1")
+        .selectExpr("*", f"explode({needed}) AS trial_year")
+        .selectExpr("*", f"int(array_position({years}, trial_year)) - 1 AS trial")
         .selectExpr(
             "*",
             "trial_year = year AS tested",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from stargauge.sources.tables import RATING_COLUMNS
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
+# A frequent-items sketch tracks this many ids for each one that it is asked for.
+TRACKED_PER_RESULT = 10
+MERGE_GROUPS = 512
 
 
 def describe_sets(
@@ -171,11 +176,10 @@ def find_dominant_keys(
     A fixed-size frequent-items summary names the candidates and a second scan counts just those,
     so the long tail of ids is never shuffled.
     """
-    one_task_per_core = ratings.coalesce(ratings.sparkSession.sparkContext.defaultParallelism)
-    candidates = one_task_per_core.freqItems(list(kinds.values()), 0.8 * min_share).first()
+    candidates = _most_frequent(ratings, list(kinds.values()), math.ceil(2 / min_share))
     keys = [
         {"kind": F.lit(kind), "id": F.when(F.expr(sql.is_in(column, ids)), F.col(column))}
-        for (kind, column), ids in zip(kinds.items(), candidates)
+        for (kind, column), ids in zip_longest(kinds.items(), candidates, fillvalue=())
     ]
     # All other ids are counted under null, which makes each kind add up to the total.
     counts, overall = materialize_observing(
@@ -185,3 +189,15 @@ def find_dominant_keys(
     n_total = F.lit(overall["n_total"]).cast("bigint")
     dominant = counts.where(F.isnotnull("id") & (F.try_divide("n", n_total) >= min_share))
     return dominant.select("kind", "id", F.col("n").alias("approx_n"), n_total.alias("n_total"))
+
+
+def _most_frequent(rows: DataFrame, columns: list[str], n: int) -> list[list[int]]:
+    """About the `n` most frequent ids of each column. The tasks' sketches merge in two levels."""
+    tracked = TRACKED_PER_RESULT * n
+    sketches = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns)
+    )
+    merged = (f"approx_top_k_combine({name}, {tracked})" for name in columns)
+    tops = (F.expr(f"approx_top_k_estimate({sketch}, {n}).item") for sketch in merged)
+    found = sketches.groupBy(F.lit(True).alias("all")).agg(*tops).drop("all").collect()
+    return [[each for each in ids if each is not None] for row in found for ids in row]
