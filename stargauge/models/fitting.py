@@ -7,6 +7,7 @@ all models at once, so a grid of 41 takes the same three passes as a single mode
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import cache, partial
 from graphlib import TopologicalSorter
 from itertools import chain
@@ -15,31 +16,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.models.additive import AdditiveModel
-from stargauge.models.effects import Effect, Effects
+from stargauge.models.effects import ALL_ROWS, Effect, Effects
 from stargauge.models.totals import WIDE_TOTALS, Fit, Layout
 from stargauge.operators.coverage import ID_KEYS
-from stargauge.operators.lookup import aggregate_by_each, attach
+from stargauge.operators.lookup import aggregate_by_each, attach, can_broadcast
+from stargauge.operators.prepare import RELEASED, Training, TrainingSet
 from stargauge.operators.skew import HotKeys
-from stargauge.sources.scratch import materialize
+from stargauge.operators.sparse import SparseMatrix
+from stargauge.sources.scratch import materialize, release
 
+# The keys that a rating's movie and year determine.
+MOVIE_KEYS = frozenset({"movie_id", "genres", "age_rating"})
 
-def fit_model(train: DataFrame, effects: Effects) -> AdditiveModel:
+
+def fit_model(train: Training, effects: Effects) -> AdditiveModel:
     """Fit one additive model on valid ratings."""
     return fit_effects(train, effects).model(effects)
 
 
-def fit_effects(train: DataFrame, effects: Iterable[Effect], seen_keys: Iterable[str] = ()) -> Fit:
+def fit_effects(train: Training, effects: Iterable[Effect], seen_keys: Iterable[str] = ()) -> Fit:
     """Fit these effects, and all that they subtract, on valid ratings with the columns they name.
 
     `seen_keys` are further keys that `Fit.seen` will be asked about.
     """
+    train = TrainingSet.of(train)
     fit = Fit({key: Layout(key) for key in seen_keys})
     for effect in _with_dependencies(effects):
         fit.layouts.setdefault(effect.key, Layout(effect.key)).include(effect)
     if fit.layouts:
-        _run_passes(fit, train)
+        with ExitStack() as cleanup:
+            _run_passes(fit, train, cleanup)
     else:
-        fit.n_ratings, fit.mean = train.selectExpr("count(*)", "avg(rating)").first()
+        fit.n_ratings, fit.mean = train.ratings.selectExpr("count(*)", "avg(rating)").first()
     return fit
 
 
@@ -49,22 +57,37 @@ def _with_dependencies(effects: Iterable[Effect]) -> Iterator[Effect]:
         yield effect
 
 
-def _run_passes(fit: Fit, train: DataFrame) -> None:
+def _run_passes(fit: Fit, train: TrainingSet, cleanup: ExitStack) -> None:
+    """Where totals are too large to broadcast, the ratings move once by movie and once by user."""
     keys, *later = _keys_by_pass(fit)
     _first_pass(fit, train, keys)
     subtracted = set(chain.from_iterable(layout.follows for layout in fit.layouts.values()))
-    rows, hot_keys = train, cache(partial(HotKeys.find, train))
+    spark, hot_keys = train.ratings.sparkSession, cache(partial(_find_hot_keys, train))
+    join, awaits_catalogue = partial(train.prepared, hot_keys=hot_keys), bool(train.catalogue)
     while later:
         lookups = [fit.totals[key] for key in keys if key in subtracted]
+        rows = join(*lookups)
         if len(later) > 1 and set(ID_KEYS).isdisjoint(chain(*later)):
-            _pass_through_cells(fit, attach(rows, *lookups, hot_keys=hot_keys), later)
+            _pass_through_cells(fit, rows, later)
             return
         keys, *later = later
-        wide = hot_keys(*keys) if len(keys) == 1 and _widens(fit, *keys) else None
-        rows = attach(rows, *lookups, reused=bool(wide or later), hot_keys=hot_keys)
+        is_wide = len(keys) == 1 and _widens(fit, *keys)
+        moved = awaits_catalogue or not all(can_broadcast(spark, each.n_bytes) for each in lookups)
+        if moved and (is_wide or later):
+            rows = materialize(rows)
+            cleanup.callback(release, rows)
+        join, awaits_catalogue = partial(attach, rows, hot_keys=hot_keys), False
+        if moved and later and keys == ["user_id"]:
+            by_user = cleanup.enter_context(SparseMatrix(rows, "user_id"))
+            rows, join, is_wide = by_user.cells, by_user.attach, False
+        wide = hot_keys(*keys) if is_wide else None
         fit.totals |= aggregate_by_each(rows, _aggregates(fit, keys), wide=wide).lookups
 
 
+def _find_hot_keys(train: TrainingSet, key: str) -> HotKeys:
+    return HotKeys.find(train.ratings if key in train.ratings.columns else train.prepared(), key)
+
+
 def _keys_by_pass(fit: Fit) -> Iterator[list[str]]:
     """The keys in fitting order. Those that do not depend on each other share a pass."""
     order = TopologicalSorter({key: layout.follows for key, layout in fit.layouts.items()})
@@ -81,12 +104,17 @@ def _widens(fit: Fit, key: str) -> bool:
     return len(fit.layouts[key].residuals) > n_joined + WIDE_TOTALS
 
 
-def _first_pass(fit: Fit, train: DataFrame, keys: list[str]) -> None:
+def _first_pass(fit: Fit, train: TrainingSet, keys: list[str]) -> None:
     """Fit the keys that subtract nothing. Their plain rating sums also give the overall mean."""
     plain, layout = Effect("plain", keys[0]), fit.layouts[keys[0]]
     layout.include(plain)
+    filters = set(chain.from_iterable(fit.layouts[key].filters for key in keys))
+    if MOVIE_KEYS.issuperset(keys) and filters <= {ALL_ROWS, RELEASED}:
+        rows, weight = train.by_movie(), "_n"
+    else:
+        rows, weight = train.prepared(), "1L"
     fit.totals, overall = aggregate_by_each(
-        train, _aggregates(fit, keys), n=fit.support(plain), total=layout.total(plain)
+        rows, _aggregates(fit, keys, weight), n=fit.support(plain), total=layout.total(plain)
     )
     if overall["n"]:
         fit.n_ratings, fit.mean = overall["n"], overall["total"] / overall["n"]
@@ -121,15 +149,17 @@ def _pass_through_cells(fit: Fit, rows: DataFrame, passes: list[list[str]]) -> N
         joined = attach(cells, *(fit.totals[key] for key in chained if key in fit.totals))
         columns = {key: fit.layouts[key].columns(count, total) for key in keys}
         fit.totals |= aggregate_by_each(joined, columns).lookups
+    release(cells)
 
 
-def _aggregates(fit: Fit, keys: list[str]) -> dict[str, dict[str, str]]:
-    return {key: fit.layouts[key].columns(_count, partial(_sum, fit)) for key in keys}
+def _aggregates(fit: Fit, keys: list[str], weight: str = "1L") -> dict[str, dict[str, str]]:
+    count = partial(_count, weight=weight)
+    return {key: fit.layouts[key].columns(count, partial(_sum, fit)) for key in keys}
 
 
-def _count(where: str) -> str:
+def _count(where: str, weight: str = "1L") -> str:
     """A count that is null rather than zero, so that an effect without ratings is null too."""
-    return f"sum(1L) FILTER (WHERE {where})"
+    return f"sum({weight}) FILTER (WHERE {where})"
 
 
 def _sum(fit: Fit, after: Effects, where: str) -> str:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.lookup import can_broadcast
 from stargauge.sources.store import Store, Version
+from stargauge.sources.tables import RATING_COLUMNS
 
 # Pending changes are folded into the base table once they reach this share of its rows.
 FOLD_SHARE = 0.25
@@ -38,22 +40,22 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str]
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Start over from these rows."""
-        with self.store.publish() as draft:
+        with self.store.publish(**facts) as draft:
             draft.write("base", self._winners(rows))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes, all or nothing."""
+    def merge(self, changes: DataFrame, **facts: Any) -> None:
+        """Apply a batch of changes and update the store's facts, all or nothing."""
         current = self.store.latest()
         if current is None:
-            self.replace(changes)
+            self.replace(changes, **facts)
             return
-        with self.store.publish() as draft:
+        with self.store.publish(**current.facts | facts) as draft:
             draft.tables["base"] = current.tables["base"]
             draft.append("pending", self._winners(changes), current)
         if draft.tables["pending"].n_rows > FOLD_SHARE * draft.tables["base"].n_rows:
-            with self.store.publish() as folded:
+            with self.store.publish(**draft.facts) as folded:
                 folded.write("base", self._resolve(draft))
 
     def read(self) -> DataFrame:
@@ -81,6 +83,42 @@ def latest_ratings_table(store: Store) -> KeyedTable:
     return KeyedTable(store, ("user_id", "movie_id"), ("rated_at", "feed_id", "rating"))
 
 
+def merge_feed(store: Store, starting: DataFrame, starting_id: str, feed: DataFrame) -> DataFrame:
+    """Merge valid feed ratings into the stored latest ratings, and return those.
+
+    The valid `starting` ratings are merged first, unless their id is that of the last call.
+    """
+    table, current = latest_ratings_table(store), store.latest()
+    if current is None or current.facts.get("starting") != starting_id:
+        no_message = F.lit(None).cast("bigint").alias("feed_id")
+        table.merge(starting.select(*RATING_COLUMNS, no_message), starting=starting_id)
+    table.merge(feed.select(*RATING_COLUMNS, "feed_id"))
+    return table.read()
+
+
+def merge_delivery(
+    store: Store, starting: DataFrame, starting_id: str, delivered: DataFrame
+) -> DataFrame:
+    """Merge delivered movies into the stored catalogue, and return it with their `outcome`.
+
+    The first call stores the `starting` catalogue. If a later one brings another id for it, just
+    the entries that were added or edited since are taken over, so earlier deliveries stay.
+    """
+    current = store.latest()
+    if current is None or current.facts.get("starting") != starting_id:
+        with store.publish(starting=starting_id) as draft:
+            draft.write("starting", starting)
+            draft.tables["movies"] = draft.tables["starting"]
+            if current and "starting" in current.tables:
+                edits = draft.table("starting").subtract(current.table("starting"))
+                draft.write("movies", merge_catalogue(current.table("movies"), edits))
+        current = draft
+    with store.publish(starting=starting_id) as draft:
+        draft.tables["starting"] = current.tables["starting"]
+        draft.write("movies", merge_catalogue(current.table("movies"), delivered))
+    return store.load().table("movies")
+
+
 def merge_catalogue(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """A catalogue overwritten and extended by a delivery, with each movie's `outcome`."""
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from stargauge.functions.calendar import utc_year
 from stargauge.functions.stats import on_scale
 from stargauge.functions.text import listed_tags, release_year
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.lookup import Lookup, attach, can_broadcast
+from stargauge.operators.skew import HotKeys
 
 # Ratings given in or after their movie's release year. Those of unknown age are not among them.
 RELEASED = "age_rating >= 0"
@@ -66,8 +69,57 @@ def with_movie_features(
     rows: DataFrame, catalogue: Lookup, at: str = "rated_at", reused: bool = False
 ) -> DataFrame:
     """Add the catalogue's columns, with `age_rating` at the time in `at` for the release year."""
+    return _with_age(attach(rows, catalogue, reused=reused), at)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Valid ratings to fit on, and the catalogue that is still to give them genres and age, if any.
+
+    A large catalogue is kept apart so that it can share its shuffle with the movies' totals.
+    """
+
+    ratings: DataFrame
+    catalogue: Lookup | None = None
+
+    @classmethod
+    def of(cls, train: Training, catalogue: Lookup | None = None) -> TrainingSet:
+        """Ratings as a training set. A catalogue that can be broadcast is joined at once."""
+        if isinstance(train, TrainingSet):
+            return train
+        if catalogue and can_broadcast(train.sparkSession, catalogue.n_bytes):
+            return cls(with_movie_features(train, catalogue))
+        return cls(train, catalogue)
+
+    def prepared(
+        self, *lookups: Lookup, hot_keys: Callable[[str], HotKeys] | None = None
+    ) -> DataFrame:
+        """The ratings with their movies' features and the columns of the lookups."""
+        if self.catalogue is None:
+            return attach(self.ratings, *lookups, hot_keys=hot_keys)
+        early = [lookup for lookup in lookups if lookup.key in self.ratings.columns]
+        late = [lookup for lookup in lookups if lookup.key not in self.ratings.columns]
+        joined = attach(self.ratings, self.catalogue, *early, hot_keys=hot_keys)
+        return attach(_with_age(joined, "rated_at"), *late)
+
+    def by_movie(self) -> DataFrame:
+        """Rows with the movies' features, each for `_n` ratings whose sum is in `rating`."""
+        if self.catalogue is None:
+            return self.ratings.withColumn("_n", F.lit(1).cast("bigint"))
+        years = self.ratings.groupBy("movie_id", utc_year(F.col("rated_at")).alias("_year")).agg(
+            *map(F.expr, ["count(*) AS _n", "sum(rating) AS rating", "min(rated_at) AS rated_at"])
+        )
+        # A movie has one row per year, so none is hot.
+        joined = attach(years, self.catalogue, hot_keys=lambda key: HotKeys(key, None, math.inf))
+        return _with_age(joined, "rated_at")
+
+
+Training = DataFrame | TrainingSet
+
+
+def _with_age(rows: DataFrame, at: str) -> DataFrame:
     age = age_at(F.col(at), F.col("release_year"))
-    return attach(rows, catalogue, reused=reused).withColumn("age_rating", age).drop("release_year")
+    return rows.withColumn("age_rating", age).drop("release_year")
 
 
 def explode_tags(rows: DataFrame) -> DataFrame:

@@ -51,3 +51,9 @@ class SparseMatrix:
             replicated = self._hot_rows.replicate(by_row).hint("merge")
             cells = cells.join(replicated, self._hot_rows.columns, "left")
         return attach(cells.drop(SALT), *by_column, hot_keys=self._hot_columns)
+
+    def attach(self, *lookups: Lookup) -> DataFrame:
+        """Like `lookup.attach` on the cells. A lookup on the row key does not move them."""
+        own = [each for each in lookups if each.key == self.row_key and not each.has_null_key][:1]
+        others = (each for each in lookups if each not in own)
+        return self.with_values(*others, by_row=own[0].frame if own else None)

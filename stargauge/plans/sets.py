@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stargauge.operators.prepare import Training
 from stargauge.sources.store import Draft, Version
 
 SETS_TABLE = "sets"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RatingSets:
-    """`load` gives one set of prepared ratings by name. `id` changes whenever their rows may."""
+    """By a set's name, `load` gives its prepared ratings and `id` what changes whenever they may.
 
-    id: str
-    load: Callable[[str], DataFrame] = field(compare=False)
+    `training` gives the train set in the form that fits start from.
+    """
+
+    id: Callable[[str], str]
+    load: Callable[[str], DataFrame]
+    training: Callable[[], Training]
+
+    def ids(self, *names: str) -> dict[str, str]:
+        """The ids of some of the sets."""
+        return {name: self.id(name) for name in names}
 
 
 def save_sets(draft: Draft, labelled: DataFrame) -> None:
@@ -28,4 +37,5 @@ def save_sets(draft: Draft, labelled: DataFrame) -> None:
 
 def restore_sets(version: Version) -> RatingSets:
     """The sets in a version. Loading one does not read the files of the others."""
-    return RatingSets(version.id, partial(version.partition, SETS_TABLE, "split"))
+    load = partial(version.partition, SETS_TABLE, "split")
+    return RatingSets(lambda _: version.id, load, partial(load, "train"))

@@ -10,7 +10,13 @@ from stargauge.models.additive import AdditiveModel, load_model, save_models
 from stargauge.models.effects import full_model
 from stargauge.models.fitting import fit_model
 from stargauge.operators.lookup import Lookup
-from stargauge.operators.prepare import movie_catalogue, valid_ratings, with_movie_features
+from stargauge.operators.merge import merge_feed
+from stargauge.operators.prepare import (
+    TrainingSet,
+    movie_catalogue,
+    valid_ratings,
+    with_movie_features,
+)
 from stargauge.plans.sets import RatingSets
 from stargauge.session import shared_results
 from stargauge.sources import files
@@ -61,14 +67,27 @@ class Inputs:
         """The valid ratings of a set with `genres` and `age_rating`."""
         return with_movie_features(self.valid(split), self.catalogue, reused=reused)
 
+    def training(self) -> TrainingSet:
+        """The train set in the form that fits start from."""
+        return TrainingSet.of(self.valid(), self.catalogue)
+
     def sets(self) -> RatingSets:
         """The three logs as the sets of a study. They are read where they lie, not copied."""
-        state = self._fingerprint("movies", *SET_TABLES.values())
-        return RatingSets(state, shared_results(self.prepared))
+
+        def state(split: str) -> str:
+            return self.fingerprint("movies", SET_TABLES[split])
+
+        return RatingSets(*map(shared_results, (state, self.prepared, self.training)))
+
+    def merged_ratings(self) -> DataFrame:
+        """Merge the train set and the feed into the stored latest ratings, and return those."""
+        starting = self.valid(), self.fingerprint("ratings")
+        feed = valid_ratings(self.table("rating_feed"))
+        return merge_feed(self.store("ratings"), *starting, feed)
 
     def final_model(self) -> AdditiveModel:
         """The study's final model, fitted on the train set."""
-        return fit_model(self.prepared(), full_model())
+        return fit_model(self.training(), full_model())
 
     def stored_model(self, refit: bool = False) -> AdditiveModel:
         """The model stored in the output folder. If there is none, the final model is put there."""
@@ -89,7 +108,8 @@ class Inputs:
             for name in tables:
                 write_lines(self.table(name), f"{draft.data_folder}/{ARCHIVE_FOLDERS[name]}")
 
-        return self.store("archive").ensure({"tables": self._fingerprint(*tables)}, unpack)
+        return self.store("archive").ensure({"tables": self.fingerprint(*tables)}, unpack)
 
-    def _fingerprint(self, *tables: str) -> str:
+    def fingerprint(self, *tables: str) -> str:
+        """A digest that changes whenever a file of one of the tables does."""
         return files.fingerprint(self.spark, *(table_path(self.data_dir, name) for name in tables))

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.text import release_year
-from stargauge.operators.merge import latest_ratings_table, merge_catalogue
-from stargauge.operators.prepare import valid_ratings
+from stargauge.operators.merge import merge_delivery
 from stargauge.operators.profiles import count_issues
 from stargauge.queries.inputs import SET_TABLES, Inputs
 from stargauge.sources import archive
-from stargauge.sources.tables import RATING_COLUMNS
 
 
 def read_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,20 +42,12 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each user's latest rating of each movie, then merge the feed's ratings and edits in."""
-    inputs = Inputs(spark, data_dir, output_dir)
-    table = latest_ratings_table(inputs.store("ratings"))
-    table.replace(inputs.valid().withColumn("feed_id", F.lit(None).cast("bigint")))
-    table.merge(valid_ratings(inputs.table("rating_feed")).select(*RATING_COLUMNS, "feed_id"))
-    return table.read()
+    return Inputs(spark, data_dir, output_dir).merged_ratings()
 
 
 def upsert_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the catalogue, merge the archive's catalogue file into it, and tell what changed."""
     inputs = Inputs(spark, data_dir, output_dir)
-    store = inputs.store("catalogue")
-    with store.publish() as draft:
-        draft.write("movies", inputs.table("movies"))
+    starting = inputs.table("movies"), inputs.fingerprint("movies")
     delivered = archive.accepted_movies(inputs.table("movie_lines"))
-    with store.publish() as draft:
-        draft.write("movies", merge_catalogue(store.load().table("movies"), delivered))
-    return store.load().table("movies")
+    return merge_delivery(inputs.store("catalogue"), *starting, delivered)

@@ -45,7 +45,7 @@ def smoothed_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the ratings by the movie's age when rated, beside the overall mean."""
-    return trends.mean_rating_by_age(Inputs(spark, data_dir).prepared(reused=False))
+    return trends.mean_rating_by_age(Inputs(spark, data_dir).training())
 
 
 def approx_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
