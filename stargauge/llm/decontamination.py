@@ -22,17 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import cut_lists, hash_rows, offsets_of, ranges, sliding
-from stargauge.llm.frames import (
-    ROW_KEY,
-    Batches,
-    attach_verdicts,
-    map_batches,
-    row_key,
-    salted_join,
-    text_of,
-)
+from stargauge.llm.frames import ROW_KEY, Batches, attach_verdicts, map_batches, row_key, text_of
 from stargauge.llm.words import NOT_ALPHANUMERIC, Words
 from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.skew import salted_join
 from stargauge.sources.scratch import materialize, materialize_observing, release
 
 # A filter has about this many bits per shingle, but no more than 32 MiB.

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stargauge.operators.lookup import Lookup, attach
-from stargauge.operators.skew import SALT, HotKeys
 
 # Vectorised text work takes tens of times the size of its batch. Spark's own limit, 64 MiB, would
 # not fit beside the JVM, so this one is set where the session leaves the setting open.
@@ -79,12 +78,6 @@ def stratified_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     return drawn.withColumn("_place", place).where(F.col("_place") <= quota).drop("_place")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join stored `rows`, in which a key may be hot, with a table of any size."""
-    hot = HotKeys.find(rows, key)
-    return hot.salt(rows).join(hot.replicate(table), hot.columns, how).drop(SALT)
-
-
 def row_key(id_column: str, text_column: str) -> Column:
     """A key that tells documents apart even where their ids are null or repeated."""
     return F.concat_ws(":", F.col(id_column), F.xxhash64(text_column)).alias(ROW_KEY)
