@@ -57,7 +57,7 @@ class Words:
         padded = np.pad(self.data, (0, LANE_BYTES))
         lane_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         lanes = lane_at[np.repeat(self.starts[:-1], n_lanes) + LANE_BYTES * place]
-        lanes[last] <<= (8 * (LANE_BYTES * n_lanes - lengths)).view(np.uint64)
+        lanes[last] &= ~np.uint64(0) >> (8 * (LANE_BYTES * n_lanes - lengths)).view(np.uint64)
         totals = np.cumsum(mix(lanes + place.view(np.uint64) * GOLDEN_RATIO))
         return np.diff(totals[last], prepend=np.uint64(0))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -12,6 +13,10 @@ from stargauge.llm.bpe import BytePairTokenizer
 from stargauge.llm.queries import TOKENIZER_FILE, load_tokenizer
 from tests.llm.texts import DOCS, ODD_ROWS, with_clashing_columns
 
+# A Spark session in the background makes the time of an example too uneven for a deadline.
+settings.register_profile("no deadline", deadline=None)
+settings.load_profile("no deadline")
+
 
 @pytest.fixture(scope="session")
 def odd_docs(frame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ TEXTS = st.lists(st.none() | st.text("aB_é9 \n\x00,\x1c🙂", max_size=30), max
     [(WHITE_SPACE, plain.SPACED_WORD), (NOT_ALPHANUMERIC, plain.ALPHANUMERIC_WORD)],
 )
 @given(texts=TEXTS)
+@example(texts=["9 \x009 9\x00 12345678 12345678\x00 aaaaaaaabbbbbbbb bbbbbbbbaaaaaaaa"])
 def test_words_and_their_hashes_follow_the_pattern(separators, word, texts):
     words = Words.split(pa.array(["skipped", *texts], pa.string())[1:], separators)
     expected = [each.encode() for text in texts for each in plain.words(text, word)]
