@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions import sql
 from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.prepare import attach_with_features
 from stargauge.sources.store import Draft, MissingResult, Version
 
 # What the effect on each key is called in coefficient tables.
@@ -43,10 +44,18 @@ class AdditiveModel:
         A missing effect makes `pred` null, unless `missing_as_zero` is set. Any `others` are
         joined along with the effects, sharing their shuffles.
         """
-        looked_up = attach(rows, *(term.table.narrow(term.name) for term in self.terms), *others)
-        summand = "coalesce({}, 0D)" if missing_as_zero else "{}"
-        summands = [sql.literal(self.mean), *(summand.format(term.name) for term in self.terms)]
-        return looked_up.withColumn("pred", F.expr(" + ".join(summands)))
+        return self._add_up(attach(rows, *self._lookups(), *others), missing_as_zero)
+
+    def predict_raw(
+        self,
+        rows: DataFrame,
+        catalogue: Lookup,
+        at: str = "rated_at",
+        missing_as_zero: bool = False,
+    ) -> DataFrame:
+        """Like `predict`, for rows that lack their movies' genres and age at the time `at`."""
+        looked_up = attach_with_features(rows, catalogue, *self._lookups(), at=at)
+        return self._add_up(looked_up, missing_as_zero)
 
     def predict_known(self, rows: DataFrame) -> DataFrame:
         """Like `predict`, for just the rows that have every effect."""
@@ -65,6 +74,14 @@ class AdditiveModel:
         )
         return reduce(DataFrame.unionByName, tables)
 
+    def _lookups(self) -> list[Lookup]:
+        return [term.table.narrow(term.name) for term in self.terms]
+
+    def _add_up(self, looked_up: DataFrame, missing_as_zero: bool) -> DataFrame:
+        summand = "coalesce({}, 0D)" if missing_as_zero else "{}"
+        summands = [sql.literal(self.mean), *(summand.format(term.name) for term in self.terms)]
+        return looked_up.withColumn("pred", F.expr(" + ".join(summands)))
+
 
 def save_models(draft: Draft, **models: AdditiveModel) -> None:
     """Put models into a store's next version, each under its name."""

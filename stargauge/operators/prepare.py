@@ -72,6 +72,19 @@ def with_movie_features(
     return _with_age(attach(rows, catalogue, reused=reused), at)
 
 
+def attach_with_features(
+    rows: DataFrame,
+    catalogue: Lookup,
+    *lookups: Lookup,
+    at: str = "rated_at",
+    hot_keys: Callable[[str], HotKeys] | None = None,
+) -> DataFrame:
+    """`with_movie_features` and `attach` together, so that the rows move by movie only once."""
+    early = [lookup for lookup in lookups if lookup.key in rows.columns]
+    late = [lookup for lookup in lookups if lookup.key not in rows.columns]
+    return attach(_with_age(attach(rows, catalogue, *early, hot_keys=hot_keys), at), *late)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Valid ratings to fit on, and the catalogue that is still to give them genres and age, if any.
@@ -97,10 +110,7 @@ class TrainingSet:
         """The ratings with their movies' features and the columns of the lookups."""
         if self.catalogue is None:
             return attach(self.ratings, *lookups, hot_keys=hot_keys)
-        early = [lookup for lookup in lookups if lookup.key in self.ratings.columns]
-        late = [lookup for lookup in lookups if lookup.key not in self.ratings.columns]
-        joined = attach(self.ratings, self.catalogue, *early, hot_keys=hot_keys)
-        return attach(_with_age(joined, "rated_at"), *late)
+        return attach_with_features(self.ratings, self.catalogue, *lookups, hot_keys=hot_keys)
 
     def by_movie(self) -> DataFrame:
         """Rows with the movies' features, each for `_n` ratings whose sum is in `rating`."""
