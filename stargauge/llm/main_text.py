@@ -27,9 +27,9 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
+    complementary consent contentinfo cookie cookies dialog foot footer masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 STORY_TAGS = frozenset({"article", "main"})
 NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
@@ -41,7 +41,7 @@ INVISIBLE = re.compile(
 # A container of several links with this share of its text in them is a menu.
 MENU_LINK_SHARE = 0.8
 
-# An element within `<article>` or `<main>` competes with this many times its density sum.
+# Being in `<article>` or `<main>` multiplies a density sum by this, as does following the `<h1>`.
 STORY_BONUS = 3.0
 # A dense part that is built unlike the article joins it from this share of its density sum on.
 MIN_PART_SHARE = 0.5
@@ -60,6 +60,7 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    has_own_text: bool = False
     has_title: bool = False
     is_furniture: bool = False
     density: float = 0.0
@@ -119,13 +120,13 @@ def measure(page: Page) -> list[Node]:
     page_chars = sum(node.chars for node in nodes)
     link_share = sum(node.chars for node in nodes if node.element.in_link) / max(page_chars, 1)
     for node in nodes:
-        node.link_chars = node.chars * node.element.in_link
+        node.has_own_text, node.link_chars = node.chars > 0, node.chars * node.element.in_link
         node.density_sum = composite_density(node.chars, 1, node.link_chars, 0, link_share)
 
     for node in reversed(nodes):
         node.is_furniture = node.parent is not None and _is_furniture(node, page_chars)
         if not node.is_furniture:
-            counts = node.chars, node.tags, node.link_chars, node.links
+            counts = node.chars, node.tags + node.has_own_text, node.link_chars, node.links
             node.density = composite_density(*counts, link_share)
         if node.peak and node.peak.density_sum <= node.density_sum:
             node.peak = None
@@ -170,7 +171,12 @@ def _article_span(nodes: list[Node]) -> tuple[int, int]:
     if not visible:
         return 0, 0
     containers = (node for node in visible if node.element.tag in CONTAINERS)
-    peak = max(containers, key=lambda node: node.density_sum * STORY_BONUS**node.in_story)
+    title = next((node for node in visible if node.element.tag == "h1"), None)
+    titled = _after_title(visible, title) if title else set()
+    peak = max(
+        containers,
+        key=lambda node: node.density_sum * STORY_BONUS ** (node.in_story + (node in titled)),
+    )
     path = [peak]
     while path[-1].parent:
         path.append(path[-1].parent)
@@ -187,6 +193,8 @@ def _article_span(nodes: list[Node]) -> tuple[int, int]:
         and node.density >= threshold
         and _continues_article(node, on_path_below[node.parent], core)
     ]
+    if title and title.in_story and title.parent in above:
+        parts.append(title)
     first = min(part.element.first for part in parts)
     return _headline_start(visible, core, first), max(part.element.last for part in parts)
 
@@ -196,10 +204,23 @@ def _continues_article(node: Node, sibling: Node, core: Node) -> bool:
     own, other = node.element, sibling.element
     if core.element.tag == "article" or (core.in_story and not node.in_story):
         return own.tag == "article" and node.density_sum >= MIN_PART_SHARE * core.density_sum
-    same_build = (own.tag, own.attributes) == (other.tag, other.attributes) != ("div", "")
+    is_alike = (own.tag, own.attributes) == (other.tag, other.attributes)
+    same_build = is_alike and (own.tag == "section" or "class" in own.attributes)
     is_paragraph = sibling is core and own.tag in PARAGRAPHS
+    # Beside what holds both title and core, only a plain body of text is more than comments.
+    is_body = sibling is core and own.first >= other.last and node.tags and not node.links
     weighty = (node.peak or node).density_sum >= MIN_PART_SHARE * core.density_sum
-    return same_build or is_paragraph or weighty
+    return same_build or is_paragraph or (weighty and bool(is_body or not sibling.has_title))
+
+
+def _after_title(visible: list[Node], title: Node) -> set[Node]:
+    """The elements around the first text after the title, up to the one that holds both."""
+    later = [node for node in visible if node.element.first >= title.element.last]
+    chain = [later[0].parent if later else title.parent]
+    for node in later:
+        if node.parent is chain[-1]:
+            chain.append(node)
+    return set(chain)
 
 
 def _headline_start(visible: list[Node], core: Node, first: int) -> int:

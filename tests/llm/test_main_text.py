@@ -66,6 +66,21 @@ def test_declared_furniture_goes_even_if_it_outweighs_the_article():
     assert main_text(page) == "Short\nFirst.\nSecond one."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{notice}</div><div><div><h1>Title</h1><p>{story}</p></div><div>{remarks}</div></div>",
+        "<div><div><h1>Title</h1></div><div><p>{story}</p></div></div><div>{remarks}</div>",
+        "<table><tr><td>Example site<tr><td>{menu}<td><h2>Title</h2>{story}<td>Buy it now</table>",
+    ],
+    ids=["beside its title", "after its title", "in a table"],
+)
+def test_a_short_article_is_found_among_unnamed_parts(layout):
+    remarks = "".join(f'<div><a href="/u">user</a><p>{prose(n, 40)}</p></div>' for n in range(5))
+    page = layout.format(story=STORY[0], notice=prose(9, 60), remarks=remarks, menu=MENU)
+    assert main_text(page) == f"Title\n{STORY[0]}"
+
+
 def test_a_form_around_the_whole_page_is_no_furniture():
     page = f"<form>{MENU}<div><h1>Title</h1>{paragraphs(STORY)}</div></form>"
     assert main_text(page).split("\n") == ["Title", *STORY]
