@@ -132,7 +132,7 @@ def _search(
     rows = docs.select(F.col(id_column).alias("id"), key, text)
     shingles, shape = materialize_observing(
         _window_shingles(benchmark, overlap),
-        n="count(*)",
+        n="approx_count_distinct(shingle)",
         widths="collect_set(width)",
         reach="coalesce(max(size), 1)",
     )
