@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.lookup import aggregate_by_each, attach
+from stargauge.operators.lookup import Lookup, aggregate_by_each, attach, can_broadcast
 
 ID_KEYS = ("movie_id", "user_id")
 MODEL_KEYS = (*ID_KEYS, "age_rating")
@@ -40,8 +40,26 @@ def check_drawn_rows(rows: DataFrame, drawn: str, keys: Sequence[str]) -> DataFr
 
     Only the keys that were drawn completely are looked up. They are few, and never the hot ones.
     """
+    return _with_covered(rows.where(drawn), _exhausted_keys(rows, drawn, keys))
+
+
+def check_all_rows(rows: DataFrame, drawn: str, keys: Sequence[str]) -> DataFrame:
+    """Like `check_drawn_rows`, together with the undrawn rows, which cover themselves.
+
+    One scan does if the lookups can be broadcast. Otherwise the undrawn rows bypass the shuffles.
+    """
+    exhausted = _exhausted_keys(rows, drawn, keys)
+    if all(can_broadcast(rows.sparkSession, lookup.n_bytes) for lookup in exhausted):
+        return _with_covered(rows, exhausted)
+    undrawn = rows.where(f"NOT {drawn}").withColumn("covered", F.lit(True))
+    return undrawn.unionByName(_with_covered(rows.where(drawn), exhausted))
+
+
+def _exhausted_keys(rows: DataFrame, drawn: str, keys: Sequence[str]) -> list[Lookup]:
     marks = {key: {f"_exhausted_{key}": f"bool_and({drawn})"} for key in keys}
-    names = [name for mark in marks.values() for name in mark]
-    exhausted = aggregate_by_each(rows, marks, having=names[0])
-    marked = attach(rows.where(drawn), *exhausted.lookups.values())
-    return marked.select(*rows.columns, F.coalesce(*names).isNull().alias("covered"))
+    return list(aggregate_by_each(rows, marks, having=f"_exhausted_{keys[0]}").lookups.values())
+
+
+def _with_covered(rows: DataFrame, exhausted: Sequence[Lookup]) -> DataFrame:
+    covered = F.coalesce(*(f"_exhausted_{lookup.key}" for lookup in exhausted)).isNull()
+    return attach(rows, *exhausted).select(*rows.columns, covered.alias("covered"))

@@ -35,6 +35,12 @@ def test_the_three_way_split_obeys_its_rules(spark, odd_dir):
     assert_three_way_rules(to_pandas(preparation.three_way_split(spark, odd_dir)))
 
 
+def test_the_three_way_split_reads_the_log_fewer_than_nine_times(spark, sample_dir, tmp_path):
+    with measuring(spark, tmp_path) as stages:
+        n_rows = len(to_pandas(preparation.three_way_split(spark, sample_dir)))
+    assert sum(stage.rows_read for stage in stages) < 9 * n_rows
+
+
 def test_an_iterative_fit_leaves_only_the_tables_of_its_model(spark, odd_dir):
     before = scratch_tables(spark)
     model = fit_factors(Inputs(spark, odd_dir).valid(), FactorSettings(rank=1, iterations=4))

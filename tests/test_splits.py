@@ -30,8 +30,9 @@ def assert_exact_draw(rows: pd.DataFrame, flag: str) -> None:
         [4.0] * 30,
         [0.5] * 9 + [5.0] * 21,
         list(np.random.default_rng(0).uniform(3, 3.001, 503)),
+        [0.7, 1.0, 1.0, 2.25, 3.0, 3.0, 3.1, 4.5, 4.5, 5.0],
     ],
-    ids=["one row", "two rows", "all copies", "break at the maximum", "all different"],
+    ids=["one row", "two rows", "all copies", "break at the maximum", "all different", "mixed"],
 )
 def test_each_bin_gives_exactly_its_tenth(frame, stars):
     rows = [(1, 1, rating, 0) for rating in stars]
