@@ -5,7 +5,9 @@ Each shard is written by one task and memory-mapped by any that needs it. As in
 
 - `directory` tells where the hashes with the same leading bits start;
 - `fingerprints` holds their next 32 bits, in order;
-- `ranks` points each entry to one of the few distinct `rows`. Row 0, all zeros, means absent.
+- `rows` holds the few distinct rows of counts: all zeros for absent hashes, then the usual one;
+- `marks` has one bit per entry, set if its row is not the usual one. `marks_before` counts the set
+  bits before each lane of 64, and `ranks[n]` is the row of the n-th marked entry.
 
 An absent hash is mistaken for a stored one about three times in a billion. A table that must be
 `exact` keeps all 64 bits.
@@ -25,6 +27,7 @@ from stargauge.llm.arrays import cut_lists, hash_rows, offsets_of, opens_run
 
 ENTRIES_PER_SLOT = 16
 FINGERPRINT_BITS = 32
+USUAL_ROW = 1
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -37,20 +40,23 @@ class Shard(NamedTuple):
 
     directory: np.ndarray
     fingerprints: np.ndarray
+    marks: np.ndarray
+    marks_before: np.ndarray
     ranks: np.ndarray
     rows: np.ndarray
 
     @classmethod
     def build(cls, keys: np.ndarray, columns: np.ndarray, exact: bool = False) -> Shard:
         """From distinct unsigned keys in order, and their counts with one array per column."""
-        ranks, distinct = pd.factorize(hash_rows(columns))
-        example = np.empty(len(distinct), np.intp)
-        example[ranks] = np.arange(len(keys))
-        rows = np.pad(columns[:, example].T, ((1, 0), (0, 0)))
+        rows, all_ranks = _distinct_rows(columns)
+        is_marked = all_ranks != USUAL_ROW
+        marks = np.packbits(np.pad(is_marked, (0, -len(keys) % 64)), bitorder="little").view("<u8")
+        marks_before = _narrow(offsets_of(np.bitwise_count(marks)))
+        ranks = _narrow(np.append(USUAL_ROW, all_ranks[is_marked]))
         n_slots = 2 ** (len(keys) // ENTRIES_PER_SLOT).bit_length()
         slots, fingerprints = _split(keys, n_slots, exact)
         directory = offsets_of(np.bincount(slots, minlength=n_slots))
-        return cls(_narrow(directory), fingerprints, _narrow(ranks + 1), _narrow(rows))
+        return cls(_narrow(directory), fingerprints, marks, marks_before, ranks, _narrow(rows))
 
     @classmethod
     def open(cls, folder: str, number: int) -> Shard:
@@ -70,7 +76,7 @@ class Shard(NamedTuple):
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key's row, by a binary search of all their slots at once."""
-        if len(self.ranks) == 0:
+        if len(self.fingerprints) == 0:
             return np.zeros(len(keys), np.intp)
         slots, wanted = _split(keys, len(self.directory) - 1, self.fingerprints.dtype == np.uint64)
         first = self.directory.take(slots).astype(np.intp)
@@ -80,7 +86,21 @@ class Shard(NamedTuple):
             probe = np.minimum(at + 2**power, last)
             at = np.where(self.fingerprints.take(probe) <= wanted, probe, at)
         found = (first <= last) & (self.fingerprints.take(at, mode="clip") == wanted)
-        return self.ranks.take(at, mode="clip") * found
+        return self._ranks_at(at * found) * found
+
+    def uses(self) -> np.ndarray:
+        """How many entries have each of the rows."""
+        marked = self.ranks[1:]
+        uses = np.bincount(marked, minlength=len(self.rows))
+        uses[USUAL_ROW : USUAL_ROW + 1] = len(self.fingerprints) - len(marked)
+        return uses
+
+    def _ranks_at(self, entries: np.ndarray) -> np.ndarray:
+        lanes = entries >> 6
+        # Shifting out the later entries' bits leaves the entry's own as the sign.
+        up_to = self.marks.take(lanes) << (63 - (entries & 63)).astype(np.uint8)
+        places = self.marks_before.take(lanes) + np.bitwise_count(up_to)
+        return self.ranks.take(places * (up_to.view(np.int64) < 0))
 
 
 class HashArrays:
@@ -118,6 +138,16 @@ class HashArrays:
         return self._opened[number]
 
 
+def _distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of zeros, then the distinct rows from the most used down; and each entry's row."""
+    which, distinct = pd.factorize(hash_rows(columns))
+    example = np.empty(len(distinct), np.intp)
+    example[which] = np.arange(len(which))
+    by_use = np.argsort(-np.bincount(which), kind="stable")
+    rows = np.pad(columns[:, example[by_use]].T, ((USUAL_ROW, 0), (0, 0)))
+    return rows, USUAL_ROW + np.argsort(by_use).take(which)
+
+
 def _split(keys: np.ndarray, n_slots: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
     other_bits = 64 - (n_slots - 1).bit_length()
     fingerprints = keys if exact else (keys >> (other_bits - FINGERPRINT_BITS)).astype(np.uint32)

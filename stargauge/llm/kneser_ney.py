@@ -134,8 +134,7 @@ def _with_discounts(spark: SparkSession, model: KneserNeyModel) -> KneserNeyMode
         for number in (number for batch in batches for number in batch["id"].to_numpy()):
             level = int(np.searchsorted(firsts, number, side="right")) - 1
             shard = Shard.open(folders[level], number - firsts[level])
-            counts = shard.rows[:, 0].astype(np.int64)
-            uses = np.bincount(shard.ranks, minlength=len(counts))
+            counts, uses = shard.rows[:, 0].astype(np.int64), shard.uses()
             sums = [*(uses[counts.clip(max=5) == n].sum() for n in range(1, 6)), uses @ counts]
             yield pa.record_batch([[value] for value in (level, *sums)], ["level", *names])
 
