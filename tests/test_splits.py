@@ -81,3 +81,14 @@ def test_three_way_split(request, spark, folder):
     prepared = Inputs(spark, data_dir).prepared().drop("genres")
     assert_same_rows(result.select(prepared.columns), prepared)
     assert_three_way_rules(to_pandas(result))
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 400])
+def test_three_way_split_of_few_ratings_between_half_stars(frame, n_rows):
+    stars = np.random.default_rng(0).uniform(0.5, 5, n_rows).round(1)
+    rows = [(number % 7, number % 11, rating, number, 0) for number, rating in enumerate(stars)]
+    prepared = frame(rows, "user_id long, movie_id long, rating double, n long, age_rating int")
+    result = splits.three_way_split(prepared)
+    assert_same_rows(result.select(prepared.columns), rows)
+    if n_rows:
+        assert_three_way_rules(to_pandas(result))
