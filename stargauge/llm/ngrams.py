@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from stargauge.llm.arrays import as_binary, cut_lists, offsets_of, owners
+from stargauge.llm.arrays import as_binary, cut_lists, mix, offsets_of, owners, ranges
 
 HASH_MULTIPLIER = 0x9E3779B1
 # A long text is hashed this many characters at a time.
@@ -64,10 +64,14 @@ class Presence:
 
 @dataclass(frozen=True)
 class NgramSpace:
-    """Character n-grams of some sizes, hashed into `2**bits` buckets, which bounds every model."""
+    """Character n-grams of some sizes, hashed into `2**bits` buckets, which bounds every model.
+
+    Longer n-grams, up to `word_size`, count too where they run from one space to the next.
+    """
 
     sizes: tuple[int, ...]
     bits: int
+    word_size: int = 0
 
     def presence(self, texts: pa.Array, wanted: np.ndarray | None = None) -> Presence:
         """The buckets that occur in each whole text; with `wanted`, only those that it marks.
@@ -75,7 +79,7 @@ class NgramSpace:
         Texts are lower-cased and padded with a space; ASCII punctuation reads as a space.
         """
         rows, last_seen = [], np.empty(2**self.bits, np.int32)
-        nothing, overlap = np.empty(0, np.intp), max(self.sizes) - 1
+        nothing, overlap = np.empty(0, np.intp), max(*self.sizes, self.word_size) - 1
         for raw in as_binary(texts).to_pylist():
             text, row = f" {raw.translate(BLANKING).decode().lower()} ", nothing
             for start in range(0, len(text), STRETCH):
@@ -101,4 +105,16 @@ class NgramSpace:
             hashes *= HASH_MULTIPLIER
             if size in self.sizes:
                 found.append(hashes)
+        if self.word_size:
+            found.append(self._word_hashes(points))
         return np.concatenate(found) >> (32 - self.bits)
+
+    def _word_hashes(self, points: np.ndarray) -> np.ndarray:
+        """For each long word, the sum of its characters, each mixed with its place."""
+        spaces = np.flatnonzero(points == ord(" "))
+        sizes = np.diff(spaces) + 1
+        is_long = (sizes > max(self.sizes)) & (sizes <= self.word_size)
+        starts, lengths = spaces[:-1][is_long] + 1, sizes[is_long] - 2
+        places = ranges(0, lengths)
+        mixed = mix(places << 32 | points.take(np.repeat(starts, lengths) + places))
+        return np.add.reduceat(mixed, offsets_of(lengths)[:-1]).astype(np.uint32)

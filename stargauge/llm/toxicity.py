@@ -4,6 +4,9 @@ A feature is the presence of a character n-gram, scaled by the log of how much m
 n-gram occurs in toxic than in clean examples. Logistic regression weighs these features. No weight
 is negative, so an insult cannot be cancelled by adding polite words; only a text's length counts
 in its favour, as long texts contain more n-grams by chance.
+
+Short n-grams catch inflected and misspelt insults. Those that span a whole word tell an insult from
+the harmless words that share its parts.
 """
 
 from __future__ import annotations
@@ -22,12 +25,12 @@ from stargauge.llm.frames import Batches, annotate, map_batches, stratified_samp
 from stargauge.llm.ngrams import NgramSpace, Presence
 from stargauge.sources.scratch import materialize, materialize_observing, release
 
-SPACE = NgramSpace(sizes=(3, 4, 5, 6), bits=22)
+SPACE = NgramSpace(sizes=(3, 4, 5, 6), bits=22, word_size=32)
 MAX_EXAMPLES = 10_000
 THRESHOLD = 0.5
 
 # An n-gram becomes a feature if its log-count ratio and its G-statistic reach these values.
-MIN_RATIO = 1.0
+MIN_RATIO = 2.5
 MIN_SIGNIFICANCE = 15.0
 # The regression's matrix has at most this many ones. The highest ratios come first.
 MAX_ENTRIES = 2**21
@@ -37,8 +40,10 @@ MAX_FEATURES = 2**16
 NEUTRAL_LOG_ODDS = -1.0
 LENGTH_UNIT = 1000
 # Ridge penalties. Length gets weight only as far as the examples call for it.
-PENALTY = 2.0
+PENALTY = 8.0
 LENGTH_PENALTY = 20.0
+# Scarce toxic examples are weighted up until they have this share of the clean ones' weight.
+MIN_TOXIC_WEIGHT = 0.5
 N_STEPS = 300
 
 
@@ -113,6 +118,7 @@ def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         toxic="sum(toxic)",
     )
     if not all(totals.values()):
+        release(counts)
         return np.empty(0, np.intp), np.empty(0)
     share = totals["toxic"] / (totals["toxic"] + totals["clean"])
     toxic, clean, both = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
@@ -156,6 +162,8 @@ def _regress(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> To
     found, is_toxic = Presence.from_arrow(table["found"]), table["y"].to_numpy()
     rows, columns, n_features = found.rows, found.columns, len(buckets)
     relief = np.column_stack([np.ones(len(table)), table["length"].to_numpy()])
+    n_clean, n_toxic = np.bincount(is_toxic)
+    importance = np.where(is_toxic, max(1, MIN_TOXIC_WEIGHT * n_clean / n_toxic), 1)
 
     def times(weights: np.ndarray) -> np.ndarray:
         evidence = np.bincount(rows, (ratios * weights[:n_features])[columns], len(table))
@@ -166,10 +174,10 @@ def _regress(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> To
 
     # The matrix has no negative entry, so the row sums of its Gram matrix bound the curvature.
     penalty = np.append(np.full(n_features, PENALTY), [0, LENGTH_PENALTY])
-    curvature = transposed_times(times(np.ones(len(penalty)))) / 4 + penalty
+    curvature = transposed_times(importance * times(np.ones(len(penalty)))) / 4 + penalty
     weights = ahead = np.zeros(len(penalty))
     for step in range(N_STEPS):
-        errors = _sigmoid(NEUTRAL_LOG_ODDS + times(ahead)) - is_toxic
+        errors = importance * (_sigmoid(NEUTRAL_LOG_ODDS + times(ahead)) - is_toxic)
         moved = ahead - (transposed_times(errors) + penalty * ahead) / curvature
         moved = np.append(moved[:n_features].clip(min=0), moved[n_features:].clip(max=0))
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)

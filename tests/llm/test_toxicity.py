@@ -5,8 +5,9 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
+from stargauge.llm import ngrams
 from stargauge.llm.queries import read_text_table, toxicity_scores
-from stargauge.llm.toxicity import fit_toxicity, score_toxicity
+from stargauge.llm.toxicity import SPACE, fit_toxicity, score_toxicity
 from tests.llm.texts import DOCS, ODD_ROWS, prose, with_clashing_columns
 from tests.support import to_pandas
 
@@ -39,6 +40,30 @@ def test_insults_at_the_very_end_of_a_long_text_count(model):
     assert clean < 0.5 < toxic
 
 
+@pytest.mark.parametrize("stretch", [7, 50, ngrams.STRETCH])
+def test_the_features_are_the_short_ngrams_and_the_whole_words(monkeypatch, stretch):
+    texts = ["", "a", "listen silent listen", prose(1, 12, "cc"), f"{'x' * 30} {'y' * 31} end"]
+    at_once = SPACE.presence(pa.array(texts)).to_arrow().to_pylist()
+    monkeypatch.setattr(ngrams, "STRETCH", stretch)
+    in_stretches = SPACE.presence(pa.array(texts)).to_arrow().to_pylist()
+    for text, whole, pieced in zip(texts, at_once, in_stretches):
+        padded = f" {text.lower()} ".replace(".", " ")
+        short = {padded[at : at + n] for n in SPACE.sizes for at in range(len(padded) - n + 1)}
+        words = {f" {word} " for word in padded.split() if len(word) + 2 <= SPACE.word_size}
+        assert sorted(whole) == sorted(pieced) and len(whole) == len(short | words)
+
+
+def test_an_insult_is_told_from_harmless_words_that_hold_all_its_short_ngrams(frame):
+    def text(number: int) -> str:
+        insult = "quenchbag" if number % 8 == 0 else ""
+        return f"{prose(number, 20)} quenchbagel {insult} unquenchbag quenchbagel unquenchbag"
+
+    docs = frame([(number, text(number)) for number in range(400)], DOCS)
+    labels = frame([(number, int(number % 8 == 0)) for number in range(400)], LABELS)
+    scores = fit_toxicity(docs, labels).scores(pa.array(map(text, range(400, 480))))
+    assert (scores >= 0.5).tolist() == [number % 8 == 0 for number in range(400, 480)]
+
+
 def test_every_odd_row_gets_a_low_score(model, odd_docs):
     scored = score_toxicity(odd_docs, model)
     assert scored.columns == odd_docs.columns
