@@ -33,6 +33,9 @@ IMPLIED_ENDS = {
     "td": (("td", "th"), ("table",)),
     "th": (("td", "th"), ("table",)),
 }
+# End tags that are often misplaced, and the open elements that they do not reach out of.
+END_SCOPES = dict.fromkeys("b em font i small span strong u".split(), CONTAINERS)
+END_SCOPES["div"] = frozenset({"table"})
 
 MARKUP = re.compile(
     rf"""<(?:
@@ -116,7 +119,8 @@ class _Builder:
 
     def end(self, tag: str) -> None:
         depth = self._deepest(HEADINGS) if tag in HEADINGS else self.depths[tag][-1]
-        if depth > 0:
+        is_misnested = depth < len(self.open) - 1
+        if depth > 0 and not (is_misnested and depth < self._deepest(END_SCOPES.get(tag, ()))):
             self.close_from(depth)
         if tag in BLOCKS:
             self.page.pieces.append(None)

@@ -22,21 +22,26 @@ from stargauge.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, P
 
 # Page furniture: the tags, and the words in a class, id or role, that commonly declare it.
 FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer label menu nav object select svg template
+    """aside audio button canvas dialog footer label menu nav object search select svg template
     video""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog foot footer masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    navbar navigation newsletter notice pager pagination popup promo related replies search share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 STORY_TAGS = frozenset({"article", "main"})
+# Within these, a name such as `comment` comes from syntax highlighting.
+CODE_TAGS = frozenset({"code", "pre"})
 NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Words of a name such as `ad-slot` or `adSlot`. One like `has-sidebar` describes the layout.
-NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)-\S+|[A-Z]?[a-z]+|[A-Z]+")
+# Words of a name such as `ad-slot` or `adSlot`. One like `has-sidebar` or `menu-open` is a state.
+NAME_WORD = re.compile(
+    r"\b(?:has|with|no|tag|category)-\S+|[A-Z]?[a-z]+(?:-(?:open|closed)\b)?|[A-Z]+"
+)
 INVISIBLE = re.compile(
-    r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b|display\s*:\s*none|visibility\s*:\s*hidden"""
+    r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b|display\s*:\s*none|visibility\s*:\s*hidden""",
+    re.IGNORECASE,
 )
 # A container of several links with this share of its text in them is a menu.
 MENU_LINK_SHARE = 0.8
@@ -56,12 +61,15 @@ class Node:
     element: Element
     parent: Node | None
     in_story: bool
+    in_code: bool
     chars: int = 0
+    furniture_chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
     has_own_text: bool = False
     has_title: bool = False
+    has_heading: bool = False
     is_furniture: bool = False
     density: float = 0.0
     density_sum: float = 0.0
@@ -114,7 +122,10 @@ def measure(page: Page) -> list[Node]:
     for element in page.elements:
         parent = nodes[element.parent] if nodes else None
         in_story = element.tag in STORY_TAGS or bool(parent and parent.in_story)
-        nodes.append(Node(element, parent, in_story, has_title=element.tag in ("h1", "main")))
+        in_code = bool(parent and (parent.in_code or parent.element.tag in CODE_TAGS))
+        node = Node(element, parent, in_story, in_code)
+        node.has_title, node.has_heading = element.tag in ("h1", "main"), element.tag in HEADINGS
+        nodes.append(node)
     for number, text in filter(None, page.pieces):
         nodes[number].chars += len(text.strip())
     page_chars = sum(node.chars for node in nodes)
@@ -139,12 +150,14 @@ def measure(page: Page) -> list[Node]:
 
 def _add_to_parent(node: Node, parent: Node) -> None:
     parent.tags += node.tags + 1
+    parent.furniture_chars += node.furniture_chars + node.chars * node.is_furniture
     if node.is_furniture:
         return
     parent.chars += node.chars
     parent.link_chars += node.link_chars
     parent.links += node.links + (node.element.tag == "a" and node.element.in_link)
     parent.has_title |= node.has_title
+    parent.has_heading |= node.has_heading
     parent.density_sum += node.density
     peak = node.peak or node
     if parent.peak is None or peak.density_sum >= parent.peak.density_sum:
@@ -161,8 +174,14 @@ def _is_furniture(node: Node, page_chars: int) -> bool:
         return False
     words = {word.lower() for word in NAME_WORD.findall(" ".join(NAMING.findall(attributes)))}
     declared = tag == "form" or words & FURNITURE_WORDS or ("header" in words and not node.in_story)
-    wraps_page = node.has_title and 2 * node.chars > page_chars
-    return bool(declared and not wraps_page or INVISIBLE.search(attributes))
+    is_misnamed = node.in_code or _wraps_page(node, page_chars)
+    return bool(declared and not is_misnamed or INVISIBLE.search(attributes))
+
+
+def _wraps_page(node: Node, page_chars: int) -> bool:
+    """Whether an element holds the title and most of the text, or a heading and all of it."""
+    holds_all = node.chars + node.furniture_chars == page_chars
+    return (node.has_title and 2 * node.chars > page_chars) or (node.has_heading and holds_all)
 
 
 def _article_span(nodes: list[Node]) -> tuple[int, int]:

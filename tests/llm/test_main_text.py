@@ -86,6 +86,41 @@ def test_a_form_around_the_whole_page_is_no_furniture():
     assert main_text(page).split("\n") == ["Title", *STORY]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form>{menu}<div><h2>Title</h2>{story}</div></form>",
+        '<div class="sidebar-left"><article><h2>Title</h2>{story}</article><aside>no</aside></div>',
+        '<article class="comments-open"><h1>Title</h1>{story}</article><aside>{story}{story}',
+    ],
+    ids=["form", "layout", "state"],
+)
+def test_a_wrapper_named_like_furniture_keeps_its_article(layout):
+    page = layout.format(menu=MENU, story=paragraphs(STORY))
+    assert main_text(page).split("\n") == ["Title", *STORY]
+
+
+def test_furniture_without_an_article_gives_no_text():
+    assert main_text(f'<div class="cookie-notice">{paragraphs(STORY)}</div>') == ""
+    assert main_text(f'{MENU}<div id="comments"><h2>Comments</h2>{paragraphs(STORY)}</div>') == ""
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><table><tr><td><article><p>a</p></div><p>b</p></article></table></div>",
+        "<span><article><p>a</p></span><p>b</p></article>",
+        "<article><p>a</p><b><aside></b>no</aside><p>b</p></article>",
+        '<ARTICLE><P>a</P><P HIDDEN>no</P><DIV STYLE="DISPLAY:NONE">no</DIV><P>b</P></ARTICLE>',
+        '<article><p>a</p><search>no</search><div role="search">no</div><p>b</p></article>',
+        '<article><p>a</p><pre><span class="comment">b</span></pre></article>',
+    ],
+    ids=["stray div", "early span", "early bold", "upper case", "search", "highlighted code"],
+)
+def test_awkward_markup_neither_cuts_the_article_nor_adds_to_it(page):
+    assert main_text(page) == "a\nb"
+
+
 @pytest.mark.parametrize(
     "inner, expected",
     [
