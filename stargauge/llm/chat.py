@@ -60,7 +60,9 @@ def format_chats(
     """
     for schema in tools.values():
         check_schema(schema)
-    placed = _in_records(_link(_normalize(events)), record_turns, record_events)
+    # Results that differ only in their turn become identical when they are linked.
+    distinct = _link(_normalize(events).distinct()).distinct()
+    placed = _in_records(distinct, record_turns, record_events)
     records = placed.groupBy("conv_id", "first_turn", "piece").agg(
         F.sort_array(F.collect_set("event")).alias("events")
     )

@@ -107,6 +107,14 @@ def test_huge_conversations_are_cut_without_losing_an_event_or_a_link(spark, fra
     assert all(row.valid == (row.conv_id != 3) for row in rows)
 
 
+def test_ten_thousand_copies_give_the_record_of_one(spark, frame):
+    calls = [call(1, 1, "a", needs=["b"]), call(1, 2, "b"), result(1, 3, "a"), result(1, 3, "b")]
+    once = frame([(1, 0, "user", "Sum?"), *calls, (1, 4, "assistant", "3.")], EVENTS)
+    copies = spark.range(10_000).crossJoin(once).drop("id")
+    (record,) = format_chats(once, {"add": ADD}).collect()
+    assert record.valid and format_chats(copies, {"add": ADD}).collect() == [record]
+
+
 def test_logs_without_tools_or_rows(frame):
     turns = frame([(1, 0, "user", "b"), (1, 0, "user", "a")], TURNS)
     (record,) = format_chats(turns, {}).collect()
