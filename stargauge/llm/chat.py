@@ -5,21 +5,22 @@ has its arguments as JSON in `text`, a `call_id`, the name of the `tool`, and in
 ids of the calls whose results it needs. One of the role 'tool' is the result for its `call_id`.
 
 Results may be logged at any later or earlier turn. A hash join on the id takes each to the turn of
-its call. Within a record, events are then put in an order that respects calls and dependencies.
+its call. The events of a whole conversation are then checked and put in an order that respects
+calls and dependencies. Only after that is a long conversation cut into records.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from functools import partial
 from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -27,11 +28,16 @@ from pyspark.sql.types import StructType
 from stargauge.llm.frames import annotate, text_of
 from stargauge.llm.tool_json import Schema, canonical, check_schema, parse_strictly, violations
 from stargauge.operators.lookup import Lookup, attach
+from stargauge.sources.scratch import materialize
 
 CALL, RESULT = "tool_call", "tool"
 SPEAKERS = ("system", "user", "assistant")
 TOOL_COLUMNS = {"call_id": "string", "tool": "string", "depends_on": "array<string>"}
 RECORD = "chat string, n_messages long, n_calls long, issues array<string>, valid boolean"
+# What the order of a conversation depends on, and what it settles for each event.
+OUTLINE = ("turn", "role", "call_id", "tool", "depends_on")
+SETTLED = "struct<rank: long, name: string, issues: array<string>>"
+PLAN = f"conversation string, place long, first_turn long, piece long, settled {SETTLED}"
 
 RECORD_TURNS = 1024
 RECORD_EVENTS = 8192
@@ -51,20 +57,19 @@ def format_chats(
     sorted `issues`, and `valid` if there are none. No faulty event is dropped: null fields, results
     without a call, calls without a result, repeated ids, cycles and bad arguments become issues.
 
-    No task gathers a conversation of any length. One that passes a multiple of `record_turns` goes
-    on in a record with that `first_turn`. If so many turns hold over `record_events` events, each
-    turn is cut into numbered pieces by a hash that keeps a call with its result.
+    A conversation whose order passes a multiple of `record_turns` goes on in a record with that
+    `first_turn`, and after `record_events` events in the next `piece`. Read in that order, its
+    records have the messages and issues of the uncut conversation, except that a result moves up
+    rather than be parted from its call. To order it, one task holds its ids, but not its texts.
 
     Identical events count once, and ties within a turn are ordered by content. Events without a
     turn or a `conv_id` form records under null. The tool columns may be absent; others are ignored.
     """
     for schema in tools.values():
         check_schema(schema)
-    # Results that differ only in their turn become identical when they are linked.
-    distinct = _link(_normalize(events).distinct()).distinct()
-    placed = _in_records(distinct, record_turns, record_events)
+    placed = _in_records(_link(_normalize(events)), record_turns, record_events)
     records = placed.groupBy("conv_id", "first_turn", "piece").agg(
-        F.sort_array(F.collect_set("event")).alias("events")
+        F.sort_array(F.collect_set(F.struct("settled", "event.*"))).alias("events")
     )
     render = partial(_render_batch, dict(tools), to_arrow_type(StructType.fromDDL(RECORD)))
     return annotate(records, F.col("events"), render, RECORD).drop("events")
@@ -82,36 +87,79 @@ def _normalize(events: DataFrame) -> DataFrame:
 
 
 def _link(events: DataFrame) -> DataFrame:
-    """Give each result the turn of the first call with its id, and count the id's uses."""
+    """Give each result the turn of the first call with its id."""
     is_linked = F.coalesce(F.col("role").isin(CALL, RESULT) & F.isnotnull("call_id"), F.lit(False))
     linked = events.where(is_linked).withColumn("link", _key("conv_id", "call_id"))
     call_turn = F.min(F.when(F.col("role") == CALL, F.col("turn"))).alias("call_turn")
     n_calls = F.count_if(F.col("role") == CALL).alias("n_calls")
-    uses = linked.groupBy("link").agg(call_turn, n_calls, F.count("*").alias("n_uses"))
+    uses = linked.groupBy("link").agg(call_turn, n_calls)
     is_answer = (F.col("role") == RESULT) & (F.col("n_calls") > 0)
     turn = F.when(is_answer, F.col("call_turn")).otherwise(F.col("turn"))
     moved = attach(linked, Lookup.materialize(uses, "link")).withColumn("turn", turn)
-    others = events.where(~is_linked).withColumn("n_uses", F.lit(None))
-    return moved.select(*others.columns).unionByName(others)
+    return moved.select(*events.columns).unionByName(events.where(~is_linked))
 
 
 def _in_records(events: DataFrame, record_turns: int, record_events: int) -> DataFrame:
-    """Each event as a struct that sorts in logged order, with the key of its record."""
-    turn, role = F.col("turn"), F.col("role")
-    keyed = events.withColumn("first_turn", F.try_subtract(turn, F.pmod(turn, F.lit(record_turns))))
-    keyed = keyed.withColumn("record", _key("conv_id", "first_turn"))
-    sizes = keyed.groupBy("record").agg(F.ceil(F.count("*") / record_events).alias("n_pieces"))
-    crowded = Lookup.materialize(sizes.where("n_pieces > 1"), "record")
+    """Each event as a struct that sorts in logged order, with the key of its record.
 
+    `settled` is null where a record is sure to hold a whole conversation, and can settle it alone.
+    """
+    turn, role = F.col("turn"), F.col("role")
     stage = F.when(role == CALL, 1).when(role == RESULT, 2).otherwise(0).alias("stage")
-    event = F.struct(turn, stage, "call_id", role, "text", "tool", "depends_on")
-    ticket = F.when(F.col("n_uses") <= record_events, F.xxhash64("call_id"))
-    return attach(keyed, crowded).select(
+    keyed = events.select(
         "conv_id",
-        F.when(F.isnull("n_pieces"), F.col("first_turn")).otherwise(turn).alias("first_turn"),
-        F.zeroifnull(F.pmod(F.coalesce(ticket, F.xxhash64(event)), "n_pieces")).alias("piece"),
-        event.alias("event"),
+        _key("conv_id").alias("conversation"),
+        F.try_subtract(turn, F.pmod(turn, F.lit(record_turns))).alias("first_turn"),
+        F.struct(turn, stage, "call_id", role, "text", "tool", "depends_on").alias("event"),
+    )
+    span = F.struct("first_turn")
+    may_be_cut = (F.min(span) != F.max(span)) | (F.count("*") > record_events)
+    sizes = keyed.groupBy("conversation").agg(may_be_cut.alias("may_be_cut"))
+    long = Lookup.materialize(sizes.where("may_be_cut"), "conversation")
+
+    marked = attach(keyed, long)
+    whole = marked.where("may_be_cut IS NULL").selectExpr(
+        "conv_id", "first_turn", "0L AS piece", f"CAST(NULL AS {SETTLED}) AS settled", "event"
+    )
+    if not long.n_bytes:
+        return whole
+    return whole.unionByName(_in_pieces(marked.where("may_be_cut"), record_events))
+
+
+def _in_pieces(events: DataFrame, record_events: int) -> DataFrame:
+    """Settle and cut each conversation by the outline of its distinct events."""
+    place = F.row_number().over(Window.partitionBy("conversation").orderBy("event")) - 1
+    distinct = events.select("conv_id", "conversation", "first_turn", "event").distinct()
+    numbered = materialize(distinct.withColumn("place", place))
+    outline = numbered.select(
+        "conversation", "place", "first_turn", *(f"event.{name}" for name in OUTLINE)
     )
+    schema = pa.schema(to_arrow_type(StructType.fromDDL(PLAN)))
+
+    def plan(conversation: pa.Table) -> pa.Table:
+        logged = conversation.sort_by("place").to_pylist()
+        return pa.Table.from_pylist(list(_cut(_Conversation(logged), record_events)), schema)
+
+    plans = outline.groupBy("conversation").applyInArrow(plan, PLAN)
+    planned = numbered.drop("first_turn").join(plans, ["conversation", "place"])
+    return planned.drop("conversation", "place")
+
+
+def _cut(conversation: _Conversation, record_events: int) -> Iterator[Event]:
+    """Each event with its record: consecutive pieces of the order, with room for calls' results."""
+    first_turn, piece, size, reserved = None, 0, 0, {}
+    for place, settled in conversation.settle():
+        event = conversation.events[place]
+        if place not in reserved:
+            own = event["first_turn"]
+            if own is not None and (first_turn is None or own > first_turn):
+                first_turn, piece, size = own, 0, 0
+            together = [place, *conversation.answer_to(place)]
+            if size and size + len(together) > record_events:
+                piece, size = piece + 1, 0
+            size += len(together)
+            reserved |= dict.fromkeys(together, {"first_turn": first_turn, "piece": piece})
+        yield event | reserved.pop(place) | {"settled": settled}
 
 
 def _key(*columns: str) -> Column:
@@ -122,11 +170,11 @@ def _render_batch(tools: dict[str, Schema], kind: pa.StructType, records: pa.Arr
     return pa.array([_Record(events, tools).render() for events in records.to_pylist()], kind)
 
 
-class _Record:
-    """The events of one record in logged order, and the places of the calls and results by id."""
+class _Conversation:
+    """All events of a conversation in logged order, and the places of calls and results by id."""
 
-    def __init__(self, events: list[Event], tools: Mapping[str, Schema]):
-        self.events, self.tools, self.issues = events, tools, set()
+    def __init__(self, events: list[Event]):
+        self.events = events
         self.calls: dict[str, list[int]] = defaultdict(list)
         self.results: dict[str, list[int]] = defaultdict(list)
         for place, event in enumerate(events):
@@ -134,23 +182,26 @@ class _Record:
                 places = self.calls if event["role"] == CALL else self.results
                 places[event["call_id"]].append(place)
 
-    def render(self) -> dict[str, Any]:
-        renderers = {CALL: self._call, RESULT: self._result}
-        ordered = [self.events[place] for place in self._order()]
-        messages = [renderers.get(event["role"], self._speech)(event) for event in ordered]
-        called = [event["tool"] for event in ordered if event["role"] == CALL]
-        known = sorted(self.tools.keys() & called)
-        tools = [{"name": name, "parameters": self.tools[name]} for name in known]
-        return {
-            "chat": canonical({"messages": messages, "tools": tools}),
-            "n_messages": len(messages),
-            "n_calls": len(called),
-            "issues": sorted(self.issues),
-            "valid": not self.issues,
-        }
+    def settle(self) -> Iterator[tuple[int, dict[str, Any]]]:
+        """The places in order, each with its `SETTLED` facts. What a cycle holds up comes last."""
+        order = self._order()
+        stuck = sorted(set(range(len(self.events))).difference(order))
+        for rank, place in enumerate(order + stuck):
+            event = self.events[place]
+            issues = list(self._issues(event))
+            if rank >= len(order):
+                issues.append("dependency_cycle")
+            calls = self.calls[event["call_id"]]
+            name = self.events[calls[0]]["tool"] if calls else None
+            yield place, {"rank": rank, "name": name, "issues": issues}
+
+    def answer_to(self, place: int) -> list[int]:
+        """For the first call with an id, the place of the first result with it, if any."""
+        call_id = self.events[place]["call_id"]
+        return self.results[call_id][:1] if self.calls[call_id][:1] == [place] else []
 
     def _order(self) -> list[int]:
-        """Always the earliest event that waits for no other. What a cycle holds up comes last."""
+        """Always the earliest event that waits for no other."""
         graph = {place: self._waits_for(event) for place, event in enumerate(self.events)}
         sorter, ready, order = TopologicalSorter(graph), [], []
         with suppress(CycleError):
@@ -160,19 +211,58 @@ class _Record:
                 heapq.heappush(ready, place)
             order.append(heapq.heappop(ready))
             sorter.done(order[-1])
-        stuck = sorted(graph.keys() - order)
-        self._check(not stuck, "dependency_cycle")
-        return order + stuck
+        return order
 
     def _waits_for(self, event: Event) -> list[int]:
-        self._check(event["turn"] is not None, "missing_turn")
         if event["role"] == RESULT:
             return self.calls[event["call_id"]][:1]
         needed = (event["role"] == CALL and event["depends_on"]) or []
-        for call_id in needed:
-            self._check(self.calls[call_id], f"unknown_dependency {event['call_id']}: {call_id}")
         return [place for each in needed for place in self.calls[each][:1] + self.results[each][:1]]
 
+    def _issues(self, event: Event) -> Iterator[str]:
+        call_id = event["call_id"]
+        calls, results = self.calls[call_id], self.results[call_id]
+        if event["turn"] is None:
+            yield "missing_turn"
+        if event["role"] == CALL:
+            if len(calls) > 1:
+                yield f"repeated_call {call_id}"
+            if not results:
+                yield f"missing_result {call_id}"
+            for needed in event["depends_on"] or []:
+                if not self.calls[needed]:
+                    yield f"unknown_dependency {call_id}: {needed}"
+        elif event["role"] == RESULT:
+            if not calls:
+                yield f"orphan_result {call_id}"
+            if len(results) > 1:
+                yield f"repeated_result {call_id}"
+
+
+class _Record:
+    """The events of one record: a whole conversation in logged order, or a settled piece of one."""
+
+    def __init__(self, events: list[Event], tools: Mapping[str, Schema]):
+        self.events, self.tools, self.issues = events, tools, set()
+        if events[0]["settled"] is None:
+            order = _Conversation(events).settle()
+            self.events = [events[place] | {"settled": settled} for place, settled in order]
+
+    def render(self) -> dict[str, Any]:
+        renderers = {CALL: self._call, RESULT: self._result}
+        messages = [renderers.get(event["role"], self._speech)(event) for event in self.events]
+        self.issues.update(issue for event in self.events for issue in event["settled"]["issues"])
+        called = [event["tool"] for event in self.events if event["role"] == CALL]
+        known = sorted(self.tools.keys() & called)
+        tools = [{"name": name, "parameters": self.tools[name]} for name in known]
+        return {
+            "chat": canonical({"messages": messages, "tools": tools}),
+            "n_messages": len(messages),
+            "n_calls": len(called),
+            "issues": sorted(self.issues),
+            "valid": not self.issues,
+        }
+
     def _speech(self, event: Event) -> dict[str, Any]:
         self._check(event["role"] in SPEAKERS, f"unknown_role {event['role']}")
         self._check(event["text"] is not None, "missing_text")
@@ -180,8 +270,6 @@ class _Record:
 
     def _call(self, event: Event) -> dict[str, Any]:
         call_id, name, arguments = event["call_id"], event["tool"], event["text"] or "{}"
-        self._check(len(self.calls[call_id]) < 2, f"repeated_call {call_id}")
-        self._check(self.results[call_id], f"missing_result {call_id}")
         self._check(name in self.tools, f"unknown_tool {call_id}: {name}")
         try:
             arguments = parse_strictly(arguments)
@@ -194,11 +282,7 @@ class _Record:
         return {"role": "assistant", "tool_calls": [call]}
 
     def _result(self, event: Event) -> dict[str, Any]:
-        call_id, calls = event["call_id"], self.calls[event["call_id"]]
-        self._check(calls, f"orphan_result {call_id}")
-        self._check(len(self.results[call_id]) < 2, f"repeated_result {call_id}")
-        name = self.events[calls[0]]["tool"] if calls else None
-        content = event["text"] or ""
+        call_id, name, content = event["call_id"], event["settled"]["name"], event["text"] or ""
         return {"role": RESULT, "tool_call_id": call_id, "name": name, "content": content}
 
     def _check(self, holds: object, issue: str) -> None:

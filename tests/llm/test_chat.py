@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
@@ -107,6 +108,46 @@ def test_huge_conversations_are_cut_without_losing_an_event_or_a_link(spark, fra
     assert all(row.valid == (row.conv_id != 3) for row in rows)
 
 
+def in_pieces(events, *limits) -> dict:
+    pieces = {}
+    for row in format_chats(events, {"add": ADD}, *limits).sort("first_turn", "piece").collect():
+        pieces.setdefault(row.conv_id, []).append(row)
+    return pieces
+
+
+def test_dependencies_hold_across_both_kinds_of_cut(frame):
+    far = [call(1, 0, "a", needs=["b"]), call(1, 1024, "b"), call(1, 2048, "c", needs=["a"])]
+    chain = [call(2, 0, str(n), needs=[str(n + 1)] * (n < 4999)) for n in range(5000)]
+    cycle = [call(3, 1023, "a", needs=["b"]), call(3, 1024, "b", needs=["a"])]
+    answers = [result(event[0], 7, event[4]) for event in far + chain + cycle]
+    pieces = in_pieces(frame(far + chain + cycle + answers, EVENTS))
+    for conv_id, call_ids in {1: "bac", 2: range(4999, -1, -1)}.items():
+        steps = [f"{kind} {call_id}" for call_id in call_ids for kind in ("call", "result")]
+        assert [step for row in pieces[conv_id] for step in outline(row.chat)] == steps
+        assert [row.valid for row in pieces[conv_id]] == [True, True]
+    assert [row.issues for row in pieces[3]] == 2 * [["dependency_cycle"]]
+
+
+def test_cutting_changes_neither_the_messages_nor_the_issues(frame):
+    rng, ids, events = random.Random(0), [*"abcdefgh", None], []
+    for conv_id in 20 * [*range(60), None]:
+        turn, call_id = rng.choice([*range(-2, 9), None]), rng.choice(ids)
+        needs, text = rng.sample(ids, rng.randrange(3)), str(len(events))
+        kinds = call(conv_id, turn, call_id, needs=needs), result(conv_id, turn, call_id, text)
+        events.append(rng.choice([*kinds, (conv_id, turn, "user", text)]))
+    uncut, cut = (in_pieces(frame(events, EVENTS), *limits) for limits in ((), (3, 4)))
+
+    def content(rows: list) -> tuple:
+        messages = [message for row in rows for message in json.loads(row.chat)["messages"]]
+        in_order = [message for message in messages if message["role"] != "tool"]
+        issues = {issue for row in rows for issue in row.issues}
+        return in_order, sorted(map(canonical, messages)), issues
+
+    for conv_id, rows in uncut.items():
+        assert content(cut[conv_id]) == content(rows)
+        assert max(row.n_messages for row in cut[conv_id]) <= 4
+
+
 def test_ten_thousand_copies_give_the_record_of_one(spark, frame):
     calls = [call(1, 1, "a", needs=["b"]), call(1, 2, "b"), result(1, 3, "a"), result(1, 3, "b")]
     once = frame([(1, 0, "user", "Sum?"), *calls, (1, 4, "assistant", "3.")], EVENTS)
