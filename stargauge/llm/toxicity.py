@@ -11,6 +11,7 @@ the harmless words that share its parts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,9 +33,8 @@ THRESHOLD = 0.5
 # An n-gram becomes a feature if its log-count ratio and its G-statistic reach these values.
 MIN_RATIO = 2.5
 MIN_SIGNIFICANCE = 15.0
-# The regression's matrix has at most this many ones. The highest ratios come first.
-MAX_ENTRIES = 2**21
-MAX_FEATURES = 2**16
+# A regression matrix with up to this many ones is collected. A larger one is summed in Spark.
+LOCAL_ENTRIES = 2**21
 
 # The log-odds of a text without any feature are at most this, so it is never called toxic.
 NEUTRAL_LOG_ODDS = -1.0
@@ -129,14 +129,12 @@ def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     )
     best = (
         counts.where((ratio >= MIN_RATIO) & (significance >= MIN_SIGNIFICANCE))
-        .select("bucket", ratio.alias("ratio"), both.alias("n"))
-        .orderBy(F.desc("ratio"), "bucket")
-        .limit(MAX_FEATURES)
+        .select("bucket", ratio.alias("ratio"))
         .toArrow()
+        .sort_by([("ratio", "descending"), ("bucket", "ascending")])
     )
     release(counts)
-    fits = np.cumsum(best["n"].to_numpy()) <= MAX_ENTRIES
-    return best["bucket"].to_numpy()[fits], best["ratio"].to_numpy()[fits]
+    return best["bucket"].to_numpy(), best["ratio"].to_numpy()
 
 
 def _count_ngrams(batches: Batches) -> Batches:
@@ -157,35 +155,78 @@ def _regress(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> To
     described = annotate(
         examples, F.col("text"), partial(_describe, buckets), "found array<int>, length double"
     )
-    table = described.select(F.xxhash64("text").alias("order"), "found", "length", "y").toArrow()
-    table = table.sort_by("order")
-    found, is_toxic = Presence.from_arrow(table["found"]), table["y"].to_numpy()
-    rows, columns, n_features = found.rows, found.columns, len(buckets)
-    relief = np.column_stack([np.ones(len(table)), table["length"].to_numpy()])
-    n_clean, n_toxic = np.bincount(is_toxic)
-    importance = np.where(is_toxic, max(1, MIN_TOXIC_WEIGHT * n_clean / n_toxic), 1)
-
-    def times(weights: np.ndarray) -> np.ndarray:
-        evidence = np.bincount(rows, (ratios * weights[:n_features])[columns], len(table))
-        return evidence + relief @ weights[n_features:]
-
-    def transposed_times(values: np.ndarray) -> np.ndarray:
-        return np.append(ratios * np.bincount(columns, values[rows], n_features), values @ relief)
-
-    # The matrix has no negative entry, so the row sums of its Gram matrix bound the curvature.
+    matrix, seen = materialize_observing(
+        described.select(F.xxhash64("text").alias("order"), "found", "length", "y"),
+        n_clean="count_if(y = 0)",
+        n_toxic="count_if(y = 1)",
+        n_entries="sum(size(found))",
+    )
+    toxic_weight = max(1, MIN_TOXIC_WEIGHT * seen["n_clean"] / seen["n_toxic"])
+    as_block, n_features = partial(_Block, ratios, toxic_weight), len(buckets)
+    is_small = seen["n_entries"] <= LOCAL_ENTRIES
+    whole = as_block(matrix.toArrow().sort_by("order")) if is_small else None
+
+    def total(term: Callable[[_Block], np.ndarray]) -> np.ndarray:
+        if is_small:
+            return term(whole)
+        return _sum_in_spark(matrix, lambda table: term(as_block(table)), n_features + 2)
+
     penalty = np.append(np.full(n_features, PENALTY), [0, LENGTH_PENALTY])
-    curvature = transposed_times(importance * times(np.ones(len(penalty)))) / 4 + penalty
+    curvature = total(_Block.curvature) + penalty
     weights = ahead = np.zeros(len(penalty))
     for step in range(N_STEPS):
-        errors = importance * (_sigmoid(NEUTRAL_LOG_ODDS + times(ahead)) - is_toxic)
-        moved = ahead - (transposed_times(errors) + penalty * ahead) / curvature
+        gradient = total(partial(_Block.gradient, weights=ahead))
+        moved = ahead - (gradient + penalty * ahead) / curvature
         moved = np.append(moved[:n_features].clip(min=0), moved[n_features:].clip(max=0))
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    release(matrix)
     offset, length_weight = weights[n_features:]
     scaled = ratios * weights[:n_features]
     return ToxicityModel(buckets, scaled, NEUTRAL_LOG_ODDS + offset, length_weight)
 
 
+class _Block:
+    """Some examples as rows of the regression's matrix: the features, a one and the length."""
+
+    def __init__(self, ratios: np.ndarray, toxic_weight: float, table: pa.Table):
+        found = Presence.from_arrow(table["found"])
+        self.ratios, self.rows, self.columns = ratios, found.rows, found.columns
+        self.relief = np.column_stack([np.ones(len(table)), table["length"].to_numpy()])
+        self.is_toxic = table["y"].to_numpy()
+        self.importance = np.where(self.is_toxic, toxic_weight, 1)
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """That of these examples' logistic loss."""
+        errors = _sigmoid(NEUTRAL_LOG_ODDS + self._times(weights)) - self.is_toxic
+        return self._transposed_times(self.importance * errors)
+
+    def curvature(self) -> np.ndarray:
+        """The matrix has no negative entry, so the row sums of its Gram matrix are a bound."""
+        row_sums = self._times(np.ones(len(self.ratios) + 2))
+        return self._transposed_times(self.importance * row_sums) / 4
+
+    def _times(self, weights: np.ndarray) -> np.ndarray:
+        scaled = (self.ratios * weights[:-2])[self.columns]
+        return np.bincount(self.rows, scaled, len(self.relief)) + self.relief @ weights[-2:]
+
+    def _transposed_times(self, values: np.ndarray) -> np.ndarray:
+        sums = np.bincount(self.columns, values[self.rows], len(self.ratios))
+        return np.append(self.ratios * sums, values @ self.relief)
+
+
+def _sum_in_spark(rows: DataFrame, term: Callable[[pa.Table], np.ndarray], size: int) -> np.ndarray:
+    """The sum of a vector that `term` computes for each batch of rows."""
+
+    def add_up(batches: Batches) -> Batches:
+        sums = sum((term(pa.Table.from_batches([batch])) for batch in batches), np.zeros(size))
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "value": sums[places]})
+
+    parts = map_batches(rows, add_up, "place long, value double")
+    table = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(table["place"].to_numpy(), table["value"].to_numpy(), size)
+
+
 def _describe(buckets: np.ndarray, texts: pa.Array) -> pa.StructArray:
     return struct_of(found=_features(buckets, texts).to_arrow(), length=_log_length(texts))
 

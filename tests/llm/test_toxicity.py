@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import pyarrow as pa
 import pytest
 
-from stargauge.llm import ngrams
+from stargauge.llm import ngrams, toxicity
 from stargauge.llm.queries import read_text_table, toxicity_scores
 from stargauge.llm.toxicity import SPACE, fit_toxicity, score_toxicity
+from stargauge.session import default_settings
 from tests.llm.texts import DOCS, ODD_ROWS, prose, with_clashing_columns
 from tests.support import to_pandas
 
@@ -64,6 +68,35 @@ def test_an_insult_is_told_from_harmless_words_that_hold_all_its_short_ngrams(fr
     assert (scores >= 0.5).tolist() == [number % 8 == 0 for number in range(400, 480)]
 
 
+@pytest.mark.parametrize("n_toxic", [20, 40], ids=["many features", "many entries"])
+def test_no_telling_ngram_is_left_out(frame, monkeypatch, n_toxic):
+    # Which n-grams are features is decided before the first step.
+    monkeypatch.setattr(toxicity, "N_STEPS", 1)
+    rng = random.Random(0)
+    clean, rant = ("".join(rng.choices(string.ascii_letters, k=25_000)) for _ in range(2))
+    marks = [(number, number % 2) for number in range(2 * n_toxic)]
+    docs = frame([(number, f"{(clean, rant)[y]} {number}") for number, y in marks], DOCS)
+    in_clean, in_rant = map(set, SPACE.presence(pa.array([clean, rant])).to_arrow().to_pylist())
+    in_clean.update(SPACE.presence(pa.array(f"{clean[-6:]} {n}" for n, _ in marks)).columns)
+    telling = in_rant - in_clean
+    assert len(telling) > 2**16
+    assert len(telling.difference(fit_toxicity(docs, frame(marks, LABELS)).buckets)) == 0
+
+
+def test_steps_summed_in_spark_equal_the_local_ones(frame, monkeypatch):
+    monkeypatch.setattr(toxicity, "N_STEPS", 4)
+    docs = frame([(number, example(number)) for number in range(300)], DOCS)
+    labels = frame([(number, int(number % 4 == 0)) for number in range(300)], LABELS)
+    local = fit_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "LOCAL_ENTRIES", 0)
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with default_settings(docs.sparkSession, small_batches):
+        spread = fit_toxicity(docs, labels)
+    assert local.weights.any() and spread.weights == pytest.approx(local.weights)
+    assert spread.intercept == pytest.approx(local.intercept)
+    assert spread.length_weight == pytest.approx(local.length_weight)
+
+
 def test_every_odd_row_gets_a_low_score(model, odd_docs):
     scored = score_toxicity(odd_docs, model)
     assert scored.columns == odd_docs.columns
