@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.25
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without a letter, and those that resemble no learned language."""
-    told = identify_language(_packed(docs), learn_languages(spark, sf_dir))
+    told = identify_language(_packed(docs), learn_languages(spark, sf_dir), reject_foreign=True)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return told.where(is_known).select("doc.*")
 

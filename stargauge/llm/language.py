@@ -33,9 +33,15 @@ RIDGE = 0.1
 SHARPNESS = 8.0
 # The score falls to 0 as the share of a text's n-grams that landmarks have falls from this to none.
 FAMILIAR_SHARE = 0.25
+# A text is foreign if its top output and its share of familiar n-grams are both below these. Short
+# or mixed texts of learned languages have low outputs too, but their n-grams are familiar.
+FOREIGN_OUTPUT = 0.4
+FOREIGN_SHARE = 0.65
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
+# Numbers, keys and mail addresses, which are unfamiliar in any language.
+CODE = r"[!-~]*[0-9@][!-~]*"
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,14 @@ class LanguageModel:
         n_familiar = np.add.reduceat(found.columns > 0, found.offsets[:-1], dtype=np.int32)
         return found @ self.weights / np.sqrt(found.sizes)[:, None], n_familiar / found.sizes
 
+    def is_foreign(self, texts: pa.Array, outputs: np.ndarray, familiar: np.ndarray) -> np.ndarray:
+        """Which of these judged texts resemble no learned language, with or without their codes."""
+        foreign = _is_unlike(outputs, familiar)
+        if foreign.any():
+            words = pc.replace_substring_regex(texts.filter(foreign), CODE, "")
+            foreign[np.flatnonzero(foreign)] = _is_unlike(*self.judge(words))
+        return foreign
+
 
 def fit_languages(
     docs: DataFrame,
@@ -93,13 +107,15 @@ def fit_languages(
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, text_column: str = "text", reject_foreign: bool = False
 ) -> DataFrame:
     """Add `lang_pred`, judged on the whole text, and its `score` from 0 to 1.
 
     The score is low for a text between two languages, and for one unlike them all.
     A null text or one without a letter is 'und' with score 0. Of tied languages the first in
     alphabetical order wins. Every row stays; columns of these names are replaced.
+
+    With `reject_foreign`, a text that resembles no learned language is 'und' too, in any script.
     """
 
     def identify(texts: pa.Array) -> pa.StructArray:
@@ -109,12 +125,18 @@ def identify_language(
         has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False)
         best = pa.array(model.languages).take(outputs.argmax(axis=1))
         names = pc.if_else(has_letter, best, UNDETERMINED)
+        if reject_foreign:
+            names = pc.if_else(model.is_foreign(texts, outputs, familiar), UNDETERMINED, names)
         scores = pc.if_else(pc.equal(names, UNDETERMINED), 0.0, confidence)
         return struct_of(lang_pred=names, score=scores)
 
     return annotate(docs, text_of(text_column), identify, "lang_pred string, score double")
 
 
+def _is_unlike(outputs: np.ndarray, familiar: np.ndarray) -> np.ndarray:
+    return (outputs.max(axis=1) < FOREIGN_OUTPUT) & (familiar < FOREIGN_SHARE)
+
+
 def _landmarks(examples: DataFrame, per_language: int) -> tuple[np.ndarray, Presence]:
     """The keys and n-grams of some examples of each language."""
 

@@ -54,6 +54,22 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, frame, data_dir,
     assert sorted(tokens, key=repr) == sorted(((*e, len(e[1]), True) for e in encoded), key=repr)
 
 
+def test_unlearned_languages_in_a_familiar_script_are_dropped(spark, frame, corpus_dir):
+    # The sentences, the number and the key are made up for the test.
+    foreign = [
+        "Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa järven yllä koko iltapäivän.",
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do kina, a potem długo rozmawialiśmy.",
+        "Yarın sabah erkenden kalkıp çocuklarla birlikte deniz kıyısında yürüyüş yapacağız.",
+    ]
+    corpus = read_text_table(spark, corpus_dir).where(r"text RLIKE '\\p{L}'").collect()
+    mixed = " ".join({row.lang: row.text[:100] for row in corpus}.values())
+    coded = 'Erinst resh 1234509876543210 "00d78a45c418324758e099eb7cb89bcf3a6f1e2d".'
+    known = [*(row.text for row in corpus), mixed, coded]
+    docs = frame(enumerate(known + foreign), DOCS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)
+    assert_same_rows(kept, list(enumerate(known)))
+
+
 def test_every_stage_takes_an_empty_table(spark, no_docs, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, data_dir).collect() == []
