@@ -19,7 +19,6 @@ from stargauge.llm.words import WHITE_SPACE
 SYMBOL = r"[#*$%&|<>]"
 # A sentence mark of the Latin, Arabic, Devanagari or CJK scripts, then any closing quotes.
 SENTENCE_END = rf"""[.!?:;…؟।。！？][)\]"'”’»」{WHITE_SPACE}]*$"""
-SENTENCE_END_CHARS = 16
 NOISE = r"[!?#*$%&]"
 MENU_SEPARATOR = r" [|>»›•·] "
 # Stock phrases of legal notices, cookie banners and calls to action.
@@ -64,7 +63,7 @@ class QualityRules:
         return _let(F.length(line), lambda n_chars: self._breaks_a_rule(line, n_chars))
 
     def _breaks_a_rule(self, line: Column, n_chars: Column) -> Column:
-        unfinished = ~F.right(F.rtrim(line), F.lit(SENTENCE_END_CHARS)).rlike(SENTENCE_END)
+        unfinished = ~line.rlike(SENTENCE_END)
         allowed_marks = F.greatest(F.lit(self.min_noise_marks - 1), self.max_noise_share * n_chars)
         noisy = F.regexp_count(line, F.lit(NOISE)) > allowed_marks
         needed_separators = F.greatest(F.lit(self.min_separators), n_chars / self.max_entry_chars)
