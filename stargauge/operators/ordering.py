@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions import sql
+from stargauge.operators.lookup import Lookup, attach
 from stargauge.session import shuffle_partitions
 from stargauge.sources.scratch import materialize
 
@@ -43,6 +44,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return placed.select(number.alias(name), *rows.columns)
 
 
+def number_in_groups(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """Add each row's `position` in its group, from 0, the `group_size`, and a `group_id`.
+
+    The ids ascend with the groups, of which null is the first. Unlike a window, this spreads a
+    large group over many tasks. The rows are read twice, so they should be stored.
+    """
+    numbered = number_rows(rows, [F.col(group), *order], "position")
+    extent = F.min("position").alias("group_id"), F.count("*").alias("group_size")
+    groups = Lookup.materialize(numbered.groupBy(group).agg(*extent), group)
+    return attach(numbered, groups).withColumn("position", F.col("position") - F.col("group_id"))
+
+
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows of each group with their `rank`. Spark trims each task's rows to `n` per
     group before it shuffles, so a hot group costs no more than any other."""

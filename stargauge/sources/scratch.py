@@ -8,7 +8,9 @@ lasts until it is released or the application ends.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from pathlib import Path
 from typing import Any, NamedTuple
@@ -25,6 +27,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WORD = 8
 
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_in_workspace: ContextVar[list[DataFrame]] = ContextVar("in_workspace")
 
 
 class Written(NamedTuple):
@@ -50,6 +53,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _own_folder(spark, shared_folder(spark)).new_path(label)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like `scratch_path`, for files that are needed only until the block ends."""
+    folder = _own_folder(spark, shared_folder(spark))
+    path = folder.new_path(label)
+    try:
+        yield path
+    finally:
+        folder.take_back(path)
+
+
 @shared_results
 def _own_folder(spark: SparkSession, parent: str) -> files.TemporaryFolder:
     return files.TemporaryFolder(spark, parent, "stargauge")
@@ -73,6 +87,7 @@ def materialize_observing(frame: DataFrame, **metrics: str) -> Written:
     path = folder.new_path("table")
     written = write_table(frame, path, metrics)
     _removers[written.frame] = partial(folder.take_back, path)
+    _in_workspace.get([]).append(written.frame)
     return written
 
 
@@ -91,6 +106,27 @@ def release(*frames: DataFrame) -> None:
             remove()
 
 
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all tables that this thread materializes within a block, once the block ends.
+
+    The block gets a function `keep`, which spares a table from `materialize` and returns it.
+    """
+    outer, made = _in_workspace.get([]), []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        made.remove(frame)
+        outer.append(frame)
+        return frame
+
+    token = _in_workspace.set(made)
+    try:
+        yield keep
+    finally:
+        _in_workspace.reset(token)
+        release(*made)
+
+
 def row_bytes(schema: StructType) -> str:
     """SQL for the size of a row in memory. File sizes cannot tell: Parquet compresses too well."""
     return _struct_bytes(schema, "")

@@ -12,19 +12,27 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from stargauge.session import default_settings
+
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @dataclass
 class Stage:
-    """The totals over one stage's tasks."""
+    """The totals over one stage's tasks, and the most that one of them got from a shuffle."""
 
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_rows_received: int = 0
 
 
 @contextmanager
-def measuring(spark: SparkSession, folder: Path) -> Iterator[list[Stage]]:
-    """Yield a list that holds, once the block has ended, the stages that ran within it."""
+def measuring(spark: SparkSession, folder: Path, spread: bool = False) -> Iterator[list[Stage]]:
+    """Yield a list that holds, once the block has ended, the stages that ran within it.
+
+    With `spread`, small partitions are not merged, so rows are dealt as they are at full scale.
+    """
     jvm, context, name = spark._jvm, spark._jsc.sc(), f"events-{uuid.uuid4().hex}"
     settings = context.getConf().set("spark.eventLog.compress", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -39,7 +47,8 @@ def measuring(spark: SparkSession, folder: Path) -> Iterator[list[Stage]]:
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield measured
+        with default_settings(spark, UNMERGED if spread else {}):
+            yield measured
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
@@ -50,4 +59,6 @@ def measuring(spark: SparkSession, folder: Path) -> Iterator[list[Stage]]:
             stage.rows_read += metrics["Input Metrics"]["Records Read"]
             stage.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             stage.rows_written += metrics["Output Metrics"]["Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            stage.most_rows_received = max(stage.most_rows_received, received)
     measured += stages.values()
