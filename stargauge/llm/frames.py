@@ -18,6 +18,9 @@ from stargauge.operators.lookup import Lookup, attach
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
+# For shuffles as large as the corpus, which should go as soon as their job has ended.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 MAX_STRATA = 1024
 ROW_KEY = "row_key"
 
@@ -42,13 +45,20 @@ def annotate(
     rows: DataFrame, values: Column, kernel: Callable[[pa.Array], pa.StructArray], fields: str
 ) -> DataFrame:
     """Add the `fields` that `kernel` computes from batches of `values`. Only these reach Python."""
+    return with_fields(rows, computed(rows.sparkSession, values, kernel, fields))
+
 
-    @F.arrow_udf(fields)
+def computed(
+    spark: SparkSession, values: Column, kernel: Callable[[pa.Array], pa.Array], kind: str
+) -> Column:
+    """The column of type `kind` that `kernel` computes from bounded batches of `values`."""
+
+    @F.arrow_udf(kind)
     def compute(batch: pa.Array) -> pa.Array:
         return kernel(batch)
 
-    _bound_batches(rows.sparkSession)
-    return with_fields(rows, compute(values))
+    _bound_batches(spark)
+    return compute(values)
 
 
 def map_batches(

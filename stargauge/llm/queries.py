@@ -11,20 +11,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.llm import byte_level
 from stargauge.llm.bpe import BytePairTokenizer, encode_and_decode
+from stargauge.llm.collocations import best_phrases, mine_phrases
 from stargauge.llm.decontamination import find_contamination
 from stargauge.llm.kneser_ney import fit_kneser_ney, score_texts
 from stargauge.llm.language import LanguageModel, fit_languages, identify_language
 from stargauge.llm.main_text import extract_main_text
+from stargauge.llm.merkle import build_manifest, fold_proof, leaf_hash, proof_text
 from stargauge.llm.quality import apply_quality_rules
 from stargauge.llm.simhash import group_near_duplicates
 from stargauge.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from stargauge.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # One in so many documents is held out from the classifiers, and from the n-gram model.
 CLASSIFIER_FOLDS = 5
 NGRAM_FOLDS = 10
+PHRASES_PER_LANGUAGE = 2000
+# What a manifest vouches for beside a document's text.
+METADATA = ("doc_id", "source", "lang", "n_chars")
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -39,8 +46,7 @@ def held_out(n_folds: int) -> Column:
 
 def load_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
     """The jobs' vocabulary, from the given folder or else from the one in `TOKENIZER_DIR`."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return BytePairTokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+    return BytePairTokenizer.from_file(_vocabulary_path(tokenizer_dir, TOKENIZER_FILE))
 
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -127,5 +133,53 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs).drop("text")
 
 
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each language the phrases whose parts most rarely occur without each other."""
+    best = best_phrases(mine_phrases(read_text_table(spark, data_dir)), PHRASES_PER_LANGUAGE)
+    counts = "n_phrase AS a", "n_head AS l", "n_tail AS r", "n_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def multilingual_token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Like `token_digests`, with a rank file for many languages and the ids packed as bytes."""
+    tokenizer = byte_level.RankTokenizer.from_file(_vocabulary_path(tokenizer_dir, RANKS_FILE))
+    encoded = byte_level.encode_texts(read_text_table(spark, data_dir), tokenizer, offsets=False)
+    return byte_level.pack_tokens(byte_level.decode_tokens(encoded, tokenizer)).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def audit_received_texts(docs: DataFrame) -> DataFrame:
+    """Build the manifest of some documents, and hold each one's `received_text` against it.
+
+    A text is `verified` if it leads, with its row's metadata and proof, to the manifest's root.
+    """
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        leaf_hash(*METADATA, "text").alias("leaf"),
+        leaf_hash(*METADATA, "received_text").alias("received_leaf"),
+    )
+    manifest = build_manifest(leaves)
+    audited = manifest.entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(proof_text("proof"), 256).alias("proof_sha256"),
+        fold_proof("received_leaf", "proof").alias("folded_root"),
+    )
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def _vocabulary_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -87,6 +88,65 @@ def quality_measures(text: str | None) -> tuple:
     return *counts, len(own) < 10 or 100 * len(repeated) > 20 * len(own)
 
 
+def collocations(
+    docs: Iterable[tuple], min_count: int = 30, max_words: int = 4, percent: int = 80
+) -> list[tuple]:
+    """From languages and texts: language, rank, phrase, its four counts and its score."""
+    counts, ranked = defaultdict(Counter), []
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text or ""):
+            for size in range(1, max_words + 1):
+                counts["und" if lang is None else lang].update(ngrams(words(piece), size))
+    for lang, f in counts.items():
+        n_words = sum(n for gram, n in f.items() if len(gram) == 1)
+        candidates = {gram for gram, n in f.items() if len(gram) > 1 and n >= min_count}
+        inside = ((p, g) for g in candidates for size in range(2, len(g)) for p in ngrams(g, size))
+        fragments = {part for part, gram in inside if 100 * f[gram] >= percent * f[part]}
+        rows = []
+        for gram in candidates - fragments:
+            cuts = [(f[gram[:cut]], f[gram[cut:]]) for cut in range(1, len(gram))]
+            scores = [2_000_000 * f[gram] // sum(parts) for parts in cuts]
+            parts = cuts[scores.index(min(scores))]
+            rows.append((" ".join(gram), f[gram], *parts, n_words, min(scores)))
+        rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        ranked += [(lang, rank, *row) for rank, row in enumerate(rows, 1)]
+    return ranked
+
+
+def sha256(*texts: str) -> str:
+    """The hash of some texts, end to end."""
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf(*fields: object) -> str:
+    """The hash of a row."""
+    return sha256(*("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def merkle_tree(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root of some hashes, and for each the siblings to its left and right on every level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    runs = [nodes[start : start + fanout] for start in range(0, len(nodes), fanout)]
+    root, above = merkle_tree([sha256(*run) for run in runs], fanout)
+    slots = ((run, slot, proof) for run, proof in zip(runs, above) for slot in range(len(run)))
+    return root, [[("".join(run[:n]), "".join(run[n + 1 :])), *proof] for run, n, proof in slots]
+
+
+def manifest(rows: Iterable[tuple], fanout: int = 16) -> tuple[str, list[tuple]]:
+    """From ids, sources and leaves: the root, and each row with its subroot and proof."""
+    sources = defaultdict(list)
+    for row in sorted(rows, key=lambda row: [(row[n] is not None, row[n]) for n in (1, 0, 2)]):
+        sources[row[1]].append(row)
+    trees = [merkle_tree([row[2] for row in own], fanout) for own in sources.values()]
+    root, above = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return root, [
+        (*row, subroot, proof + rest)
+        for own, (subroot, proofs), rest in zip(sources.values(), trees, above)
+        for row, proof in zip(own, proofs)
+    ]
+
+
 class KneserNey:
     """Interpolated modified Kneser-Ney in dictionaries."""
 

@@ -16,7 +16,9 @@ SYLLABLES = {
 }
 # Names that the operators give to their results or use along the way.
 CLASHING = """score predicted lang_pred token_ids decoded n_tokens n_words n_hit kept fingerprint
-    component_id row_key doc id key root words record link event n n_keepers _salt _place""".split()
+    component_id row_key doc id key root words record link event n n_keepers _salt _place
+    token_starts decoded_bytes packed_ids entries block rank phrase tree position width hash row
+    subroot proof top left group_id _id _source conversation message order piece""".split()
 
 
 def prose(seed: int, n_words: int, language: str = "aa") -> str:
