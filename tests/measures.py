@@ -13,18 +13,25 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from stargauge.session import default_settings
+from stargauge.sources.scratch import CHECKPOINT_SETTING
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @dataclass
 class Stage:
-    """The totals over one stage's tasks, and the most that one of them got from a shuffle."""
+    """The totals over one stage's tasks, and the most that one got from a shuffle or a step."""
 
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
     most_rows_received: int = 0
+    most_rows_made: int = 0
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that the session holds."""
+    return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/table-*"))
 
 
 @contextmanager
@@ -61,4 +68,7 @@ def measuring(spark: SparkSession, folder: Path, spread: bool = False) -> Iterat
             stage.rows_written += metrics["Output Metrics"]["Records Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             stage.most_rows_received = max(stage.most_rows_received, received)
+            counters = event["Task Info"]["Accumulables"]
+            made = (int(c["Update"]) for c in counters if c.get("Name") == "number of output rows")
+            stage.most_rows_made = max([stage.most_rows_made, *made])
     measured += stages.values()

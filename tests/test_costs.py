@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import random
-from pathlib import Path
-
 import pytest
 
 from stargauge.models.factors import FactorSettings, fit_factors
-from stargauge.queries import latent, latent_sql, preparation, tuning, tuning_sql
+from stargauge.queries import preparation, tuning, tuning_sql
 from stargauge.queries.inputs import Inputs
-from stargauge.sources.scratch import CHECKPOINT_SETTING
-from tests.measures import measuring
+from tests.measures import measuring, scratch_tables
 from tests.split_rules import assert_three_way_rules
-from tests.support import assert_matches_sql, to_pandas, write_data_folder
-
-
-def scratch_tables(spark) -> set[Path]:
-    return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/table-*"))
+from tests.support import assert_matches_sql, to_pandas
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -42,19 +34,6 @@ def test_the_three_way_split_reads_the_log_fewer_than_nine_times(spark, sample_d
     assert sum(stage.rows_read for stage in stages) < 9 * n_rows
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_pairs_of_movies_are_shuffled_once(spark, tmp_path):
-    rng, n_movies = random.Random(0), 300
-    lists = [{*range(8), *rng.sample(range(n_movies), 30)} for _ in range(80)]
-    rows = [(user, m, rng.randint(1, 10) / 2, 0) for user, own in enumerate(lists) for m in own]
-    folder = write_data_folder(tmp_path, {"ratings": rows})
-    with measuring(spark, tmp_path) as stages:
-        result = latent.similar_movies(spark, folder)
-    assert sum(stage.rows_shuffled > 3 * len(rows) for stage in stages) == 1
-    assert not result.isEmpty()
-    assert_matches_sql(result, folder, latent_sql.SIMILAR_MOVIES)
-
-
 def test_an_iterative_fit_leaves_only_the_tables_of_its_model(spark, odd_dir):
     before = scratch_tables(spark)
     model = fit_factors(Inputs(spark, odd_dir).valid(), FactorSettings(rank=1, iterations=4))
