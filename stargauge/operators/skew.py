@@ -39,7 +39,9 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, n_partitions: int | None = None) -> HotKeys:
-        """Look for hot keys in one pass over the key column."""
+        """Look for hot keys in one pass over the key column. A stream has none in advance."""
+        if rows.isStreaming:
+            return cls(key, None, math.inf)
         spark = rows.sparkSession
         n_partitions = n_partitions or shuffle_partitions(spark)
         heaviest = (

@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, which need not exist."""
+    file_system, location = _locate(spark, folder)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in listed]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme of its file system, so that it means the same outside Spark."""
     file_system, location = _locate(spark, path)

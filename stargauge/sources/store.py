@@ -52,12 +52,8 @@ class TableEntry:
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> TableEntry:
-        """An entry of a manifest. Early manifests give one size for all parts together."""
-        parts = saved["parts"]
-        if "n_rows" in saved:
-            first, *others = parts
-            parts = [(first, saved["n_rows"], saved["n_bytes"]), *((path, 0, 0) for path in others)]
-        return cls(saved["schema"], [Part(*part) for part in parts], saved["null_columns"])
+        """An entry of a manifest."""
+        return cls(saved["schema"], [Part(*part) for part in saved["parts"]], saved["null_columns"])
 
     @property
     def n_rows(self) -> int:

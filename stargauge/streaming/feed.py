@@ -14,13 +14,13 @@ from stargauge.models.effects import MOVIE_LAMBDA
 from stargauge.operators.merge import KeyedTable, latest_ratings_table
 from stargauge.operators.prepare import valid_messages, valid_ratings
 from stargauge.sources.tables import RATING_COLUMNS
-from stargauge.streaming.job import StreamingJob
+from stargauge.streaming.job import MergingJob
 
 # A rating is late if it arrives more than this many seconds after it was given.
 LATE_AFTER = WEEK
 
 
-class LatestRatings(StreamingJob):
+class LatestRatings(MergingJob):
     """Each user's current rating of each movie. Merging is repeatable, so no state is needed."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ class LatestRatings(StreamingJob):
         return latest_ratings_table(self.store).read()
 
 
-class RunningTotals(StreamingJob):
+class RunningTotals(MergingJob):
     """A streaming aggregate whose changed rows are merged into a stored table.
 
     A group's count `n` only grows, so the row with the greatest is the current one.

@@ -3,36 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.prepare import movie_catalogue, with_movie_features
 from stargauge.sources import archive
 from stargauge.sources.scratch import materialize
+from stargauge.sources.tables import RATING_COLUMNS
 from stargauge.streaming.job import AppendingJob
 
 
 class RatingIngest(AppendingJob):
     """Turns a stream of archive lines into prepared ratings, and sets bad lines aside.
 
-    Both tables are committed together, so every line is in exactly one of them.
+    Both are partitions of one table, so they are committed together and every line is in just one.
     """
 
+    partition_columns = ("status",)
+
     def __init__(self, spark: SparkSession, folder: str, catalogue: Lookup):
         super().__init__(spark, folder)
         self.catalogue = catalogue
 
-    def new_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "ratings": with_movie_features(archive.accepted_ratings(batch), self.catalogue),
-            "quarantine": archive.rejected_rating_lines(batch),
-        }
+    def transform(self, stream: DataFrame) -> DataFrame:
+        is_accepted = F.col("status") == archive.ACCEPTED
+        typed = (F.when(is_accepted, F.col(name)).alias(name) for name in RATING_COLUMNS)
+        line = F.when(~is_accepted, F.struct(*stream.columns)).alias("line")
+        parsed = archive.parse_rating_lines(stream).select(*typed, line, "status")
+        return with_movie_features(parsed, self.catalogue)
 
     def read(self) -> DataFrame:
-        return self.store.load().table("ratings")
+        return super().read().where(F.col("status") == archive.ACCEPTED).drop("line", "status")
 
     def quarantine(self) -> DataFrame:
         """The lines that did not load, unchanged, with their file and the reason."""
-        return self.store.load().table("quarantine")
+        return super().read().where(F.col("status") != archive.ACCEPTED).select("line.*", "status")
 
 
 def ingest_archive(spark: SparkSession, archive_dir: str, folder: str) -> RatingIngest:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from stargauge.session import default_settings
 from stargauge.sources import files
@@ -20,30 +21,27 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream cannot be sampled for hot keys, so adaptive execution has to split them in each batch.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 class StreamingJob(ABC):
-    """A stream that ends in a store.
+    """A stream that ends in an output folder.
 
-    After a stop Spark hands the last batch over again, so `write_batch` must be safe to repeat.
     State and batch numbers mean something only beside the output that they led to, so a job refuses
-    a store that was written under another checkpoint.
+    an output that was written under another checkpoint.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.checkpoint = f"{folder}/checkpoint"
-        self.store = Store(spark, f"{folder}/output")
+        self.spark, self.checkpoint, self.output = spark, f"{folder}/checkpoint", f"{folder}/output"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, with state where it needs any."""
         return stream
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of the transformed stream."""
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The sink for the transformed stream."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -51,54 +49,94 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. `trigger` is passed to `DataStreamWriter.trigger`."""
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self._claim_store()
-            self.write_batch(batch, batch_id)
-
-        self._claim_store()
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(write)
-        )
-        with default_settings(self.spark, STATE_SETTINGS):
+        self.claim_output()
+        writer = self.writer(self.transform(stream)).option("checkpointLocation", self.checkpoint)
+        with default_settings(self.spark, STATE_SETTINGS | SKEW_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result, which may be empty."""
         self.start(stream, availableNow=True).awaitTermination()
-        if self.store.latest() is None:
-            self.write_batch(self.spark.createDataFrame([], self.transform(stream).schema), -1)
         return self.read()
 
-    def _claim_store(self) -> None:
-        """Keep the id that Spark gave the checkpoint in the store, or compare it with that kept."""
-        paths = f"{self.checkpoint}/metadata", f"{self.store.folder}/stream.json"
+    def claim_output(self) -> None:
+        """Keep the checkpoint's id with the output, or compare it with the one that is kept."""
+        paths = f"{self.checkpoint}/metadata", f"{self.output}/stream.json"
         own, claimed = (
             files.read_text(self.spark, path) if files.exists(self.spark, path) else None
             for path in paths
         )
         if own and not claimed:
             files.create_text(self.spark, paths[1], own)
-        elif own != claimed or (not own and self.store.latest()):
-            raise RuntimeError(f"{self.store.folder} was written under another checkpoint")
+        elif own != claimed or (not own and Store(self.spark, self.output).latest()):
+            raise RuntimeError(f"{self.output} was written under another checkpoint")
 
 
-class AppendingJob(StreamingJob):
-    """A job whose batches add rows to tables. The batch number is committed with the rows."""
+class MergingJob(StreamingJob):
+    """A job whose batches change the tables of a store.
 
-    @abstractmethod
-    def new_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        """What one batch adds to each table."""
+    After a stop Spark hands the last batch over again, so `write_batch` must be safe to repeat.
+    """
 
+    output_mode = "append"
+
+    @property
+    def store(self) -> Store:
+        """Where the job's tables are."""
+        return Store(self.spark, self.output)
+
+    @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.store.latest()
-        if current and current.facts["batch_id"] == batch_id:
-            return
-        if current and current.facts["batch_id"] > batch_id:
-            raise RuntimeError(f"{self.checkpoint} is older than the output that it belongs to")
-        with self.store.publish(batch_id=batch_id) as draft:
-            for name, rows in self.new_rows(batch).items():
-                draft.append(name, rows, current)
+        """Store one batch of the transformed stream."""
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.claim_output()
+            self.write_batch(batch, batch_id)
+
+        return rows.writeStream.outputMode(self.output_mode).foreachBatch(write)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        self.start(stream, availableNow=True).awaitTermination()
+        if self.store.latest() is None:
+            self.write_batch(self.spark.createDataFrame([], self.transform(stream).schema), -1)
+        return self.read()
+
+
+class AppendingJob(StreamingJob):
+    """A job whose rows go to Spark's Parquet sink, which adds each batch exactly once."""
+
+    partition_columns: tuple[str, ...] = ()
+
+    @property
+    def table_path(self) -> str:
+        """The Parquet table, which any Spark application can read."""
+        return f"{self.output}/rows"
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        # Parquet has no schema to offer until the first row is written.
+        if not files.exists(self.spark, f"{self.output}/schema.json"):
+            files.create_text(self.spark, f"{self.output}/schema.json", rows.schema.json())
+        writer = rows.writeStream.format("parquet").option("path", self.table_path)
+        return writer.partitionBy(*self.partition_columns)
+
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        query = super().start(stream, **trigger)
+        super().claim_output()
+        return query
+
+    def read(self) -> DataFrame:
+        schema = json.loads(files.read_text(self.spark, f"{self.output}/schema.json"))
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(self.table_path)
+
+    def claim_output(self) -> None:
+        """The sink silently skips batch numbers that it has seen, so these must agree as well."""
+        super().claim_output()
+        logs = f"{self.checkpoint}/commits", f"{self.table_path}/_spark_metadata"
+        committed, written, planned = map(self._last_batch, (*logs, f"{self.checkpoint}/offsets"))
+        if not committed <= written <= planned:
+            raise RuntimeError(f"{self.checkpoint} is older or newer than its output")
+
+    def _last_batch(self, log: str) -> int:
+        stems = (name.partition(".")[0] for name in files.names_in(self.spark, log))
+        return max((int(stem) for stem in stems if stem.isdigit()), default=-1)

@@ -17,7 +17,7 @@ from stargauge.sources.scratch import (
     row_bytes,
     shared_folder,
 )
-from stargauge.sources.store import MAX_PARTS, MissingResult, Store, TableEntry
+from stargauge.sources.store import MAX_PARTS, MissingResult, Store
 from tests.odd_data import ODD_MOVIE_LINES, ODD_RATING_LINES
 from tests.support import assert_same_rows
 
@@ -90,12 +90,6 @@ def test_a_hundred_appends_leave_few_parts_and_every_row(spark, tmp_path):
     assert store.load().tables["rows"].n_rows == 100 and sum(part.n_rows for part in written) < 400
 
 
-def test_a_manifest_with_one_size_for_all_parts_is_still_read():
-    saved = {"schema": {}, "parts": ["a", "b"], "n_rows": 3, "n_bytes": 48, "null_columns": []}
-    entry = TableEntry.from_json(saved)
-    assert ([part.path for part in entry.parts], entry.n_rows, entry.n_bytes) == (["a", "b"], 3, 48)
-
-
 def test_an_unfinished_version_is_never_seen(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(InterruptedError), store.publish() as draft:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 from collections.abc import Callable
+from pathlib import Path
+from shutil import copytree
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,11 +15,10 @@ from stargauge.operators.prepare import movie_catalogue
 from stargauge.queries import streams, streams_sql
 from stargauge.queries.inputs import Inputs
 from stargauge.sources import archive
-from stargauge.sources.store import Store
 from stargauge.sources.tables import stream_table
 from stargauge.streaming.feed import LatestRatings, MovieEffects, WeeklyTrend
 from stargauge.streaming.ingest import RatingIngest
-from stargauge.streaming.job import STATE_SETTINGS, StreamingJob
+from stargauge.streaming.job import STATE_SETTINGS, AppendingJob, StreamingJob
 from stargauge.streaming.scoring import ErrorMonitor, PredictionService
 from tests.measures import measuring
 from tests.odd_data import END, odd_tables
@@ -43,10 +44,18 @@ def run_with_a_stop(new_job: Callable[[], StreamingJob], stream, deliver: Callab
     new_job().catch_up(stream())
     deliver(1)
     doomed = new_job()
-    write_batch = doomed.write_batch
-    doomed.write_batch = lambda *batch: stop(write_batch(*batch))
-    with pytest.raises(StreamingQueryException):
+    if isinstance(doomed, AppendingJob):
+        commits = Path(doomed.checkpoint, "commits")
+        recorded = set(commits.iterdir())
         doomed.catch_up(stream())
+        assert (unrecorded := set(commits.iterdir()) - recorded)
+        for commit in unrecorded:
+            commit.unlink()
+    else:
+        write_batch = doomed.write_batch
+        doomed.write_batch = lambda *batch: stop(write_batch(*batch))
+        with pytest.raises(StreamingQueryException):
+            doomed.catch_up(stream())
     deliver(2)
     return new_job().catch_up(stream())
 
@@ -98,14 +107,19 @@ def test_ingest_accounts_for_every_line_across_a_restart(spark, odd_dir, tmp_pat
     assert result.count() + new_job().quarantine().count() == sum(map(len, parts))
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_output_that_is_ahead_of_its_checkpoint_is_an_error(
     spark, odd_dir, tmp_path, model_and_catalogue
 ):
-    job = PredictionService(spark, str(tmp_path), *model_and_catalogue)
-    requests = Inputs(spark, odd_dir).table("score_requests")
-    job.write_batch(requests, 3)
+    job, table = PredictionService(spark, f"{tmp_path}/job", *model_and_catalogue), "score_requests"
+    for number, rows in enumerate(deliveries(table)):
+        write_rows(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, rows)
+        result = job.catch_up(stream_table(spark, str(tmp_path), table))
+        copytree(job.checkpoint, f"{job.checkpoint}-{number}")
+    assert_matches_sql(result, odd_dir, streams_sql.STREAM_PREDICTIONS)
+    job.checkpoint += "-0"
     with pytest.raises(RuntimeError, match="older"):
-        job.write_batch(requests, 0)
+        job.catch_up(stream_table(spark, str(tmp_path), table))
 
 
 @pytest.mark.parametrize("job", [MovieEffects, WeeklyTrend, ErrorMonitor, PredictionService])
@@ -129,6 +143,6 @@ def test_ingest_reads_only_a_new_file_and_appends_it_to_the_same_table(spark, tm
         with measuring(spark, tmp_path) as stages:
             result = streams.stream_ingest_ratings(spark, data_dir, output_dir)
     assert max(stage.rows_read for stage in stages) == 1
-    stored = Store(spark, f"{output_dir}/ingest/output").load()
-    assert stored.facts["batch_id"] == 1 and result.count() == 101
-    assert [part.n_rows for part in stored.tables["ratings"].parts] == [100, 1]
+    parts = Path(output_dir).glob("ingest/output/rows/status=ok/*.parquet")
+    assert sorted(spark.read.parquet(str(part)).count() for part in parts) == [1, 100]
+    assert result.count() == 101
