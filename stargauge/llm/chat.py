@@ -4,78 +4,80 @@ A log has one row per event: `conv_id`, `turn`, `role` and `text`. An event of t
 has its arguments as JSON in `text`, a `call_id`, the name of the `tool`, and in `depends_on` the
 ids of the calls whose results it needs. One of the role 'tool' is the result for its `call_id`.
 
-Results may be logged at any later or earlier turn. A hash join on the id takes each to the turn of
-its call. The events of a whole conversation are then checked and put in an order that respects
-calls and dependencies. Only after that is a long conversation cut into records.
+Events are numbered by a range sort, after which the values of their turns play no part. Results may
+be logged at any later or earlier turn, and a hash join on the id puts each directly behind its
+call. A call that needs a later one moves behind it (see `topological`). Python sees one event at a
+time, to check and serialise it, and Spark joins the messages into records.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from contextlib import suppress
+from collections.abc import Mapping
 from functools import partial
-from graphlib import CycleError, TopologicalSorter
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from stargauge.llm.frames import annotate, text_of
+from stargauge.llm.arrays import struct_of
+from stargauge.llm.frames import PROMPT_CLEANUP, annotate, text_of
 from stargauge.llm.tool_json import Schema, canonical, check_schema, parse_strictly, violations
+from stargauge.llm.topological import topological_ranks
 from stargauge.operators.lookup import Lookup, attach
-from stargauge.sources.scratch import materialize
+from stargauge.operators.ordering import number_in_groups, number_rows
+from stargauge.session import default_settings
+from stargauge.sources.scratch import materialize, workspace
 
 CALL, RESULT = "tool_call", "tool"
 SPEAKERS = ("system", "user", "assistant")
 TOOL_COLUMNS = {"call_id": "string", "tool": "string", "depends_on": "array<string>"}
-RECORD = "chat string, n_messages long, n_calls long, issues array<string>, valid boolean"
-# What the order of a conversation depends on, and what it settles for each event.
-OUTLINE = ("turn", "role", "call_id", "tool", "depends_on")
-SETTLED = "struct<rank: long, name: string, issues: array<string>>"
-PLAN = f"conversation string, place long, first_turn long, piece long, settled {SETTLED}"
+# What the joins tell a call or a result about the others of its conversation.
+FACTS = ("name", "n_calls", "n_results", "unknown", "is_held_up")
 
-RECORD_TURNS = 1024
-RECORD_EVENTS = 8192
+MAX_RECORD_BYTES = 2**28
+# What an event adds to a record beside its text, roughly.
+EVENT_BYTES = 128
 
 Event = dict[str, Any]
+Rendered = tuple[dict[str, Any], list[str]]
 
 
 def format_chats(
     events: DataFrame,
     tools: Mapping[str, Schema],
-    record_turns: int = RECORD_TURNS,
-    record_events: int = RECORD_EVENTS,
+    piece_events: int | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """One record per conversation, with its calls checked against the JSON schemas in `tools`.
 
-    A record has `conv_id`, `first_turn`, `piece`, the JSON in `chat`, `n_messages`, `n_calls`, its
-    sorted `issues`, and `valid` if there are none. No faulty event is dropped: null fields, results
-    without a call, calls without a result, repeated ids, cycles and bad arguments become issues.
-
-    A conversation whose order passes a multiple of `record_turns` goes on in a record with that
-    `first_turn`, and after `record_events` events in the next `piece`. Read in that order, its
-    records have the messages and issues of the uncut conversation, except that a result moves up
-    rather than be parted from its call. To order it, one task holds its ids, but not its texts.
+    A record has `conv_id`, the JSON in `chat`, `n_messages`, `n_calls`, its sorted `issues`, and
+    `valid` if there are none. No faulty event is dropped: null fields, results without a call,
+    calls without a result, repeated ids, cycles and bad arguments become issues. Calls that a cycle
+    holds up stay where they were logged.
 
     Identical events count once, and ties within a turn are ordered by content. Events without a
-    turn or a `conv_id` form records under null. The tool columns may be absent; others are ignored.
+    turn open their conversation, and those without a `conv_id` form one under null. The tool
+    columns may be absent, and others are ignored. An empty log has no records.
+
+    Texts of any length stay whole, but a record is one row, so one that outgrows `max_record_bytes`
+    is a ValueError. Pass `piece_events` to have conversations cut after every so many events, or
+    one later to keep a result with its call. Such records are numbered by `piece`, and not `whole`.
     """
     for schema in tools.values():
         check_schema(schema)
-    placed = _in_records(_link(_normalize(events)), record_turns, record_events)
-    records = placed.groupBy("conv_id", "first_turn", "piece").agg(
-        F.sort_array(F.collect_set(F.struct("settled", "event.*"))).alias("events")
-    )
-    render = partial(_render_batch, dict(tools), to_arrow_type(StructType.fromDDL(RECORD)))
-    return annotate(records, F.col("events"), render, RECORD).drop("events")
+    if piece_events is not None and piece_events < 1:
+        raise ValueError("a piece needs room for an event")
+    with default_settings(events.sparkSession, PROMPT_CLEANUP), workspace() as keep:
+        placed = _in_pieces(_in_order(_numbered(events)), piece_events)
+        _check_sizes(placed, max_record_bytes)
+        return keep(materialize(_records(placed, dict(tools))))
 
 
-def _normalize(events: DataFrame) -> DataFrame:
+def _numbered(events: DataFrame) -> DataFrame:
+    """The distinct events, each with its `place` in the log. Within a turn, speech comes first."""
+
     def optional(name: str, kind: str) -> Column:
         is_usable = dict(events.dtypes).get(name, "void").startswith("array") == ("array" in kind)
         source = F.col(name) if name in events.columns and is_usable else F.lit(None)
@@ -83,208 +85,150 @@ def _normalize(events: DataFrame) -> DataFrame:
 
     texts = (text_of(name).alias(name) for name in ("role", "text"))
     tool_fields = (optional(name, kind) for name, kind in TOOL_COLUMNS.items())
-    return events.select("conv_id", F.col("turn").cast("bigint"), *texts, *tool_fields)
+    normal = events.select("conv_id", F.col("turn").cast("bigint"), *texts, *tool_fields)
+    stage = F.when(F.col("role") == CALL, 1).when(F.col("role") == RESULT, 2).otherwise(0)
+    content = map(F.col, ("call_id", "role", "text", "tool", "depends_on"))
+    order = [F.col("conv_id"), F.col("turn"), stage, *content]
+    return number_rows(normal.distinct(), order, "place")
+
+
+def _in_order(events: DataFrame) -> DataFrame:
+    """Add the `FACTS`, and a key that sorts the events into their final `order`."""
+    uses_tool = F.coalesce(F.col("role").isin(CALL, RESULT), F.lit(False))
+    facts = Lookup.materialize(_link(events.where(uses_tool).drop("text")), "place")
+    informed = attach(events.where(uses_tool), facts)
+    every = informed.unionByName(events.where(~uses_tool), allowMissingColumns=True)
+    order = F.struct(
+        F.coalesce("anchor", "node", "place").alias("anchor"),
+        F.zeroifnull("depth").alias("depth"),
+        "node",
+        F.coalesce(F.col("node") != F.col("place"), F.lit(False)).alias("is_answer"),
+        "place",
+    )
+    event = F.struct("turn", "role", "text", "call_id", "tool", *FACTS)
+    return every.select("conv_id", order.alias("order"), event.alias("event"))
 
 
 def _link(events: DataFrame) -> DataFrame:
-    """Give each result the turn of the first call with its id."""
-    is_linked = F.coalesce(F.col("role").isin(CALL, RESULT) & F.isnotnull("call_id"), F.lit(False))
-    linked = events.where(is_linked).withColumn("link", _key("conv_id", "call_id"))
-    call_turn = F.min(F.when(F.col("role") == CALL, F.col("turn"))).alias("call_turn")
-    n_calls = F.count_if(F.col("role") == CALL).alias("n_calls")
-    uses = linked.groupBy("link").agg(call_turn, n_calls)
-    is_answer = (F.col("role") == RESULT) & (F.col("n_calls") > 0)
-    turn = F.when(is_answer, F.col("call_turn")).otherwise(F.col("turn"))
-    moved = attach(linked, Lookup.materialize(uses, "link")).withColumn("turn", turn)
-    return moved.select(*events.columns).unionByName(events.where(~is_linked))
-
-
-def _in_records(events: DataFrame, record_turns: int, record_events: int) -> DataFrame:
-    """Each event as a struct that sorts in logged order, with the key of its record.
-
-    `settled` is null where a record is sure to hold a whole conversation, and can settle it alone.
+    """Per `place` of a call or result: its `FACTS`, and its call as a ranked `node`.
+
+    Of several calls with one id, the first takes the results and is the one that others wait for.
     """
-    turn, role = F.col("turn"), F.col("role")
-    stage = F.when(role == CALL, 1).when(role == RESULT, 2).otherwise(0).alias("stage")
-    keyed = events.select(
-        "conv_id",
-        _key("conv_id").alias("conversation"),
-        F.try_subtract(turn, F.pmod(turn, F.lit(record_turns))).alias("first_turn"),
-        F.struct(turn, stage, "call_id", role, "text", "tool", "depends_on").alias("event"),
-    )
-    span = F.struct("first_turn")
-    may_be_cut = (F.min(span) != F.max(span)) | (F.count("*") > record_events)
-    sizes = keyed.groupBy("conversation").agg(may_be_cut.alias("may_be_cut"))
-    long = Lookup.materialize(sizes.where("may_be_cut"), "conversation")
-
-    marked = attach(keyed, long)
-    whole = marked.where("may_be_cut IS NULL").selectExpr(
-        "conv_id", "first_turn", "0L AS piece", f"CAST(NULL AS {SETTLED}) AS settled", "event"
+
+    def link(call_id: str) -> Column:
+        pair = F.struct("conv_id", F.col(call_id).alias("id"))
+        return F.when(F.isnotnull(call_id), F.to_json(pair)).alias("link")
+
+    is_call, linked = F.col("role") == CALL, events.select("*", link("call_id"))
+    uses = linked.where("link IS NOT NULL").groupBy("link")
+    first_call = F.min(F.when(is_call, F.struct("place", "tool"))).alias("first_call")
+    counts = F.count_if(is_call).alias("n_calls"), F.count_if(~is_call).alias("n_results")
+    ids = Lookup.materialize(uses.agg(first_call, *counts), "link")
+
+    wanted = events.where(is_call).select("conv_id", "place", F.explode("depends_on").alias("id"))
+    found = attach(wanted.select("*", link("id")), ids.narrow("first_call.place AS parent"))
+    needs = materialize(found.selectExpr("conv_id AS graph", "place AS node", "parent", "id"))
+    ranks = topological_ranks(needs.where("parent IS NOT NULL"))
+    unknown = F.collect_list(F.struct("id"))["id"].alias("unknown")
+    unmet = needs.where("parent IS NULL").groupBy("node").agg(unknown)
+    waits = ranks.withColumn("is_held_up", F.isnull("anchor")).join(unmet, "node", "full")
+
+    node = F.coalesce(F.when(~is_call, F.col("first_call.place")), "place")
+    nodes = attach(linked, ids).withColumns({"node": node, "name": F.col("first_call.tool")})
+    ranked = attach(nodes, Lookup.materialize(waits, "node"))
+    return ranked.select("place", "node", "anchor", "depth", *FACTS)
+
+
+def _in_pieces(events: DataFrame, piece_events: int | None) -> DataFrame:
+    """Add each event's `piece` and, if conversations are cut, the `n_events` of its own."""
+    if piece_events is None:
+        return events.selectExpr("*", "0L AS piece", "CAST(NULL AS long) AS n_events")
+    numbered = number_in_groups(events, "conv_id", [F.col("order")])
+    is_only_answer = "order.is_answer AND event.n_results <=> 1"
+    piece = f"(position - int({is_only_answer})) div {piece_events} AS piece"
+    return numbered.selectExpr(*events.columns, piece, "group_size AS n_events")
+
+
+def _check_sizes(events: DataFrame, max_record_bytes: int) -> None:
+    n_bytes = F.sum(F.zeroifnull(F.octet_length("event.text")) + EVENT_BYTES).alias("n_bytes")
+    sizes = events.groupBy("conv_id", "piece").agg(n_bytes)
+    if large := sizes.where(F.col("n_bytes") > max_record_bytes).first():
+        raise ValueError(
+            f"a record of conversation {large.conv_id} would take about {large.n_bytes} bytes; "
+            "cut it with piece_events, or raise max_record_bytes"
+        )
+
+
+def _records(events: DataFrame, tools: dict[str, Schema]) -> DataFrame:
+    render, is_call = partial(_render_batch, tools), F.col("event.role") == CALL
+    rendered = annotate(events, F.col("event"), render, "message string, issues array<string>")
+    known_tool = F.when(is_call & F.col("event.tool").isin(list(tools)), F.col("event.tool"))
+    records = rendered.groupBy("conv_id", "piece").agg(
+        F.sort_array(F.collect_list(F.struct("order.*", "message")))["message"].alias("messages"),
+        F.sort_array(F.collect_set(known_tool)).alias("called"),
+        F.count("*").alias("n_messages"),
+        F.count_if(is_call).alias("n_calls"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("issues")))).alias("issues"),
+        F.coalesce(F.max("n_events") == F.count("*"), F.lit(True)).alias("whole"),
     )
-    if not long.n_bytes:
-        return whole
-    return whole.unionByName(_in_pieces(marked.where("may_be_cut"), record_events))
-
-
-def _in_pieces(events: DataFrame, record_events: int) -> DataFrame:
-    """Settle and cut each conversation by the outline of its distinct events."""
-    place = F.row_number().over(Window.partitionBy("conversation").orderBy("event")) - 1
-    distinct = events.select("conv_id", "conversation", "first_turn", "event").distinct()
-    numbered = materialize(distinct.withColumn("place", place))
-    outline = numbered.select(
-        "conversation", "place", "first_turn", *(f"event.{name}" for name in OUTLINE)
+    entries = ((name, canonical({"name": name, "parameters": tools[name]})) for name in tools)
+    definitions = F.create_map(*map(F.lit, chain(*entries))).cast("map<string, string>")
+    used = F.array_join(F.transform("called", lambda name: definitions[name]), ",")
+    parts = F.lit('{"messages":['), F.array_join("messages", ","), F.lit('],"tools":['), used
+    chat, valid = F.concat(*parts, F.lit("]}")).alias("chat"), F.expr("size(issues) = 0 AS valid")
+    about = "n_messages", "n_calls", "issues"
+    return records.select("conv_id", "piece", "whole", chat, *about, valid)
+
+
+def _render_batch(tools: dict[str, Schema], events: pa.Array) -> pa.StructArray:
+    renderers = {CALL: partial(_call, tools), RESULT: _result}
+    rendered = [renderers.get(event["role"], _speech)(event) for event in events.to_pylist()]
+    return struct_of(
+        message=pa.array([canonical(message) for message, _ in rendered], pa.string()),
+        issues=pa.array([issues or None for _, issues in rendered], pa.list_(pa.string())),
     )
-    schema = pa.schema(to_arrow_type(StructType.fromDDL(PLAN)))
-
-    def plan(conversation: pa.Table) -> pa.Table:
-        logged = conversation.sort_by("place").to_pylist()
-        return pa.Table.from_pylist(list(_cut(_Conversation(logged), record_events)), schema)
-
-    plans = outline.groupBy("conversation").applyInArrow(plan, PLAN)
-    planned = numbered.drop("first_turn").join(plans, ["conversation", "place"])
-    return planned.drop("conversation", "place")
-
-
-def _cut(conversation: _Conversation, record_events: int) -> Iterator[Event]:
-    """Each event with its record: consecutive pieces of the order, with room for calls' results."""
-    first_turn, piece, size, reserved = None, 0, 0, {}
-    for place, settled in conversation.settle():
-        event = conversation.events[place]
-        if place not in reserved:
-            own = event["first_turn"]
-            if own is not None and (first_turn is None or own > first_turn):
-                first_turn, piece, size = own, 0, 0
-            together = [place, *conversation.answer_to(place)]
-            if size and size + len(together) > record_events:
-                piece, size = piece + 1, 0
-            size += len(together)
-            reserved |= dict.fromkeys(together, {"first_turn": first_turn, "piece": piece})
-        yield event | reserved.pop(place) | {"settled": settled}
-
-
-def _key(*columns: str) -> Column:
-    return F.to_json(F.struct(*columns))
-
-
-def _render_batch(tools: dict[str, Schema], kind: pa.StructType, records: pa.Array) -> pa.Array:
-    return pa.array([_Record(events, tools).render() for events in records.to_pylist()], kind)
-
-
-class _Conversation:
-    """All events of a conversation in logged order, and the places of calls and results by id."""
-
-    def __init__(self, events: list[Event]):
-        self.events = events
-        self.calls: dict[str, list[int]] = defaultdict(list)
-        self.results: dict[str, list[int]] = defaultdict(list)
-        for place, event in enumerate(events):
-            if event["role"] in (CALL, RESULT) and event["call_id"] is not None:
-                places = self.calls if event["role"] == CALL else self.results
-                places[event["call_id"]].append(place)
-
-    def settle(self) -> Iterator[tuple[int, dict[str, Any]]]:
-        """The places in order, each with its `SETTLED` facts. What a cycle holds up comes last."""
-        order = self._order()
-        stuck = sorted(set(range(len(self.events))).difference(order))
-        for rank, place in enumerate(order + stuck):
-            event = self.events[place]
-            issues = list(self._issues(event))
-            if rank >= len(order):
-                issues.append("dependency_cycle")
-            calls = self.calls[event["call_id"]]
-            name = self.events[calls[0]]["tool"] if calls else None
-            yield place, {"rank": rank, "name": name, "issues": issues}
-
-    def answer_to(self, place: int) -> list[int]:
-        """For the first call with an id, the place of the first result with it, if any."""
-        call_id = self.events[place]["call_id"]
-        return self.results[call_id][:1] if self.calls[call_id][:1] == [place] else []
-
-    def _order(self) -> list[int]:
-        """Always the earliest event that waits for no other."""
-        graph = {place: self._waits_for(event) for place, event in enumerate(self.events)}
-        sorter, ready, order = TopologicalSorter(graph), [], []
-        with suppress(CycleError):
-            sorter.prepare()
-        while sorter.is_active():
-            for place in sorter.get_ready():
-                heapq.heappush(ready, place)
-            order.append(heapq.heappop(ready))
-            sorter.done(order[-1])
-        return order
-
-    def _waits_for(self, event: Event) -> list[int]:
-        if event["role"] == RESULT:
-            return self.calls[event["call_id"]][:1]
-        needed = (event["role"] == CALL and event["depends_on"]) or []
-        return [place for each in needed for place in self.calls[each][:1] + self.results[each][:1]]
-
-    def _issues(self, event: Event) -> Iterator[str]:
-        call_id = event["call_id"]
-        calls, results = self.calls[call_id], self.results[call_id]
-        if event["turn"] is None:
-            yield "missing_turn"
-        if event["role"] == CALL:
-            if len(calls) > 1:
-                yield f"repeated_call {call_id}"
-            if not results:
-                yield f"missing_result {call_id}"
-            for needed in event["depends_on"] or []:
-                if not self.calls[needed]:
-                    yield f"unknown_dependency {call_id}: {needed}"
-        elif event["role"] == RESULT:
-            if not calls:
-                yield f"orphan_result {call_id}"
-            if len(results) > 1:
-                yield f"repeated_result {call_id}"
-
-
-class _Record:
-    """The events of one record: a whole conversation in logged order, or a settled piece of one."""
-
-    def __init__(self, events: list[Event], tools: Mapping[str, Schema]):
-        self.events, self.tools, self.issues = events, tools, set()
-        if events[0]["settled"] is None:
-            order = _Conversation(events).settle()
-            self.events = [events[place] | {"settled": settled} for place, settled in order]
-
-    def render(self) -> dict[str, Any]:
-        renderers = {CALL: self._call, RESULT: self._result}
-        messages = [renderers.get(event["role"], self._speech)(event) for event in self.events]
-        self.issues.update(issue for event in self.events for issue in event["settled"]["issues"])
-        called = [event["tool"] for event in self.events if event["role"] == CALL]
-        known = sorted(self.tools.keys() & called)
-        tools = [{"name": name, "parameters": self.tools[name]} for name in known]
-        return {
-            "chat": canonical({"messages": messages, "tools": tools}),
-            "n_messages": len(messages),
-            "n_calls": len(called),
-            "issues": sorted(self.issues),
-            "valid": not self.issues,
-        }
-
-    def _speech(self, event: Event) -> dict[str, Any]:
-        self._check(event["role"] in SPEAKERS, f"unknown_role {event['role']}")
-        self._check(event["text"] is not None, "missing_text")
-        return {"role": event["role"], "content": event["text"] or ""}
-
-    def _call(self, event: Event) -> dict[str, Any]:
-        call_id, name, arguments = event["call_id"], event["tool"], event["text"] or "{}"
-        self._check(name in self.tools, f"unknown_tool {call_id}: {name}")
-        try:
-            arguments = parse_strictly(arguments)
-        except ValueError:
-            self.issues.add(f"malformed_arguments {call_id}")
-        else:
-            broken = violations(arguments, self.tools.get(name, True))
-            self.issues.update(f"invalid_arguments {call_id}: {rule}" for rule in broken)
-        call = {"id": call_id, "name": name, "arguments": arguments}
-        return {"role": "assistant", "tool_calls": [call]}
-
-    def _result(self, event: Event) -> dict[str, Any]:
-        call_id, name, content = event["call_id"], event["settled"]["name"], event["text"] or ""
-        return {"role": RESULT, "tool_call_id": call_id, "name": name, "content": content}
-
-    def _check(self, holds: object, issue: str) -> None:
-        if not holds:
-            self.issues.add(issue)
+
+
+def _speech(event: Event) -> Rendered:
+    faults = {
+        "missing_turn": event["turn"] is None,
+        "missing_text": event["text"] is None,
+        f"unknown_role {event['role']}": event["role"] not in SPEAKERS,
+    }
+    return {"role": event["role"], "content": event["text"] or ""}, _found(faults)
+
+
+def _call(tools: dict[str, Schema], event: Event) -> Rendered:
+    call_id, name, arguments = event["call_id"], event["tool"], event["text"] or "{}"
+    issues = [f"unknown_dependency {call_id}: {needed}" for needed in event["unknown"] or ()]
+    try:
+        arguments = parse_strictly(arguments)
+    except ValueError:
+        issues.append(f"malformed_arguments {call_id}")
+    else:
+        broken = violations(arguments, tools.get(name, True))
+        issues += (f"invalid_arguments {call_id}: {rule}" for rule in broken)
+    faults = {
+        "missing_turn": event["turn"] is None,
+        "dependency_cycle": event["is_held_up"],
+        f"unknown_tool {call_id}: {name}": name not in tools,
+        f"repeated_call {call_id}": (event["n_calls"] or 0) > 1,
+        f"missing_result {call_id}": not event["n_results"],
+    }
+    call = {"id": call_id, "name": name, "arguments": arguments}
+    return {"role": "assistant", "tool_calls": [call]}, issues + _found(faults)
+
+
+def _result(event: Event) -> Rendered:
+    call_id, content = event["call_id"], event["text"] or ""
+    faults = {
+        "missing_turn": event["turn"] is None and not event["n_calls"],
+        f"orphan_result {call_id}": not event["n_calls"],
+        f"repeated_result {call_id}": (event["n_results"] or 0) > 1,
+    }
+    message = {"role": RESULT, "tool_call_id": call_id, "name": event["name"], "content": content}
+    return message, _found(faults)
+
+
+def _found(faults: Mapping[str, object]) -> list[str]:
+    return [issue for issue, holds in faults.items() if holds]

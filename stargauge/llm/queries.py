@@ -1,4 +1,4 @@
-"""The text operators as ready-made jobs. Each takes `(spark, data_dir)` and returns a DataFrame.
+"""The text operators as ready-made jobs. Most take `(spark, data_dir)`; all return a DataFrame.
 
 A data folder holds `documents`, `labels`, `benchmark` and `pages` as `<name>.parquet`. Jobs that
 learn a model hold some documents out and mark them, so that the result also measures the model.
@@ -7,12 +7,14 @@ learn a model hold some documents out and mark them, so that the result also mea
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm import byte_level
 from stargauge.llm.bpe import BytePairTokenizer, encode_and_decode
+from stargauge.llm.chat import format_chats
 from stargauge.llm.collocations import best_phrases, mine_phrases
 from stargauge.llm.decontamination import find_contamination
 from stargauge.llm.kneser_ney import fit_kneser_ney, score_texts
@@ -21,11 +23,15 @@ from stargauge.llm.main_text import extract_main_text
 from stargauge.llm.merkle import build_manifest, fold_proof, leaf_hash, proof_text
 from stargauge.llm.quality import apply_quality_rules
 from stargauge.llm.simhash import group_near_duplicates
+from stargauge.llm.token_counts import document_lengths
+from stargauge.llm.tool_json import Schema
 from stargauge.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from stargauge.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+END_OF_TEXT = b"<|endoftext|>"
+TOKEN_TYPE = "<u2"
 # One in so many documents is held out from the classifiers, and from the n-gram model.
 CLASSIFIER_FOLDS = 5
 NGRAM_FOLDS = 10
@@ -121,6 +127,20 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_file_lengths(
+    spark: SparkSession, token_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Find every document in a folder of flat token files, by the vocabulary's end-of-text id."""
+    separator = load_tokenizer(tokenizer_dir).specials[END_OF_TEXT]
+    lengths = document_lengths(spark, token_dir, separator, TOKEN_TYPE)
+    return lengths.withColumn("file", F.substring_index("file", "/", -1))
+
+
+def chat_records(events: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Turn a log of chat events into one training record per conversation, and list its faults."""
+    return format_chats(events, tools).drop("piece", "whole")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the id of its group of near duplicates."""
     groups = group_near_duplicates(read_text_table(spark, data_dir))

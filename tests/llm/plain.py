@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from xxhash import xxh64_intdigest
 
@@ -88,6 +89,139 @@ def quality_measures(text: str | None) -> tuple:
     return *counts, len(own) < 10 or 100 * len(repeated) > 20 * len(own)
 
 
+def line_fails(line: str, stock_phrases: Iterable[str]) -> bool:
+    """Whether a line with a word is unfinished, noisy, a menu or a stock phrase."""
+    is_finished = line.rstrip(")]\"'”’»」 \t\n\x0b\x0c\r").endswith(tuple(".!?:;…؟।。！？"))
+    n_marks, n_separators = sum(map(line.count, "!?#*$%&")), len(re.findall(" [|>»›•·] ", line))
+    return (
+        not is_finished
+        or (n_marks >= 4 and n_marks > 0.1 * len(line))
+        or (n_separators >= 2 and 40 * n_separators >= len(line))
+        or (len(line) <= 200 and any(phrase in line.lower() for phrase in stock_phrases))
+    )
+
+
+def quality_verdict(text: str | None, stock_phrases: Iterable[str]) -> tuple[bool, str]:
+    """Whether a text is kept, and what is left of it."""
+    lines = (text or "").split("\n")
+    passing = (line for line in lines if not (words(line) and line_fails(line, stock_phrases)))
+    clean = "\n".join(passing)
+    return not quality_measures(text)[-1] and 2 * len(clean) >= len(text), clean
+
+
+def rank(node: int, parents: Mapping[int, list[int]], path: tuple = ()) -> tuple[int, int] | None:
+    """A node's highest ancestor and the longest path from there; None behind a cycle."""
+    if node in path:
+        return None
+    above = [rank(parent, parents, (*path, node)) for parent in parents.get(node, ())]
+    if None in above:
+        return None
+    return max([(node, 0), *((anchor, depth + 1) for anchor, depth in above)])
+
+
+def chat(events: Iterable[tuple]) -> tuple[list[dict], list[str]]:
+    """The messages and issues of events `(turn, role, text, call_id, tool, depends_on)`.
+
+    Roles, texts, tools and arguments must be sound.
+    """
+
+    def nulls_first(value: object) -> tuple:
+        return (1, *map(nulls_first, value)) if type(value) is tuple else (value is not None, value)
+
+    def logged_order(event: tuple) -> tuple:
+        turn, role, text, call_id, tool, needs = event
+        stage = {"tool_call": 1, "tool": 2}.get(role, 0)
+        return nulls_first((turn, stage, call_id, role, text, tool, needs))
+
+    def having(role: str, call_id: str | None) -> list[int]:
+        return [n for n, e in enumerate(log) if (e[1], e[3]) == (role, call_id) and call_id]
+
+    log, issues, placed = sorted(set(events), key=logged_order), set(), []
+    parents = {
+        n: [first for needed in event[5] or () for first in having("tool_call", needed)[:1]]
+        for n, event in enumerate(log)
+    }
+    for n, (turn, role, text, call_id, tool, needs) in enumerate(log):
+        calls, results = having("tool_call", call_id), having("tool", call_id)
+        node, message = calls[0] if role == "tool" and calls else n, {"role": role, "content": text}
+        faults = {"missing_turn": log[node][0] is None, "dependency_cycle": not rank(node, parents)}
+        if role == "tool_call":
+            call = {"id": call_id, "name": tool, "arguments": json.loads(text)}
+            message = {"role": "assistant", "tool_calls": [call]}
+            faults[f"repeated_call {call_id}"] = len(calls) > 1
+            faults[f"missing_result {call_id}"] = not results
+            for needed in needs or ():
+                faults[f"unknown_dependency {call_id}: {needed}"] = not having("tool_call", needed)
+        elif role == "tool":
+            message |= {"tool_call_id": call_id, "name": log[node][4]}
+            faults[f"repeated_result {call_id}"] = len(results) > 1
+            faults[f"orphan_result {call_id}"] = not calls
+        issues.update(issue for issue, holds in faults.items() if holds)
+        placed.append((rank(node, parents) or (node, 0), node, node != n, n, message))
+    return [entry[-1] for entry in sorted(placed)], sorted(issues)
+
+
+class Tag:
+    """An element of a page of `div`, `p`, `a` and `b`, which holds texts and further elements."""
+
+    def __init__(self, name: str, *content: Tag | str):
+        self.name, self.content = name, content
+        self.children = [each for each in content if isinstance(each, Tag)]
+        self.own_chars = sum(len(each.strip()) for each in content if isinstance(each, str))
+
+    def __iter__(self) -> Iterator[Tag]:
+        yield self
+        for child in self.children:
+            yield from child
+
+    def html(self) -> str:
+        inner = "".join(each if isinstance(each, str) else each.html() for each in self.content)
+        attribute = "href" if self.name == "a" else "data-n"
+        return f'<{self.name} {attribute}="{id(self)}">{inner}</{self.name}>'
+
+    def chars(self, name: str | None = None) -> int:
+        return sum(tag.own_chars for tag in self if name in (None, tag.name))
+
+
+def densest_text(body: Tag) -> str:
+    """The paragraphs of the subtree with the highest density sum and of its further parts."""
+
+    def composite(chars: int, tags: int, link_chars: int, links: int) -> float:
+        from_links = chars / max(chars - link_chars, 1) * link_chars
+        base = math.log(from_links + body.chars("a") / body.chars() * chars + math.e)
+        purity = chars / max(link_chars, 1) * tags / max(links, 1)
+        return chars and chars / tags * math.log(purity) / math.log(max(base, 2))
+
+    def density(tag: Tag) -> float:
+        names = [each.name for each in tag][1:]
+        n_tags = len(names) + bool(tag.own_chars)
+        return composite(tag.chars(), n_tags, tag.chars("a"), names.count("a"))
+
+    def density_sum(tag: Tag) -> float:
+        return composite(tag.own_chars, 1, 0, 0) + sum(map(density, tag.children))
+
+    def is_part(tag: Tag, parent: Tag) -> bool:
+        best = max(map(density_sum, tag))
+        is_beside = tag.name == "p" and peak in parent.children
+        return density(tag) >= threshold and (is_beside or 2 * best >= density_sum(peak))
+
+    def paragraphs(tag: Tag) -> list[Tag]:
+        if tag.name == "p":
+            return [tag]
+        prose = (density_sum(child) for child in tag.children if child.name == "p")
+        if tag not in path and max([density(tag), *prose]) < threshold:
+            return []
+        return [each for child in tag.children for each in paragraphs(child)]
+
+    peak = max((tag for tag in body if tag.name in ("body", "div")), key=density_sum)
+    path = [tag for tag in body if peak in tag]
+    threshold = min(map(density, path))
+    others = [t for up in path[:-1] for t in up.children if t not in path and is_part(t, up)]
+    covered = [n for n, tag in enumerate(body) if any(tag in part for part in (peak, *others))]
+    span = list(body)[covered[0] : covered[-1] + 1]
+    return "\n".join(re.sub("<.*?>", "", tag.html()) for tag in paragraphs(body) if tag in span)
+
+
 def collocations(
     docs: Iterable[tuple], min_count: int = 30, max_words: int = 4, percent: int = 80
 ) -> list[tuple]:

@@ -7,11 +7,15 @@ import random
 
 import pytest
 
+from stargauge.llm import chat, topological
 from stargauge.llm.chat import format_chats
+from stargauge.llm.queries import chat_records, read_text_table
 from stargauge.llm.tool_json import canonical, check_schema, parse_strictly, violations
 from stargauge.session import default_settings
+from tests.llm import plain
 from tests.llm.texts import with_clashing_columns
-from tests.support import physical_plan
+from tests.measures import measuring
+from tests.support import assert_same_rows, physical_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 EVENTS = f"{TURNS}, call_id string, tool string, depends_on array<string>"
@@ -23,16 +27,16 @@ def call(conv_id, turn, call_id, arguments='{"a": 1}', tool="add", needs=None) -
 
 
 def result(conv_id, turn, call_id, text="done") -> tuple:
-    return conv_id, turn, "tool", text, call_id
+    return conv_id, turn, "tool", text, call_id, None, None
 
 
-def outline(chat: str) -> list[str]:
+def outline(record: str) -> list[str]:
     def name(message: dict) -> str:
         if "tool_calls" in message:
             return f"call {message['tool_calls'][0]['id']}"
         return f"result {message['tool_call_id']}" if message["role"] == "tool" else message["role"]
 
-    return [name(message) for message in json.loads(chat)["messages"]]
+    return [name(message) for message in json.loads(record)["messages"]]
 
 
 @pytest.fixture(scope="module")
@@ -94,58 +98,99 @@ def test_faulty_events_stay_and_are_named(records):
     assert records[None].issues == ["missing_text", "missing_turn", "unknown_role None"]
 
 
-def test_huge_conversations_are_cut_without_losing_an_event_or_a_link(spark, frame):
-    long = [(1, turn, "user", "again") for turn in range(25)]
-    busy = [make(2, turn, f"c{n}") for n in range(100) for make, turn in ((call, 3), (result, 77))]
-    one_id = [result(3, 0, "same", str(n)) for n in range(200)]
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        formatted = format_chats(frame(long + busy + one_id, EVENTS), {"add": ADD}, 10, 20)
-    assert "ShuffledHashJoin" in physical_plan(formatted)
-    rows = formatted.collect()
-    parts = sorted((row.first_turn, row.n_messages) for row in rows if row.conv_id == 1)
-    assert parts == [(0, 10), (10, 10), (20, 5)]
-    assert sum(row.n_messages for row in rows) == 425 and max(row.n_messages for row in rows) <= 40
-    assert all(row.valid == (row.conv_id != 3) for row in rows)
+def test_any_numbering_of_the_turns_gives_one_record(frame):
+    numberings = [
+        range(1022, 1026),
+        range(-1, 3),
+        range(1_700_000_000_000, 1_700_000_020_000, 5000),
+        [-(2**63), -1, 0, 2**63 - 1],
+        [None, 0, 5000, 5001],
+    ]
+    said = list(zip(["user", "assistant"] * 2, "dcba"))
+    events = [(n, turn, *s) for n, turns in enumerate(numberings) for turn, s in zip(turns, said)]
+    expected = canonical({"messages": [{"role": r, "content": t} for r, t in said], "tools": []})
+    formatted = format_chats(frame(events, TURNS), {}).select("conv_id", "chat", "whole", "valid")
+    assert_same_rows(formatted, [(n, expected, True, n < 4) for n in range(5)])
 
 
-def in_pieces(events, *limits) -> dict:
+def in_pieces(events, piece_events: int | None = None) -> dict:
     pieces = {}
-    for row in format_chats(events, {"add": ADD}, *limits).sort("first_turn", "piece").collect():
+    for row in format_chats(events, {"add": ADD}, piece_events).sort("piece").collect():
         pieces.setdefault(row.conv_id, []).append(row)
     return pieces
 
 
-def test_dependencies_hold_across_both_kinds_of_cut(frame):
-    far = [call(1, 0, "a", needs=["b"]), call(1, 1024, "b"), call(1, 2048, "c", needs=["a"])]
+@pytest.mark.parametrize("piece_events, task_edges", [(None, 0), (4, 100)], ids=["whole", "cut"])
+def test_random_logs_equal_the_plain_formatter(frame, monkeypatch, piece_events, task_edges):
+    monkeypatch.setattr(topological, "TASK_EDGES", task_edges)
+    rng, ids, events = random.Random(0), [*"abcdefgh", None], []
+    for conv_id in 20 * [*range(60), None]:
+        turn, call_id = rng.choice([*range(-2, 9), 1024, 2**40, None]), rng.choice(ids)
+        needs, text = tuple(rng.sample(ids, rng.randrange(3))), str(rng.randrange(20))
+        kinds = call(conv_id, turn, call_id, needs=needs), result(conv_id, turn, call_id, text)
+        events.append(rng.choice([*kinds, (conv_id, turn, "user", text, None, None, None)]))
+    pieces = in_pieces(frame(events + events[::7], EVENTS), piece_events)
+    assert len(pieces) == 61
+    for conv_id, rows in pieces.items():
+        messages = [message for row in rows for message in json.loads(row.chat)["messages"]]
+        issues = sorted({issue for row in rows for issue in row.issues})
+        assert (messages, issues) == plain.chat(e[1:] for e in events if e[0] == conv_id)
+        assert all(row.whole == (len(rows) == 1) == (piece_events is None) for row in rows)
+        assert all(row.chat == canonical(json.loads(row.chat)) for row in rows)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_conversations_are_cut_on_request_without_losing_an_event_or_a_link(frame):
+    long = [(1, 1000 * turn, "user", "again") for turn in range(25)]
     chain = [call(2, 0, str(n), needs=[str(n + 1)] * (n < 4999)) for n in range(5000)]
     cycle = [call(3, 1023, "a", needs=["b"]), call(3, 1024, "b", needs=["a"])]
-    answers = [result(event[0], 7, event[4]) for event in far + chain + cycle]
-    pieces = in_pieces(frame(far + chain + cycle + answers, EVENTS))
-    for conv_id, call_ids in {1: "bac", 2: range(4999, -1, -1)}.items():
-        steps = [f"{kind} {call_id}" for call_id in call_ids for kind in ("call", "result")]
-        assert [step for row in pieces[conv_id] for step in outline(row.chat)] == steps
-        assert [row.valid for row in pieces[conv_id]] == [True, True]
-    assert [row.issues for row in pieces[3]] == 2 * [["dependency_cycle"]]
+    answers = [result(event[0], 7, event[4]) for event in chain + cycle]
+    one_id = [call(4, 0, "same"), *(result(4, 0, "same", str(n)) for n in range(199))]
+    events = [*long, (2, 0, "user", "Go."), *chain, *cycle, *answers, *one_id]
+    pieces = in_pieces(frame(events, EVENTS), 10)
+    assert [(row.piece, row.n_messages) for row in pieces[1]] == [(0, 10), (1, 10), (2, 5)]
+    steps = [f"{kind} {n}" for n in reversed(range(5000)) for kind in ("call", "result")]
+    assert [step for row in pieces[2] for step in outline(row.chat)] == ["user", *steps]
+    assert all(row.valid and outline(row.chat)[-1].startswith("result") for row in pieces[2])
+    assert {row.n_messages for row in pieces[2]} == {10, 11}
+    assert [(row.whole, row.issues) for row in pieces[3]] == [(True, ["dependency_cycle"])]
+    assert [row.n_messages for row in pieces[4]] == 20 * [10]
+
+
+def test_results_meet_their_calls_in_a_hash_join(spark, frame):
+    events = frame([call(1, 0, "a"), result(1, 1, "a")], EVENTS).selectExpr("*", "turn AS place")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "ShuffledHashJoin" in physical_plan(chat._link(events))
 
 
-def test_cutting_changes_neither_the_messages_nor_the_issues(frame):
-    rng, ids, events = random.Random(0), [*"abcdefgh", None], []
-    for conv_id in 20 * [*range(60), None]:
-        turn, call_id = rng.choice([*range(-2, 9), None]), rng.choice(ids)
-        needs, text = rng.sample(ids, rng.randrange(3)), str(len(events))
-        kinds = call(conv_id, turn, call_id, needs=needs), result(conv_id, turn, call_id, text)
-        events.append(rng.choice([*kinds, (conv_id, turn, "user", text)]))
-    uncut, cut = (in_pieces(frame(events, EVENTS), *limits) for limits in ((), (3, 4)))
+def test_a_million_events_without_an_id_are_ordered_by_many_tasks(spark, tmp_path):
+    events = spark.range(1_000_000).selectExpr(
+        "CAST(NULL AS long) AS conv_id",
+        "-id AS turn",
+        "CASE id % 100 WHEN 0 THEN 'tool_call' WHEN 50 THEN 'tool' ELSE 'user' END AS role",
+        "string(id) AS text",
+        "string(id div 100) AS call_id",
+        "'echo' AS tool",
+    )
+    with measuring(spark, tmp_path, spread=True) as stages:
+        pieces = format_chats(events, {"echo": True}, piece_events=1000)
+    assert max(stage.most_rows_received for stage in stages) < 200_000
+    assert pieces.where("valid AND n_messages = 1000 AND n_calls = 10").count() == 1000
+    last = json.loads(pieces.where("piece = 999").first().chat)["messages"]
+    assert [message.get("content") for message in last[-4:]] == ["2", "1", None, "50"]
+
+
+def test_a_conversation_too_large_for_a_row_is_refused_unless_it_is_cut(frame):
+    events = frame([(7, turn, "user", "x" * 1000) for turn in range(10)], TURNS)
+    with pytest.raises(ValueError, match="conversation 7 .* piece_events"):
+        format_chats(events, {}, max_record_bytes=5000)
+    assert format_chats(events, {}, piece_events=4, max_record_bytes=5000).count() == 3
 
-    def content(rows: list) -> tuple:
-        messages = [message for row in rows for message in json.loads(row.chat)["messages"]]
-        in_order = [message for message in messages if message["role"] != "tool"]
-        issues = {issue for row in rows for issue in row.issues}
-        return in_order, sorted(map(canonical, messages)), issues
 
-    for conv_id, rows in uncut.items():
-        assert content(cut[conv_id]) == content(rows)
-        assert max(row.n_messages for row in cut[conv_id]) <= 4
+def test_the_sample_conversations_give_one_record_each(spark, corpus_dir):
+    events = read_text_table(spark, corpus_dir, "conversations")
+    sizes = chat_records(events, {}).select("conv_id", "n_messages")
+    assert_same_rows(sizes, events.distinct().groupBy("conv_id").count())
 
 
 def test_ten_thousand_copies_give_the_record_of_one(spark, frame):
