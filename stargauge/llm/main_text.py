@@ -1,87 +1,42 @@
-"""The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
+"""The main text of web pages, chosen by text density (see `density`).
 
-Every element gets a density: its characters per tag, lowered by its share of links. An article is
-a run of dense children, so its container is the element whose children's densities add up highest.
-The lowest density on the path from there to the body is the threshold that any further part of
-the article must reach. What the markup itself declares as menu, advert or comment has no density.
+An article is a run of dense children, so its container is the element whose children's densities
+add up highest: the peak. The lowest density on the path from there to the body is the threshold.
+A further part of the article has to reach it, and so has every box within the article.
+
+Doubt about a block lowers its chance to be the peak, and asks more of it within the article. It
+removes no block that is denser than the article around it, no heading and no words of a sentence.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from dataclasses import dataclass
+from collections import defaultdict
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stargauge.llm.arrays import struct_of
+from stargauge.llm.density import Node, measure, names
 from stargauge.llm.frames import annotate, text_of
-from stargauge.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page, parse_page
-
-# Page furniture: the tags, and the words in a class, id or role, that commonly declare it.
-FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer label menu nav object search select svg template
-    video""".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog foot footer masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies search share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-STORY_TAGS = frozenset({"article", "main"})
-# Within these, a name such as `comment` comes from syntax highlighting.
-CODE_TAGS = frozenset({"code", "pre"})
-NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Words of a name such as `ad-slot` or `adSlot`. One like `has-sidebar` or `menu-open` is a state.
-NAME_WORD = re.compile(
-    r"\b(?:has|with|no|tag|category)-\S+|[A-Z]?[a-z]+(?:-(?:open|closed)\b)?|[A-Z]+"
-)
-INVISIBLE = re.compile(
-    r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b|display\s*:\s*none|visibility\s*:\s*hidden""",
-    re.IGNORECASE,
-)
-# A container of several links with this share of its text in them is a menu.
-MENU_LINK_SHARE = 0.8
+from stargauge.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, parse_page
 
+# Containers that say nothing about their content. Lists, tables, quotes and figures may be sparse.
+BOXES = frozenset({"center", "div", "section"})
 # Being in `<article>` or `<main>` multiplies a density sum by this, as does following the `<h1>`.
 STORY_BONUS = 3.0
+# Full doubt divides it by this.
+DOUBT_PENALTY = 100.0
 # A dense part that is built unlike the article joins it from this share of its density sum on.
 MIN_PART_SHARE = 0.5
-# On a page without links the base of the density's logarithm would be 1.
-MIN_LOG_BASE = 2.0
-
-
-@dataclass(slots=True, eq=False)
-class Node:
-    """The counts and densities of one element's subtree."""
-
-    element: Element
-    parent: Node | None
-    in_story: bool
-    in_code: bool
-    chars: int = 0
-    furniture_chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    links: int = 0
-    has_own_text: bool = False
-    has_title: bool = False
-    has_heading: bool = False
-    is_furniture: bool = False
-    density: float = 0.0
-    density_sum: float = 0.0
-    # The descendant with the highest density sum, if that exceeds this node's own.
-    peak: Node | None = None
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add `text`: the blocks of each page's article, one per line, with single spaces inside.
 
-    The whole page is read. Null, empty and all-furniture pages give an empty text; of equally dense
-    parts the first leads. Every row stays; a column named `text` is replaced.
+    Pages of any length are read whole. Null, empty and all-furniture pages give an empty text; of
+    equally dense parts the first leads. Every row stays, repeated or not, so an empty table stays
+    empty. A column named `text` is replaced.
     """
 
     def extract(pages: pa.Array) -> pa.StructArray:
@@ -95,156 +50,161 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     page = parse_page(html)
     nodes = measure(page)
-    first, last = _article_span(nodes)
+    if not nodes[0].chars:
+        return ""
+    article = _Article([node for node in nodes if node.chars and not node.is_dropped])
+    first, last = article.span()
+    article.drop_sparse_boxes()
     blocks = (
-        "".join(text for number, text in pieces if not nodes[number].is_furniture).split()
+        "".join(text for number, text in pieces if not nodes[number].is_dropped).split()
         for is_text, pieces in groupby(page.pieces[first:last], bool)
         if is_text
     )
     return "\n".join(" ".join(words) for words in blocks if words)
 
 
-def composite_density(
-    chars: int, tags: int, link_chars: int, links: int, link_share: float
-) -> float:
-    """Characters per tag, times a logarithm that falls with links, given the page's link share."""
-    if chars == 0:
-        return 0.0
-    tags, plain_chars = max(tags, 1), max(chars - link_chars, 1)
-    base = math.log(chars / plain_chars * link_chars + link_share * chars + math.e)
-    purity = chars / max(link_chars, 1) * tags / max(links, 1)
-    return chars / tags * math.log(purity, max(base, MIN_LOG_BASE))
-
-
-def measure(page: Page) -> list[Node]:
-    """A node for every element. An element's own text counts as one more child."""
-    nodes: list[Node] = []
-    for element in page.elements:
-        parent = nodes[element.parent] if nodes else None
-        in_story = element.tag in STORY_TAGS or bool(parent and parent.in_story)
-        in_code = bool(parent and (parent.in_code or parent.element.tag in CODE_TAGS))
-        node = Node(element, parent, in_story, in_code)
-        node.has_title, node.has_heading = element.tag in ("h1", "main"), element.tag in HEADINGS
-        nodes.append(node)
-    for number, text in filter(None, page.pieces):
-        nodes[number].chars += len(text.strip())
-    page_chars = sum(node.chars for node in nodes)
-    link_share = sum(node.chars for node in nodes if node.element.in_link) / max(page_chars, 1)
-    for node in nodes:
-        node.has_own_text, node.link_chars = node.chars > 0, node.chars * node.element.in_link
-        node.density_sum = composite_density(node.chars, 1, node.link_chars, 0, link_share)
-
-    for node in reversed(nodes):
-        node.is_furniture = node.parent is not None and _is_furniture(node, page_chars)
-        if not node.is_furniture:
-            counts = node.chars, node.tags + node.has_own_text, node.link_chars, node.links
-            node.density = composite_density(*counts, link_share)
-        if node.peak and node.peak.density_sum <= node.density_sum:
-            node.peak = None
-        if node.parent:
-            _add_to_parent(node, node.parent)
-    for node in nodes[1:]:
-        node.is_furniture |= node.parent.is_furniture
-    return nodes
-
-
-def _add_to_parent(node: Node, parent: Node) -> None:
-    parent.tags += node.tags + 1
-    parent.furniture_chars += node.furniture_chars + node.chars * node.is_furniture
-    if node.is_furniture:
-        return
-    parent.chars += node.chars
-    parent.link_chars += node.link_chars
-    parent.links += node.links + (node.element.tag == "a" and node.element.in_link)
-    parent.has_title |= node.has_title
-    parent.has_heading |= node.has_heading
-    parent.density_sum += node.density
-    peak = node.peak or node
-    if parent.peak is None or peak.density_sum >= parent.peak.density_sum:
-        parent.peak = peak
-
-
-def _is_furniture(node: Node, page_chars: int) -> bool:
+class _Article:
+    """The peak among a page's visible nodes, its path up to the body, and the threshold."""
+
+    def __init__(self, visible: list[Node]):
+        self.visible = _without_leading_notices(visible)
+        self.title = next((node for node in self.visible if node.element.tag == "h1"), None)
+        self.peak = self._find_peak()
+        self.path = [self.peak]
+        while self.path[-1].parent:
+            self.path.append(self.path[-1].parent)
+        self.threshold = min(node.density for node in self.path)
+        # The highest density sum within each node, as lowered by the doubts below that node.
+        self.best_sums: dict[Node | None, float] = defaultdict(float)
+        for node in reversed(self.visible):
+            self.best_sums[node] = max(self.best_sums[node], node.density_sum)
+            self.best_sums[node.parent] = max(self.best_sums[node.parent], self._weight(node))
+
+    def span(self) -> tuple[int, int]:
+        """The range of the page's pieces from the article's first part to its last."""
+        core = next((node for node in self.path if node.element.tag == "article"), self.peak)
+        above = self.path[self.path.index(core) :]
+        parts = [core] + [
+            node
+            for below, parent in zip(above, above[1:])
+            for node in parent.children
+            if node is not below and not node.is_dropped and node.density >= self.threshold
+            if self._continues(node, below, core)
+        ]
+        if self.title and self.title.in_story and self.title.parent in above:
+            parts.append(self.title)
+        first = min(part.element.first for part in parts)
+        return self._headline_start(core, first), max(part.element.last for part in parts)
+
+    def drop_sparse_boxes(self) -> None:
+        """Drop what does not hold up, unless it is built like a sibling that does."""
+        on_path, in_layout = set(self.path), set(self.path)
+        for parent in self.visible:
+            parent.is_dropped |= bool(parent.parent and parent.parent.is_dropped)
+            if parent.element.tag in BOXES and parent.parent in in_layout:
+                in_layout.add(parent)
+            tested, text_end = [], 0
+            for node in parent.children:
+                is_tested = node.doubt or (node.element.tag in BOXES and parent in in_layout)
+                tested += [node] if is_tested else []
+                text_end = text_end if is_tested and node not in on_path else node.element.last
+            weak = {
+                node
+                for node in tested
+                if node not in on_path and not self._holds_up(node, node.element.first >= text_end)
+            }
+            sound_builds = {_build(node) for node in tested if node not in weak} if weak else ()
+            for node in weak:
+                node.is_dropped |= node.is_thread or _build(node) not in sound_builds
+
+    def _find_peak(self) -> Node:
+        titled, doubts = self._after_title(), {None: 0.0}
+        for node in self.visible:
+            doubts[node] = max(node.doubt, doubts[node.parent])
+
+        def score(node: Node) -> float:
+            bonus = STORY_BONUS ** (node.in_story + (node in titled))
+            return node.density_sum * bonus / DOUBT_PENALTY ** doubts[node]
+
+        return max((node for node in self.visible if node.element.tag in CONTAINERS), key=score)
+
+    def _after_title(self) -> set[Node]:
+        """The elements around the first text after the title, up to the one that holds both."""
+        if self.title is None:
+            return set()
+        later = [node for node in self.visible if node.element.first >= self.title.element.last]
+        chain = [later[0].parent if later else self.title.parent]
+        for node in later:
+            if node.parent is chain[-1]:
+                chain.append(node)
+        return set(chain)
+
+    def _weight(self, node: Node) -> float:
+        return self.best_sums[node] / DOUBT_PENALTY**node.doubt
+
+    def _continues(self, node: Node, sibling: Node, core: Node) -> bool:
+        """Whether a dense node belongs to the article whose `core` lies within its `sibling`."""
+        own, other = node.element, sibling.element
+        weighty = self._weight(node) >= MIN_PART_SHARE * self.peak.density_sum
+        if core.element.tag == "article" or (core.in_story and not node.in_story):
+            return own.tag == "article" and weighty
+        is_alike = _build(node) == _build(sibling)
+        same_build = is_alike and (own.tag == "section" or "class" in names(own))
+        is_paragraph = sibling is core and own.tag in PARAGRAPHS
+        # Beside what holds both title and core, only a plain body of text is more than comments.
+        is_body = sibling is core and own.first >= other.last and node.tags and not node.links
+        return same_build or is_paragraph or (weighty and bool(is_body or not sibling.has_title))
+
+    def _headline_start(self, core: Node, first: int) -> int:
+        """Move the start back to a heading that directly precedes an article without a title."""
+        before = [node for node in self.visible if node.element.last <= first]
+        doubted = set()
+        for node in before:
+            if (node.doubt and not node.has_title) or node.parent in doubted:
+                doubted.add(node)
+        trusted = (node for node in before if node not in doubted)
+        nearest = max(trusted, key=lambda node: node.element.last, default=None)
+        is_headline = nearest and (nearest.element.tag in HEADINGS or nearest.has_title)
+        return nearest.element.first if is_headline and not core.has_title else first
+
+    def _holds_up(self, node: Node, is_trailing: bool) -> bool:
+        """Whether a box or a doubted block is dense enough. One after the text has less excuse."""
+        share = self.best_sums[node] / max(self.peak.density_sum, 1)
+        if node.has_title and node.doubt < 1:
+            return True
+        if node.doubt:
+            needed = max(node.doubt, MIN_PART_SHARE) if node.blocks > 1 else 1
+            return not node.is_thread and share >= needed
+        is_chapter = node.opener in HEADINGS
+        if _is_wrapper(node) or (is_chapter and not is_trailing):
+            return True
+        bar, is_set_apart = self.threshold, not is_chapter and "id" in names(node.element)
+        if is_trailing and is_set_apart and share < MIN_PART_SHARE:
+            bar = max(bar, MIN_PART_SHARE * self.peak.density)
+        # Links and emphasis thin out a paragraph, but not the sum over its parts.
+        prose = (each for each in node.children if each.element.tag == "p" and not each.opener)
+        may_be_prose = is_chapter or not node.opener
+        return node.density >= bar or (may_be_prose and any(p.density_sum >= bar for p in prose))
+
+
+def _without_leading_notices(visible: list[Node]) -> list[Node]:
+    """Drop the single blocks that are named only as furniture and precede any heading or story."""
+    has_begun = False
+    for node in visible[1:]:
+        has_begun |= node.in_story or node.element.tag in HEADINGS
+        is_notice = node.doubt == 1 and node.blocks == 1 and not has_begun
+        node.is_dropped = is_notice or node.parent.is_dropped
+    return [node for node in visible if not node.is_dropped]
+
+
+def _is_wrapper(node: Node) -> bool:
+    """Whether a box only wraps one other, or lists, tables, quotes, figures, code and headings."""
+    tags = [child.element.tag for child in node.children if child.blocks]
+    is_all_blocks = node.own_start is None and len(tags) == len(node.children)
+    return is_all_blocks and "p" not in tags and (len(tags) == 1 or BOXES.isdisjoint(tags))
+
+
+def _build(node: Node) -> tuple[str, str]:
+    """What the parts of one article have in common. Sections differ in their ids."""
     tag, attributes = node.element.tag, node.element.attributes
-    if tag in FURNITURE_TAGS or (tag == "header" and not node.in_story):
-        return True
-    if tag in CONTAINERS and node.links > 1 and node.link_chars >= MENU_LINK_SHARE * node.chars:
-        return True
-    if not attributes and tag != "form":
-        return False
-    words = {word.lower() for word in NAME_WORD.findall(" ".join(NAMING.findall(attributes)))}
-    declared = tag == "form" or words & FURNITURE_WORDS or ("header" in words and not node.in_story)
-    is_misnamed = node.in_code or _wraps_page(node, page_chars)
-    return bool(declared and not is_misnamed or INVISIBLE.search(attributes))
-
-
-def _wraps_page(node: Node, page_chars: int) -> bool:
-    """Whether an element holds the title and most of the text, or a heading and all of it."""
-    holds_all = node.chars + node.furniture_chars == page_chars
-    return (node.has_title and 2 * node.chars > page_chars) or (node.has_heading and holds_all)
-
-
-def _article_span(nodes: list[Node]) -> tuple[int, int]:
-    """The range of the page's pieces that the article covers."""
-    visible = [node for node in nodes if node.chars and not node.is_furniture]
-    if not visible:
-        return 0, 0
-    containers = (node for node in visible if node.element.tag in CONTAINERS)
-    title = next((node for node in visible if node.element.tag == "h1"), None)
-    titled = _after_title(visible, title) if title else set()
-    peak = max(
-        containers,
-        key=lambda node: node.density_sum * STORY_BONUS ** (node.in_story + (node in titled)),
-    )
-    path = [peak]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    threshold = min(node.density for node in path)
-
-    # An article element is taken whole, however short its other blocks are.
-    core = next((node for node in path if node.element.tag == "article"), peak)
-    above = path[path.index(core) :]
-    on_path_below = dict(zip(above[1:], above))
-    parts = [core] + [
-        node
-        for node in visible
-        if on_path_below.get(node.parent, node) is not node
-        and node.density >= threshold
-        and _continues_article(node, on_path_below[node.parent], core)
-    ]
-    if title and title.in_story and title.parent in above:
-        parts.append(title)
-    first = min(part.element.first for part in parts)
-    return _headline_start(visible, core, first), max(part.element.last for part in parts)
-
-
-def _continues_article(node: Node, sibling: Node, core: Node) -> bool:
-    """Whether a dense node belongs to the article whose `core` lies within its `sibling`."""
-    own, other = node.element, sibling.element
-    if core.element.tag == "article" or (core.in_story and not node.in_story):
-        return own.tag == "article" and node.density_sum >= MIN_PART_SHARE * core.density_sum
-    is_alike = (own.tag, own.attributes) == (other.tag, other.attributes)
-    same_build = is_alike and (own.tag == "section" or "class" in own.attributes)
-    is_paragraph = sibling is core and own.tag in PARAGRAPHS
-    # Beside what holds both title and core, only a plain body of text is more than comments.
-    is_body = sibling is core and own.first >= other.last and node.tags and not node.links
-    weighty = (node.peak or node).density_sum >= MIN_PART_SHARE * core.density_sum
-    return same_build or is_paragraph or (weighty and bool(is_body or not sibling.has_title))
-
-
-def _after_title(visible: list[Node], title: Node) -> set[Node]:
-    """The elements around the first text after the title, up to the one that holds both."""
-    later = [node for node in visible if node.element.first >= title.element.last]
-    chain = [later[0].parent if later else title.parent]
-    for node in later:
-        if node.parent is chain[-1]:
-            chain.append(node)
-    return set(chain)
-
-
-def _headline_start(visible: list[Node], core: Node, first: int) -> int:
-    """Move the start back to a heading that directly precedes an article without a title."""
-    before = [node for node in visible if node.element.last <= first]
-    nearest = max(before, key=lambda node: node.element.last, default=None)
-    is_headline = nearest and (nearest.element.tag in HEADINGS or nearest.has_title)
-    return nearest.element.first if is_headline and not core.has_title else first
+    return tag, names(node.element).get("class", "" if tag == "section" else attributes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from html import unescape
 
@@ -10,9 +11,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stargauge.llm import density
+from stargauge.llm.density import composite_density, measure
 from stargauge.llm.html_tree import parse_page
-from stargauge.llm.main_text import composite_density, extract_main_text, main_text, measure
+from stargauge.llm.main_text import extract_main_text, main_text
 from stargauge.llm.queries import page_texts, read_text_table
+from tests.llm.plain import Tag, densest_text
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -24,6 +28,11 @@ def paragraphs(texts: list[str]) -> str:
     return "".join(f"<p>{text}</p>" for text in texts)
 
 
+def posts(tag: str, n_words: int) -> str:
+    signed = (f'<a href="/u">user{n}</a><p>{prose(n, n_words)}</p>' for n in range(4))
+    return "".join(f"<{tag}>{post}</{tag}>" for post in signed)
+
+
 def test_density_follows_its_formula():
     base = math.log(100 / 80 * 20 + 0.3 * 100 + math.e)
     expected = 100 / 4 * math.log(100 / 20 * 4 / 2) / math.log(base)
@@ -59,7 +68,7 @@ def test_declared_furniture_goes_even_if_it_outweighs_the_article():
         <script>if (a < b) write("</p><p>no")</script></head><body class="has-sidebar">
         <header><h1>Site</h1></header><nav>{MENU}</nav><div id="cookieNotice">{long}</div>
         <main><article><header><h1>Short</h1></header><p>First.<!-- <p>no --></p>
-        <div class='ad-slot'>{long}</div><p hidden>no</p>{MENU}<form><p>no</p></form>
+        <div class='ad-slot'>Buy now.</div><p hidden>no</p>{MENU}<form><p>no</p></form>
         <p>Second <span style="display: none">no</span>one.</p><footer>no</footer></article>
         <section class="comments"><article>{long}</article></section></main>
         <aside>{long}</aside><footer>{long}</footer>"""
@@ -101,8 +110,91 @@ def test_a_wrapper_named_like_furniture_keeps_its_article(layout):
 
 
 def test_furniture_without_an_article_gives_no_text():
-    assert main_text(f'<div class="cookie-notice">{paragraphs(STORY)}</div>') == ""
-    assert main_text(f'{MENU}<div id="comments"><h2>Comments</h2>{paragraphs(STORY)}</div>') == ""
+    assert main_text(f'<div class="cookie-notice"><p>{" ".join(STORY)}</p></div>') == ""
+    assert main_text(f'{MENU}<div id="comments"><h2>Comments</h2>{posts("div", 50)}</div>') == ""
+
+
+def framed(content: str) -> str:
+    return f"<nav>{MENU}</nav>{content}<footer>© Example {MENU}</footer>"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article><h1>Title</h1><div class="article-body ad-free">{}</div></article>',
+        '<article><h1>Title</h1><div class="ad">{}</div></article>',
+        '<h1>Title</h1><div class="content-sidebar-wrap">{}</div>',
+        '<div><h1>Title</h1><div class="elementor-widget-container">{}</div></div>',
+        "<div>3 May 2021</div><form><h2>Title</h2>{}</form><div>All rights reserved.</div>",
+        '<div>3 May 2021</div><article class="post comments-enabled"><h2>Title</h2>{}</article>',
+        '<article class="post comments-enabled"><h2>Title</h2>{}</article><p>On 3 May 2021</p>',
+    ],
+    ids=["ad-free", "ad", "sidebar wrap", "widget", "form", "date before", "date after"],
+)
+def test_a_name_alone_never_removes_the_densest_subtree(layout):
+    page = framed(layout.format(paragraphs(STORY[:3])))
+    assert main_text(page).split("\n") == ["Title", *STORY[:3]]
+
+
+@pytest.mark.parametrize("place", [1, 3], ids=["within", "at the end"])
+@pytest.mark.parametrize(
+    "markup, blocks",
+    [
+        (f'<section id="binary-search"><h2>A</h2><p>{STORY[3]}</p></section>', ["A", STORY[3]]),
+        (f'<section id="social-life"><p>{STORY[3]}</p></section>', [STORY[3]]),
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+        ('<p>It fell to <span class="share-price">12 cents</span>.</p>', ["It fell to 12 cents."]),
+        ("<div><table><tr><td>1<td>2</table></div><ul><li>a<li>b</ul>", [*"12ab"]),
+        ("<div><figure><img><figcaption>A cat</figcaption></figure></div>", ["A cat"]),
+        (f'<ol class="commentlist">{posts("li", 60)}</ol>', []),
+        (f'<ol class="commentlist"><li>{prose(1, 20)}<li>{prose(2, 20)}</ol>', []),
+        (f'<div id="disqus_thread">{posts("div", 60)}</div>', []),
+        (f"<section><h3>4 responses</h3>{posts('div', 60)}<form>Reply</form></section>", []),
+        (f'<div class="adsbygoogle">{prose(1, 20)}</div>', []),
+        ('<div><a href="/buy">Buy now</a> and <b>save</b>.</div>', []),
+    ],
+    ids=lambda value: value[:28] if isinstance(value, str) else "kept" if value else "dropped",
+)
+def test_density_decides_within_the_article(markup, blocks, place):
+    before, after = STORY[:place], STORY[place:3]
+    page = f"<article><h1>Title</h1>{paragraphs(before)}{markup}{paragraphs(after)}</article>"
+    assert main_text(framed(page)).split("\n") == ["Title", *before, *blocks, *after]
+
+
+@pytest.mark.parametrize(
+    "remarks",
+    [
+        "<section><h3>Remarks</h3><p>Nice!</p><p>Thanks for this.</p></section>",
+        f'<div id="disqus_thread"><p>Nice! {prose(1, 12)}</p><p>{prose(2, 12)}</p></div>',
+    ],
+    ids=["chapter", "box"],
+)
+def test_a_sparse_part_stays_within_the_text_but_not_after_it(remarks):
+    start = f"<article><h1>Title</h1>{paragraphs(STORY[:3])}{remarks}"
+    assert main_text(framed(f"{start}</article>")).split("\n") == ["Title", *STORY[:3]]
+    assert "Nice!" in main_text(framed(f"{start}<p>{STORY[3]}</p></article>"))
+
+
+def generated_page(seed: int) -> Tag:
+    def paragraph(n_words: int) -> Tag:
+        words = prose(rng.random(), rng.randint(n_words // 2, n_words))
+        inline = [Tag(rng.choice("ab"), " it") for _ in range(rng.choice([0, 0, 1, 3]))]
+        return Tag("p", words, *inline)
+
+    def content(depth: int) -> list[Tag]:
+        n_words, nests = rng.choice([6, 15, 60]), [rng.random() < depth / 3 for _ in range(4)]
+        chosen = nests[: rng.randint(2, 4)]
+        return [Tag("div", *content(depth - 1)) if nest else paragraph(n_words) for nest in chosen]
+
+    rng = random.Random(seed)
+    return Tag("body", *content(3))
+
+
+def test_generated_pages_equal_plain_recursion_but_not_under_a_constant_density(monkeypatch):
+    pages = {page.html(): densest_text(page) for page in map(generated_page, range(150))}
+    assert [main_text(html) for html in pages] == list(pages.values())
+    monkeypatch.setattr(density, "composite_density", lambda chars, *_: float(chars > 0))
+    assert sum(main_text(html) == text for html, text in pages.items()) < len(pages) / 5
 
 
 @pytest.mark.parametrize(
