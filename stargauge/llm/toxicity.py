@@ -11,7 +11,6 @@ the harmless words that share its parts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from stargauge.llm.arrays import struct_of
 from stargauge.llm.frames import Batches, annotate, map_batches, stratified_sample, text_of
 from stargauge.llm.ngrams import NgramSpace, Presence
+from stargauge.llm.quasi_newton import Loss, minimize
 from stargauge.sources.scratch import materialize, materialize_observing, release
 
 SPACE = NgramSpace(sizes=(3, 4, 5, 6), bits=22, word_size=32)
@@ -32,19 +32,22 @@ THRESHOLD = 0.5
 
 # An n-gram becomes a feature if its log-count ratio and its G-statistic reach these values.
 MIN_RATIO = 2.5
-MIN_SIGNIFICANCE = 15.0
-# A regression matrix with up to this many ones is collected. A larger one is summed in Spark.
-LOCAL_ENTRIES = 2**21
+MIN_SIGNIFICANCE = 11.0
 
 # The log-odds of a text without any feature are at most this, so it is never called toxic.
 NEUTRAL_LOG_ODDS = -1.0
 LENGTH_UNIT = 1000
 # Ridge penalties. Length gets weight only as far as the examples call for it.
-PENALTY = 8.0
+PENALTY = 200.0
+OFFSET_PENALTY = 0.001
 LENGTH_PENALTY = 20.0
-# Scarce toxic examples are weighted up until they have this share of the clean ones' weight.
-MIN_TOXIC_WEIGHT = 0.5
-N_STEPS = 300
+# Toxic examples are weighted up until they have this many times the weight of the clean ones.
+MIN_TOXIC_WEIGHT = 2.0
+# The fit ends when no step promises to lower the loss by this share.
+TOLERANCE = 1e-5
+# Each pass has one task per so many ones of the matrix, and each task returns one gradient.
+TASK_ENTRIES = 2**20
+MAX_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,7 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float = -np.inf
     length_weight: float = 0.0
+    n_passes: int = 0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -99,7 +103,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on and 0 below.
 
-    Every row is scored on its whole text, null being empty. Columns of these names are replaced.
+    Every row, repeated or not, is scored on its whole text, null being empty. An empty table stays
+    empty. Columns of these names are replaced.
     """
 
     def score(texts: pa.Array) -> pa.StructArray:
@@ -151,80 +156,56 @@ def _count_ngrams(batches: Batches) -> Batches:
 
 
 def _regress(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> ToxicityModel:
-    """Fit the weights by accelerated projected gradient descent on the penalised logistic loss."""
+    """Minimise the penalised logistic loss, which Spark sums over the stored examples."""
     described = annotate(
         examples, F.col("text"), partial(_describe, buckets), "found array<int>, length double"
     )
     matrix, seen = materialize_observing(
-        described.select(F.xxhash64("text").alias("order"), "found", "length", "y"),
+        described.select("found", "length", "y"),
         n_clean="count_if(y = 0)",
         n_toxic="count_if(y = 1)",
         n_entries="sum(size(found))",
     )
+    blocks = matrix.coalesce(min(MAX_TASKS, 1 + seen["n_entries"] // TASK_ENTRIES))
     toxic_weight = max(1, MIN_TOXIC_WEIGHT * seen["n_clean"] / seen["n_toxic"])
-    as_block, n_features = partial(_Block, ratios, toxic_weight), len(buckets)
-    is_small = seen["n_entries"] <= LOCAL_ENTRIES
-    whole = as_block(matrix.toArrow().sort_by("order")) if is_small else None
-
-    def total(term: Callable[[_Block], np.ndarray]) -> np.ndarray:
-        if is_small:
-            return term(whole)
-        return _sum_in_spark(matrix, lambda table: term(as_block(table)), n_features + 2)
-
-    penalty = np.append(np.full(n_features, PENALTY), [0, LENGTH_PENALTY])
-    curvature = total(_Block.curvature) + penalty
-    weights = ahead = np.zeros(len(penalty))
-    for step in range(N_STEPS):
-        gradient = total(partial(_Block.gradient, weights=ahead))
-        moved = ahead - (gradient + penalty * ahead) / curvature
-        moved = np.append(moved[:n_features].clip(min=0), moved[n_features:].clip(max=0))
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    release(matrix)
-    offset, length_weight = weights[n_features:]
-    scaled = ratios * weights[:n_features]
-    return ToxicityModel(buckets, scaled, NEUTRAL_LOG_ODDS + offset, length_weight)
-
-
-class _Block:
-    """Some examples as rows of the regression's matrix: the features, a one and the length."""
-
-    def __init__(self, ratios: np.ndarray, toxic_weight: float, table: pa.Table):
-        found = Presence.from_arrow(table["found"])
-        self.ratios, self.rows, self.columns = ratios, found.rows, found.columns
-        self.relief = np.column_stack([np.ones(len(table)), table["length"].to_numpy()])
-        self.is_toxic = table["y"].to_numpy()
-        self.importance = np.where(self.is_toxic, toxic_weight, 1)
-
-    def gradient(self, weights: np.ndarray) -> np.ndarray:
-        """That of these examples' logistic loss."""
-        errors = _sigmoid(NEUTRAL_LOG_ODDS + self._times(weights)) - self.is_toxic
-        return self._transposed_times(self.importance * errors)
+    penalty = np.append(np.full(len(buckets), PENALTY), [OFFSET_PENALTY, LENGTH_PENALTY])
 
-    def curvature(self) -> np.ndarray:
-        """The matrix has no negative entry, so the row sums of its Gram matrix are a bound."""
-        row_sums = self._times(np.ones(len(self.ratios) + 2))
-        return self._transposed_times(self.importance * row_sums) / 4
-
-    def _times(self, weights: np.ndarray) -> np.ndarray:
-        scaled = (self.ratios * weights[:-2])[self.columns]
-        return np.bincount(self.rows, scaled, len(self.relief)) + self.relief @ weights[-2:]
-
-    def _transposed_times(self, values: np.ndarray) -> np.ndarray:
-        sums = np.bincount(self.columns, values[self.rows], len(self.ratios))
-        return np.append(self.ratios * sums, values @ self.relief)
+    def loss_at(weights: np.ndarray) -> Loss:
+        parts = map_batches(blocks, partial(_sum_loss, ratios, toxic_weight, weights), "sum double")
+        sums = parts.toArrow()["sum"].to_numpy().reshape(-1, 1 + 2 * len(weights)).sum(axis=0)
+        gradient, curvature = sums[1:].reshape(2, -1)
+        pull = penalty * weights
+        return Loss(sums[0] + pull @ weights / 2, gradient + pull, curvature + penalty)
 
+    weights, n_passes = minimize(loss_at, len(penalty), TOLERANCE)
+    release(matrix)
+    intercept = NEUTRAL_LOG_ODDS - weights[-2]
+    return ToxicityModel(buckets, ratios * weights[:-2], intercept, -weights[-1], n_passes)
 
-def _sum_in_spark(rows: DataFrame, term: Callable[[pa.Table], np.ndarray], size: int) -> np.ndarray:
-    """The sum of a vector that `term` computes for each batch of rows."""
 
-    def add_up(batches: Batches) -> Batches:
-        sums = sum((term(pa.Table.from_batches([batch])) for batch in batches), np.zeros(size))
-        places = np.flatnonzero(sums)
-        yield pa.record_batch({"place": places, "value": sums[places]})
+def _sum_loss(
+    ratios: np.ndarray, toxic_weight: float, weights: np.ndarray, batches: Batches
+) -> Batches:
+    """One task's loss, gradient and curvature, end to end. The last two weights lower the odds.
 
-    parts = map_batches(rows, add_up, "place long, value double")
-    table = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(table["place"].to_numpy(), table["value"].to_numpy(), size)
+    A weight's curvature is the sum of its row of the Hessian, all signs aside. The n-grams of one
+    word come together, and this spreads one step over all of them.
+    """
+    sums = np.zeros(1 + 2 * len(weights))
+    for batch in batches:
+        found = Presence.from_arrow(pa.chunked_array([batch["found"]]))
+        rows, columns, is_toxic = found.rows, found.columns, batch["y"].to_numpy()
+        relief = np.column_stack([np.ones(len(batch)), batch["length"].to_numpy()])
+        evidence = np.bincount(rows, (ratios * weights[:-2])[columns], len(batch))
+        row_sums = np.bincount(rows, ratios[columns], len(batch)) + relief.sum(axis=1)
+        log_odds = NEUTRAL_LOG_ODDS + evidence - relief @ weights[-2:]
+        chance, importance = _sigmoid(log_odds), np.where(is_toxic, toxic_weight, 1)
+        error = importance * (chance - is_toxic)
+        bend = importance * chance * (1 - chance) * row_sums
+        loss = importance @ (np.logaddexp(0, log_odds) - is_toxic * log_odds)
+        slope, curve = (ratios * np.bincount(columns, x[rows], len(ratios)) for x in (error, bend))
+        sums += np.concatenate([[loss], slope, -error @ relief, curve, bend @ relief])
+    yield pa.record_batch({"sum": sums})
 
 
 def _describe(buckets: np.ndarray, texts: pa.Array) -> pa.StructArray:

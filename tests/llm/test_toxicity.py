@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 import string
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -13,6 +15,7 @@ from stargauge.llm.queries import read_text_table, toxicity_scores
 from stargauge.llm.toxicity import SPACE, fit_toxicity, score_toxicity
 from stargauge.session import default_settings
 from tests.llm.texts import DOCS, ODD_ROWS, prose, with_clashing_columns
+from tests.measures import UNMERGED
 from tests.support import to_pandas
 
 LABELS = "doc_id bigint, toxic int"
@@ -71,7 +74,7 @@ def test_an_insult_is_told_from_harmless_words_that_hold_all_its_short_ngrams(fr
 @pytest.mark.parametrize("n_toxic", [20, 40], ids=["many features", "many entries"])
 def test_no_telling_ngram_is_left_out(frame, monkeypatch, n_toxic):
     # Which n-grams are features is decided before the first step.
-    monkeypatch.setattr(toxicity, "N_STEPS", 1)
+    monkeypatch.setattr(toxicity, "TOLERANCE", np.inf)
     rng = random.Random(0)
     clean, rant = ("".join(rng.choices(string.ascii_letters, k=25_000)) for _ in range(2))
     marks = [(number, number % 2) for number in range(2 * n_toxic)]
@@ -83,18 +86,51 @@ def test_no_telling_ngram_is_left_out(frame, monkeypatch, n_toxic):
     assert len(telling.difference(fit_toxicity(docs, frame(marks, LABELS)).buckets)) == 0
 
 
-def test_steps_summed_in_spark_equal_the_local_ones(frame, monkeypatch):
-    monkeypatch.setattr(toxicity, "N_STEPS", 4)
-    docs = frame([(number, example(number)) for number in range(300)], DOCS)
-    labels = frame([(number, int(number % 4 == 0)) for number in range(300)], LABELS)
-    local = fit_toxicity(docs, labels)
-    monkeypatch.setattr(toxicity, "LOCAL_ENTRIES", 0)
-    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
-    with default_settings(docs.sparkSession, small_batches):
-        spread = fit_toxicity(docs, labels)
-    assert local.weights.any() and spread.weights == pytest.approx(local.weights)
-    assert spread.intercept == pytest.approx(local.intercept)
-    assert spread.length_weight == pytest.approx(local.length_weight)
+def dense_fit(texts: list[str], labels: np.ndarray) -> tuple[dict[int, float], np.ndarray]:
+    """The features' ratios and all texts' scores, from the first ones by coordinate descent."""
+    found = SPACE.presence(pa.array(texts))
+    buckets, columns = np.unique(found.columns, return_inverse=True)
+    present = np.zeros((len(texts), len(buckets)), bool)
+    present[found.rows, columns] = True
+    counts = np.stack([present[: len(labels)][labels == y].sum(axis=0) for y in (0, 1)])
+    shares = counts.sum(axis=1, keepdims=True) / counts.sum()
+    clean, toxic = counts / shares + 1
+    ratios, expected = np.log(toxic / clean), shares * counts.sum(axis=0).clip(min=1)
+    significance = 2 * (counts * np.log(counts.clip(min=1) / expected)).sum(axis=0)
+    tells = (ratios >= toxicity.MIN_RATIO) & (significance >= toxicity.MIN_SIGNIFICANCE)
+
+    lengths = np.log1p([len(text.encode()) / toxicity.LENGTH_UNIT for text in texts])
+    matrix = np.column_stack([present[:, tells] * ratios[tells], -np.ones(len(texts)), -lengths])
+    penalties = [toxicity.PENALTY] * tells.sum()
+    penalties += toxicity.OFFSET_PENALTY, toxicity.LENGTH_PENALTY
+    importance = np.where(labels, toxicity.MIN_TOXIC_WEIGHT * (1 / labels.mean() - 1), 1)
+    weights, train = np.zeros(len(penalties)), matrix[: len(labels)]
+    for _ in range(400):
+        for n, (column, penalty) in enumerate(zip(train.T, penalties)):
+            chance = 1 / (1 + np.exp(-toxicity.NEUTRAL_LOG_ODDS - train @ weights))
+            slope = importance * (chance - labels) @ column + penalty * weights[n]
+            bend = importance * chance * (1 - chance) @ column**2 + penalty
+            weights[n] = max(0, weights[n] - slope / bend)
+    scores = 1 / (1 + np.exp(-toxicity.NEUTRAL_LOG_ODDS - matrix @ weights))
+    return dict(zip(buckets[tells], ratios[tells])), scores
+
+
+def test_ratios_and_scores_equal_those_of_a_dense_fit(spark, frame, monkeypatch):
+    monkeypatch.setattr(toxicity, "TASK_ENTRIES", 500)
+    monkeypatch.setattr(toxicity, "TOLERANCE", 1e-9)
+    texts, labels = [example(number) for number in range(400)], 1 * (np.arange(300) % 4 == 0)
+    labels[::37] ^= 1
+    ratios, scores = dense_fit(texts, labels)
+    examples = frame(zip(texts, labels.tolist()), "text string, y int")
+    assert dict(zip(*toxicity._telling_ngrams(examples))) == pytest.approx(ratios)
+    docs, marks = frame(enumerate(texts), DOCS), frame(enumerate(labels.tolist()), LABELS)
+    with default_settings(spark, UNMERGED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        model = fit_toxicity(docs, marks)
+    assert model.scores(pa.array(texts)) == pytest.approx(scores, abs=1e-4)
+
+
+def test_the_fit_settles_within_a_few_dozen_passes(model):
+    assert 2 < model.n_passes <= 48
 
 
 def test_every_odd_row_gets_a_low_score(model, odd_docs):
@@ -116,8 +152,10 @@ def test_an_empty_table_stays_empty(frame, no_docs):
     assert score_toxicity(no_docs, fit_toxicity(no_docs, frame([(1, 1)], LABELS))).collect() == []
 
 
-def test_held_out_documents_are_classified_well(spark, corpus_dir):
-    labels = read_text_table(spark, corpus_dir, "labels")
-    result = to_pandas(toxicity_scores(spark, corpus_dir).join(labels, "doc_id").where("held_out"))
+@pytest.mark.parametrize("scale, min_recall", [("sf0.01", 0.6), ("sf0.1", 0.9)])
+def test_held_out_documents_are_classified_well(spark, scale, min_recall):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    labels = read_text_table(spark, data_dir, "labels")
+    result = to_pandas(toxicity_scores(spark, data_dir).join(labels, "doc_id").where("held_out"))
     assert (result.predicted == result.toxic).mean() > 0.95
-    assert result.predicted[result.toxic == 1].mean() > 0.5
+    assert result.predicted[result.toxic == 1].mean() >= min_recall
