@@ -21,7 +21,7 @@ BATCH_BYTES = 4 * 2**20
 # For shuffles as large as the corpus, which should go as soon as their job has ended.
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-MAX_STRATA = 1024
+MAX_LABELS = 1024
 ROW_KEY = "row_key"
 
 Batches = Iterator[pa.RecordBatch]
@@ -69,15 +69,18 @@ def map_batches(
     return rows.mapInArrow(task, schema)
 
 
-def stratified_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, label: str, max_rows: int, max_labels: int = MAX_LABELS
+) -> DataFrame:
     """At most `max_rows` distinct rows, shared equally between the non-null values of `label`.
 
     Rows are drawn by their hash, so the sample does not depend on their order or partitioning.
+    More labels than `max_labels`, or than there is room for, are a ValueError.
     """
-    labelled = rows.where(F.col(label).isNotNull())
-    strata = labelled.groupBy(label).count().take(MAX_STRATA + 1)
-    if len(strata) > min(MAX_STRATA, max_rows):
-        raise ValueError(f"{label} has more than {min(MAX_STRATA, max_rows)} different values")
+    labelled, limit = rows.where(F.col(label).isNotNull()), min(max_labels, max_rows)
+    strata = labelled.groupBy(label).count().take(limit + 1)
+    if len(strata) > limit:
+        raise ValueError(f"{label} has more than {limit} different values")
     if not strata:
         return labelled
     quota = max_rows // len(strata)

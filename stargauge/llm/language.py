@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import cut_lists, struct_of
-from stargauge.llm.frames import annotate, stratified_sample, text_of
+from stargauge.llm.frames import MAX_LABELS, annotate, stratified_sample, text_of
 from stargauge.llm.ngrams import NgramSpace, Presence
 from stargauge.sources.scratch import materialize_observing, release
 
@@ -78,16 +78,21 @@ def fit_languages(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "lang",
+    max_languages: int = MAX_LABELS,
 ) -> LanguageModel:
     """Learn from the whole texts of at most `max_examples` rows, shared between the languages.
 
     The landmarks are shared likewise, with at least one each. Rows without a label or a letter are
     ignored, and copies count once. Without any example, the model calls every text undetermined.
+
+    The model has a column of weights per language and goes to every task, so more labels than
+    `max_languages` (1,024 by default) or `max_examples` are a ValueError.
     """
     label, text = F.col(label_column).cast("string").alias("lang"), text_of(text_column)
     rows = docs.select(F.col(id_column).alias("id"), label, text.alias("text"))
-    drawn = stratified_sample(rows, "lang", max_examples).where(F.col("text").rlike(LETTER))
-    examples, seen = materialize_observing(drawn.drop("id").distinct(), names="collect_set(lang)")
+    drawn = stratified_sample(rows, "lang", max_examples, max_languages).drop("id")
+    usable = drawn.where(F.col("text").rlike(LETTER)).distinct()
+    examples, seen = materialize_observing(usable, names="collect_set(lang)")
     languages = tuple(sorted(seen["names"]))
     if not languages:
         return LanguageModel((UNDETERMINED,), np.empty(0, np.intp), np.zeros((1, 1), np.float32))

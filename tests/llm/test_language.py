@@ -77,3 +77,10 @@ def test_held_out_documents_are_identified(spark, corpus_dir):
     told = document_languages(spark, corpus_dir).join(read_text_table(spark, corpus_dir), "doc_id")
     result = to_pandas(told.where("held_out").select("lang", "lang_pred"))
     assert (result.lang_pred == result.lang).mean() > 0.98
+
+
+def test_more_labels_than_the_limit_are_refused(frame):
+    docs = frame([(n, prose(n, 5), f"l{n}") for n in range(5)], LABELLED)
+    with pytest.raises(ValueError, match="more than 4"):
+        fit_languages(docs, max_languages=4)
+    assert len(fit_languages(docs, max_languages=5).languages) == 5
