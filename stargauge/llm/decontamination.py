@@ -5,6 +5,9 @@ stretch of a document of the same size contains enough of that set. Order a wind
 the rarest in the corpus to the most common: an occurrence cannot miss all of the first few, its
 prefix. So only prefix shingles are joined, and only their matches are compared word by word.
 
+A window is searched for once, however many items share it. Its items are looked up afterwards, and
+only once for all documents that have the same sets of them.
+
 Benchmark and corpus may both be of any size. Tasks are sent no more than a bit filter, which lets
 them drop nearly all of the corpus's shingles before the shuffle.
 """
@@ -18,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import cut_lists, hash_rows, offsets_of, ranges, sliding
@@ -26,7 +29,7 @@ from stargauge.llm.frames import ROW_KEY, Batches, attach_verdicts, map_batches,
 from stargauge.llm.words import NOT_ALPHANUMERIC, Words
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.skew import salted_join
-from stargauge.sources.scratch import materialize, materialize_observing, release
+from stargauge.sources.scratch import materialize, materialize_observing, workspace
 
 # A filter has about this many bits per shingle, but no more than 32 MiB.
 FILTER_BITS_PER_SHINGLE = 2**12
@@ -99,10 +102,19 @@ def find_contamination(
 
     Words are runs of digits, a-z and non-ASCII characters once A-Z is lower-cased; null has none.
     Repeated rows stay repeated, and ids may be null. An item id counts once; an item without one
-    hits words but is not listed. Other columns play no part.
+    hits words but is not listed. Other columns play no part. An empty table gives no rows, and an
+    empty benchmark no hits.
     """
-    sizes, hits = _search(docs, benchmark, overlap, id_column, text_column)
-    return attach(sizes, hits).select(
+    with workspace() as keep:
+        windows = materialize(_windows(benchmark, overlap))
+        sizes, found = _search(docs, windows, overlap, id_column, text_column)
+        occurrences = materialize(found)
+        mixes, items = _item_mixes(occurrences, windows)
+        hits = Lookup.materialize(_spans(occurrences).join(mixes, ROW_KEY), ROW_KEY)
+        judged = keep(materialize(attach(sizes, hits).drop(ROW_KEY)))
+        keep(items.frame)
+    listed = attach(judged.where("mix IS NOT NULL"), items)
+    return listed.unionByName(judged.where("mix IS NULL"), allowMissingColumns=True).select(
         F.col("id").alias(id_column),
         "n_words",
         F.zeroifnull("n_hit").alias("n_hit"),
@@ -118,20 +130,24 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns unchanged."""
-    _, hits = _search(docs, benchmark, overlap, id_column, text_column)
-    verdicts = Lookup.measure(hits.frame.select(ROW_KEY, "n_hit"), ROW_KEY)
+    with workspace() as keep:
+        windows = _windows(benchmark, overlap)
+        _, occurrences = _search(docs, windows, overlap, id_column, text_column)
+        hit = occurrences.select(ROW_KEY, F.lit(True).alias("is_hit")).distinct()
+        verdicts = Lookup.materialize(hit, ROW_KEY)
+        keep(verdicts.frame)
     judged = attach_verdicts(docs, row_key(id_column, text_column), verdicts)
-    return judged.where("n_hit IS NULL").select("doc.*")
+    return judged.where("is_hit IS NULL").select("doc.*")
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column: str, text_column: str
-) -> tuple[DataFrame, Lookup]:
-    """Every row's id, key and `n_words`, and what was found under each key."""
+    docs: DataFrame, windows: DataFrame, overlap: Overlap, id_column: str, text_column: str
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's id, key and `n_words`, and the occurrences of windows under each key."""
     key, text = row_key(id_column, text_column), text_of(text_column).alias("text")
     rows = docs.select(F.col(id_column).alias("id"), key, text)
     shingles, shape = materialize_observing(
-        _window_shingles(benchmark, overlap),
+        _window_shingles(windows, overlap),
         n="approx_count_distinct(shingle)",
         widths="collect_set(width)",
         reach="coalesce(max(size), 1)",
@@ -144,19 +160,22 @@ def _search(
     fields = "n_words long, shingle long, at long, context string"
     scanned = materialize(map_batches(rows, probe, f"{rows.drop('text').schema.toDDL()}, {fields}"))
     probes = scanned.where("shingle IS NOT NULL").drop("id")
-    candidates = salted_join(probes, prefixes, "shingle", "inner")
-    hits = Lookup.materialize(_summarize(_verify(candidates, shape["reach"])), ROW_KEY)
-    release(shingles, prefixes)
-    return scanned.where("shingle IS NULL").select("id", ROW_KEY, "n_words"), hits
+    occurrences = _verify(salted_join(probes, prefixes, "shingle", "inner"), shape["reach"])
+    return scanned.where("shingle IS NULL").select("id", ROW_KEY, "n_words"), occurrences
 
 
-def _window_shingles(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row per item, distinct `window` of `size` words, and `shingle` at an `offset` in it."""
+def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Every `window` of every item, with its `size` in words and its `shingles`."""
     items = benchmark.select("item_id", text_of("text").alias("text"))
     fields = f"{items.drop('text').schema.toDDL()}, window string, size long, shingles array<long>"
+    return map_batches(items, partial(_cut_windows, overlap), fields)
+
+
+def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """One row per distinct window and `shingle` at an `offset` in it."""
     n_shingles = F.size("shingles")
     return (
-        map_batches(items, partial(_cut_windows, overlap), fields)
+        windows.drop("item_id")
         .distinct()
         .withColumn("width", F.col("size") - n_shingles + 1)
         .withColumn("slack", F.floor(n_shingles * (1 - Decimal(str(overlap.containment)))))
@@ -199,7 +218,7 @@ def _frequencies(rows: DataFrame, wanted: ShingleFilter) -> DataFrame:
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Each window's rarest shingles: one more than its `slack`, the number it may miss."""
-    by_rarity = Window.partitionBy("item_id", "window").orderBy("frequency", "offset")
+    by_rarity = Window.partitionBy("window").orderBy("frequency", "offset")
     return (
         salted_join(shingles, frequencies, "shingle")
         .withColumn("rarity", F.row_number().over(by_rarity))
@@ -241,24 +260,49 @@ def _verify(candidates: DataFrame, reach: int) -> DataFrame:
         candidates.where(long_enough & in_position)
         .withColumn("differs", F.explode(F.array(differs)))
         .where(F.size(missed) <= F.col("slack"))
-        .select(ROW_KEY, "item_id", start.alias("start"), (start + size).alias("end"))
+        .select(ROW_KEY, "window", start.alias("start"), (start + size).alias("end"))
     )
 
 
-def _summarize(occurrences: DataFrame) -> DataFrame:
-    """Per document, its occurrences merged into spans, and their items."""
-    in_order = Window.partitionBy(ROW_KEY).orderBy("start", "end", "item_id")
+def _spans(occurrences: DataFrame) -> DataFrame:
+    """Per document, its occurrences merged into `spans`, which cover `n_hit` words."""
+    in_order = Window.partitionBy(ROW_KEY).orderBy("start")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") > F.coalesce(covered_to, F.lit(-1)), F.col("start"))
     return (
-        occurrences.distinct()
+        occurrences.groupBy(ROW_KEY, "start")
+        .agg(F.max("end").alias("end"))
         .withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(in_order))
         .withColumn("end", F.max("end").over(Window.partitionBy(ROW_KEY, "start")))
         .groupBy(ROW_KEY)
-        .agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)"))
     )
+
+
+def _item_mixes(occurrences: DataFrame, windows: DataFrame) -> tuple[DataFrame, Lookup]:
+    """Each document's `mix` of sets of items, and the `item_ids` of each distinct mix.
+
+    A window's items are listed only if it occurs, so no list is longer than one in the result.
+    """
+    occurring = salted_join(windows, occurrences.select("window").distinct(), "window", "left_semi")
+    listed = occurring.groupBy("window").agg(_distinct("item_id").alias("item_ids"))
+    sets = materialize(listed.withColumn("item_set", _digest("item_ids")))
+    found = salted_join(occurrences, sets.select("window", "item_set"), "window", "inner")
+    per_document = found.groupBy(ROW_KEY).agg(_distinct("item_set").alias("item_sets"))
+    mixes = materialize(per_document.withColumn("mix", _digest("item_sets")))
+
+    parts = mixes.select("mix", F.explode("item_sets").alias("item_set")).distinct()
+    members = parts.join(sets.select("item_set", "item_ids").distinct(), "item_set")
+    each_item = members.select("mix", F.explode_outer("item_ids").alias("item_id"))
+    items = each_item.groupBy("mix").agg(_distinct("item_id").alias("item_ids"))
+    return mixes.select(ROW_KEY, "mix"), Lookup.materialize(items, "mix")
+
+
+def _distinct(column: str) -> Column:
+    return F.sort_array(F.collect_set(column))
+
+
+def _digest(column: str) -> Column:
+    return F.sha2(F.to_json(column), 256)

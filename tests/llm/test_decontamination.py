@@ -71,6 +71,21 @@ def test_partial_containment_with_a_filter_that_lets_everything_through(frame, m
     assert_matches_plain_search(result, docs, items, 7, 2, 0.5)
 
 
+def test_a_window_that_many_items_share_is_verified_once(frame, monkeypatch):
+    def counting(candidates, reach):
+        n_verified.append(candidates.count())
+        return verify(candidates, reach)
+
+    n_verified, verify = [], decontamination._verify
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    docs = frame([(n, f"{PASSAGE} {prose(n, 20)}") for n in range(200)], DOCS)
+    for n_items in (10, 1000):
+        items = frame([(n, f"{PASSAGE} question{n}") for n in range(n_items)], ITEMS)
+        found = find_contamination(docs, items).groupBy("n_hit", "item_ids").count()
+        assert found.collect() == [(12, list(range(n_items)), 200)]
+    assert n_verified == [3 * 200, 3 * 200]
+
+
 def test_dropping_keeps_the_other_rows_as_they_are(frame, odd_docs):
     kept = drop_contaminated(odd_docs, frame([(1, prose(7, 10)), (2, prose(9, 10))], ITEMS))
     assert kept.columns == odd_docs.columns
