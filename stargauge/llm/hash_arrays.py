@@ -1,7 +1,7 @@
 """A read-only table from 64-bit hashes to rows of counts, as sorted arrays in shared files.
 
-Each shard is written by one task and memory-mapped by any that needs it. As in Pauls and Klein
-(2011), an entry is kept small by leaving out what can be inferred:
+Each shard is built by one task. As in Pauls and Klein (2011), an entry is kept small by leaving out
+what can be inferred:
 
 - `directory` tells where the hashes with the same leading bits start;
 - `fingerprints` holds their next 32 bits, in order;
@@ -11,23 +11,30 @@ Each shard is written by one task and memory-mapped by any that needs it. As in
 
 An absent hash is mistaken for a stored one about three times in a billion. A table that must be
 `exact` keeps all 64 bits.
+
+However many shards there are, they end up bundled in at most `MAX_FILES` files. A worker maps each
+file once, and searches all its shards in one vectorised step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from stargauge.llm import task_files
-from stargauge.llm.arrays import cut_lists, hash_rows, offsets_of, opens_run
+from stargauge.llm.arrays import hash_rows, offsets_of, opens_run
+from stargauge.llm.frames import Batches, map_batches
 
 ENTRIES_PER_SLOT = 16
 FINGERPRINT_BITS = 32
 USUAL_ROW = 1
+MAX_FILES = 16
+LANE_BYTES = 8
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -36,7 +43,7 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 class Shard(NamedTuple):
-    """The arrays of one file."""
+    """The arrays of one shard."""
 
     directory: np.ndarray
     fingerprints: np.ndarray
@@ -50,43 +57,23 @@ class Shard(NamedTuple):
         """From distinct unsigned keys in order, and their counts with one array per column."""
         rows, all_ranks = _distinct_rows(columns)
         is_marked = all_ranks != USUAL_ROW
-        marks = np.packbits(np.pad(is_marked, (0, -len(keys) % 64)), bitorder="little").view("<u8")
+        padded = np.pad(is_marked, (0, 64 - len(keys) % 64))
+        marks = np.packbits(padded, bitorder="little").view("<u8")
         marks_before = _narrow(offsets_of(np.bitwise_count(marks)))
         ranks = _narrow(np.append(USUAL_ROW, all_ranks[is_marked]))
-        n_slots = 2 ** (len(keys) // ENTRIES_PER_SLOT).bit_length()
-        slots, fingerprints = _split(keys, n_slots, exact)
-        directory = offsets_of(np.bincount(slots, minlength=n_slots))
+        slot_bits = (len(keys) // ENTRIES_PER_SLOT).bit_length()
+        slots, fingerprints = _split(keys, slot_bits, exact)
+        directory = offsets_of(np.bincount(slots, minlength=2**slot_bits))
         return cls(_narrow(directory), fingerprints, marks, marks_before, ranks, _narrow(rows))
 
     @classmethod
-    def open(cls, folder: str, number: int) -> Shard:
-        """Map a shard into memory. Nothing is copied."""
-        record = pa.ipc.open_file(task_files.memory_map(_path(folder, number))).get_batch(0)
-        *arrays, rows, shape = (column.values.to_numpy() for column in record.columns)
-        return cls(*arrays, rows.reshape(shape))
-
-    def save(self, folder: str, number: int) -> None:
-        """Write the shard as an Arrow file."""
-        arrays = self._asdict() | {"shape": np.array(self.rows.shape)}
-        lists = {name: cut_lists(array.ravel(), [0, array.size]) for name, array in arrays.items()}
-        record = pa.record_batch(lists)
-        with task_files.replacing(_path(folder, number)) as stream:
-            with pa.ipc.new_file(stream, record.schema) as writer:
-                writer.write(record)
+    def load(cls, staging: str, number: int) -> Shard:
+        """Read a shard that waits to be bundled."""
+        return Bundle(task_files.read(_path(staging, number))).shard(0)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key's row, by a binary search of all their slots at once."""
-        if len(self.fingerprints) == 0:
-            return np.zeros(len(keys), np.intp)
-        slots, wanted = _split(keys, len(self.directory) - 1, self.fingerprints.dtype == np.uint64)
-        first = self.directory.take(slots).astype(np.intp)
-        last = self.directory.take(slots + 1).astype(np.intp) - 1
-        at = first
-        for power in reversed(range(int((last - first).max()).bit_length())):
-            probe = np.minimum(at + 2**power, last)
-            at = np.where(self.fingerprints.take(probe) <= wanted, probe, at)
-        found = (first <= last) & (self.fingerprints.take(at, mode="clip") == wanted)
-        return self._ranks_at(at * found) * found
+    def save(self, staging: str, number: int) -> None:
+        """Write the shard as a bundle of its own."""
+        Bundle.write(_path(staging, number), [self])
 
     def uses(self) -> np.ndarray:
         """How many entries have each of the rows."""
@@ -95,49 +82,128 @@ class Shard(NamedTuple):
         uses[USUAL_ROW : USUAL_ROW + 1] = len(self.fingerprints) - len(marked)
         return uses
 
-    def _ranks_at(self, entries: np.ndarray) -> np.ndarray:
-        lanes = entries >> 6
+
+class Bundle:
+    """A file of shards: their arrays end to end, and then each array's start, width and length."""
+
+    def __init__(self, content: pa.Buffer):
+        lanes, n_arrays = np.frombuffer(content, "<i8"), len(Shard._fields)
+        self.content, (self.n_columns, n_shards) = content, lanes[-2:]
+        index = lanes[-2 - 3 * n_arrays * n_shards : -2].reshape(n_shards, n_arrays, 3)
+        self.index = dict(zip(Shard._fields, index.transpose(1, 2, 0).copy()))
+
+    @staticmethod
+    def write(path: str, shards: Iterable[Shard]) -> int:
+        """Write one or more shards, holding one at a time. Return the file's size."""
+        index = []
+        with task_files.replacing(path) as stream:
+            for shard in shards:
+                for array in shard:
+                    index += stream.tell(), array.itemsize, array.size
+                    stream.write(array.ravel())
+                    stream.write(bytes(-array.nbytes % LANE_BYTES))
+            n_shards = len(index) // (3 * len(shard))
+            stream.write(np.array([*index, shard.rows.shape[1], n_shards], "<i8"))
+            return stream.tell()
+
+    def shard(self, number: int) -> Shard:
+        """One shard's arrays. Nothing is copied."""
+        places = (self.index[name][:, number] for name in Shard._fields)
+        *arrays, rows = (np.frombuffer(self.content, f"<u{w}", n, start) for start, w, n in places)
+        return Shard(*arrays, rows.reshape(-1, self.n_columns))
+
+    def find(self, keys: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of keys that lie in these shards, and which of them each key has."""
+        entries, found = self._search(keys, shards)
+        lanes, unread = entries >> 6, (63 - (entries & 63)).astype(np.uint8)
         # Shifting out the later entries' bits leaves the entry's own as the sign.
-        up_to = self.marks.take(lanes) << (63 - (entries & 63)).astype(np.uint8)
-        places = self.marks_before.take(lanes) + np.bitwise_count(up_to)
-        return self.ranks.take(places * (up_to.view(np.int64) < 0))
+        up_to = self._reader("marks", shards)(lanes) << unread
+        places = self._reader("marks_before", shards)(lanes).astype(np.intp)
+        places += np.bitwise_count(up_to)
+        ranks = self._reader("ranks", shards)(places * (up_to.view(np.int64) < 0)) * found
+        n_shards = self.index["rows"].shape[1]
+        which, distinct = pd.factorize(ranks.astype(np.intp) * n_shards + shards)
+        row, shard = np.divmod(distinct[:, None], n_shards)
+        cells = row * self.n_columns + np.arange(self.n_columns)
+        return self._reader("rows", shard)(cells).astype(np.int64), which
+
+    def _search(self, keys: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's entry, or 0, and whether it has one, by a binary search of its slot."""
+        slot_bits = np.bitwise_count(self.index["directory"][2] - 2).take(shards)
+        slots, wanted = _split(keys, slot_bits, self.index["fingerprints"][1, 0] == LANE_BYTES)
+        directory, fingerprints = (self._reader(name, shards) for name in Shard._fields[:2])
+        first, last = directory(slots).astype(np.intp), directory(slots + 1).astype(np.intp) - 1
+        at = first
+        for power in reversed(range(int((last - first).max()).bit_length())):
+            probe = np.minimum(at + 2**power, last)
+            at = np.where(fingerprints(probe) <= wanted, probe, at)
+        found = (first <= last) & (fingerprints(at) == wanted)
+        return at * found, found
+
+    def _reader(self, name: str, shards: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that reads one element of the named array in each of these shards."""
+        starts, widths, _ = self.index[name]
+        if (widths == widths[0]).all():
+            elements = np.frombuffer(self.content, f"<u{widths[0]}")
+            firsts = (starts // widths).take(shards)
+            return lambda places: elements.take(firsts + places)
+        lane_at = np.ndarray(len(self.content) - LANE_BYTES, "<u8", self.content, strides=(1,))
+        starts, widths = starts.take(shards), widths.take(shards)
+        masks = ~np.uint64(0) >> (8 * (LANE_BYTES - widths)).astype(np.uint8)
+        return lambda places: lane_at[starts + widths * places] & masks
 
 
 class HashArrays:
-    """A task's view of a stored table. `decode` is applied to the distinct rows of each shard."""
+    """A task's view of a bundled table. `decode` is applied to the distinct rows that it finds."""
 
     def __init__(
-        self, folder: str, n_shards: int, decode: Callable[[np.ndarray], np.ndarray] = np.asarray
+        self,
+        folder: str,
+        n_shards: int,
+        decode: Callable[[np.ndarray], np.ndarray] = np.asarray,
+        cache_bytes: int = task_files.CACHE_BYTES,
     ):
         self.folder, self.n_shards, self.decode = folder, n_shards, decode
-        self._opened: dict[int, Shard] = {}
+        self.cache_bytes, self._opened = cache_bytes, {}
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each of one or more keys."""
-        numbers = shard_of(keys, self.n_shards)
-        order = np.argsort(numbers, kind="stable")
-        places, tables, n_rows = np.empty(len(keys), np.intp), [], np.intp(0)
-        for asked in np.split(order, np.flatnonzero(opens_run(numbers[order]))[1:]):
-            shard = self._shard(int(numbers[asked[0]]))
-            ranks, rows = shard.find(keys[asked]), shard.rows
-            if len(rows) > len(ranks):
-                ranks, rows = np.arange(len(ranks)), rows.take(ranks, axis=0)
-            places[asked] = n_rows + ranks
+        shards, files = np.divmod(shard_of(keys, self.n_shards), MAX_FILES)
+        order = np.argsort(files.astype(np.uint8), kind="stable")
+        places, tables, n_rows = np.empty(len(keys), np.intp), [], 0
+        for asked in np.split(order, np.flatnonzero(opens_run(files[order]))[1:]):
+            bundle = self._bundle(int(files[asked[0]]))
+            rows, which = bundle.find(keys[asked], shards[asked].astype(np.intp))
+            places[asked] = n_rows + which
             tables.append(rows)
             n_rows += len(rows)
-        return self.decode(np.concatenate(tables, dtype=np.int64)).take(places, axis=0)
+        return self.decode(np.concatenate(tables)).take(places, axis=0)
 
     def find_repetitive(self, keys: np.ndarray) -> np.ndarray:
         """Like `find`, and faster where most keys come many times."""
         which, distinct = pd.factorize(keys)
         return self.find(distinct).take(which, axis=0)
 
-    def _shard(self, number: int) -> Shard:
+    def _bundle(self, number: int) -> Bundle:
         if number not in self._opened:
-            self._opened[number] = Shard.open(self.folder, number)
+            content = task_files.memory_map(_path(self.folder, number), self.cache_bytes)
+            self._opened[number] = Bundle(content)
         return self._opened[number]
 
 
+def bundle_shards(spark: SparkSession, staging: str, folder: str, n_shards: int) -> int:
+    """Deal the saved shards over the table's files, one task for each. Return the table's size."""
+
+    def write(batches: Batches) -> Batches:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            shards = (Shard.load(staging, shard) for shard in range(number, n_shards, MAX_FILES))
+            yield pa.record_batch({"n_bytes": [Bundle.write(_path(folder, number), shards)]})
+
+    n_files = min(n_shards, MAX_FILES)
+    written = map_batches(spark.range(n_files, numPartitions=n_files), write, "n_bytes long")
+    return sum(row.n_bytes for row in written.collect())
+
+
 def _distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A row of zeros, then the distinct rows from the most used down; and each entry's row."""
     which, distinct = pd.factorize(hash_rows(columns))
@@ -148,8 +214,10 @@ def _distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, USUAL_ROW + np.argsort(by_use).take(which)
 
 
-def _split(keys: np.ndarray, n_slots: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
-    other_bits = 64 - (n_slots - 1).bit_length()
+def _split(
+    keys: np.ndarray, slot_bits: np.ndarray | int, exact: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    other_bits = 64 - slot_bits
     fingerprints = keys if exact else (keys >> (other_bits - FINGERPRINT_BITS)).astype(np.uint32)
     return (keys >> other_bits).view(np.int64), fingerprints
 
@@ -159,4 +227,4 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
 
 
 def _path(folder: str, number: int) -> str:
-    return f"{folder}/shard-{number:06d}.arrow"
+    return f"{folder}/shards-{number:06d}.bin"

@@ -11,6 +11,7 @@ into sorted hash arrays (`hash_arrays`), which scoring tasks map from the shared
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -20,25 +21,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.llm import task_files
 from stargauge.llm.arrays import hash_rows, offsets_of, sliding, struct_of
-from stargauge.llm.frames import Batches, annotate, map_batches, text_of
-from stargauge.llm.hash_arrays import HashArrays, Shard
+from stargauge.llm.frames import PROMPT_CLEANUP, Batches, annotate, map_batches, text_of
+from stargauge.llm.hash_arrays import HashArrays, Shard, bundle_shards
 from stargauge.llm.ngram_counts import TALLIES, Tokens, Vocabulary, count_ngrams, count_words
 from stargauge.llm.words import Words
 from stargauge.session import default_settings
 from stargauge.sources import files
-from stargauge.sources.scratch import scratch_path
+from stargauge.sources.scratch import scratch_path, staging_folder
 
 ORDER = 3
 SHARD_ENTRIES = 2**20
+# A task addresses as many others as the root of a shard's entries, but at least this many.
+MIN_FAN_OUT = 8
 # Every bigram shard reports on its words, so unigram tasks read about one entry per so many tokens.
 UNIGRAM_REDUCTION = 6
 # For counts of 0, 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
-# The shuffles are as large as the corpus, so they should go as soon as their job has ended.
-COUNTING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
@@ -47,7 +49,7 @@ SCORES = "n_tokens long, n_known long, base_score double, score double, perplexi
 class KneserNeyModel:
     """A stored model. Its lists run from the unigrams up to the highest order.
 
-    `unigram_followers` tallies what follows the empty context.
+    `unigram_followers` tallies what follows the empty context. All files take `n_bytes`.
     """
 
     folder: str
@@ -55,6 +57,7 @@ class KneserNeyModel:
     n_shards: list[int]
     discounts: list[list[float]]
     unigram_followers: list[int]
+    n_bytes: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
@@ -89,20 +92,30 @@ def fit_kneser_ney(
         raise ValueError("the order must be at least 1")
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} is in use")
-    with default_settings(spark, COUNTING_SETTINGS):
-        vocabulary = count_words(texts, f"{folder}/words", shard_entries)
+    with default_settings(spark, PROMPT_CLEANUP), staging_folder(spark, "shards") as unqualified:
+        staging = files.qualified(spark, unqualified)
+        vocabulary = count_words(texts, f"{staging}/words", f"{folder}/words", shard_entries)
         by_tokens = 1 + vocabulary.n_tokens // shard_entries
         for_unigrams = max(vocabulary.n_shards, by_tokens // UNIGRAM_REDUCTION)
         n_shards = [for_unigrams] + [by_tokens] * (order - 1)
         model = KneserNeyModel(folder, vocabulary, n_shards, [], [])
         if vocabulary.n_tokens:
-            count_ngrams(texts, vocabulary, model.table_folders, n_shards)
-            model = _with_discounts(spark, model)
+            staged = replace(model, folder=staging).table_folders
+            fan_out = max(MIN_FAN_OUT, math.isqrt(shard_entries))
+            count_ngrams(texts, vocabulary, staged, n_shards, fan_out)
+            model = _with_discounts(spark, model, staged)
+            sizes = map(partial(bundle_shards, spark), staged, model.table_folders, n_shards)
+            model = replace(model, n_bytes=vocabulary.n_bytes + sum(sizes))
     files.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model), indent=1))
     return model
 
 
-def score_texts(docs: DataFrame, model: KneserNeyModel, text_column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    model: KneserNeyModel,
+    text_column: str = "text",
+    cache_bytes: int = task_files.CACHE_BYTES,
+) -> DataFrame:
     """Add, for each whole text (null is empty):
 
     - `n_tokens`, and `n_known` of them that occur in the training texts;
@@ -111,8 +124,13 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, text_column: str = "text
 
     A model of no rows knows only the unknown token, so both scores are 0. Every row stays; columns
     of these names are replaced.
+
+    A model in a remote store has to be cached by every executor, so one beyond `cache_bytes` is a
+    ValueError. One in a mounted folder is mapped in place, whatever its size.
     """
-    return annotate(docs, text_of(text_column), _Scorer(model), SCORES)
+    if model.n_bytes > cache_bytes and not task_files.is_mounted(model.folder):
+        raise ValueError(f"the model takes {model.n_bytes} bytes; mount it, or raise cache_bytes")
+    return annotate(docs, text_of(text_column), _Scorer(model, cache_bytes), SCORES)
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
@@ -125,15 +143,17 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return list(FALLBACK_DISCOUNTS)
 
 
-def _with_discounts(spark: SparkSession, model: KneserNeyModel) -> KneserNeyModel:
+def _with_discounts(
+    spark: SparkSession, model: KneserNeyModel, staged: list[str]
+) -> KneserNeyModel:
     """Add up, over the shards of each order, how many n-grams have counts of 1 to 4 or more."""
-    folders, firsts = model.table_folders, offsets_of(model.n_shards)
+    firsts = offsets_of(model.n_shards)
     names = ["n1", "n2", "n3", "n4", "n_more", "total"]
 
     def tally(batches: Batches) -> Batches:
         for number in (number for batch in batches for number in batch["id"].to_numpy()):
             level = int(np.searchsorted(firsts, number, side="right")) - 1
-            shard = Shard.open(folders[level], number - firsts[level])
+            shard = Shard.load(staged[level], number - firsts[level])
             counts, uses = shard.rows[:, 0].astype(np.int64), shard.uses()
             sums = [*(uses[counts.clip(max=5) == n].sum() for n in range(1, 6)), uses @ counts]
             yield pa.record_batch([[value] for value in (level, *sums)], ["level", *names])
@@ -148,14 +168,15 @@ def _with_discounts(spark: SparkSession, model: KneserNeyModel) -> KneserNeyMode
 
 
 class _Scorer:
-    """Scores batches of texts. Each task maps the shards when it first needs them."""
+    """Scores batches of texts. A worker maps the model's files when it first needs them."""
 
-    def __init__(self, model: KneserNeyModel):
-        self.vocabulary, self.words = model.vocabulary, model.vocabulary.open()
+    def __init__(self, model: KneserNeyModel, cache_bytes: int):
+        view, self.vocabulary = partial(HashArrays, cache_bytes=cache_bytes), model.vocabulary
+        self.words = view(model.vocabulary.folder, model.vocabulary.n_shards)
         unused = [list(FALLBACK_DISCOUNTS)]
         neighbours = pairwise(unused + model.discounts + unused)
         empty, *decoders = (partial(_weights, own, higher) for own, higher in neighbours)
-        self.tables = list(map(HashArrays, model.table_folders, model.n_shards, decoders))
+        self.tables = list(map(view, model.table_folders, model.n_shards, decoders))
         self.empty_context = empty(np.array([[0, *model.unigram_followers]]))
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:

@@ -1,4 +1,4 @@
-"""Counting all word n-grams of a corpus for Kneser-Ney smoothing, with one shuffle per order.
+"""Counting all word n-grams of a corpus for Kneser-Ney smoothing, one order after the other.
 
 Words are numbered first, the frequent ones lowest. Each shuffle then deals the n-grams of one order
 by their hash, so the shards are even whatever the words' frequencies. A task adds up its shard,
@@ -6,15 +6,18 @@ stores it, and passes on what the next lower order needs: each n-gram is one mor
 suffix, and one more follower of its prefix.
 
 A table is an array with a row for each word of the n-grams and then for each of their tallies. It
-travels as parcels, one per shard, whose fields hold variable-length integers: an n-gram takes about
-four bytes that way, a tenth of a Spark row.
+travels as parcels whose fields hold variable-length integers: an n-gram takes about four bytes that
+way, a tenth of a Spark row. A table is cut into a bounded number of parcels. If there are more
+shards than that, relays stand in for groups of them, so the parcels never get small.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from stargauge.llm import varints
 from stargauge.llm.arrays import hash_rows, offsets_of, opens_run, ranges, sliding
 from stargauge.llm.frames import Batches, map_batches
-from stargauge.llm.hash_arrays import HashArrays, Shard, shard_of
+from stargauge.llm.hash_arrays import HashArrays, Shard, bundle_shards, shard_of
 from stargauge.llm.words import Words
 from stargauge.sources.scratch import materialize_observing, release
 
@@ -51,6 +54,7 @@ class Vocabulary:
     n_shards: int
     n_tokens: int
     n_distinct: int
+    n_bytes: int = 0
 
     def open(self) -> HashArrays:
         """The table, for use in a task."""
@@ -85,8 +89,31 @@ class Tokens:
             yield self.ids[start : start + STRETCH + order - 1]
 
 
-def count_words(texts: DataFrame, folder: str, shard_entries: int) -> Vocabulary:
-    """Count and number the tokens in the column `text`, and store them in `folder`."""
+class Hop(NamedTuple):
+    """One shuffle on the way to some shards. It takes n-grams into their group of `span` shards."""
+
+    n_shards: int
+    span: int = 1
+
+    @classmethod
+    def route(cls, n_shards: int, fan_out: int) -> list[Hop]:
+        """The fewest hops in which no task addresses more than `fan_out` others."""
+        n_hops = next(n for n in range(1, 64) if fan_out**n >= n_shards)
+        radix = min(fan_out, math.ceil(n_shards ** (1 / n_hops)))
+        return [cls(n_shards, radix**later) for later in reversed(range(n_hops))]
+
+    def addresses(self, keys: np.ndarray) -> np.ndarray:
+        """The task for each hash. The senders share out the tasks of a group among them."""
+        shards = shard_of(keys, self.n_shards)
+        if self.span == 1:
+            return shards
+        firsts = np.arange(self.n_shards) // self.span * self.span
+        own = TaskContext.get().partitionId() % np.minimum(self.span, self.n_shards - firsts)
+        return (firsts + own).take(shards)
+
+
+def count_words(texts: DataFrame, staging: str, folder: str, shard_entries: int) -> Vocabulary:
+    """Count and number the tokens in the column `text`. Store them, by way of `staging`."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
@@ -99,23 +126,27 @@ def count_words(texts: DataFrame, folder: str, shard_entries: int) -> Vocabulary
     vocabulary = Vocabulary(folder, 1 + totals["n_distinct"] // shard_entries, **totals)
     shard = F.pmod("key", F.lit(vocabulary.n_shards)).cast("int")
     dealt = words.repartitionById(vocabulary.n_shards, shard)
-    _run(map_batches(dealt, partial(_store_words, vocabulary), "shard int"))
+    _run(map_batches(dealt, partial(_store_words, vocabulary, staging), "shard int"))
     release(words)
-    return vocabulary
+    n_bytes = bundle_shards(texts.sparkSession, staging, folder, vocabulary.n_shards)
+    return replace(vocabulary, n_bytes=n_bytes)
 
 
 def count_ngrams(
-    texts: DataFrame, vocabulary: Vocabulary, folders: list[str], n_shards: list[int]
+    texts: DataFrame, vocabulary: Vocabulary, folders: list[str], n_shards: list[int], fan_out: int
 ) -> None:
-    """Store the tallies of the n-grams of each order, from 1 up, in these folders and shards."""
-    order = len(folders)
-    cut = partial(_cut_ngrams, vocabulary, order, n_shards[-1])
+    """Save the tallies of the n-grams of each order, from 1 up, in these folders and shards."""
+    order, routes = len(folders), [Hop.route(each, fan_out) for each in n_shards]
+    cut = partial(_cut_ngrams, vocabulary, order, routes[-1][0])
     parcels = map_batches(texts, cut, _parcel_schema(order + 1))
     for size in range(order, 0, -1):
         n_rows = size + (1 if size == order else len(TALLIES))
-        lower_shards = n_shards[size - 2] if size > 1 else 0
-        store = partial(_store_ngrams, folders[size - 1], size, n_rows, lower_shards)
         dealt = parcels.repartitionById(n_shards[size - 1], "shard")
+        for hop in routes[size - 1][1:]:
+            parcels = map_batches(dealt, partial(_relay, size, hop), _parcel_schema(n_rows))
+            dealt = parcels.repartitionById(hop.n_shards, "shard")
+        downward = routes[size - 2][0] if size > 1 else None
+        store = partial(_store_ngrams, folders[size - 1], size, n_rows, downward)
         parcels = map_batches(dealt, store, _parcel_schema(size - 1 + len(TALLIES)))
     _run(parcels)
 
@@ -125,7 +156,7 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.first[1:], END_HASH), words.counts + 1
 
 
-def _store_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
+def _store_words(vocabulary: Vocabulary, staging: str, batches: Batches) -> Batches:
     """Shards take turns in handing out ids, each to its most frequent token that has none yet."""
     number = TaskContext.get().partitionId()
     keys, counts = np.hstack([np.empty((2, 0), np.int64), *(batch.columns for batch in batches)])
@@ -134,21 +165,32 @@ def _store_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
     ids[np.lexsort((keys, -counts))] = own_ids
     order = np.argsort(keys.view(np.uint64))
     shard = Shard.build(keys.view(np.uint64)[order], np.stack([ids, counts])[:, order], exact=True)
-    shard.save(vocabulary.folder, number)
+    shard.save(staging, number)
     return iter(())
 
 
-def _cut_ngrams(vocabulary: Vocabulary, order: int, n_shards: int, batches: Batches) -> Batches:
+def _cut_ngrams(vocabulary: Vocabulary, order: int, hop: Hop, batches: Batches) -> Batches:
     words = vocabulary.open()
     for batch in batches:
         for ids in Tokens.of(batch["text"], words, order).stretches(order):
             columns = sliding(ids, order)
             table = np.stack([*columns, np.ones_like(columns[0])])
-            yield from _pack(table.compress(columns[-1] != START, axis=1), order, n_shards)
+            yield from _pack(table.compress(columns[-1] != START, axis=1), order, hop)
+
+
+def _relay(size: int, hop: Hop, batches: Batches) -> Batches:
+    parts = []
+    for batch in batches:
+        parts.append(_unpack(batch, size))
+        if sum(part.shape[1] for part in parts) >= STRETCH:
+            yield from _pack(np.hstack(parts), size, hop)
+            parts = []
+    if parts:
+        yield from _pack(np.hstack(parts), size, hop)
 
 
 def _store_ngrams(
-    folder: str, size: int, n_rows: int, lower_shards: int, batches: Batches
+    folder: str, size: int, n_rows: int, downward: Hop | None, batches: Batches
 ) -> Batches:
     parts = [np.empty((n_rows, 0), np.int64)]
     for batch in batches:
@@ -159,12 +201,12 @@ def _store_ngrams(
     Shard.build(hash_rows(table[:size]), table[size:]).save(folder, TaskContext.get().partitionId())
 
     *words, counts = table[: size + 1].compress(table[size] > 0, axis=1)
-    if lower_shards and len(counts):
+    if downward and len(counts):
         none, one = np.zeros_like(counts), np.ones_like(counts)
         as_follower = [*words[:-1], none, counts, counts == 1, counts == 2, counts > 2]
         as_predecessor = [*words[1:], one, none, none, none, none]
         for rows in (as_follower, as_predecessor):
-            yield from _pack(np.stack(rows), size - 1, lower_shards)
+            yield from _pack(np.stack(rows), size - 1, downward)
 
 
 def _add_up_by_key(parts: list[np.ndarray], size: int) -> np.ndarray:
@@ -186,14 +228,14 @@ def _add_up(table: np.ndarray, size: int, order: np.ndarray) -> tuple[np.ndarray
     return sums, order.take(firsts)
 
 
-def _pack(table: np.ndarray, size: int, n_shards: int) -> Batches:
+def _pack(table: np.ndarray, size: int, hop: Hop) -> Batches:
     """Sum a table and cut it into parcels.
 
     N-grams seen just once travel apart from the others: their tallies are all alike, so the
     shuffle's compression leaves nothing of them.
     """
     keys = hash_rows(table[:size])
-    shards = shard_of(keys, n_shards)
+    shards = hop.addresses(keys)
     table, firsts = _add_up(table, size, _order_by([shards, *table[:size][:STEPPED_WORDS]], keys))
     is_single = table[size:].max(axis=0) == 1
     for part in (is_single, ~is_single):

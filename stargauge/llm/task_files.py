@@ -6,22 +6,29 @@ be one that PyArrow supports, such as `hdfs:`, `s3:` or `gs:`.
 
 from __future__ import annotations
 
+import fcntl
 import hashlib
-import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
+# The most files that a worker keeps mapped, and the most that an executor caches of remote ones.
+MAX_MAPS = 128
+CACHE_BYTES = 64 * 2**30
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Hadoop writes it, and the path within."""
-    if path.startswith(("file:", "/")):
+    if is_mounted(path):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
     return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
@@ -38,18 +45,55 @@ def replacing(path: str) -> Iterator[pa.NativeFile]:
     file_system.move(pending, inner)
 
 
-def memory_map(path: str) -> pa.Buffer:
-    """Map a file that never changes. The workers of a machine share its pages.
+def read(path: str) -> pa.Buffer:
+    """The content of a file that fits in memory."""
+    file_system, inner = locate(path)
+    with file_system.open_input_file(inner) as source:
+        return source.read_buffer()
+
+
+def is_mounted(path: str) -> bool:
+    """Whether a path can be mapped where it is."""
+    return path.startswith(("file:", "/"))
+
 
-    A remote file cannot be mapped, so it is fetched once into the executor's cache of job files.
+def memory_map(path: str, cache_bytes: int = CACHE_BYTES) -> pa.Buffer:
+    """Map a file, once per worker. The workers of a machine share its pages.
+
+    A remote file cannot be mapped, so it is fetched into the executor's cache of job files. That
+    holds at most `cache_bytes`, and the copies that were asked for longest ago make room.
     """
     file_system, inner = locate(path)
-    if not isinstance(file_system, fs.LocalFileSystem):
-        cached = f"{SparkFiles.getRootDirectory()}/{hashlib.sha256(path.encode()).hexdigest()}"
-        cached = os.path.abspath(cached)
-        if not os.path.exists(cached):
-            with file_system.open_input_stream(inner) as source, replacing(cached) as copy:
-                copy.write(source.read_buffer())
-        inner = cached
-    with pa.memory_map(inner) as mapped:
+    about = file_system.get_file_info(inner)
+    version = hashlib.sha256(f"{path} {about.size} {about.mtime_ns}".encode()).hexdigest()
+    if is_mounted(path):
+        return _mapped(inner, version)
+    cache = Path(SparkFiles.getRootDirectory(), "stargauge-mapped").absolute()
+    cache.mkdir(parents=True, exist_ok=True)
+    with open(cache / "lock", "w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        copy = cache / f"{version}.copy"
+        if not copy.exists():
+            with file_system.open_input_stream(inner) as source:
+                _make_room(cache, cache_bytes - about.size)
+                with replacing(str(copy)) as target:
+                    shutil.copyfileobj(source, target)
+        copy.touch()
+        return _mapped(str(copy), version)
+
+
+@lru_cache(maxsize=MAX_MAPS)
+def _mapped(path: str, version: str) -> pa.Buffer:
+    with pa.memory_map(path) as mapped:
         return mapped.read_buffer()
+
+
+def _make_room(cache: Path, kept_bytes: int) -> None:
+    """Remove the least recently used of this application's copies, down to `kept_bytes`."""
+    if kept_bytes < 0:
+        raise OSError("a remote file is larger than the executor's cache")
+    for copy in sorted(cache.glob("*.copy"), key=lambda copy: -copy.stat().st_mtime_ns):
+        kept_bytes -= copy.stat().st_size
+        if kept_bytes < 0:
+            copy.unlink()
+            _mapped.cache_clear()

@@ -28,7 +28,7 @@ def test_a_stored_shard_returns_every_row_and_zeros_for_the_rest(tmp_path, n_ent
     found = HashArrays(str(tmp_path), 1).find(np.append(keys, absent))
     assert found.tolist() == counts.T.tolist() + [[0, 0]] * len(absent)
 
-    shard = Shard.open(str(tmp_path), 0)
+    shard = Shard.load(str(tmp_path), 0)
     uses = Counter(dict(zip(map(tuple, shard.rows.tolist()), shard.uses())))
     assert uses == Counter(map(tuple, counts.T.tolist()))
 
