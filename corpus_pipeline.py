@@ -2,7 +2,9 @@
 
 Each stage takes `(spark, docs, sf_dir)` and decides on all of `docs`. The data folder `sf_dir`
 supplies the labelled examples and the benchmark. The filtering stages return the rows they keep
-with every column unchanged, so an empty table stays empty and extra columns pass through.
+with every column unchanged, so an empty table stays empty and extra columns pass through. Every
+stage reads texts of any length whole. All but the deduplication judge each row on its own, so they
+treat repeated rows alike and take no notice of null or repeated ids.
 """
 
 from __future__ import annotations
@@ -16,39 +18,52 @@ from stargauge.llm.language import UNDETERMINED, identify_language
 from stargauge.llm.queries import learn_languages, learn_toxicity, load_tokenizer, read_text_table
 from stargauge.llm.simhash import drop_near_duplicates
 from stargauge.llm.toxicity import score_toxicity
-from stargauge.sources.scratch import materialize, release
+from stargauge.sources.scratch import materialize, release, workspace
 
 # Low enough to keep a text that mixes known languages, or is too short to tell them apart.
 MIN_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without a letter, and those that resemble no learned language."""
+    """Drop null texts, texts without a letter, and those that resemble no learned language.
+
+    A very long text is judged whole. One that ties between learned languages stays.
+    """
     told = identify_language(_packed(docs), learn_languages(spark, sf_dir), reject_foreign=True)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return told.where(is_known).select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents predicted to be toxic. Null and empty texts are not."""
+    """Drop the documents predicted to be toxic. Null and empty texts are not.
+
+    A very long text is scored whole. A score of exactly one half counts as toxic.
+    """
     scored = score_toxicity(_packed(docs), learn_toxicity(spark, sf_dir))
     return scored.where("predicted = 0").select("doc.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of copies and near copies."""
+    """Keep one row, that of the smallest id, of each group of copies and near copies.
+
+    Null ids come last, and a hash of the text decides between tied ones. A repeated row stays once.
+    Null, empty and blank texts are copies of each other, and a very long text is signed whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark passage. Null and empty texts contain none."""
+    """Drop the documents that contain a benchmark passage. Null and empty texts contain none.
+
+    One passage is enough, wherever it stands in however long a text.
+    """
     return drop_contaminated(docs, read_text_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: `doc_id`, `token_ids`, `n_tokens`, and whether they decode to its text.
 
-    A null text has no tokens.
+    Null and empty texts have no tokens. A very long text is encoded whole, into one row.
     """
     return encode_and_decode(docs, load_tokenizer()).select(
         "doc_id",
@@ -71,7 +86,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, each stored as Parquet for the next."""
     docs = read_text_table(spark, sf_dir)
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        with workspace() as keep:
+            result = keep(materialize(stage(spark, docs, sf_dir)))
         release(docs)
         docs = result
     return docs
