@@ -95,7 +95,7 @@ def encode_texts(
     """Add `token_ids` for each whole text, with nothing added, cut off or padded. Null is empty.
 
     A special token's string within a text becomes that token, unless `match_specials` is off.
-    Every row stays; a column named `token_ids` is replaced.
+    Every row stays, so an empty table stays empty; a column named `token_ids` is replaced.
     """
 
     def encode(texts: pa.Array) -> pa.StructArray:

@@ -85,7 +85,11 @@ def apply_quality_rules(
     - `kept`: neither that, nor a `lost_share` of characters above the limit; the limit passes.
     - `clean_text`: the passing and the blank lines, in order.
 
-    Null counts as empty and is rejected. Every row stays; columns of these names are replaced.
+    Null counts as empty and is rejected. Every row stays, so an empty table stays empty; columns of
+    these names are replaced.
+
+    A line is taken for a paragraph. Prose that is wrapped at a fixed width has lines that end
+    within a sentence, and may be rejected for losing them: join such lines first.
     """
     text = F.coalesce(text_of(text_column), F.lit(""))
     measured = _let(text, lambda text: _let(_cut(text, rules), lambda cut: _measure(text, cut)))

@@ -34,7 +34,7 @@ from stargauge.llm.trie import N_BITS, Tries
 from stargauge.llm.words import Words
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.skew import salted_join
-from stargauge.sources.scratch import materialize, release
+from stargauge.sources.scratch import materialize, workspace
 
 HASH_SEED = 42
 
@@ -77,7 +77,8 @@ def group_near_duplicates(
 
     A text with fewer words than a shingle is one shingle. Null and blank texts have fingerprint
     zero and link like any other; a tied bit is zero. Repeated rows stay repeated. A row with a null
-    id links too, and `component_id` is null only if its whole group has no id.
+    id links too, and `component_id` is null only if its whole group has no id. An empty table gives
+    no rows.
     """
     groups = _groups(docs, method, id_column, text_column)
     smallest = F.col("keeper.id").alias("component_id")
@@ -94,14 +95,16 @@ def drop_near_duplicates(
 
     The smallest id stays, null last, and once even if it is repeated.
     """
-    verdicts = Lookup.materialize(
-        _groups(docs, method, id_column, text_column)
-        .where("n_members > 1")
-        .groupBy(ROW_KEY)
-        .agg(F.count_if(F.col("keeper")[ROW_KEY] == F.col(ROW_KEY)).alias("n_keepers"))
-        .where("n_keepers != 1"),
-        ROW_KEY,
-    )
+    with workspace() as keep:
+        verdicts = Lookup.materialize(
+            _groups(docs, method, id_column, text_column)
+            .where("n_members > 1")
+            .groupBy(ROW_KEY)
+            .agg(F.count_if(F.col("keeper")[ROW_KEY] == F.col(ROW_KEY)).alias("n_keepers"))
+            .where("n_keepers != 1"),
+            ROW_KEY,
+        )
+        keep(verdicts.frame)
     judged = attach_verdicts(docs, row_key(id_column, text_column), verdicts)
     kept = judged.where("n_keepers IS NULL")
     if not verdicts.frame.where("n_keepers > 1").isEmpty():
@@ -139,14 +142,15 @@ def _groups(docs: DataFrame, method: SimHash, id_column: str, text_column: str)
 
     key, text = row_key(id_column, text_column), text_of(text_column).alias("text")
     rows = docs.select(F.col(id_column).alias("id"), key, text)
-    signed = materialize(annotate(rows, F.col("text"), sign, "fingerprint bigint").drop("text"))
-    distinct = materialize(signed.select("fingerprint").distinct())
-    roots = connected_components(link_fingerprints(distinct, method))
-    found = salted_join(signed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    members = materialize(found.withColumn("root", F.coalesce("root", "fingerprint")))
-    release(signed, distinct)
     keeper = F.min(F.struct(F.isnull("id").alias("is_unnamed"), "id", ROW_KEY)).alias("keeper")
-    groups = materialize(members.groupBy("root").agg(keeper, F.count("*").alias("n_members")))
+    with workspace() as keep:
+        signed = materialize(annotate(rows, F.col("text"), sign, "fingerprint bigint").drop("text"))
+        distinct = materialize(signed.select("fingerprint").distinct())
+        roots = connected_components(link_fingerprints(distinct, method))
+        found = salted_join(signed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+        members = keep(materialize(found.withColumn("root", F.coalesce("root", "fingerprint"))))
+        sizes = members.groupBy("root").agg(keeper, F.count("*").alias("n_members"))
+        groups = keep(materialize(sizes))
     return salted_join(members, groups, "root")
 
 

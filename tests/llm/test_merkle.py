@@ -55,7 +55,8 @@ def test_a_lone_leaf_is_its_own_root_and_no_leaf_has_none(frame):
 
 def test_fields_cannot_be_mistaken_for_each_other(frame):
     rows = [("ab", "c"), ("a", "bc"), (None, "-"), ("-", None), ("", None), (None, ""), ("é", "1:")]
-    leaves = [row[0] for row in frame(rows, "a string, b string").select(leaf_hash(*"ab")).collect()]
+    hashed = frame(rows, "a string, b string").select(leaf_hash(*"ab"))
+    leaves = [row[0] for row in hashed.collect()]
     assert len(set(leaves)) == len(rows) and leaves[-1] == plain.sha256("2:é2:1:")
 
 

@@ -9,6 +9,7 @@ from stargauge.llm.queries import read_text_table
 from stargauge.sources.scratch import materialize
 from tests.llm import plain
 from tests.llm.texts import DOCS, ODD_ROWS, prose, with_clashing_columns
+from tests.measures import scratch_tables
 from tests.support import assert_same_rows
 
 # An insult and a benchmark passage, both made up for the test.
@@ -54,6 +55,28 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, frame, data_dir,
     assert sorted(tokens, key=repr) == sorted(((*e, len(e[1]), True) for e in encoded), key=repr)
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("language_id", [0, 1, 2, 3, 4, 5, 12, 14]),
+        ("toxicity", []),
+        ("simhash_near_dedup", [1, 2, 7, 9, 11, 12]),
+        ("decontamination", []),
+    ],
+)
+def test_each_filter_alone_on_the_odd_rows(spark, odd_docs, data_dir, name, dropped):
+    kept = FILTERS[name](spark, odd_docs, data_dir)
+    assert kept.dtypes == odd_docs.dtypes
+    expected = [row for place, row in enumerate(ODD_ROWS) if place not in dropped]
+    assert_same_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_encoding_alone_on_the_odd_rows(spark, odd_docs, data_dir, library_tokenizer):
+    encoded = [(doc_id, library_tokenizer.encode(text or "").ids) for doc_id, text in ODD_ROWS]
+    tokens = map(tuple, corpus_pipeline.tokenize(spark, odd_docs, data_dir).collect())
+    assert sorted(tokens, key=repr) == sorted(((*e, len(e[1]), True) for e in encoded), key=repr)
+
+
 def test_unlearned_languages_in_a_familiar_script_are_dropped(spark, frame, corpus_dir):
     # The sentences, the number and the key are made up for the test.
     foreign = [
@@ -78,7 +101,9 @@ def test_every_stage_takes_an_empty_table(spark, no_docs, data_dir):
 def test_the_sample_corpus_comes_out_distinct_and_uncontaminated(spark, sample_dir):
     texts = dict(read_text_table(spark, sample_dir).select("doc_id", "text").collect())
     items = read_text_table(spark, sample_dir, "benchmark").collect()
+    before = scratch_tables(spark)
     result = corpus_pipeline.run(spark, sample_dir).select("doc_id", "round_trip").collect()
+    assert len(scratch_tables(spark) - before) == 1
     kept = [texts[row.doc_id] for row in result]
     prints = {plain.simhash(text) for text in kept}
     assert len(prints) == len(kept) > 0.7 * len(texts) and not plain.close_pairs(prints, 3)
