@@ -1,13 +1,13 @@
 """Phrases whose parts belong together, from exact counts over the whole corpus.
 
-A batch of texts becomes a block: its distinct words with their counts, the `entries`, and a
-`sequence` that points at them. Spark adds up the entries and ranks the frequent ones. Each block
-then counts its pairs of neighbouring ranks (see `pair_tiles`), which makes it a block of two-word
-phrases. Those are added up and ranked in turn, and so on: two neighbouring phrases of n words are
-one of n + 1, which cannot be frequent unless both of them are.
-
-Vocabulary and phrases grow with the corpus, so Python never holds them. A join tells each block the
-ranks of just its own entries. Words are compared by their bytes, not by a hash.
+A batch of texts becomes a block: its distinct words with their counts, the keys, and a `sequence`
+that points at them. The keys of all blocks are added up and the frequent ones ranked (see
+`frequent_keys`). Each block then counts its pairs of neighbouring ranks (see `pair_tiles`), which
+makes it a block of two-word phrases. Those are added up and ranked in turn, and so on: two
+neighbouring phrases of n words are one of n + 1, which cannot be frequent unless both of them are.
+
+Vocabulary and phrases grow with the corpus, so no task holds them. A block is told the ranks of
+just its own keys. Words are compared by their bytes, not by a hash.
 """
 
 from __future__ import annotations
@@ -20,23 +20,19 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm import varints
-from stargauge.llm.arrays import cut_bytes, cut_lists, flat_bytes, offsets_of, struct_of
-from stargauge.llm.frames import PROMPT_CLEANUP, Batches, map_batches, text_of
+from stargauge.llm.arrays import as_binary, cut_bytes, cut_lists, flat_bytes, offsets_of, struct_of
+from stargauge.llm.frames import PROMPT_CLEANUP, Batches, annotate, map_batches, text_of
+from stargauge.llm.frequent_keys import KEYS, Tally, pack_keys, tally_keys
 from stargauge.llm.pair_tiles import count_pairs
-from stargauge.operators.lookup import Lookup, attach, can_broadcast
-from stargauge.operators.ordering import number_in_groups, number_rows
+from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.ordering import number_in_groups
 from stargauge.session import default_settings
-from stargauge.sources.scratch import (
-    materialize,
-    materialize_observing,
-    release,
-    row_bytes,
-    workspace,
-)
+from stargauge.sources.scratch import materialize, materialize_observing, release, workspace
 
 UNKNOWN_LANGUAGE = "und"
 # No phrase runs across one of the first class of characters. The second only separates words.
@@ -45,10 +41,17 @@ WORD_BREAKS = rb"[\x20\x09]"
 # Scores are Dice coefficients in millionths.
 SCORE_SCALE = 2_000_000
 
-# A sequence numbers its block's entries from 1. This stands between two that are no neighbours.
+# A sequence numbers its block's keys from 1. This stands between two that are no neighbours.
 GAP = 0
-WORD_BLOCK = "entries array<struct<lang: string, word: string, n: long>>, sequence binary"
-PAIR_BLOCK = "entries array<struct<prefix: long, suffix: long, n: long>>, sequence binary"
+PAIR_BLOCK = f"{KEYS}, sequence binary"
+WORD_BLOCK = f"{PAIR_BLOCK}, languages array<struct<lang: string, n: long>>"
+# A block takes megabytes, so Parquet must not handle thousands of rows at a time.
+WIDE_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "4",
+    "parquet.block.size": str(2**24),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -85,15 +88,8 @@ def mine_phrases(
     language = F.coalesce(text_of(language_column), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(language.alias("lang"), text_of(text_column).alias("text"))
     with default_settings(docs.sparkSession, PROMPT_CLEANUP), workspace() as keep:
-        blocks = _store(map_batches(texts, _word_blocks, WORD_BLOCK))
-        sizes = blocks.select(F.inline("entries")).groupBy("lang").agg(F.sum("n").alias("n_words"))
-        languages = Lookup.materialize(sizes, "lang")
-        levels = [_rank_frequent(blocks, rules.min_count)]
-        while len(levels) < rules.max_words:
-            told = _with_ranks(blocks, levels[-1])
-            shorter, blocks = blocks, _store(map_batches(told, _pair_blocks, PAIR_BLOCK))
-            release(shorter)
-            levels.append(_rank_frequent(blocks, rules.min_count))
+        with default_settings(docs.sparkSession, WIDE_ROWS):
+            languages, levels = _count_levels(texts, rules)
         phrases = _without_fragments(_spell(levels), rules.fragment_percent)
         return keep(materialize(attach(score_weakest_cuts(phrases), languages)))
 
@@ -121,53 +117,45 @@ def score_weakest_cuts(phrases: DataFrame) -> DataFrame:
     return scored.select("lang", "phrase", "n_phrase", "weakest.*")
 
 
-def _store(blocks: DataFrame) -> DataFrame:
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-
-def _rank_frequent(blocks: DataFrame, min_count: int) -> Lookup:
-    """The entries that are frequent in all blocks together, each with its total `n` and `rank`."""
-    entries = blocks.select(F.inline("entries"))
-    keys = entries.drop("n").columns
-    totals = entries.groupBy(keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    stored, size = materialize_observing(totals, n_bytes=f"nvl(sum({row_bytes(totals.schema)}), 0)")
-    ranked = number_rows(stored, [F.desc("n"), *map(F.col, keys)], "rank")
-    release(stored)
-    return Lookup(ranked, "rank", size["n_bytes"], has_null_key=False)
-
-
-def _with_ranks(blocks: DataFrame, frequent: Lookup) -> DataFrame:
-    """Each block's sequence, beside the `place` and `rank` of those entries that are frequent.
-
-    However common a word is, it has one entry per block, so the join has no hot key.
-    """
-    ranks = frequent.frame.drop("n")
-    if can_broadcast(blocks.sparkSession, frequent.n_bytes):
-        ranks = F.broadcast(ranks)
-    found = (
-        blocks.select("block", F.posexplode("entries").alias("place", "entry"))
-        .select("block", "place", "entry.*")
-        .join(ranks, ranks.drop("rank").columns)
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("place", "rank")).alias("found"))
+def _count_levels(texts: DataFrame, rules: PhraseRules) -> tuple[Lookup, list[DataFrame]]:
+    """The size of each language, and the frequent keys of each length from one word up."""
+    blocks, tally = _count(map_batches(texts, _word_blocks, WORD_BLOCK), rules.min_count)
+    sizes = blocks.select(F.inline("languages")).groupBy("lang").agg(F.sum("n").alias("n_words"))
+    languages, levels = Lookup.materialize(sizes, "lang"), [tally.frequent]
+    while len(levels) < rules.max_words:
+        told = blocks.select("block", "sequence").join(tally.answers.hint("merge"), "block")
+        blocks, tally = _count(map_batches(told, _pair_blocks, PAIR_BLOCK), rules.min_count, blocks)
+        levels.append(tally.frequent)
+    return languages, levels
+
+
+def _count(blocks: DataFrame, min_count: int, *made_from: DataFrame) -> tuple[DataFrame, Tally]:
+    """Number and store some blocks, free the tables that they are `made_from`, and add them up."""
+    stored, size = materialize_observing(
+        blocks.withColumn("block", F.monotonically_increasing_id()),
+        n_keys="nvl(sum(n_keys), 0)",
+        n_bytes="nvl(sum(length(keys)), 0)",
     )
-    return blocks.select("block", "sequence").join(found.hint("merge"), "block")
+    release(*made_from)
+    return stored, tally_keys(stored, min_count=min_count, **size)
 
 
 def _word_blocks(batches: Batches) -> Batches:
-    """One block per batch of texts, in which an entry is a word of one language."""
+    """One block per batch of texts, in which a key is a word, a space and a language."""
+    space = pa.scalar(b" ", pa.large_binary())
     for batch in batches:
         words, counts, pieces = _split(batch["text"])
         spellings, languages = words.dictionary_encode(), batch["lang"].dictionary_encode()
         language = np.repeat(languages.indices.to_numpy().astype(np.int64), counts)
         which, distinct = pd.factorize(language * len(words) + spellings.indices.to_numpy())
         if len(distinct):
-            entries = struct_of(
-                lang=languages.dictionary.take(distinct // len(words)),
-                word=spellings.dictionary.take(distinct % len(words)).cast(pa.string()),
-                n=np.bincount(which),
-            )
-            yield _block(entries, which, np.diff(pieces) > 0)
+            word = spellings.dictionary.take(distinct % len(words))
+            lang = as_binary(languages.dictionary).take(distinct // len(words))
+            keys = pc.binary_join_element_wise(word, lang, space)
+            block = _block(keys, np.bincount(which), which, np.diff(pieces) > 0)
+            n_words = np.bincount(language, minlength=len(languages.dictionary))
+            sizes = struct_of(lang=languages.dictionary, n=n_words)
+            yield block.append_column("languages", cut_lists(sizes, [0, len(sizes)]))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -185,36 +173,46 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _pair_blocks(batches: Batches) -> Batches:
-    """From each block, one in which an entry is a pair of its frequent neighbours."""
+    """From each block, one in which a key is the ranks of two frequent neighbours."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         sequence, found = varints.decode(block["sequence"]), block["found"].flatten()
         # Closing up the ranks that the block lacks keeps their order and fills the tiles.
-        ranks, own_ranks = np.unique(found.field("rank").to_numpy(), return_inverse=True)
+        ranks, own_ranks = np.unique(varints.decode(found.field("ranks")), return_inverse=True)
         rank_of = np.full(sequence.max() + 1, -1)
-        rank_of[found.field("place").to_numpy() + 1] = own_ranks
+        rank_of[varints.decode(found.field("places")) + 1] = own_ranks
         ranked = rank_of.take(sequence)
         starts = np.flatnonzero((ranked[:-1] >= 0) & (ranked[1:] >= 0))
         if len(starts):
             pairs = count_pairs(ranked.take(starts), ranked.take(starts + 1))
-            entries = struct_of(prefix=ranks[pairs.left], suffix=ranks[pairs.right], n=pairs.counts)
-            yield _block(entries, pairs.which, np.diff(starts) > 1)
+            halves = ranks.take(np.column_stack([pairs.left, pairs.right])).ravel()
+            keys = varints.encode(halves, np.arange(0, len(halves) + 1, 2))
+            yield _block(keys, pairs.counts, pairs.which, np.diff(starts) > 1)
 
 
-def _block(entries: pa.StructArray, which: np.ndarray, gap_follows: np.ndarray) -> pa.RecordBatch:
+def _block(
+    keys: pa.Array, counts: np.ndarray, which: np.ndarray, gap_follows: np.ndarray
+) -> pa.RecordBatch:
     sequence = np.insert(which + 1, np.flatnonzero(gap_follows) + 1, GAP)
-    packed = varints.encode(sequence, np.array([0, len(sequence)]))
-    return pa.record_batch({"entries": cut_lists(entries, [0, len(entries)]), "sequence": packed})
+    packed = {"sequence": varints.encode(sequence, np.array([0, len(sequence)]))}
+    return pa.record_batch(pack_keys(keys, counts, np.array([0, len(keys)])) | packed)
+
+
+def _halves(keys: pa.Array) -> pa.StructArray:
+    prefix, suffix = varints.decode(keys).reshape(-1, 2).T
+    return struct_of(prefix=prefix, suffix=suffix)
 
 
-def _spell(levels: list[Lookup]) -> list[DataFrame]:
+def _spell(levels: list[DataFrame]) -> list[DataFrame]:
     """The levels above the words, with each phrase's text and the counts of its heads and tails."""
 
     def side(name: str, *columns: str) -> Lookup:
         frame = shorter.frame.select(F.col("rank").alias(name), *columns)
         return Lookup(frame, name, shorter.n_bytes, has_null_key=False)
 
-    as_phrase = "word AS phrase", "word AS last_word", "array(n) AS heads", "array(n) AS tails"
-    shorter = Lookup.measure(levels[0].frame.selectExpr("rank", "lang", *as_phrase), "rank")
+    words = levels[0].withColumn("parts", F.split(F.col("key").cast("string"), " ", 2))
+    named = "parts[1] AS lang", "parts[0] AS phrase", "parts[0] AS last_word"
+    counted = "array(n) AS heads", "array(n) AS tails"
+    shorter = Lookup.measure(words.selectExpr("rank", *named, *counted), "rank")
     extended = {
         "phrase": F.concat_ws(" ", "phrase", "last_word"),
         "heads": F.array_append("heads", F.col("n")),
@@ -223,7 +221,9 @@ def _spell(levels: list[Lookup]) -> list[DataFrame]:
     spelled = []
     for level in levels[1:]:
         sides = side("prefix", "lang", "phrase", "heads"), side("suffix", "last_word", "tails")
-        shorter = Lookup.materialize(attach(level.frame, *sides).withColumns(extended), "rank")
+        pairs = materialize(annotate(level, F.col("key"), _halves, "prefix long, suffix long"))
+        whole = attach(pairs.drop("key"), *sides).withColumns(extended)
+        shorter = Lookup.materialize(whole, "rank")
         spelled.append(shorter.frame)
     return spelled
 

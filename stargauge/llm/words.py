@@ -50,16 +50,8 @@ class Words:
         return np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: the sum of its 8-byte lanes, each mixed with its place."""
-        lengths = np.diff(self.starts)
-        n_lanes = -(-lengths // LANE_BYTES)
-        place, last = ranges(0, n_lanes), np.cumsum(n_lanes) - 1
-        padded = np.pad(self.data, (0, LANE_BYTES))
-        lane_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lanes = lane_at[np.repeat(self.starts[:-1], n_lanes) + LANE_BYTES * place]
-        lanes[last] &= ~np.uint64(0) >> (8 * (LANE_BYTES * n_lanes - lengths)).view(np.uint64)
-        totals = np.cumsum(mix(lanes + place.view(np.uint64) * GOLDEN_RATIO))
-        return np.diff(totals[last], prepend=np.uint64(0))
+        """A 64-bit hash of each word."""
+        return hash_strings(self.data, self.starts)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of `width` words: how many each text has, and where they begin and end.
@@ -75,3 +67,16 @@ class Words:
         """Non-empty ranges of words, each joined by single spaces."""
         spans = map(slice, memoryview(self.starts[begin]), memoryview(self.starts[end] - 1))
         return map(self.data.tobytes().__getitem__, spans)
+
+
+def hash_strings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each non-empty byte string, the sum of its 8-byte lanes, each mixed with its place."""
+    lengths = np.diff(offsets)
+    n_lanes = -(-lengths // LANE_BYTES)
+    place, last = ranges(0, n_lanes), np.cumsum(n_lanes) - 1
+    padded = np.pad(data, (0, LANE_BYTES))
+    lane_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    lanes = lane_at[np.repeat(offsets[:-1], n_lanes) + LANE_BYTES * place]
+    lanes[last] &= ~np.uint64(0) >> (8 * (LANE_BYTES * n_lanes - lengths)).view(np.uint64)
+    totals = np.cumsum(mix(lanes + place.view(np.uint64) * GOLDEN_RATIO))
+    return np.diff(totals[last], prepend=np.uint64(0))
