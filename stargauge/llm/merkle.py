@@ -6,8 +6,8 @@ blocks of runs, so a source of any size is spread over all tasks. Lag and lead c
 offsets, masked by a node's slot and the length of its run, give the node its siblings, and the
 first node of each run hashes the parent.
 
-Proofs are handed down from the root. Those of the leaves, which outweigh everything else, are put
-together after the last shuffle.
+Upper levels are stored with their siblings, and proofs are handed down from the root. Those of the
+leaves, which outweigh everything else, are put together after the last shuffle.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.ordering import number_in_groups
+from stargauge.operators.ordering import number_in_groups, number_rows
 from stargauge.sources.scratch import materialize, materialize_observing, release
 
 FANOUT = 16
@@ -67,15 +67,16 @@ def build_manifest(
     """
     if fanout < 2:
         raise ValueError("a parent needs room for at least two children")
-    leaves = rows.select(
-        F.col(source_column).alias("source"),
-        F.col(id_column).alias("id"),
-        F.coalesce(leaf_column, F.lit("")).alias("hash"),
-        F.struct("*").alias("row"),
-    )
-    levels = _grow(leaves, fanout)
-    subroots = _tops(levels)
-    top_levels = _grow(subroots.selectExpr("0 AS source", "tree AS id", "hash", "height"), fanout)
+    keys = F.col(source_column).alias("source"), F.col(id_column).alias("id")
+    leaf = F.coalesce(leaf_column, F.lit("")).alias("hash")
+    leaves = materialize(rows.select(*keys, leaf, F.struct("*").alias("row")))
+    numbered = number_in_groups(leaves, "source", [F.col("id"), F.col("hash")])
+    release(leaves)
+    levels = _grow(numbered.withColumnsRenamed({"group_id": "tree", "group_size": "width"}), fanout)
+
+    subroots = number_rows(_tops(levels), [F.col("tree")], "number")
+    as_nodes = "0L AS tree", "number - 1 AS position", f"{subroots.count()}L AS width", "hash"
+    top_levels = _grow(subroots.selectExpr("tree AS id", "height", *as_nodes), fanout)
     top = _tops(top_levels)
     no_steps = F.array().cast("array<struct<left: string, right: string>>")
     above = _hand_down(top_levels, top.withColumn("proof", no_steps), fanout)
@@ -85,7 +86,7 @@ def build_manifest(
     entry = F.col("row").withField("subroot", F.col("top")).withField("proof", F.col("proof"))
     sources = levels[0].where("position = 0").drop("hash").join(subroots, "tree")
     return Manifest(
-        root=top.agg(F.max("hash")).first()[0],
+        root=next((row.hash for row in top.collect()), None),
         sources=sources.selectExpr("source", "width AS n_rows", "hash AS subroot"),
         entries=proven.select(entry.alias("entry")).select("entry.*"),
     )
@@ -103,22 +104,18 @@ def proof_text(proof_column: str) -> Column:
 
 
 def _grow(leaves: DataFrame, fanout: int) -> list[DataFrame]:
-    """The levels of one tree per `source`, over each `hash` in the order of its `id`."""
-    stored = materialize(leaves)
-    numbered = number_in_groups(stored, "source", [F.col("id"), F.col("hash")])
-    release(stored)
-    levels = [numbered.withColumnsRenamed({"group_id": "tree", "group_size": "width"})]
+    """The levels of the trees over some `NODE` rows. All but the lowest have their siblings."""
+    levels, children = [leaves], _with_siblings(leaves.select(*NODE), fanout)
     while True:
-        children = _with_siblings(levels[-1].select(*NODE).where("width > 1"), fanout)
-        parents = children.where(F.col("position") % fanout == 0).select(
+        parents = children.where(f"width > 1 AND position % {fanout} = 0").selectExpr(
             "tree",
-            F.expr(f"position div {fanout} AS position"),
-            F.expr(f"(width + {fanout - 1}) div {fanout} AS width"),
-            _hash(F.col("hash"), F.col("right")).alias("hash"),
+            f"position div {fanout} AS position",
+            f"(width + {fanout - 1}) div {fanout} AS width",
+            "sha2(concat(hash, `right`), 256) AS hash",
         )
-        level, seen = materialize_observing(parents, n_unfinished="count_if(width > 1)")
-        levels.append(level)
-        if not seen["n_unfinished"]:
+        children, seen = materialize_observing(_with_siblings(parents, fanout), widest="max(width)")
+        levels.append(children)
+        if seen["widest"] in (None, 1):
             return levels
 
 
@@ -133,13 +130,20 @@ def _tops(levels: list[DataFrame]) -> DataFrame:
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     """Add each node's `block`, and the other hashes of its run to its `left` and `right`."""
-    window = Window.partitionBy("tree", "block").orderBy("position")
-    slot, offsets = F.col("position") % fanout, range(1, fanout)
-    run_length = F.least(F.col("width") - F.col("position") + slot, F.lit(fanout))
-    left = (F.when(slot >= n, F.lag("hash", n).over(window)) for n in reversed(offsets))
-    right = (F.when(slot + n < run_length, F.lead("hash", n).over(window)) for n in offsets)
-    blocks = nodes.withColumn("block", F.expr(f"position div {fanout * BLOCK_RUNS}"))
-    return blocks.withColumns({"left": F.concat_ws("", *left), "right": F.concat_ws("", *right)})
+    window, offsets = "OVER (PARTITION BY tree, block ORDER BY position)", range(1, fanout)
+    left = (f"if(slot >= {n}, lag(hash, {n}) {window}, '')" for n in reversed(offsets))
+    right = (f"if(slot + {n} < run_length, lead(hash, {n}) {window}, '')" for n in offsets)
+    return nodes.selectExpr(
+        "*",
+        f"position div {fanout * BLOCK_RUNS} AS block",
+        f"position % {fanout} AS slot",
+        f"least(width - position + position % {fanout}, {fanout}) AS run_length",
+    ).selectExpr(
+        *nodes.columns,
+        "block",
+        f"concat({', '.join(left)}) AS `left`",
+        f"concat({', '.join(right)}) AS `right`",
+    )
 
 
 def _hand_down(levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
@@ -156,8 +160,8 @@ def _hand_down(levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFra
         parents = ending.selectExpr("tree AS parent_tree", "0L AS run", "hash AS top", "proof")
         if proven is not None:
             parents = parents.union(proven.select("tree", "position", "top", "proof"))
-        joined = _with_siblings(level, fanout).join(parents.hint("merge"), is_child)
-        proven = joined.withColumn("proof", proof)
+        nodes = level if height else _with_siblings(level, fanout)
+        proven = nodes.join(parents.hint("merge"), is_child).withColumn("proof", proof)
     return proven
 
 
