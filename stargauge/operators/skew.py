@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stargauge.functions import sql
 from stargauge.session import shuffle_partitions
 
 SALT = "_salt"
@@ -69,6 +70,12 @@ class HotKeys:
         """The columns that salted rows are shuffled by."""
         return [self.key] if self.pieces is None else [self.key, SALT]
 
+    def is_hot(self) -> Column:
+        """Whether a row's integer or text key is hot. It is never null, and needs no join."""
+        values = [] if self.pieces is None else [row[self.key] for row in self.pieces.collect()]
+        listed = F.expr(sql.is_in(self.key, (value for value in values if value is not None)))
+        return listed | F.isnull(self.key) if None in values else listed & F.isnotnull(self.key)
+
     def salt(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key over its pieces.
 

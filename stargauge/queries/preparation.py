@@ -1,7 +1,9 @@
-"""Enriching, numbering and splitting ratings, and checking what a training set covers."""
+"""Enriching, numbering, curating and splitting ratings, and checking what a train set covers."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from stargauge.operators.lookup import attach
 from stargauge.operators.ordering import number_rows
 from stargauge.operators.prepare import RELEASED, enrich_ratings, explode_tags
 from stargauge.operators.splits import DEFAULT_SEED
+from stargauge.plans import curation
 from stargauge.queries.inputs import Inputs
 
 
@@ -72,3 +75,23 @@ def removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = {"movie_id": "unseen_movie", "user_id": "unseen_user", "age_rating": "unseen_age"}
     train = inputs.prepared(reused=False).where(RELEASED)
     return unseen_rows(inputs.prepared("validation").drop("genres"), train, flags)
+
+
+def curate_dense_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_user_ratings: int = curation.MIN_USER_RATINGS,
+    min_movie_ratings: int = curation.MIN_MOVIE_RATINGS,
+) -> DataFrame:
+    """Store the clean part of the log in which every user and movie has enough ratings.
+
+    The result accounts for every row of the log: it is `kept`, or its `status` tells why it is in
+    quarantine. A rerun on unchanged tables reads what is stored.
+    """
+    inputs = Inputs(spark, data_dir, output_dir)
+    tables = {name: inputs.table(name) for name in ("ratings", "movies")}
+    minimums = {"min_user_ratings": min_user_ratings, "min_movie_ratings": min_movie_ratings}
+    state = {"tables": inputs.fingerprint(*tables), **minimums}
+    curated = inputs.store("curated").ensure(state, partial(curation.curate, **tables, **minimums))
+    return curation.ledger(curated)

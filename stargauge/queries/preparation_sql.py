@@ -1,6 +1,14 @@
 """DuckDB statements for the jobs in `preparation`. Random splits have none."""
 
-from stargauge.queries.common_sql import LISTED_TAGS, SETS, at, shrunk_effects, statement, year_of
+from stargauge.queries.common_sql import (
+    LISTED_TAGS,
+    SETS,
+    VALID,
+    at,
+    shrunk_effects,
+    statement,
+    year_of,
+)
 
 PREPARE_RATINGS = statement(
     SETS,
@@ -46,3 +54,29 @@ flagged AS (
     FROM validation v)""",
     "SELECT * FROM flagged WHERE unseen_movie OR unseen_user OR unseen_age",
 )
+
+_IS_DENSE = """count(*) OVER (PARTITION BY user_id) >= 20
+           AND count(*) OVER (PARTITION BY movie_id) >= 5"""
+
+CURATE_DENSE_DATASET = f"""
+WITH RECURSIVE screened AS (
+    SELECT *, CASE
+        WHEN NOT coalesce({VALID}, false) THEN 'invalid'
+        WHEN movie_id NOT IN (SELECT movie_id FROM movies) THEN 'unknown_movie'
+        WHEN row_number() OVER (PARTITION BY user_id, movie_id, {VALID}
+                                ORDER BY rated_at DESC, rating DESC) > 1 THEN 'superseded'
+        END AS fault
+    FROM ratings),
+peeled AS (
+    SELECT 0 AS step, user_id, movie_id, {_IS_DENSE} AS stays
+    FROM screened WHERE fault IS NULL
+    UNION ALL
+    SELECT step + 1, user_id, movie_id, {_IS_DENSE}
+    FROM (SELECT *, bool_and(stays) OVER () AS settled FROM peeled) WHERE stays AND NOT settled),
+core AS (SELECT * FROM peeled WHERE stays AND step = (SELECT max(step) FROM peeled)),
+by_user AS (SELECT user_id, count(*) AS n FROM core GROUP BY ALL),
+by_movie AS (SELECT movie_id, count(*) AS n FROM core GROUP BY ALL)
+SELECT user_id, movie_id, rating, rated_at,
+       coalesce(fault, if(by_user.n + by_movie.n IS NULL, 'sparse', 'kept')) AS status,
+       coalesce(by_user.n, 0) AS user_n, coalesce(by_movie.n, 0) AS movie_n
+FROM screened LEFT JOIN by_user USING (user_id) LEFT JOIN by_movie USING (movie_id)"""
