@@ -64,3 +64,37 @@ FROM messages LEFT JOIN movie_reg USING (movie_id), overall
 WHERE user_id NOT IN (SELECT user_id FROM train)
 GROUP BY user_id""",
 )
+
+
+def _totals_so_far(source: str, key: str, amount: str) -> str:
+    """Per key and second: the count `n` and the sum `total` up to the end of that second."""
+    return f"""
+    SELECT DISTINCT {key} AS id, rated_at AS changed_at,
+           count(*) OVER so_far AS n, sum({amount}) OVER so_far AS total
+    FROM {source} WINDOW so_far AS (PARTITION BY {key} ORDER BY rated_at)"""
+
+
+def _with_known_movie_effect(source: str) -> str:
+    """The ratings of `source` with the mean and the movie effect of the seconds before each."""
+    return f"""
+    SELECT user_id, movie_id, rating, rated_at, whole.total / whole.n AS mu,
+           coalesce(movie.n, 0) AS movie_n,
+           coalesce((movie.total - movie.n * mu) / (movie.n + 4.75), 0) AS bi
+    FROM {source}
+    ASOF LEFT JOIN log_totals whole ON rated_at > whole.changed_at
+    ASOF LEFT JOIN movie_totals movie ON movie_id = movie.id AND rated_at > movie.changed_at"""
+
+
+BACKFILL_EFFECT_HISTORY = statement(
+    SETS,
+    f"""
+log_totals AS ({_totals_so_far("train", "true", "rating")}),
+movie_totals AS ({_totals_so_far("train", "movie_id", "rating")}),
+known_train AS ({_with_known_movie_effect("train")}),
+known_test AS ({_with_known_movie_effect("test")}),
+user_totals AS ({_totals_so_far("known_train", "user_id", "coalesce(rating - mu - bi, 0)")})""",
+    """
+SELECT known_test.*, coalesce(n, 0) AS user_n, coalesce(total / (n + 4.75), 0) AS bu,
+       mu + bi + bu AS pred
+FROM known_test ASOF LEFT JOIN user_totals ON user_id = id AND rated_at > changed_at""",
+)
