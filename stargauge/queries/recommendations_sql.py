@@ -77,3 +77,30 @@ SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY score DESC, movie_id)::
        row_number() OVER (PARTITION BY tag ORDER BY mean_rating DESC, movie_id) AS plain_rank
 FROM tagged QUALIFY rank <= 10""",
 )
+
+LAUNCH_UNRATED_MOVIES = statement(
+    SETS,
+    f"""
+by_movie AS (
+    SELECT movie_id, sum(rating - mu) / (count(*) + 4.75) AS bi FROM train, overall GROUP BY ALL),
+by_user AS (
+    SELECT user_id, sum(rating - mu - bi) / (count(*) + 4.75) AS bu
+    FROM train JOIN by_movie USING (movie_id), overall GROUP BY ALL),
+tagged AS (
+    SELECT movie_id, len(tags) AS n_tags, unnest(tags) AS tag
+    FROM (SELECT movie_id, {DISTINCT_TAGS} AS tags FROM movies)),
+tastes AS (
+    SELECT user_id, tag, sum(rating - mu - bi - bu) / (count(*) + 4.75) AS taste
+    FROM train JOIN by_movie USING (movie_id) JOIN by_user USING (user_id)
+    JOIN tagged USING (movie_id), overall GROUP BY ALL),
+affinities AS (
+    SELECT movie_id, user_id, sum(taste) / any_value(n_tags) AS affinity
+    FROM (SELECT * FROM tagged ANTI JOIN by_movie USING (movie_id)) JOIN tastes USING (tag)
+    GROUP BY ALL)""",
+    """
+SELECT movie_id,
+       row_number() OVER (PARTITION BY movie_id
+                          ORDER BY round(affinity, 9) DESC, user_id)::INTEGER AS rank,
+       user_id, affinity
+FROM affinities WHERE affinity > 1e-9 QUALIFY rank <= 100""",
+)
