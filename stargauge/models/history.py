@@ -1,8 +1,8 @@
 """The mean and the movie and user effects as they were known at any moment.
 
-An effect fitted on the whole log knows the future of most ratings, and flatters any model that takes
-it as a feature. Here a moment knows only the ratings of earlier seconds. Each rating leaves one
-residual, against the mean and movie effect of its own moment, which is never revised.
+An effect fitted on the whole log knows the future of most ratings, and flatters any model that
+takes it as a feature. Here a moment knows only the ratings of earlier seconds. Each rating leaves
+one residual, against the mean and movie effect of its own moment, which is never revised.
 
 Every rating moves the mean and with it the effect of every movie. So counts and sums are stored
 rather than effects: a rating adds at most one row to each of three tables.
@@ -21,7 +21,7 @@ from stargauge.sources.store import Draft, Version
 from stargauge.sources.tables import RATING_COLUMNS
 
 # The stored tables and their keys. The mean's key has one value, which stands for the whole log.
-KEYS = {"mean": "scope", "movies": "movie_id", "users": "user_id"}
+KEYS = {"mean": "_scope", "movies": "movie_id", "users": "user_id"}
 WHOLE_LOG = 0
 FEATURES = ("mu", "movie_n", "bi", "user_n", "bu", "pred")
 

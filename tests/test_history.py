@@ -94,7 +94,7 @@ def test_the_stored_history_answers_like_a_refit_at_every_moment(
     write_rows(Path(data, "probe_ratings.parquet"), "probe_ratings", log)
     check(log)
 
-    requests = [(None, 1, 25), (2, 3, 9_999_999_999), (2, 3, 0)]
-    asked = frame(requests, "user_id bigint, movie_id bigint, asked_at bigint")
+    requests = [(None, 1, 25, "web"), (2, 3, 9_999_999_999, "app"), (2, 3, 0, None)]
+    asked = frame(requests, "user_id bigint, movie_id bigint, asked_at bigint, scope string")
     answers = effects_at(Store(spark, f"{output}/effect_history").load(), asked, "asked_at")
-    assert_same_rows(answers, [(*row, *plain_effects(log, *row)) for row in requests])
+    assert_same_rows(answers, [(*row, *plain_effects(log, *row[:3])) for row in requests])
