@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from stargauge.llm import varints
 from stargauge.llm.arrays import as_binary, cut_bytes, cut_lists, flat_bytes, offsets_of, struct_of
 from stargauge.llm.frames import PROMPT_CLEANUP, Batches, annotate, map_batches, text_of
-from stargauge.llm.frequent_keys import KEYS, Tally, pack_keys, tally_keys
+from stargauge.llm.frequent_keys import KEYS, Tally, pack_keys, single_rows, tally_keys
 from stargauge.llm.pair_tiles import count_pairs
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.ordering import number_in_groups
@@ -174,7 +174,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _pair_blocks(batches: Batches) -> Batches:
     """From each block, one in which a key is the ranks of two frequent neighbours."""
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+    for block in single_rows(batches):
         sequence, found = varints.decode(block["sequence"]), block["found"].flatten()
         # Closing up the ranks that the block lacks keeps their order and fills the tiles.
         ranks, own_ranks = np.unique(varints.decode(found.field("ranks")), return_inverse=True)

@@ -4,56 +4,67 @@ Most keys of a block are rare, and as Spark rows they would cost ten times their
 sends one packed parcel to each shard of the keys. The shard adds up the counts, ranks its frequent
 keys, and answers each parcel with the ranks of just those. However common a key is, a block sends
 it once.
+
+Blocks and shards both grow with the corpus, so with many shards parcels would dwindle to single
+keys. A block then sends one parcel per span of shards, to a relay, which merges what it receives
+into a block of its own and later passes the answers back. Merging also keeps a key that every block
+has from crowding its shard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm import varints
-from stargauge.llm.arrays import cut_bytes, flat_bytes, offsets_of, opens_run, owners, struct_of
+from stargauge.llm.arrays import (
+    cut_bytes,
+    cut_lists,
+    flat_bytes,
+    offsets_of,
+    opens_run,
+    owners,
+    struct_of,
+)
 from stargauge.llm.frames import Batches, map_batches
 from stargauge.llm.hash_arrays import shard_of
 from stargauge.llm.words import hash_strings
-from stargauge.sources.scratch import materialize
+from stargauge.sources.scratch import materialize, release
 
 # The packed keys of a block or parcel: how many, their bytes end to end, their lengths and counts.
 KEYS = "n_keys long, keys binary, lengths binary, counts binary"
 PARCEL = f"{KEYS}, places binary, block long, shard int"
-OUTCOME = (
-    "frequent struct<rank: long, key: binary, n: long>, "
-    "answer struct<block: long, places: binary, ranks: binary>"
+# A relay keeps a receipt for each parcel, and `which` of its own keys each received key is.
+RELAY = (
+    f"{KEYS}, block long, which binary, "
+    "receipts array<struct<block: long, n_keys: long, places: binary>>"
 )
-# A shard takes about this many keys, or fewer if they are long.
+ANSWER = "answer struct<block: long, places: binary, ranks: binary>"
+OUTCOME = f"frequent struct<rank: long, key: binary, n: long>, {ANSWER}"
+# A shard or relay takes about this many keys, or fewer if they are long.
 SHARD_KEYS = 2**20
 SHARD_BYTES = 2**24
+# The most parcels that one block or relay sends.
+FAN_OUT = 512
 
 
 class Tally(NamedTuple):
-    """The stored `outcome` of adding up the blocks' keys."""
-
-    outcome: DataFrame
+    """Each `frequent` key with its total `n` and its `rank`, and the `answers` to the blocks.
 
-    @property
-    def frequent(self) -> DataFrame:
-        """Each frequent `key` with its total `n` and its `rank`.
+    Shards take turns in handing out ranks, each to its most frequent key that has none yet. An
+    answer lists what was `found` in a `block`: the packed `places` of keys and their `ranks`.
+    """
 
-        Shards take turns in handing out ranks, each to its most frequent key that has none yet.
-        """
-        return self.outcome.select("frequent.*").where("rank IS NOT NULL")
-
-    @property
-    def answers(self) -> DataFrame:
-        """Per `block` that has any, the packed `places` of its frequent keys and their `ranks`."""
-        found = F.collect_list(F.struct("places", "ranks")).alias("found")
-        answers = self.outcome.select("answer.*").where("block IS NOT NULL")
-        return answers.groupBy("block").agg(found)
+    frequent: DataFrame
+    answers: DataFrame
 
 
 def pack_keys(keys: pa.Array, counts: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:
@@ -70,10 +81,39 @@ def pack_keys(keys: pa.Array, counts: np.ndarray, edges: np.ndarray) -> dict[str
 def tally_keys(blocks: DataFrame, n_keys: int, n_bytes: int, min_count: int) -> Tally:
     """Add up the `KEYS` of every stored `block`, which have this number and size in all."""
     n_shards = 1 + max(n_keys // SHARD_KEYS, n_bytes // SHARD_BYTES)
-    packed = blocks.select("block", "keys", "lengths", "counts")
-    parcels = map_batches(packed, partial(_deal, n_shards), PARCEL)
-    dealt = parcels.repartitionById(n_shards, "shard")
-    return Tally(materialize(map_batches(dealt, partial(_add_up, n_shards, min_count), OUTCOME)))
+
+    def send(span: int, receive: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        packed = senders[-1].select("block", "keys", "lengths", "counts")
+        parcels = map_batches(packed, partial(_deal, n_shards, span), PARCEL)
+        return materialize(map_batches(parcels.repartitionById(n_shards, "shard"), receive, schema))
+
+    senders = [blocks]
+    for span in relay_spans(n_shards):
+        senders.append(send(span, _relay, RELAY))
+    answers = outcome = send(1, partial(_rank, n_shards, min_count), OUTCOME)
+    for relays in reversed(senders[1:]):
+        asked = relays.select("block", "n_keys", "which", "receipts")
+        told = asked.join(_by_block(answers).hint("merge"), "block")
+        answers = materialize(map_batches(told, _pass_back, ANSWER))
+        release(relays)
+    return Tally(outcome.select("frequent.*").where("rank IS NOT NULL"), _by_block(answers))
+
+
+def relay_spans(n_shards: int) -> list[int]:
+    """How many shards a parcel is meant for, on each hop before the last. Hops fan out equally."""
+    n_hops = next(n for n in count(1) if FAN_OUT**n >= n_shards)
+    width = next(n for n in count(1) if n**n_hops >= n_shards)
+    return [width**n for n in reversed(range(1, n_hops))]
+
+
+def single_rows(batches: Batches) -> Batches:
+    """Each row as a batch of its own."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _by_block(answers: DataFrame) -> DataFrame:
+    found = F.collect_list(F.struct("places", "ranks")).alias("found")
+    return answers.select("answer.*").where("block IS NOT NULL").groupBy("block").agg(found)
 
 
 def _unpack_keys(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
@@ -81,46 +121,82 @@ def _unpack_keys(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(flat_bytes(rows["keys"])[0], offsets), varints.decode(rows["counts"])
 
 
-def _deal(n_shards: int, batches: Batches) -> Batches:
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+def _deal(n_shards: int, span: int, batches: Batches) -> Batches:
+    """A parcel per block and span of shards. The block's hash picks the task within the span."""
+    for block in single_rows(batches):
         keys, counts = _unpack_keys(block)
-        shards = shard_of(hash_strings(*flat_bytes(keys)), n_shards)
-        places = np.argsort(shards, kind="stable")
-        edges = _run_edges(shards.take(places))
+        spans = shard_of(hash_strings(*flat_bytes(keys)), n_shards) // span
+        places = np.argsort(spans, kind="stable")
+        edges, sender = _run_edges(spans.take(places)), block["block"][0]
+        firsts = spans[places[edges[:-1]]].astype(np.int64) * span
+        picks = xxhash.xxh32_intdigest(b"%d" % sender.as_py()) % np.minimum(span, n_shards - firsts)
         address = {
             "places": varints.encode(places, edges),
-            "block": pa.repeat(block["block"][0], len(edges) - 1),
-            "shard": shards[places[edges[:-1]]].astype(np.int32),
+            "block": pa.repeat(sender, len(firsts)),
+            "shard": (firsts + picks).astype(np.int32),
         }
         yield pa.record_batch(pack_keys(keys.take(places), counts.take(places), edges) | address)
 
 
-def _add_up(n_shards: int, min_count: int, batches: Batches) -> Batches:
-    if not (received := list(batches)):
-        return
-    parcels = pa.concat_batches(received)
+def _add_up(parcels: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct keys of some parcels, their totals, and which of them each received key is."""
     keys, counts = _unpack_keys(parcels)
     distinct = keys.dictionary_encode()
     which, totals = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
     np.add.at(totals, which, counts)
+    return distinct.dictionary, totals, which
+
+
+def _relay(batches: Batches) -> Batches:
+    if not (received := list(batches)):
+        return
+    parcels = pa.concat_batches(received)
+    keys, totals, which = _add_up(parcels)
+    kept = {
+        "block": parcels["shard"][:1].cast(pa.int64()),
+        "which": varints.encode(which.astype(np.int64), np.array([0, len(which)])),
+        "receipts": cut_lists(_receipts(parcels), [0, len(parcels)]),
+    }
+    yield pa.record_batch(pack_keys(keys, totals, np.array([0, len(keys)])) | kept)
+
+
+def _rank(n_shards: int, min_count: int, batches: Batches) -> Batches:
+    if not (received := list(batches)):
+        return
+    parcels = pa.concat_batches(received)
+    keys, totals, which = _add_up(parcels)
     best = np.flatnonzero(totals >= min_count)
     best = best[np.argsort(-totals[best])]
     rank_of = np.full(len(totals), -1)
     rank_of[best] = parcels["shard"][0].as_py() + n_shards * np.arange(len(best))
-    spelled = distinct.dictionary.take(best).cast(pa.binary())
-    frequent = struct_of(rank=rank_of[best], key=spelled, n=totals[best])
+    frequent = struct_of(rank=rank_of[best], key=keys.take(best).cast(pa.binary()), n=totals[best])
+    answers = _answer(_receipts(parcels), rank_of.take(which))
+    yield pa.record_batch({"frequent": frequent, "answer": pa.nulls(len(frequent), answers.type)})
+    yield pa.record_batch({"frequent": pa.nulls(len(answers), frequent.type), "answer": answers})
+
+
+def _pass_back(batches: Batches) -> Batches:
+    for relay in single_rows(batches):
+        rank_of, found = np.full(relay["n_keys"][0].as_py(), -1), relay["found"].flatten()
+        rank_of[varints.decode(found.field("places"))] = varints.decode(found.field("ranks"))
+        ranks = rank_of.take(varints.decode(relay["which"]))
+        yield pa.record_batch({"answer": _answer(relay["receipts"].flatten(), ranks)})
+
 
-    ranks = rank_of.take(which)
+def _receipts(parcels: pa.RecordBatch) -> pa.StructArray:
+    return parcels.select(["block", "n_keys", "places"]).to_struct_array()
+
+
+def _answer(receipts: pa.StructArray, ranks: np.ndarray) -> pa.StructArray:
+    """Answer the parcels that had a frequent key, given each key's rank or else -1."""
     found = np.flatnonzero(ranks >= 0)
-    senders = owners(parcels["n_keys"].to_numpy()).take(found)
+    senders = owners(receipts.field("n_keys").to_numpy()).take(found)
     edges = _run_edges(senders)
-    answers = struct_of(
-        block=parcels["block"].take(senders[edges[:-1]]),
-        places=varints.encode(varints.decode(parcels["places"]).take(found), edges),
+    return struct_of(
+        block=receipts.field("block").take(senders[edges[:-1]]),
+        places=varints.encode(varints.decode(receipts.field("places")).take(found), edges),
         ranks=varints.encode(ranks.take(found), edges),
     )
-    yield pa.record_batch({"frequent": frequent, "answer": pa.nulls(len(frequent), answers.type)})
-    yield pa.record_batch({"frequent": pa.nulls(len(answers), frequent.type), "answer": answers})
 
 
 def _run_edges(values: np.ndarray) -> np.ndarray:
