@@ -12,7 +12,7 @@ time, to check and serialise it, and Spark joins the messages into records.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import chain
 from typing import Any
@@ -70,8 +70,12 @@ def format_chats(
     if piece_events is not None and piece_events < 1:
         raise ValueError("a piece needs room for an event")
     with default_settings(events.sparkSession, PROMPT_CLEANUP), workspace() as keep:
-        placed = _in_pieces(_in_order(_numbered(events)), piece_events)
-        _check_sizes(placed, max_record_bytes)
+        numbered = _numbered(events)
+        placed = _in_pieces(_in_order(numbered), piece_events)
+        # Whole conversations are measured without the joins, which might shuffle their texts.
+        whole = numbered.selectExpr("conv_id", "0L AS piece", "text")
+        cut = placed.select("conv_id", "piece", "event.text")
+        _check_sizes(cut if piece_events else whole, max_record_bytes)
         return keep(materialize(_records(placed, dict(tools))))
 
 
@@ -150,7 +154,7 @@ def _in_pieces(events: DataFrame, piece_events: int | None) -> DataFrame:
 
 
 def _check_sizes(events: DataFrame, max_record_bytes: int) -> None:
-    n_bytes = F.sum(F.zeroifnull(F.octet_length("event.text")) + EVENT_BYTES).alias("n_bytes")
+    n_bytes = F.sum(F.zeroifnull(F.octet_length("text")) + EVENT_BYTES).alias("n_bytes")
     sizes = events.groupBy("conv_id", "piece").agg(n_bytes)
     if large := sizes.where(F.col("n_bytes") > max_record_bytes).first():
         raise ValueError(
@@ -182,13 +186,19 @@ def _records(events: DataFrame, tools: dict[str, Schema]) -> DataFrame:
 
 def _render_batch(tools: dict[str, Schema], events: pa.Array) -> pa.StructArray:
     renderers = {CALL: partial(_call, tools), RESULT: _result}
-    rendered = [renderers.get(event["role"], _speech)(event) for event in events.to_pylist()]
+    rendered = [renderers.get(event["role"], _speech)(event) for event in _as_dicts(events)]
     return struct_of(
         message=pa.array([canonical(message) for message, _ in rendered], pa.string()),
         issues=pa.array([issues or None for _, issues in rendered], pa.list_(pa.string())),
     )
 
 
+def _as_dicts(events: pa.StructArray) -> Iterator[Event]:
+    """Converting column by column is faster than Arrow's way, row by row."""
+    names, columns = events.type.names, (column.to_pylist() for column in events.flatten())
+    return (dict(zip(names, values)) for values in zip(*columns))
+
+
 def _speech(event: Event) -> Rendered:
     faults = {
         "missing_turn": event["turn"] is None,

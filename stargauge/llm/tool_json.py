@@ -6,6 +6,7 @@ import json
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import Any
 
 Schema = Mapping[str, Any] | bool
@@ -33,11 +34,12 @@ LIMITS = {
 KEYWORDS = "type enum const pattern anyOf items properties required additionalProperties".split()
 ANNOTATIONS = "$schema title description default examples format".split()
 MAX_DEPTH = 100
+ENCODER = json.JSONEncoder(ensure_ascii=False, allow_nan=False, separators=",:", sort_keys=True)
 
 
 def canonical(value: Any) -> str:
     """JSON with sorted keys, no optional white space and no optional escapes."""
-    return json.dumps(value, ensure_ascii=False, allow_nan=False, separators=",:", sort_keys=True)
+    return ENCODER.encode(value)
 
 
 def parse_strictly(text: str) -> Any:
@@ -47,7 +49,7 @@ def parse_strictly(text: str) -> Any:
     surrogates, and nesting beyond `MAX_DEPTH`.
     """
     try:
-        value = json.loads(text, object_pairs_hook=_unique_keys, parse_float=_number)
+        value = _decoder().decode(text)
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
     level = [value]
@@ -109,6 +111,11 @@ def _nests(value: Any) -> bool:
     return type(value) in (list, dict)
 
 
+@cache
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(object_pairs_hook=_unique_keys, parse_float=_number)
+
+
 def _unique_keys(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
     if len(members := dict(pairs)) < len(pairs):
         raise ValueError("a key is repeated")
