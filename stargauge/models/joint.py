@@ -17,12 +17,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions import sql
 from stargauge.models.additive import AdditiveModel, Term
 from stargauge.models.effects import ALL_ROWS, DEFAULT_LAMBDA
+from stargauge.operators.block_matrix import BlockMatrix, Step
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.prepare import RELEASED
 from stargauge.operators.sparse import NotConverged, SparseMatrix
@@ -80,11 +82,18 @@ def _fit(
         levels.encode(rows).select("user_id", *levels.id_columns, "centered"),
         squares="coalesce(sum(centered * centered), 0)",
     )
-    with SparseMatrix(cells, "user_id") as matrix:
-        system = _System(matrix, levels, sql.literal(float(lam)))
+    sums = F.count("*").alias("n"), F.sum("centered").alias("total")
+    combinations = materialize(cells.groupBy(levels.id_columns).agg(*sums))
+    spread = cells.withColumn("level", F.explode(F.array(levels.id_columns)))
+    by_user = spread.groupBy("user_id", "level").agg(*sums)
+    with (
+        BlockMatrix(by_user, "user_id", "level", n_ratings, heavy_column=1) as matrix,
+        SparseMatrix(combinations, levels.id_columns[0]) as combined,
+    ):
+        system = _System(matrix, combined, levels, float(lam))
         solution = system.solve(observed["squares"], close_enough)
-        users = Lookup.materialize(system.user_effects(solution, "centered"), "user_id")
-    release(cells)
+        users = Lookup.materialize(system.user_effects(solution, 1), "user_id")
+    release(cells, combinations)
     return AdditiveModel(mean, n_ratings, (*levels.terms(solution, lam), Term("bu", lam, users)))
 
 
@@ -92,7 +101,8 @@ class _Levels:
     """The values of all keys under one numeric `level` id, so that one vector holds all effects.
 
     A vector is a table of `level` and `value`. Genres have no entries in it: each movie's entry
-    includes them, and the level of its genres is the movie's `family`.
+    includes them, and the level of its genres is the movie's `family`. A level's remainder by the
+    number of keys tells its key.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -104,13 +114,17 @@ class _Levels:
         nested = ["genres"] if self._has_families else []
         sets = [[key, *nested] if key == "movie_id" else [key] for key in keys]
         cases = " ".join(f"WHEN grouping({key}) = 0 THEN '{key}'" for key in keys)
+        index = f"array_position({sql.array(map(sql.literal, keys))}, key) - 1"
         counted = (
             rows.groupingSets(sets, *keys)
             .agg(F.expr(f"CASE {cases} END").alias("key"), F.count("*").alias("n"))
-            .withColumn("level", F.monotonically_increasing_id())
+            .withColumn("level", F.monotonically_increasing_id() * len(keys) + F.expr(index))
         )
-        size = f"coalesce(sum({row_bytes(counted.schema)}), 0)"
-        self._frame, self._sizes = materialize_observing(counted, rows="count(*)", bytes=size)
+        sizes = {f"{key}_rows": f"count_if(key = '{key}')" for key in keys}
+        for key in keys:
+            own_bytes = f"if(key = '{key}', {row_bytes(counted.schema)}, 0)"
+            sizes[f"{key}_bytes"] = f"coalesce(sum({own_bytes}), 0)"
+        self._frame, self._sizes = materialize_observing(counted, **sizes)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the `id_columns`."""
@@ -127,8 +141,11 @@ class _Levels:
 
     def values(self, vector: DataFrame) -> list[Lookup]:
         """The lookups that add a vector's entries to encoded rows, as the `value_columns`."""
-        columns = zip(self.id_columns, self.value_columns)
-        return [self._by_level(vector.toDF(level, value)) for level, value in columns]
+        lookups = []
+        for key, level, value in zip(self._free_keys, self.id_columns, self.value_columns):
+            own = vector.where(F.col("level") % len(self._keys) == self._keys.index(key))
+            lookups.append(self._by_level(own.toDF(level, value), key))
+        return lookups
 
     def with_family_totals(self, entries: DataFrame, **totals: str) -> DataFrame:
         """Add SQL aggregates over each entry's family; zero if it has none."""
@@ -136,7 +153,8 @@ class _Levels:
             return entries.withColumns({name: F.lit(0.0) for name in totals})
         families = entries.where("family IS NOT NULL").groupBy("family")
         aggregates = (F.expr(total).alias(name) for name, total in totals.items())
-        return attach(entries, self._by_level(families.agg(*aggregates))).fillna(0.0, list(totals))
+        by_family = self._by_level(families.agg(*aggregates), "genres")
+        return attach(entries, by_family).fillna(0.0, list(totals))
 
     def terms(self, vector: DataFrame, lam: float) -> list[Term]:
         """A vector as model terms, with the genres' share taken out of the movies."""
@@ -148,7 +166,8 @@ class _Levels:
         for key in self._keys:
             effects = self._of(key).join(shared if key == "genres" else own, "level")
             table = effects.selectExpr(key, "n", f"value AS {TERM_NAMES[key]}")
-            terms.append(Term(TERM_NAMES[key], lam, Lookup(table, key, self._sizes["bytes"], True)))
+            lookup = Lookup(table, key, self._sizes[f"{key}_bytes"], True)
+            terms.append(Term(TERM_NAMES[key], lam, lookup))
         return terms
 
     def _of(self, key: str) -> DataFrame:
@@ -156,26 +175,35 @@ class _Levels:
 
     def _ids(self, key: str, name: str) -> Lookup:
         table = self._of(key).selectExpr(key, f"level AS {name}")
-        return Lookup(table, key, self._sizes["bytes"], has_null_key=key == "genres")
+        return Lookup(table, key, self._sizes[f"{key}_bytes"], has_null_key=key == "genres")
 
-    def _by_level(self, numbers: DataFrame) -> Lookup:
-        n_bytes = WORD * (len(numbers.columns) + 1) * self._sizes["rows"]
+    def _by_level(self, numbers: DataFrame, key: str) -> Lookup:
+        n_bytes = WORD * (len(numbers.columns) + 1) * self._sizes[f"{key}_rows"]
         return Lookup(numbers, numbers.columns[0], n_bytes, has_null_key=False)
 
 
 @dataclass(frozen=True)
 class _System:
-    """The normal equations `S x = b` that remain after the eliminations. `lam` is SQL."""
+    """The normal equations `S x = b` that remain after the eliminations.
 
-    matrix: SparseMatrix
+    They need only the number `n` and the `total` of the centered ratings, which `matrix` has per
+    user and level, and `combinations` per set of levels. A `target` is a factor on those ratings.
+    """
+
+    matrix: BlockMatrix
+    combinations: SparseMatrix
     levels: _Levels
-    lam: str
+    penalty: float
+
+    @property
+    def lam(self) -> str:
+        """The penalty as SQL."""
+        return sql.literal(self.penalty)
 
-    def user_effects(self, vector: DataFrame, target: str) -> DataFrame:
-        """Each user's best effect for the SQL expression `target`, given the others in `vector`."""
-        estimate = F.expr(f"sum({self._unexplained(target)}) / (count(*) + {self.lam})")
-        cells = self.matrix.with_values(*self.levels.values(vector))
-        return cells.groupBy("user_id").agg(F.count("*").alias("n"), estimate.alias("bu"))
+    def user_effects(self, vector: DataFrame, target: int) -> DataFrame:
+        """Each user's best effect for `target`, given the others in `vector`."""
+        users = self.matrix.row_vectors(_as_arrays(vector), self._by_user(target), "found")
+        return users.selectExpr("user_id", "bigint(found[1]) AS n", "found[0] AS bu")
 
     def solve(self, squares: float, close_enough: Callable[[_Progress], bool]) -> DataFrame:
         """Iterate until `close_enough`. `squares` is the loss with every effect at zero.
@@ -186,8 +214,8 @@ class _System:
         entries = self.levels.entries
         zero = entries.selectExpr("level", "0D AS value")
         explained = f"coalesce(sum(bu * bu * (n + {self.lam})), 0)"
-        loss = squares - self.user_effects(zero, "centered").selectExpr(explained).first()[0]
-        stored = materialize(self._error_sums(zero, "centered").join(entries, "level"))
+        loss = squares - self.user_effects(zero, 1).selectExpr(explained).first()[0]
+        stored = materialize(self._error_sums(zero, 1).join(entries, "level"))
         state = stored.selectExpr(*entries.columns, "error AS r", "0D AS x", "0D AS p", "0D AS s")
 
         step, last_gamma = 1.0, float("inf")
@@ -218,20 +246,42 @@ class _System:
         pooled = self.levels.with_family_totals(
             state, shared="sum(u) / (count(*) + 1)", family_r="sum(r)"
         )
-        errors = self._error_sums(state.select("level", "u"), "0")
+        errors = self._error_sums(state.select("level", "u"), 0)
         image = f"{self.lam} * (u - shared) - error AS w"
         return errors.join(pooled, "level").selectExpr(*state.columns, "family_r", image)
 
-    def _error_sums(self, vector: DataFrame, target: str) -> DataFrame:
+    def _error_sums(self, vector: DataFrame, target: int) -> DataFrame:
         """Per level, the `error` that `vector` and the best user effects leave of `target`."""
-        users = self.user_effects(vector, target).drop("n")
+        steps = self._by_user(target), Step(_counted_sums)
+        by_users = self.matrix.sweep(_as_arrays(vector), *steps, "sums")
+        left = f"{target} * total - n * ({' + '.join(self.levels.value_columns)}) AS error"
         return (
-            self.matrix.with_values(*self.levels.values(vector), by_row=users)
-            .selectExpr(f"{self._unexplained(target)} - bu AS error", *self.levels.id_columns)
+            self.combinations.attach(*self.levels.values(vector))
+            .selectExpr(left, *self.levels.id_columns)
             .selectExpr("error", f"explode({sql.array(self.levels.id_columns)}) AS level")
+            .unionByName(by_users.selectExpr("level", "-sums[0] AS error"))
             .groupBy("level")
             .agg(F.sum("error").alias("error"))
         )
 
-    def _unexplained(self, target: str) -> str:
-        return " - ".join([target, *self.levels.value_columns])
+    def _by_user(self, target: int) -> Step:
+        """A user's effect and number of ratings. Each rating is in one cell per key."""
+        n_keys, penalty = len(self.levels.id_columns), self.penalty
+
+        def add_up(effects: np.ndarray, cells: np.ndarray) -> np.ndarray:
+            return np.hstack([np.ones(cells.shape[1]) @ cells, _counted_sums(effects, cells)])
+
+        def finish(sums: np.ndarray) -> np.ndarray:
+            n, total, explained = (sums / [n_keys, n_keys, 1]).T
+            return np.column_stack([(target * total - explained) / (n + penalty), n])
+
+        return Step(add_up, finish)
+
+
+def _as_arrays(vector: DataFrame) -> DataFrame:
+    return vector.select("level", F.array(vector.columns[1]))
+
+
+def _counted_sums(effects: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Per key, the sum of the other side's effects, each as often as its cell has ratings."""
+    return np.einsum("kc,kc->k", effects[..., 0], cells[..., 0])[:, None]
