@@ -9,9 +9,14 @@ the threshold algorithm of Fagin, Lotem and Naor, and its lists are exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, groupby
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +25,7 @@ from stargauge.functions.stats import shrunk_mean
 from stargauge.functions.text import TAG_SEPARATOR, distinct_tags, listed_tags
 from stargauge.models.effects import ALL_ROWS, DEFAULT_LAMBDA, movie_user_model
 from stargauge.models.fitting import fit_model
+from stargauge.operators.blocks import find, ranges
 from stargauge.operators.lookup import Lookup, attach, can_broadcast
 from stargauge.operators.ordering import top_per_group
 from stargauge.operators.skew import salted_join
@@ -42,6 +48,8 @@ RESOLUTION = 10.0**-DECIMALS
 # the fans so far by as much. Tiers end at multiples of the step. Neither value affects the lists.
 TIER_GROWTH = 4
 TASTE_STEP = 2.0**-10
+# So many searches are tried on a batch of fans in one matrix product.
+SEARCHES_PER_PRODUCT = 128
 
 AUDIENCE = "array<struct<rank: int, user_id: bigint, affinity: double>>"
 
@@ -183,13 +191,11 @@ def _visit(searches: DataFrame, n_bytes: int, fans: DataFrame, tier: int) -> Dat
     A user is offered to a search only through the first of its tags that leads to them, and is
     scored only if their own best tastes could pass the bar.
     """
+    if can_broadcast(searches.sparkSession, n_bytes):
+        return _visit_in_place(searches, fans, tier)
     asking = searches.selectExpr("mix_id", "tags", "bar", "explode(tags) AS tag")
     in_tier = fans.where(f"first_tier <= {tier}").selectExpr("*", "inline(likes)")
-    in_tier = in_tier.where(f"tier = {tier}")
-    if can_broadcast(searches.sparkSession, n_bytes):
-        met = in_tier.join(F.broadcast(asking), "tag")
-    else:
-        met = salted_join(asking, in_tier, "tag", "inner")
+    met = salted_join(asking, in_tier.where(f"tier = {tier}"), "tag", "inner")
 
     def best_sum(n_tags: str) -> str:
         return f"best_sums[least({n_tags}, size(best_sums) - 1)]"
@@ -204,6 +210,84 @@ def _visit(searches: DataFrame, n_bytes: int, fans: DataFrame, tier: int) -> Dat
     )
 
 
+class _Panel(NamedTuple):
+    """Searches with equally many tags: the `codes` of all these, and each one's `places` there."""
+
+    mix_ids: pa.Array
+    bars: np.ndarray
+    codes: np.ndarray
+    places: np.ndarray
+
+
+class _ByTag(NamedTuple):
+    """Each fan's numbers for some tags, end to end."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    codes: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, tags: pa.ListArray, numbers: pa.ListArray, known: pa.Array) -> _ByTag:
+        lengths = tags.value_lengths().to_numpy()
+        codes = pc.index_in(tags.flatten(), known).fill_null(len(known)).to_numpy()
+        return cls(np.cumsum(lengths) - lengths, lengths, codes, numbers.flatten().to_numpy())
+
+    def table(self, fans: np.ndarray, codes: np.ndarray, missing: float) -> np.ndarray:
+        """One row for each of these fans and one column for each of these tags."""
+        entries = ranges(self.starts[fans], self.lengths[fans])
+        rows = np.repeat(np.arange(len(fans)), self.lengths[fans])
+        table = np.full((len(fans), len(codes) + 1), missing)
+        table[rows, find(codes, self.codes[entries])] = self.numbers[entries]
+        return table[:, :-1]
+
+
+def _visit_in_place(searches: DataFrame, fans: DataFrame, tier: int) -> DataFrame:
+    """`_visit` for searches that fit into a task, which spares making a row per fan and search."""
+    asked = searches.selectExpr("size(tags) AS n_tags", "bar", "mix_id", "tags").collect()
+    code_of = {tag: code for code, tag in enumerate({tag for row in asked for tag in row.tags})}
+    known, panels = pa.array(code_of.keys(), pa.string()), []
+    for _, group in groupby(sorted(asked), lambda row: row.n_tags):
+        alike = list(group)
+        for start in range(0, len(alike), SEARCHES_PER_PRODUCT):
+            _, bars, mix_ids, tags = zip(*alike[start : start + SEARCHES_PER_PRODUCT])
+            coded = np.array([[code_of[tag] for tag in own] for own in tags])
+            codes = np.unique(coded)
+            places = np.searchsorted(codes, coded)
+            panels.append(_Panel(pa.array(mix_ids), np.array(bars), codes, places))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _score_fans(batch, known, panels, tier)
+
+    in_tier = fans.where(f"first_tier <= {tier} AND array_contains(likes.tier, {tier})")
+    lists = "map_keys(tastes)", "map_values(tastes)", "likes.tag", "likes.tier", "best_sums"
+    schema = f"mix_id string, user_id {dict(fans.dtypes)['user_id']}, affinity double"
+    return in_tier.selectExpr("user_id", *lists).mapInArrow(score, schema)
+
+
+def _score_fans(
+    batch: pa.RecordBatch, known: pa.Array, panels: list[_Panel], tier: int
+) -> Iterator[pa.RecordBatch]:
+    """The fans who pass a search's bar, and whom none of its tags led to in an earlier tier."""
+    user_ids, *lists, best_sums = batch.columns
+    tastes, tiers = _ByTag.of(*lists[:2], known), _ByTag.of(*lists[2:], known)
+    bounds, best = best_sums.offsets.to_numpy(), best_sums.values.to_numpy()
+    for mix_ids, bars, codes, places in panels:
+        n_tags, near = places.shape[1], np.maximum(bars - RESOLUTION, RESOLUTION / 2)
+        hopeful = np.flatnonzero(best[np.minimum(bounds[:-1] + n_tags, bounds[1:] - 1)] > near[0])
+        table, has_tag = tastes.table(hopeful, codes, 0.0), np.zeros((len(codes), len(bars)))
+        has_tag[places.T, np.arange(len(bars))] = 1
+        fan, mix = np.divmod(np.flatnonzero(table @ has_tag > near), len(bars))
+        passing, row = np.unique(hopeful[fan], return_inverse=True)
+        first_tier = tiers.table(passing, codes, np.inf)[row[:, None], places[mix]].min(axis=1)
+        # Adding up in the order of the tags gives the same sum however the fans are batched.
+        total = sum(table[fan, column] for column in places[mix].T)
+        kept = (first_tier == tier) & (total > bars[mix]) & (total / n_tags > RESOLUTION)
+        columns = mix_ids.take(mix[kept]), user_ids.take(hopeful[fan[kept]]), total[kept] / n_tags
+        yield pa.record_batch(list(columns), ["mix_id", "user_id", "affinity"])
+
+
 def _admit(searches: DataFrame, found: DataFrame, n: int) -> DataFrame:
     """Merge newly found users into the lists."""
     listed = searches.select("mix_id", F.inline("audience")).drop("rank")
