@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stargauge.models.additive import AdditiveModel
 from stargauge.models.effects import ALL_ROWS, Effect, Effects
 from stargauge.models.totals import WIDE_TOTALS, Fit, Layout
+from stargauge.operators.blocks import count_blocks
 from stargauge.operators.coverage import ID_KEYS
 from stargauge.operators.lookup import aggregate_by_each, attach, can_broadcast
 from stargauge.operators.prepare import RELEASED, Training, TrainingSet
@@ -60,6 +61,9 @@ def _with_dependencies(effects: Iterable[Effect]) -> Iterator[Effect]:
 def _run_passes(fit: Fit, train: TrainingSet, cleanup: ExitStack) -> None:
     """Where totals are too large to broadcast, the ratings move once by movie and once by user."""
     keys, *later = _keys_by_pass(fit)
+    by_movie = cleanup.enter_context(ExitStack())
+    if later and train.catalogue:
+        train = by_movie.enter_context(train.laid_out(_unused_columns(fit, train)))
     _first_pass(fit, train, keys)
     subtracted = set(chain.from_iterable(layout.follows for layout in fit.layouts.values()))
     spark, hot_keys = train.ratings.sparkSession, cache(partial(_find_hot_keys, train))
@@ -76,14 +80,24 @@ def _run_passes(fit: Fit, train: TrainingSet, cleanup: ExitStack) -> None:
         if moved and (is_wide or later):
             rows = materialize(rows)
             cleanup.callback(release, rows)
+            by_movie.close()
         join, awaits_catalogue = partial(attach, rows, hot_keys=hot_keys), False
         if moved and later and keys == ["user_id"]:
-            by_user = cleanup.enter_context(SparseMatrix(rows, "user_id"))
+            n_partitions = max(count_blocks(spark, fit.n_ratings), len(rows.inputFiles()))
+            by_user = cleanup.enter_context(SparseMatrix(rows, "user_id", n_partitions))
             rows, join, is_wide = by_user.cells, by_user.attach, False
         wide = hot_keys(*keys) if is_wide else None
         fit.totals |= aggregate_by_each(rows, _aggregates(fit, keys), wide=wide).lookups
 
 
+def _unused_columns(fit: Fit, train: TrainingSet) -> set[str]:
+    """The columns that no pass reads. A filter of the caller's own may read any."""
+    filters = set(chain.from_iterable(layout.filters for layout in fit.layouts.values()))
+    if filters <= {ALL_ROWS, RELEASED}:
+        return set(train.ratings.columns) - {"movie_id", "rating", *fit.layouts}
+    return set()
+
+
 def _find_hot_keys(train: TrainingSet, key: str) -> HotKeys:
     return HotKeys.find(train.ratings if key in train.ratings.columns else train.prepared(), key)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from stargauge.functions.calendar import utc_year
 from stargauge.functions.stats import on_scale
 from stargauge.functions.text import listed_tags, release_year
+from stargauge.operators.blocks import count_blocks
 from stargauge.operators.lookup import Lookup, attach, can_broadcast
 from stargauge.operators.skew import HotKeys
+from stargauge.operators.sparse import SparseMatrix
 
 # Ratings given in or after their movie's release year. Those of unknown age are not among them.
 RELEASED = "age_rating >= 0"
@@ -94,6 +97,7 @@ class TrainingSet:
 
     ratings: DataFrame
     catalogue: Lookup | None = None
+    layout: SparseMatrix | None = None
 
     @classmethod
     def of(cls, train: Training, catalogue: Lookup | None = None) -> TrainingSet:
@@ -104,18 +108,35 @@ class TrainingSet:
             return cls(with_movie_features(train, catalogue))
         return cls(train, catalogue)
 
+    @contextmanager
+    def laid_out(self, unused: Collection[str] = ()) -> Iterator[TrainingSet]:
+        """A set with a catalogue, shuffled by movie once for all passes and without `unused`.
+
+        Its rows come in runs of one movie, in which whatever is looked up by movie compresses well.
+        """
+        rows = self.ratings.withColumn("_year", utc_year(F.col("rated_at"))).drop(*unused)
+        n_partitions = count_blocks(rows.sparkSession, rows.count())
+        with SparseMatrix(rows, "movie_id", n_partitions) as layout:
+            yield replace(self, layout=layout)
+
     def prepared(
         self, *lookups: Lookup, hot_keys: Callable[[str], HotKeys] | None = None
     ) -> DataFrame:
         """The ratings with their movies' features and the columns of the lookups."""
         if self.catalogue is None:
             return attach(self.ratings, *lookups, hot_keys=hot_keys)
-        return attach_with_features(self.ratings, self.catalogue, *lookups, hot_keys=hot_keys)
+        if self.layout is None:
+            return attach_with_features(self.ratings, self.catalogue, *lookups, hot_keys=hot_keys)
+        early = [lookup for lookup in lookups if lookup.key in self.ratings.columns]
+        late = [lookup for lookup in lookups if lookup.key not in self.ratings.columns]
+        joined = self.layout.attach(self.catalogue, *early)
+        aged = joined.withColumn("age_rating", F.col("_year") - F.col("release_year"))
+        return attach(aged.drop("_year", "release_year"), *late)
 
     def by_movie(self) -> DataFrame:
         """Rows with the movies' features, each for `_n` ratings whose sum is in `rating`."""
-        if self.catalogue is None:
-            return self.ratings.withColumn("_n", F.lit(1).cast("bigint"))
+        if self.catalogue is None or self.layout:
+            return self.prepared().withColumn("_n", F.lit(1).cast("bigint"))
         years = self.ratings.groupBy("movie_id", utc_year(F.col("rated_at")).alias("_year")).agg(
             *map(F.expr, ["count(*) AS _n", "sum(rating) AS rating", "min(rated_at) AS rated_at"])
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,10 @@ class SparseMatrix:
     which the partitions of a lost executor are rebuilt. Use the matrix as a context manager.
     """
 
-    def __init__(self, cells: DataFrame, row_key: str):
+    def __init__(self, cells: DataFrame, row_key: str, n_partitions: int | None = None):
         self.row_key = row_key
         n_cores = cells.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(n_cores, len(cells.inputFiles()))
+        n_partitions = max(n_cores, n_partitions or len(cells.inputFiles()))
         self._hot_columns = cache(partial(HotKeys.find, cells))
         self._hot_rows = HotKeys.find(cells, row_key, n_partitions)
         keys = self._hot_rows.columns
@@ -46,14 +47,17 @@ class SparseMatrix:
 
     def with_values(self, *by_column: Lookup, by_row: DataFrame | None = None) -> DataFrame:
         """The cells, joined with tables that have one row per column key or per row key."""
+        return self._joined([] if by_row is None else [by_row], by_column)
+
+    def attach(self, *lookups: Lookup) -> DataFrame:
+        """Like `lookup.attach` on the cells. Lookups on the row key do not move them."""
+        own = [each for each in lookups if each.key == self.row_key and not each.has_null_key]
+        others = [each for each in lookups if each not in own]
+        return self._joined([each.frame for each in own], others)
+
+    def _joined(self, by_row: Sequence[DataFrame], by_column: Sequence[Lookup]) -> DataFrame:
         cells = self._cached
-        if by_row is not None:
-            replicated = self._hot_rows.replicate(by_row).hint("merge")
+        for table in by_row:
+            replicated = self._hot_rows.replicate(table).hint("merge")
             cells = cells.join(replicated, self._hot_rows.columns, "left")
         return attach(cells.drop(SALT), *by_column, hot_keys=self._hot_columns)
-
-    def attach(self, *lookups: Lookup) -> DataFrame:
-        """Like `lookup.attach` on the cells. A lookup on the row key does not move them."""
-        own = [each for each in lookups if each.key == self.row_key and not each.has_null_key][:1]
-        others = (each for each in lookups if each not in own)
-        return self.with_values(*others, by_row=own[0].frame if own else None)
