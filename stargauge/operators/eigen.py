@@ -1,13 +1,12 @@
 """Leading eigenvectors of `A'A` for a sparse matrix `A` that is large in both directions.
 
-Subspace iteration multiplies a narrow block of vectors by `A` and `A'` with joins and sums. The
+Subspace iteration multiplies a narrow block of vectors by `A` and `A'` where the cells lie. The
 block stays a distributed table; only a small triangular summary of it is ever collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions import sql
 from stargauge.functions.vectors import VECTOR, from_matrix, random_vector, times_matrix, to_matrix
-from stargauge.operators.lookup import Lookup
-from stargauge.operators.sparse import NotConverged, SparseMatrix
+from stargauge.operators.block_matrix import BlockMatrix, Step
+from stargauge.operators.sparse import NotConverged
 from stargauge.sources.scratch import materialize, release
 
 SPARE_VECTORS = 11
@@ -47,28 +45,25 @@ def positive_eigenpairs(matrix: np.ndarray, scale: float = 0) -> tuple[np.ndarra
     return values[kept], vectors[:, kept]
 
 
-def leading_eigenpairs(
-    matrix: SparseMatrix, column_key: str, n: int, tolerance: float, seed: int = 0
-) -> Eigenpairs:
+def leading_eigenpairs(matrix: BlockMatrix, n: int, tolerance: float, seed: int = 0) -> Eigenpairs:
     """The `n` leading eigenpairs of `A'A`, where `A` holds each cell's `value`; fewer if its rank
     is lower.
 
     Iteration ends when each residual is at most the share `tolerance` of its eigenvalue, which
     puts a true eigenvalue that close.
     """
-    width = n + SPARE_VECTORS
+    column_key, width = matrix.column_key, n + SPARE_VECTORS
     # Heavy columns get more weight at the start, as the leading vectors lean on them.
     start = random_vector(column_key, width, seed, scale="weight")
-    block = Lookup.materialize(
+    state = block = materialize(
         matrix.cells.groupBy(column_key)
         .agg(F.sum(F.col("value") * F.col("value")).alias("weight"))
-        .select(column_key, start.alias("vector")),
-        column_key,
+        .select(column_key, start.alias("vector"))
     )
-    state = block.frame
+    multiply = Step(lambda vectors, values: (values.mT @ vectors)[:, 0])
     for _ in range(MAX_ITERATIONS):
-        product = _gram_product(matrix, block, width)
-        superseded, state = state, materialize(product.join(block.frame, column_key))
+        product = matrix.sweep(block, multiply, multiply, "product")
+        superseded, state = state, materialize(block.join(product, column_key))
         release(superseded)
         vectors, products = np.hsplit(_condense(state, width), 2)
         values, mixing = _ritz_pairs(vectors, products)
@@ -78,22 +73,10 @@ def leading_eigenpairs(
             return Eigenpairs(values[:n], state.select(column_key, leading))
         width = len(values)
         following = times_matrix("product", mixing / np.linalg.norm(products @ mixing, axis=0))
-        block = replace(block, frame=state.select(column_key, following.alias("vector")))
+        block = state.select(column_key, following.alias("vector"))
     raise NotConverged(f"the eigenvectors did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _gram_product(matrix: SparseMatrix, block: Lookup, width: int) -> DataFrame:
-    """`A'A` times the block, as `product` per column key."""
-
-    def weighted_sums(cells: DataFrame, key: str, entries: list[str], name: str) -> DataFrame:
-        sums = sql.array(f"sum(value * {entry})" for entry in entries)
-        return cells.groupBy(key).agg(F.expr(sums).alias(name))
-
-    entries = [f"vector[{index}]" for index in range(width)]
-    by_row = weighted_sums(matrix.with_values(block), matrix.row_key, entries, "vector")
-    return weighted_sums(matrix.with_values(by_row=by_row), block.key, entries, "product")
-
-
 def _condense(state: DataFrame, width: int) -> np.ndarray:
     """A short matrix whose columns have the same inner products as those of [vector, product].
 
