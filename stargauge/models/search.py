@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from stargauge.functions import sql
 from stargauge.functions.vectors import from_matrix, to_matrix
 from stargauge.models.factors import FactorModel
-from stargauge.models.recommend import LIST_LENGTH, rated_pairs
+from stargauge.models.recommend import LIST_LENGTH, PAIR, rated_pairs
+from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.ordering import number_rows
-from stargauge.sources.scratch import Written, materialize_observing
+from stargauge.operators.skew import salted_join
+from stargauge.sources.scratch import Written, materialize, materialize_observing
 
 PAGE_SIZE = 8192
 # Movies scored between two checks of who has settled.
@@ -35,10 +37,18 @@ Page = dict[str, np.ndarray]
 
 
 def personal_top_n(
-    model: FactorModel, history: DataFrame, n: int = LIST_LENGTH, page_size: int = PAGE_SIZE
+    model: FactorModel,
+    history: DataFrame,
+    n: int = LIST_LENGTH,
+    page_size: int = PAGE_SIZE,
+    later: DataFrame | None = None,
 ) -> DataFrame:
     """For each user of the model: `rank`, `movie_id` and unclamped `score` of their `n` best
-    movies outside their `history`, fewer if movies run out."""
+    movies outside their `history`, fewer if movies run out.
+
+    Given `later` ratings, `later_rating` is the user's mean of those for a listed movie, if any.
+    They never influence the lists.
+    """
     rank = model.settings.rank
     longest = model.users.frame.selectExpr(f"max({_length('user_vector', rank)})").first()[0] or 1.0
     lengths = longest * np.linspace(0, 1, N_LENGTHS) ** 2
@@ -62,19 +72,37 @@ def personal_top_n(
             break
         searching = state.where("NOT settled")
         history = rated_pairs(history, searching)
+    lists, beside = reduce(DataFrame.unionByName, finished), []
+    if later is not None:
+        lists = attach(lists, _listed_ratings(lists, later))
+        beside = ["try_element_at(later_ratings, ids[i]) AS later_rating"]
     return (
-        reduce(DataFrame.unionByName, finished)
-        .selectExpr("user_id", "user_vector[0] AS bias", "ids", "posexplode(scores) AS (i, score)")
+        lists.selectExpr("*", "user_vector[0] AS bias", "posexplode(scores) AS (i, score)")
         .where("score > double('-inf')")
         .selectExpr(
             "user_id",
             "i + 1 AS rank",
             "ids[i] AS movie_id",
             f"{sql.literal(model.baseline.mean)} + bias + score AS score",
+            *beside,
         )
     )
 
 
+def _listed_ratings(lists: DataFrame, later: DataFrame) -> Lookup:
+    """Per user, their mean `later_ratings` by listed movie. Only the ids of each list move."""
+    ratings = later.selectExpr("user_id", "bigint(movie_id) AS movie_id", "rating")
+    means = (
+        salted_join(ratings, lists.select("user_id", "ids"), "user_id", "inner")
+        .where("array_contains(ids, movie_id)")
+        .groupBy(PAIR)
+        .agg(F.avg("rating").alias("rating"))
+    )
+    by_movie = F.map_from_entries(F.collect_list(F.struct("movie_id", "rating")))
+    found = means.groupBy("user_id").agg(by_movie.alias("later_ratings"))
+    return Lookup.measure(materialize(found), "user_id")
+
+
 def _length(vector: str, rank: int) -> str:
     return f"sqrt({' + '.join(f'pow({vector}[{index}], 2)' for index in range(1, rank + 1))})"
 
@@ -127,7 +155,10 @@ def _search_page(users: DataFrame, rated: DataFrame, page: Page) -> Written:
 
     try:
         searched = users.join(rated, "user_id", "left").mapInArrow(search, users.schema)
-        return materialize_observing(searched, n_searching="count_if(NOT settled)")
+        # A settled user's factors are not needed again, only their bias.
+        needed = F.expr("if(settled, array(user_vector[0]), user_vector)")
+        state = searched.withColumn("user_vector", needed)
+        return materialize_observing(state, n_searching="count_if(NOT settled)")
     finally:
         shared.destroy()
 
