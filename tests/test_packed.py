@@ -19,6 +19,7 @@ YEAR = 31_557_600
 
 FITTING_JOBS = [
     "prediction_calibration",
+    "approx_error_quantiles",
 ]
 
 
