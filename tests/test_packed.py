@@ -20,6 +20,7 @@ YEAR = 31_557_600
 FITTING_JOBS = [
     "prediction_calibration",
     "approx_error_quantiles",
+    "compare_models",
 ]
 
 
