@@ -21,6 +21,7 @@ FITTING_JOBS = [
     "prediction_calibration",
     "approx_error_quantiles",
     "compare_models",
+    "predict_ratings",
 ]
 
 
