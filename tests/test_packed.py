@@ -22,6 +22,7 @@ FITTING_JOBS = [
     "approx_error_quantiles",
     "compare_models",
     "predict_ratings",
+    "bootstrap_model_gap",
 ]
 
 
