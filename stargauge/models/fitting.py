@@ -103,7 +103,8 @@ def _unused_columns(fit: Fit, train: TrainingSet) -> set[str]:
     """The columns that no pass reads. A filter of the caller's own may read any."""
     filters = set(chain.from_iterable(layout.filters for layout in fit.layouts.values()))
     if filters <= {ALL_ROWS, RELEASED}:
-        return set(train.ratings.columns) - {"movie_id", "rating", *fit.layouts}
+        columns = {*train.ratings.columns, *train.catalogue.frame.columns}
+        return columns - {"movie_id", "rating", "release_year", *fit.layouts}
     return set()
 
 

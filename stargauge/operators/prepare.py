@@ -127,8 +127,9 @@ class TrainingSet:
             layout = PackedRows(rows, hot, n_blocks, runs="movie_id")
         else:
             layout = SparseMatrix(rows, "movie_id", n_blocks)
+        catalogue = replace(self.catalogue, frame=self.catalogue.frame.drop(*unused))
         with layout:
-            yield replace(self, layout=layout)
+            yield replace(self, catalogue=catalogue, layout=layout)
 
     def prepared(
         self, *lookups: Lookup, hot_keys: Callable[[str], HotKeys] | None = None

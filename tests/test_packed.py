@@ -24,6 +24,7 @@ FITTING_JOBS = [
     "predict_ratings",
     "bootstrap_model_gap",
     "stream_predictions",
+    "age_effect",
 ]
 
 
@@ -82,3 +83,17 @@ def test_a_long_log_is_never_moved_row_by_row(spark, long_dir, tmp_path, monkeyp
         assert_matches_sql(result, long_dir, statement)
     else:
         assert_same_rows(result, JOBS[name](spark, long_dir))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_genres_do_not_travel_in_a_fit_that_never_reads_them(spark, long_dir, monkeypatch):
+    sent = []
+
+    def recording(rows, *arguments, **options) -> PackedRows:
+        sent.extend(rows.columns)
+        return PackedRows(rows, *arguments, **options)
+
+    monkeypatch.setattr(blocks, "BLOCK_CELLS", N_RATINGS // 2)
+    monkeypatch.setattr("stargauge.models.fitting.PackedRows", recording)
+    assert JOBS["age_effect"](spark, long_dir).collect()
+    assert "age_rating" in sent and "genres" not in sent
