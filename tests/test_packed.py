@@ -25,6 +25,7 @@ FITTING_JOBS = [
     "bootstrap_model_gap",
     "stream_predictions",
     "age_effect",
+    "stream_error_monitor",
 ]
 
 
