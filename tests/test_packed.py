@@ -26,6 +26,7 @@ FITTING_JOBS = [
     "stream_predictions",
     "age_effect",
     "stream_error_monitor",
+    "genre_tag_effect",
 ]
 
 
