@@ -27,6 +27,7 @@ FITTING_JOBS = [
     "age_effect",
     "stream_error_monitor",
     "genre_tag_effect",
+    "genre_mix_effect",
 ]
 
 
