@@ -28,6 +28,7 @@ FITTING_JOBS = [
     "stream_error_monitor",
     "genre_tag_effect",
     "genre_mix_effect",
+    "snapshot_model",
 ]
 
 
