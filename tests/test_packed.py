@@ -10,6 +10,7 @@ from stargauge.operators import blocks
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.packed import PackedRows
 from stargauge.operators.skew import PIECES, HotKeys
+from stargauge.queries.inputs import Inputs
 from tests.measures import measuring
 from tests.statements import JOBS, statement_of
 from tests.support import assert_matches_sql, assert_same_rows, write_data_folder
@@ -101,3 +102,29 @@ def test_genres_do_not_travel_in_a_fit_that_never_reads_them(spark, long_dir, mo
     monkeypatch.setattr("stargauge.models.fitting.PackedRows", recording)
     assert JOBS["age_effect"](spark, long_dir).collect()
     assert "age_rating" in sent and "genres" not in sent
+
+
+@pytest.mark.parametrize("hot_keys", [[], ["a"], ["a", None]])
+def test_sums_in_blocks_equal_grouped_sums(frame, monkeypatch, hot_keys):
+    monkeypatch.setattr(blocks, "BLOCK_CELLS", 5)
+    keys = ["b", "c", *[None, "a", "a", "c"] * 15]
+    rows = frame(enumerate(keys), "movie_id bigint, user_id string").repartition(3)
+    pieces = frame([(key, 4) for key in hot_keys], f"user_id string, {PIECES} int")
+    hot = HotKeys("user_id", pieces if hot_keys else None, len(keys))
+    half = "if(movie_id > 1, movie_id / 2, NULL)"
+    with PackedRows(rows, hot, 7, runs="movie_id") as packed:
+        expected = rows.selectExpr("user_id", "1L AS n", f"{half} AS half").groupBy("user_id").sum()
+        assert_same_rows(packed.sums({"n": "1L", "half": half}), expected, tolerance=0)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_totals_of_users_are_not_shuffled_row_by_row(spark, tmp_path, monkeypatch):
+    # Made-up ratings: 600 users rate two of five movies each.
+    ratings = [(number // 2, number % 5, 1.0 + number % 4, YEAR) for number in range(1200)]
+    movies = [(movie, "Film (1970)", "A") for movie in range(5)]
+    data_dir = write_data_folder(tmp_path, {"ratings": ratings, "movies": movies})
+    monkeypatch.setattr(blocks, "BLOCK_CELLS", 400)
+    with measuring(spark, tmp_path) as stages:
+        model = Inputs(spark, data_dir).final_model()
+    assert model.table("bu").count() == 600
+    assert max(stage.rows_shuffled for stage in stages) < 100
