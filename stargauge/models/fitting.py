@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from stargauge.models.additive import AdditiveModel
 from stargauge.models.effects import ALL_ROWS, Effect, Effects
 from stargauge.models.totals import WIDE_TOTALS, Fit, Layout
-from stargauge.operators.blocks import count_blocks
+from stargauge.operators.blocks import UNMEASURED_BATCHES, count_blocks
 from stargauge.operators.coverage import ID_KEYS
 from stargauge.operators.lookup import Lookup, aggregate_by_each, attach, can_broadcast
 from stargauge.operators.packed import PackedRows, worth_packing
 from stargauge.operators.prepare import RELEASED, Training, TrainingSet
 from stargauge.operators.skew import HotKeys
 from stargauge.operators.sparse import SparseMatrix
+from stargauge.session import default_settings
 from stargauge.sources.scratch import materialize, release
 
 # The keys that a rating's movie and year determine.
@@ -88,8 +89,7 @@ def _run_passes(fit: Fit, train: TrainingSet, cleanup: ExitStack) -> None:
         if stays_by_user:
             n_blocks = count_blocks(spark, fit.n_ratings)
             if packs:
-                hot = HotKeys.find(train.ratings, "user_id", n_blocks)
-                by_user = PackedRows(rows, hot, n_blocks, runs="movie_id")
+                by_user = _packed_by_user(fit, train, rows, n_blocks)
             else:
                 by_user = SparseMatrix(rows, "user_id", max(n_blocks, len(rows.inputFiles())))
             cleanup.enter_context(by_user)
@@ -102,6 +102,18 @@ def _run_passes(fit: Fit, train: TrainingSet, cleanup: ExitStack) -> None:
             fit.totals |= aggregate_by_each(rows, _aggregates(fit, keys), wide=wide).lookups
 
 
+def _packed_by_user(fit: Fit, train: TrainingSet, rows: DataFrame, n_blocks: int) -> PackedRows:
+    """Movies travel in the order of their counts, which puts like totals side by side.
+
+    Their ids stay behind unless a later pass reads them.
+    """
+    counts = (layout.count(ALL_ROWS) for layout in fit.layouts.values())
+    runs = [*(name for name in counts if name in rows.columns), "movie_id"]
+    is_read = "movie_id" in fit.layouts.keys() - fit.totals.keys() or _has_own_filters(fit)
+    hot = HotKeys.find(train.ratings, "user_id", n_blocks)
+    return PackedRows(rows, hot, n_blocks, runs, left_behind=[] if is_read else ["movie_id"])
+
+
 def _totals_in_blocks(fit: Fit, rows: PackedRows, key: str) -> Lookup:
     """The totals of the key that the rows were dealt by, which need no further shuffle."""
     layout = fit.layouts[key]
@@ -112,16 +124,23 @@ def _totals_in_blocks(fit: Fit, rows: PackedRows, key: str) -> Lookup:
         summands[name] = f"if({where}, double({_residual(fit, after)}), NULL)"
     columns = layout.columns(counts.get, lambda after, where: sums[after, where])
     named = (f"{sql} AS {name}" for name, sql in columns.items())
-    return Lookup.materialize(rows.sums(summands).selectExpr(key, *named), key)
+    totals = rows.sums(summands).selectExpr(key, *named)
+    with default_settings(totals.sparkSession, UNMEASURED_BATCHES):
+        return Lookup.materialize(totals, key)
 
 
 def _unused_columns(fit: Fit, train: TrainingSet) -> set[str]:
-    """The columns that no pass reads. A filter of the caller's own may read any."""
-    filters = set(chain.from_iterable(layout.filters for layout in fit.layouts.values()))
-    if filters <= {ALL_ROWS, RELEASED}:
-        columns = {*train.ratings.columns, *train.catalogue.frame.columns}
-        return columns - {"movie_id", "rating", "release_year", *fit.layouts}
-    return set()
+    """The columns that no pass reads."""
+    if _has_own_filters(fit):
+        return set()
+    columns = {*train.ratings.columns, *train.catalogue.frame.columns}
+    return columns - {"movie_id", "rating", "release_year", *fit.layouts}
+
+
+def _has_own_filters(fit: Fit) -> bool:
+    """Whether an effect has a filter of the caller's own, which may read any column."""
+    filters = chain.from_iterable(layout.filters for layout in fit.layouts.values())
+    return not {ALL_ROWS, RELEASED}.issuperset(filters)
 
 
 def _find_hot_keys(train: TrainingSet, key: str) -> HotKeys:

@@ -6,7 +6,7 @@ the size of its files. Here a task sends each block its rows as a small Parquet
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import reduce
 
@@ -34,15 +34,24 @@ class PackedRows:
     """Rows dealt once into cached blocks by the key of `hot`, with hot keys cut into pieces.
 
     Joining lookups on that key then moves only the lookups. Parcels are sorted by `runs`, so that
-    all columns that depend on it compress well. Use the table as a context manager.
+    all columns that depend on them compress well. Columns that are `left_behind` only help to deal
+    out and sort the rows. Use the table as a context manager.
     """
 
-    def __init__(self, rows: DataFrame, hot: HotKeys, n_blocks: int, runs: str):
-        self._rows, self._hot, self._n_blocks, self._runs = rows, hot, n_blocks, runs
-        self._cache = ExitStack()
+    def __init__(
+        self,
+        rows: DataFrame,
+        hot: HotKeys,
+        n_blocks: int,
+        runs: str | Sequence[str],
+        left_behind: Collection[str] = (),
+    ):
+        self._given, self._hot, self._n_blocks = rows, hot, n_blocks
+        self._runs, self._left_behind = [runs] if isinstance(runs, str) else runs, left_behind
+        self._rows, self._cache = rows.drop(*left_behind), ExitStack()
 
     def __enter__(self) -> PackedRows:
-        parcels = self._packed(self._hot.salt(self._rows), self._runs)
+        parcels = self._packed(self._hot.salt(self._given), self._runs, self._left_behind)
         self._parcels = self._cache.enter_context(blocks.cached(self._placed(parcels)))
         return self
 
@@ -51,7 +60,7 @@ class PackedRows:
 
     @property
     def cells(self) -> DataFrame:
-        """The rows as they were given."""
+        """The rows as they were given, without the columns left behind."""
         return self._unpacked(lambda rows: rows)
 
     def attach(self, *lookups: Lookup) -> DataFrame:
@@ -106,7 +115,7 @@ class PackedRows:
             return rows
 
         sent = (
-            self._packed(self._hot.replicate(table), key).withColumn("lookup", F.lit(index))
+            self._packed(self._hot.replicate(table), [key]).withColumn("lookup", F.lit(index))
             for index, table in enumerate(tables)
         )
         arrived = self._placed(reduce(DataFrame.union, sent)).groupBy("block")
@@ -114,12 +123,14 @@ class PackedRows:
         met = self._parcels.groupBy("block").cogroup(arrived)
         return met.applyInArrow(join, schema.toNullable())
 
-    def _packed(self, salted: DataFrame, runs: str) -> DataFrame:
+    def _packed(
+        self, salted: DataFrame, runs: Sequence[str], left_behind: Collection[str] = ()
+    ) -> DataFrame:
         n_buffered = blocks.BLOCK_CELLS
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _buffered(batches, n_buffered):
-                yield from _parcels(rows, runs)
+                yield from _parcels(rows, runs, left_behind)
 
         key = F.col(self._hot.key)
         if isinstance(salted.schema[self._hot.key].dataType, IntegralType):
@@ -151,10 +162,12 @@ def _summed(rows: pa.Table, key: str) -> pa.Table:
     return pa.table({key: sums[key]} | {name: sums[f"{name}_sum"] for name in names})
 
 
-def _parcels(rows: pa.Table, runs: str) -> Iterator[pa.RecordBatch]:
+def _parcels(
+    rows: pa.Table, runs: Sequence[str], left_behind: Collection[str]
+) -> Iterator[pa.RecordBatch]:
     """One parcel for each `_block` of the rows."""
-    order = pc.sort_indices(rows[runs]).to_numpy()
-    targets, rows = rows["_block"].to_numpy(), rows.drop_columns("_block")
+    order = pc.sort_indices(rows, [(name, "ascending") for name in runs]).to_numpy()
+    targets, rows = rows["_block"].to_numpy(), rows.drop_columns(["_block", *left_behind])
     # NumPy sorts short integers in linear time.
     targets = targets.astype(np.min_scalar_type(targets.max()))
     order = order[np.argsort(targets[order], kind="stable")]

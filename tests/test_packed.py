@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from stargauge.models.effects import MOVIE, USER, Effect, full_model
+from stargauge.models.fitting import fit_effects
 from stargauge.operators import blocks
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.packed import PackedRows
@@ -128,3 +130,27 @@ def test_the_totals_of_users_are_not_shuffled_row_by_row(spark, tmp_path, monkey
         model = Inputs(spark, data_dir).final_model()
     assert model.table("bu").count() == 600
     assert max(stage.rows_shuffled for stage in stages) < 100
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(
+    ("effects", "ids_travel"),
+    [
+        (full_model(), False),
+        ([Effect("ba", "age_rating", (MOVIE, USER), where="movie_id % 2 = 0")], True),
+        ([Effect("bi", "movie_id", (Effect("bu", "user_id", (Effect("bg", "genres"),)),))], True),
+    ],
+)
+def test_movie_ids_travel_by_user_only_if_read(spark, long_dir, monkeypatch, effects, ids_travel):
+    inputs, last, sent = Inputs(spark, long_dir), effects[-1], []
+
+    class Recording(PackedRows):
+        def __enter__(self) -> PackedRows:
+            sent.extend(super().__enter__().cells.columns)
+            return self
+
+    expected = fit_effects(inputs.training(), effects).table(last)
+    monkeypatch.setattr(blocks, "BLOCK_CELLS", N_RATINGS // 2)
+    monkeypatch.setattr("stargauge.models.fitting.PackedRows", Recording)
+    assert_same_rows(fit_effects(inputs.training(), effects).table(last), expected)
+    assert "user_id" in sent and ("movie_id" in sent) == ids_travel
