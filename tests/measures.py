@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.session import default_settings
 from stargauge.sources.scratch import CHECKPOINT_SETTING
@@ -34,6 +35,14 @@ def scratch_tables(spark: SparkSession) -> set[Path]:
     return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/table-*"))
 
 
+def shuffled_columns(frame: DataFrame, key: str) -> set[str]:
+    """The columns that Spark plans to carry through the shuffles by `key`."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(frame._jdf.queryExecution(), "formatted")
+    inputs = re.findall(rf"Exchange\nInput(.*)\nArguments: hashpartitioning\({key}#", plan)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 @contextmanager
 def measuring(spark: SparkSession, folder: Path, spread: bool = False) -> Iterator[list[Stage]]:
     """Yield a list that holds, once the block has ended, the stages that ran within it.
