@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from stargauge.models.effects import MOVIE, USER, Effect, full_model
@@ -154,3 +156,14 @@ def test_movie_ids_travel_by_user_only_if_read(spark, long_dir, monkeypatch, eff
     monkeypatch.setattr("stargauge.models.fitting.PackedRows", Recording)
     assert_same_rows(fit_effects(inputs.training(), effects).table(last), expected)
     assert "user_id" in sent and ("movie_id" in sent) == ids_travel
+
+
+def test_a_parcel_has_dictionaries_only_where_they_pay(frame):
+    draw = random.Random(0)
+    rows = [(user, draw.randint(1, 10) / 2, draw.random()) for user in range(N_RATINGS)]
+    rows = frame(rows, "user_id bigint, rating double, total double").coalesce(1)
+    with PackedRows(rows, HotKeys("user_id", None, N_RATINGS), 1, runs="user_id") as packed:
+        [(_, parcel)] = packed._parcels.collect()
+        assert_same_rows(packed.cells, rows, tolerance=0)
+    columns = pq.read_metadata(io.BytesIO(parcel)).row_group(0).to_dict()["columns"]
+    assert [each["path_in_schema"] for each in columns if each["has_dictionary_page"]] == ["rating"]
