@@ -167,3 +167,19 @@ def test_a_parcel_has_dictionaries_only_where_they_pay(frame):
         assert_same_rows(packed.cells, rows, tolerance=0)
     columns = pq.read_metadata(io.BytesIO(parcel)).row_group(0).to_dict()["columns"]
     assert [each["path_in_schema"] for each in columns if each["has_dictionary_page"]] == ["rating"]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_genre_is_not_shuffled_once_for_every_block(spark, tmp_path, monkeypatch):
+    # Made-up ratings: 40 users rate the same five movies in each of 60 years.
+    pairs = [(user, movie) for user in range(40) for movie in range(5)]
+    times = range(YEAR // 2, 60 * YEAR, YEAR)
+    ratings = [(user, movie, 1.0 + user * movie % 4, at) for user, movie in pairs for at in times]
+    movies = [(movie, "Film (1970)", f"G{movie}") for movie in range(5)]
+    data_dir = write_data_folder(tmp_path, {"ratings": ratings, "movies": movies})
+    monkeypatch.setattr(blocks, "BLOCK_CELLS", len(ratings) // 8)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with measuring(spark, tmp_path) as stages:
+        result = JOBS["genre_mix_effect"](spark, data_dir)
+    assert max(stage.rows_shuffled for stage in stages) <= 2 * len(movies) * len(times)
+    assert_matches_sql(result, data_dir, statement_of("genre_mix_effect"))
