@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from stargauge.functions import sql
 from stargauge.operators.lookup import Lookup, attach, can_broadcast
 from stargauge.operators.prepare import attach_with_features
+from stargauge.session import default_settings
+from stargauge.sources.scratch import SMALL_FILES
 from stargauge.sources.store import Draft, MissingResult, Version
 
 # What the effect on each key is called in coefficient tables.
@@ -113,7 +115,8 @@ def save_models(draft: Draft, **models: AdditiveModel) -> None:
         terms = [{"name": t.name, "key": t.table.key, "lam": t.lam} for t in model.terms]
         draft.facts[name] = {"mean": model.mean, "n_ratings": model.n_ratings, "terms": terms}
         tables.update({f"{name}.{term.name}": term.table.frame for term in model.terms})
-    draft.write_all(tables)
+    with default_settings(draft.spark, SMALL_FILES):
+        draft.write_all(tables)
 
 
 def load_model(version: Version, name: str = "model") -> AdditiveModel:

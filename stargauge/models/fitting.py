@@ -26,7 +26,7 @@ from stargauge.operators.prepare import RELEASED, Training, TrainingSet
 from stargauge.operators.skew import HotKeys
 from stargauge.operators.sparse import SparseMatrix
 from stargauge.session import default_settings
-from stargauge.sources.scratch import materialize, release
+from stargauge.sources.scratch import SMALL_FILES, materialize, release
 
 # The keys that a rating's movie and year determine.
 MOVIE_KEYS = frozenset({"movie_id", "genres", "age_rating"})
@@ -125,7 +125,7 @@ def _totals_in_blocks(fit: Fit, rows: PackedRows, key: str) -> Lookup:
     columns = layout.columns(counts.get, lambda after, where: sums[after, where])
     named = (f"{sql} AS {name}" for name, sql in columns.items())
     totals = rows.sums(summands).selectExpr(key, *named)
-    with default_settings(totals.sparkSession, UNMEASURED_BATCHES):
+    with default_settings(totals.sparkSession, UNMEASURED_BATCHES | SMALL_FILES):
         return Lookup.materialize(totals, key)
 
 

@@ -79,7 +79,7 @@ class PackedRows:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts := [_summed(rows, key) for rows in _buffered(batches, n_buffered)]:
-                yield from _summed(pa.concat_tables(parts), key).to_batches()
+                yield from _summed(pa.concat_tables(parts), key).sort_by(key).to_batches()
 
         def in_place(rows: DataFrame) -> DataFrame:
             narrow = rows.select(key, *terms)

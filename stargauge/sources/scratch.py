@@ -27,6 +27,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WORD = 8
 # Without this, shuffle files stay on disk until the driver happens to collect its garbage.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For long tables of ids and estimates, which the default codec hardly shrinks.
+SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 _in_workspace: ContextVar[list[DataFrame]] = ContextVar("in_workspace")
